@@ -1,6 +1,6 @@
 """GeoJSON text (RFC 7946) for shapes, points and features."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,9 +33,10 @@ def point_json(x: str = "x", y: str = "y") -> Column:
     return F.expr(f"IF({x} + {y} IS NULL, NULL, {point})")
 
 
-def record_json(columns: Iterable[str]) -> Column:
-    """A JSON object of the named columns. Nulls stay as ``null``."""
-    return F.expr(f"to_json(struct({', '.join(map(quoted, columns))}), {KEEP_NULLS})")
+def record_json(fields: Sequence[str] | str) -> Column:
+    """A JSON object of a list of columns, or of the fields of one struct column. Nulls stay as ``null``."""
+    record = quoted(fields) if isinstance(fields, str) else f"struct({', '.join(map(quoted, fields))})"
+    return F.expr(f"to_json({record}, {KEEP_NULLS})")
 
 
 def feature_json(feature_id: str, geometry: str, properties: str = "'{}'") -> Column:

@@ -10,6 +10,10 @@ from tractile.kernels import ragged
 # Bound on the relative rounding error of a 2 x 2 determinant of differences (Shewchuk, 1997).
 DETERMINANT_ERROR = 3.4e-16
 
+OUTSIDE, INSIDE, ON_BORDER = 0, 1, 2
+
+_PACKED = np.dtype([("start", "<c16"), ("end", "<c16"), ("weight", "<i8")])
+
 
 class Edges(NamedTuple):
     """Edges grouped by ``row``, each pointing north, or east if it is level.
@@ -30,10 +34,23 @@ class Edges(NamedTuple):
 
     @classmethod
     def from_arrow(cls, lists: pa.Array) -> "Edges":
+        """From one list of structs per row, or one byte string from :meth:`packed`."""
+        if pa.types.is_binary(lists.type) or pa.types.is_large_binary(lists.type):
+            lists = lists.cast(pa.large_binary())
+            offsets = np.frombuffer(lists.buffers()[1], np.int64, len(lists) + 1, 8 * lists.offset)
+            items = np.frombuffer((lists.buffers()[2] or b"")[offsets[0] : offsets[-1]], _PACKED)
+            return cls(ragged.owners((offsets - offsets[0]) // _PACKED.itemsize), *(items[f] for f in _PACKED.names))
         items, offsets = ragged.unnest(lists)
         start, end = ragged.points_of(items, "x1", "y1"), ragged.points_of(items, "x2", "y2")
         return cls(ragged.owners(offsets), start, end, ragged.numbers(items.field("w")))
 
+    def packed(self, n_rows: int) -> pa.Array:
+        """One byte string per row, which Spark moves far faster than structs. Rows must be in order."""
+        items = np.rec.fromarrays(self[1:], _PACKED)
+        offsets = ragged.regroup(self.row, n_rows) * _PACKED.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(items.view(np.uint8))]
+        return pa.Array.from_buffers(pa.large_binary(), n_rows, buffers).cast(pa.binary())
+
     def to_arrow(self) -> pa.StructArray:
         start, end, weight = self.start, self.end, self.weight.astype(np.int32)
         return ragged.struct(x1=start.real, y1=start.imag, x2=end.real, y2=end.imag, w=weight)
@@ -74,6 +91,18 @@ def turn(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return side
 
 
+def place(points: np.ndarray, edges: Edges) -> np.ndarray:
+    """Whether each row's point is outside, inside or on the border of that row's edges, by ray casting."""
+    y = points.imag[edges.row]
+    edges = edges.take(np.flatnonzero((edges.start.imag <= y) & (y <= edges.end.imag)))
+    (row, west, _, east, north), point = edges.boxes(), points[edges.row]
+    side = turn(edges.start, edges.end, point)
+    crossings = edges.weight * ((side > 0) & (point.imag < north))
+    found = (np.bincount(row, crossings, len(points)) % 2).astype(np.int8)
+    found[row[(side == 0) & (west <= point.real) & (point.real <= east)]] = ON_BORDER
+    return found
+
+
 def crossing_point(first: Edges, second: Edges) -> np.ndarray:
     """Where pairs of non-parallel edges cross, correctly rounded.
 

@@ -17,36 +17,9 @@ from tractile.kernels.shapes import Shapes
 # A cell that is 2**level degrees wide has the number level * LEVEL_STRIDE + column * COLUMN_STRIDE + row.
 LEVEL_STRIDE, COLUMN_STRIDE = 2**57, 2**28
 
-
-def cut(shapes: Shapes, size: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Shape number, cell column, cell row, winding and edges of every piece.
-
-    ``size`` is the cells' width, a power of two. ``winding`` counts, with signs, the edges north
-    of the cell that cross the meridian of its east side.
-    """
-    west, south, east, north = (np.floor(side / size).astype(np.int64) for side in shapes.bounds())
-    height = north - south + 1
-    first_cell = ragged.offsets_of((east - west + 1) * height)
-    edges, _ = shapes.edges(interior_left=True)
-    shape, *box = edges.boxes()
-    x1, y1, x2, y2 = (np.floor(side / size).astype(np.int64) for side in box)
-
-    # Cells are numbered column by column, from south to north within each.
-    edge, column = ragged.expand(x1, x2 - x1 + 1)
-    owner = shape[edge]
-    foot = first_cell[owner] + (column - west[owner]) * height[owner] + y1[edge] - south[owner]
-    eastward = np.where(edges.end.real > edges.start.real, edges.weight, -edges.weight)[edge]
-    # Closed rings cross a meridian equally often each way, so one running sum serves all columns.
-    winding = np.cumsum(np.bincount(foot, eastward * (column < x2[edge]), first_cell[-1])).astype(np.int32)
-
-    entry, cell = ragged.expand(foot, (y2 - y1 + 1)[edge])
-    n_edges = np.bincount(cell, minlength=first_cell[-1])
-    used = np.flatnonzero((n_edges > 0) | (winding != 0))
-    members = edges.take(edge[entry[np.argsort(cell, kind="stable")]])
-    owner = np.searchsorted(first_cell, used, "right") - 1
-    across, up = np.divmod(used - first_cell[owner], height[owner])
-    lists = ragged.nest(members.to_arrow(), ragged.offsets_of(n_edges[used]))
-    return owner, west[owner] + across, south[owner] + up, winding[used], lists
+# A longitude and a latitude beyond every usable point.
+_FAR = 200.0
+_EDGES_PER_BAND = 8
 
 
 class Cells(NamedTuple):
@@ -82,20 +55,75 @@ class Pieces(NamedTuple):
         edges, winding = batch[f"{prefix}edges"], batch[f"{prefix}winding"]
         return cls(Cells.from_arrow(batch), Edges.from_arrow(edges), ragged.numbers(winding))
 
-    def winding_at(self, probes: Probes) -> np.ndarray:
-        """The whole shape's winding number at probes that lie in their row's cell, sorted by row."""
-        edges = self.edges
-        total = self.winding[probes.row] + probes.winding(edges)
-        east = (self.cells.west + self.cells.size)[edges.row]
-        leaves = (edges.end.real >= east).astype(np.int64) - (edges.start.real >= east)
+    def closed(self) -> Edges:
+        """The edges, and stand-ins far to the east that make rays from inside the cell count correctly.
+
+        The edges that a piece lacks add ``winding`` at the top of the cell. Further south, what they
+        add changes only where an edge of the piece leaves the cell eastward.
+        """
+        (row, start, end, weight), every = self.edges, np.arange(len(self.winding))
+        east = (self.cells.west + self.cells.size)[row]
+        leaves = (end.real >= east).astype(np.int64) - (start.real >= east)
         out = np.flatnonzero(leaves)
-        outer_y = np.where(leaves[out] > 0, edges.end.imag[out], edges.start.imag[out])
-        # An outline that leaves eastward, north of the probe, must come back across its ray or
-        # across the meridian, which accounts for the edges that the piece does not hold.
-        offsets = ragged.regroup(probes.row, len(self.winding))
-        which, probe = ragged.expand(offsets[edges.row[out]], np.diff(offsets)[edges.row[out]])
-        returns = (leaves * edges.weight)[out][which] * probes.is_below(probe, outer_y[which])
-        return total - np.bincount(probe, returns, len(total)).astype(np.int64)
+        step = (leaves * weight)[out]
+        lowest = self.winding - np.bincount(row[out], step, len(every)).astype(np.int64)
+        level = np.r_[np.where(leaves > 0, end.imag, start.imag)[out], np.repeat([-_FAR, _FAR], len(every))]
+        owner = np.r_[row[out], every, every]
+        order = np.lexsort((level, owner))
+        count, corner = np.cumsum(np.r_[step, lowest, -self.winding][order]), _FAR + 1j * level[order]
+        used = np.flatnonzero(count)
+        stand_ins = owner[order][used], corner[used], corner[used + 1], count[used]
+        return Edges(*(np.concatenate(both) for both in zip(self.edges, stand_ins)))
+
+    def in_bands(self) -> pa.Array:
+        """Each closed piece as a power of two of equal east-west bands of packed edges.
+
+        A band has only a few edges, even where the outline is drawn in great detail.
+        """
+        row, start, end, _ = edges = self.closed()
+        south, size = self.cells.south[row], self.cells.size[row]
+        rise = np.maximum(np.minimum(end.imag, south + size) - np.maximum(start.imag, south), 0) / size
+        n_edges, per_latitude = (np.bincount(row, amount, len(self.winding)) for amount in (None, rise))
+        n_bands = 2 ** np.log2(np.maximum(n_edges / np.maximum(per_latitude, _EDGES_PER_BAND), 1)).astype(np.int64)
+        offsets, n = ragged.offsets_of(n_bands), n_bands[row]
+        low, high = ((np.floor(y * n / size) - south * n / size).astype(np.int64) for y in (start.imag, end.imag))
+        low, high = np.maximum(low, 0), np.minimum(high, n - 1)
+        edge, band = ragged.expand(offsets[row] + low, np.maximum(high - low + 1, 0))
+        order = np.argsort(band, kind="stable")
+        return ragged.nest(edges.take(edge[order])._replace(row=band[order]).packed(offsets[-1]), offsets)
+
+
+def cut(shapes: Shapes, size: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, Pieces]:
+    """The pieces of all shapes, after the shape number, cell column and cell row of each.
+
+    ``size`` is the cells' width, a power of two. ``winding`` counts, with signs, the edges north
+    of the cell that cross the meridian of its east side.
+    """
+    west, south, east, north = (np.floor(side / size).astype(np.int64) for side in shapes.bounds())
+    height = north - south + 1
+    first_cell = ragged.offsets_of((east - west + 1) * height)
+    edges, _ = shapes.edges(interior_left=True)
+    shape, *box = edges.boxes()
+    x1, y1, x2, y2 = (np.floor(side / size).astype(np.int64) for side in box)
+
+    # Cells are numbered column by column, from south to north within each.
+    edge, column = ragged.expand(x1, x2 - x1 + 1)
+    owner = shape[edge]
+    foot = first_cell[owner] + (column - west[owner]) * height[owner] + y1[edge] - south[owner]
+    eastward = np.where(edges.end.real > edges.start.real, edges.weight, -edges.weight)[edge]
+    # Closed rings cross a meridian equally often each way, so one running sum serves all columns.
+    winding = np.cumsum(np.bincount(foot, eastward * (column < x2[edge]), first_cell[-1])).astype(np.int32)
+
+    entry, cell = ragged.expand(foot, (y2 - y1 + 1)[edge])
+    n_edges = np.bincount(cell, minlength=first_cell[-1])
+    used = np.flatnonzero((n_edges > 0) | (winding != 0))
+    members = edges.take(edge[entry[np.argsort(cell, kind="stable")]])
+    owner = np.searchsorted(first_cell, used, "right") - 1
+    across, up = np.divmod(used - first_cell[owner], height[owner])
+    column, row = west[owner] + across, south[owner] + up
+    cells = Cells(column * size, row * size, np.full(len(used), size))
+    members = members._replace(row=ragged.owners(ragged.offsets_of(n_edges[used])))
+    return owner, column, row, Pieces(cells, members, winding[used])
 
 
 def relate(first: Pieces, second: Pieces, window: list[np.ndarray]) -> dict[str, np.ndarray]:
@@ -128,7 +156,7 @@ def relate(first: Pieces, second: Pieces, window: list[np.ndarray]) -> dict[str,
     meets = np.bincount(row, minlength=n_rows) > 0
     for edges, other, nudge in ((near[0], second, 1), (near[1], first, -1)):
         edges = edges.take(first.cells.hold(edges.row, edges.end))
-        edges = edges.take(other.winding_at(Probes(edges.row, edges.end, edges.end + nudge)) != 0)
+        edges = edges.take(Probes(edges.row, edges.end, edges.end + nudge).winding(other.closed()) != 0)
         terms.append((edges.row, edges.weight, edges.start - origin[edges.row], edges.end - origin[edges.row]))
         meets[edges.row] = True
     term_row, sign, a, b = (np.concatenate(parts) for parts in zip(*terms))
@@ -160,9 +188,9 @@ def trace(lines: Edges, region: Pieces) -> tuple[Edges, np.ndarray, np.ndarray,
     A line gets a step at its start, from zero, and wherever the region's outline meets it between
     its ends. Each cell reports only the points that it owns.
     """
-    starting = lines.take(region.cells.hold(lines.row, lines.start))
-    left, right = (region.winding_at(Probes(*starting[:3], side)) for side in (1, -1))
-    covered = (left != 0) | (right != 0)
+    starting, outline = lines.take(region.cells.hold(lines.row, lines.start)), region.closed()
+    left, right = (Probes(*starting[:3], side).winding(outline) for side in (1, -1))
+    steps = [[field[(left != 0) | (right != 0)] for field in (*starting, starting.start, left, right)]]
 
     met = contacts(lines, region.edges)
     spot = np.where(met.b_start == 0, met.b.start, met.b.end)
@@ -170,10 +198,14 @@ def trace(lines: Edges, region: Pieces) -> tuple[Edges, np.ndarray, np.ndarray,
     spot[crossing] = crossing_point(met.a.take(crossing), met.b.take(crossing))
     owned = (met.a_start * met.a_end < 0) & region.cells.hold(met.a.row, spot)
     step = met.a_end * met.b.weight
-    left_step = step * (np.maximum(met.b_start, met.b_end) > 0)
-    right_step = step * (np.minimum(met.b_start, met.b_end) < 0)
-
-    at_start = (field[covered] for field in (*starting, starting.start, left, right))
-    between = (field[owned] for field in (*met.a, spot, left_step, right_step))
-    *line, point, left, right = (np.concatenate(both) for both in zip(at_start, between))
+    left, right = step * (np.maximum(met.b_start, met.b_end) > 0), step * (np.minimum(met.b_start, met.b_end) < 0)
+    steps.append([field[owned] for field in (*met.a, spot, left, right)])
+
+    # Edges that run along each other get empty steps at each other's ends, so that both split alike.
+    along = met.shared_length() > 0
+    for spot in (met.b.start, met.b.end):
+        between = (np.minimum(met.a.start, met.a.end) < spot) & (spot < np.maximum(met.a.start, met.a.end))
+        owned = along & between & region.cells.hold(met.a.row, spot)
+        steps.append([field[owned] for field in (*met.a, spot, left, right)])
+    *line, point, left, right = (np.concatenate(parts) for parts in zip(*steps))
     return Edges(*line), point, left, right

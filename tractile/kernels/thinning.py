@@ -8,7 +8,7 @@ decision is the same from either end. Neighbours therefore thin a common border
 import numpy as np
 
 from tractile.kernels import ragged
-from tractile.kernels.edges import Edges, contacts, distance, meeting_boxes, turn
+from tractile.kernels.edges import OUTSIDE, Edges, contacts, distance, meeting_boxes, place
 from tractile.kernels.shapes import Shapes
 
 
@@ -103,10 +103,5 @@ def _blocked(points, row, low, high, gap, obstacle_row, obstacle) -> np.ndarray:
         first, last = low[stretch[some]], high[stretch[some]]
         case, vertex = ragged.expand(first, last - first + 1)
         loop = Edges.between(case, points[vertex], points[np.where(vertex == last[case], first[case], vertex + 1)])
-        at = spot[some][case]
-        _, west, south, east, north = loop.boxes()
-        side = turn(loop.start, loop.end, at)
-        crossed = (side > 0) & (south <= at.imag) & (at.imag < north)
-        on = (side == 0) & (south <= at.imag) & (at.imag <= north) & (west <= at.real) & (at.real <= east)
-        blocked[stretch[some][(np.bincount(case, crossed) % 2 == 1) | (np.bincount(case, on) > 0)]] = True
+        blocked[stretch[some][place(spot[some], loop) != OUTSIDE]] = True
     return blocked

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractile.operators.point_join import grid_for
 from tractile.operators.proximity import ALONG_EDGE, edges_within
 from tractile.workspace import materialize
 
@@ -55,7 +54,7 @@ def _targets(points: DataFrame, borders: DataFrame, tolerance: float) -> DataFra
     on_edge = f"""named_struct('gap', distance + {tolerance!r}D,
         'x', e.x1 + {ALONG_EDGE} * (e.x2 - e.x1), 'y', e.y1 + {ALONG_EDGE} * (e.y2 - e.y1))"""
     return (
-        edges_within(points, borders, [], tolerance, grid_for(borders))
+        edges_within(points, borders, [], tolerance)
         .selectExpr("*", f"least({', '.join(ends)}) AS corner")
         .groupBy("x", "y")
         .agg(F.expr(f"min(IF(corner.gap < {tolerance!r}D, corner, {on_edge})) AS best"))
@@ -67,7 +66,7 @@ def _passed_vertices(moved: DataFrame, layer: DataFrame, borders: DataFrame, tol
     """Border vertices that a snapped edge passes closely, with their fractional position in its ring."""
     corners = borders.selectExpr("inline(flatten(flatten(geom)))").distinct()
     nearest = (
-        edges_within(corners, layer, ["gid"], tolerance, grid_for(layer))
+        edges_within(corners, layer, ["gid"], tolerance)
         .groupBy("gid", "x", "y")
         .agg(F.expr(f"min(struct(distance, e.x1, e.y1, e.x2, e.y2, {ALONG_EDGE} AS along)) AS edge"))
         .selectExpr("gid", "struct(x, y) AS vertex", "edge.*")

@@ -10,11 +10,12 @@ from tractile.functions import geojson, geometry
 from tractile.operators.ranking import with_preceding
 
 
-def with_feature(layer: DataFrame, properties: Sequence[str] = (), written: Column | None = None) -> DataFrame:
+def with_feature(layer: DataFrame, properties: Sequence[str] | str = (), written: Column | None = None) -> DataFrame:
     """Add ``feature``, the text of a Feature with the row's ``id``, its shape and the named properties.
 
-    ``geom`` becomes the shape as ``written``, by default with nine decimals, and ``n_vertices`` and
-    ``area`` measure that. Null properties stay as null, and a null shape gives a null geometry.
+    ``properties`` are columns, or one struct column. ``geom`` becomes the shape as ``written``, by
+    default with nine decimals, and ``n_vertices`` and ``area`` measure that. Null properties stay as
+    null, and a null shape gives a null geometry.
     """
     layer = layer.withColumn("geom", geometry.rounded() if written is None else written)
     parts = {"_geometry": geojson.shape_json(), "_properties": geojson.record_json(properties)}
@@ -47,7 +48,7 @@ def concat_layers(layers: Mapping[str, DataFrame]) -> DataFrame:
             "id",
             F.lit(",".join(sorted(properties))).alias("property_names"),
             n_null.alias("n_null_properties"),
-            "n_vertices",
+            F.expr("coalesce(n_vertices, 0) AS n_vertices"),
             "feature",
         )
 

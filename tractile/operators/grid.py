@@ -7,7 +7,7 @@ ever copies a whole outline to each of its partners. The grid never changes a re
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -20,17 +20,20 @@ from tractile.kernels import pieces, ragged
 from tractile.kernels.pieces import COLUMN_STRIDE, LEVEL_STRIDE
 from tractile.kernels.shapes import Shapes
 
-EDGE = "struct<x1:double,y1:double,x2:double,y2:double,w:int>"
-PIECE_SCHEMA = (
-    f"cell bigint, cell_east double, winding int, edges array<{EDGE}>, native boolean, "
-    "xmin double, ymin double, xmax double, ymax double, area double"
-)
+# What a piece holds beside its cell and its shape's bounds: edges that Spark can look into, edges
+# packed into bytes, or bands of packed edges for testing single points.
+PIECE_FORMS = {
+    "listed": "winding int, edges array<struct<x1:double,y1:double,x2:double,y2:double,w:int>>",
+    "packed": "winding int, edges binary, native boolean, area double",
+    "banded": "cell_size double, bands array<binary>",
+}
+_PLACE = "cell bigint, xmin double, ymin double, xmax double, ymax double"
 
 # A cell of level k is 2**k degrees wide. The limits keep a cell's number within 64 bits.
 FINEST_LEVEL, COARSEST_LEVEL = -19, 9
-# A shape is cut into at most 2**6 cells a side, and levels in use lie nine apart. So no cell is more
-# than eight times as wide as its shapes, however much the shapes of a layer differ in size.
-MAX_SPLITS, LEVEL_GAP = 6, 9
+# A level takes the shapes that are between 2**-4 and 2**6 cells wide. So a shape has a bounded number
+# of pieces and a cell a bounded number of shapes, however much the shapes of a layer differ in size.
+MIN_SPLITS, MAX_SPLITS = -4, 6
 # Where all shapes must share one level, the largest may be cut into 2**10 cells a side.
 MAX_UNIFORM_SPLITS = 10
 
@@ -48,19 +51,17 @@ def _cell_sql(level: int, x: str, y: str) -> str:
 
 @dataclass(frozen=True)
 class Grid:
-    """Square cells of one main level, plus further levels for shapes of a very different size.
+    """Square cells on as few levels as the sizes of the shapes allow, usually one.
 
-    ``scales`` are the sizes that occur: a shape has scale s if its longer side is at most 2**s.
+    A shape has scale s if its longer side is at most 2**s, and is cut on ``level_of_scale[s]``.
     """
 
-    main_level: int
-    scales: tuple[int, ...]
-    finest_level: int = FINEST_LEVEL
+    level_of_scale: dict[int, int]
 
     @classmethod
     def uniform(cls, level: int) -> "Grid":
         """A grid that puts all shapes on one level."""
-        return cls(level, (level,))
+        return cls({0: min(max(level, FINEST_LEVEL), COARSEST_LEVEL)})
 
     @classmethod
     def fit(cls, *layers: DataFrame, edges_per_cell: int, uniform: bool = False) -> "Grid":
@@ -83,28 +84,30 @@ class Grid:
         scales, n_shapes, n_vertices = np.array(histogram).T
         wanted = scales - 0.5 - np.log2(n_vertices / n_shapes / edges_per_cell) / 2
         wanted = np.clip(wanted, scales - MAX_SPLITS + 1, scales + 1)
-        order = np.argsort(wanted)
-        level = round(wanted[order[np.searchsorted(np.cumsum(n_shapes[order]), n_shapes.sum() / 2)]])
-        if not uniform:
-            return cls(level, tuple(scales.tolist()))
-        one_cell_per_vertex = round(np.log2((n_shapes * 4.0**scales).sum() / n_vertices.sum()) / 2)
-        return cls.uniform(max(level, one_cell_per_vertex, int(scales[-1]) - MAX_UNIFORM_SPLITS))
+        level_of_scale, open_scales = {}, np.argsort(wanted)
+        while len(open_scales):
+            running = np.cumsum(n_shapes[open_scales])
+            level = max(round(wanted[open_scales[np.searchsorted(running, running[-1] / 2)]]), FINEST_LEVEL)
+            if uniform:
+                one_cell_per_vertex = round(np.log2((n_shapes * 4.0**scales).sum() / n_vertices.sum()) / 2)
+                return cls.uniform(max(level, one_cell_per_vertex, int(scales[-1]) - MAX_UNIFORM_SPLITS))
+            fits = (scales[open_scales] >= level + MIN_SPLITS) & (scales[open_scales] <= level + MAX_SPLITS)
+            level_of_scale |= dict.fromkeys(scales[open_scales[fits]].tolist(), min(level, COARSEST_LEVEL))
+            open_scales = open_scales[~fits]
+        return cls(level_of_scale)
 
     def for_radius(self, radius: float) -> "Grid":
         """A grid for the same shapes on which a circle of that radius reaches at most 2 x 2 cells."""
-        return replace(self, finest_level=max(FINEST_LEVEL, math.floor(math.log2(radius)) + 2))
-
-    def _level_of(self, scale: np.ndarray) -> np.ndarray:
-        steps = np.ceil((scale - MAX_SPLITS - self.main_level) / LEVEL_GAP).astype(np.int64)
-        return np.clip(self.main_level + steps * LEVEL_GAP, self.finest_level, COARSEST_LEVEL)
+        finest = min(math.floor(math.log2(radius)) + 2, COARSEST_LEVEL)
+        return Grid({scale: max(level, finest) for scale, level in self.level_of_scale.items()})
 
     @property
     def levels(self) -> list[int]:
-        return np.unique(self._level_of(np.array(self.scales))).tolist()
+        return sorted(set(self.level_of_scale.values()))
 
-    def cell_of_point(self, level: int | None = None) -> Column:
-        """The cell of the usable point ``x``, ``y``: on one level, or else a row for each level in use."""
-        cells = [_cell_sql(each, "x", "y") for each in self.levels if level in (None, each)]
+    def cell_of_point(self) -> Column:
+        """The cell of the usable point ``x``, ``y``; a generator of one row per level if several are in use."""
+        cells = [_cell_sql(level, "x", "y") for level in self.levels]
         return F.expr(cells[0] if len(cells) == 1 else f"explode(array({', '.join(cells)}))")
 
     def cells_near_point(self, radius: float) -> Column:
@@ -113,38 +116,43 @@ class Grid:
         cells = [_cell_sql(level, f"x {dx}", f"y {dy}") for level in self.levels for dx in steps for dy in steps]
         return F.expr(f"explode(array_distinct(array({', '.join(cells)})))")
 
-    def cut(self, layer: DataFrame, keep: Sequence[str], on_coarser_levels: bool = False) -> DataFrame:
-        """One row per shape and cell that it reaches, with the ``keep`` columns and ``PIECE_SCHEMA``.
+    def cut(self, layer: DataFrame, keep: Sequence[str], form: str = "listed") -> DataFrame:
+        """One row per shape and cell that it reaches, with the ``keep`` columns and one of ``PIECE_FORMS``.
 
-        The bounds and area are the whole shape's. With ``on_coarser_levels`` a shape is also cut on
-        every coarser level in use, where it can meet larger shapes; those pieces are not ``native``.
+        Packed pieces are made for meeting other shapes, so a shape is also cut on every coarser
+        level in use, where the larger ones are. Those pieces are not ``native``.
         """
 
         def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            scales = np.array(self.scales)
+            scales, scale_levels = np.array(list(self.level_of_scale.items())).T
             for batch in batches:
                 shapes = Shapes.from_arrow(batch["geom"])
                 west, south, east, north = shapes.bounds()
                 extent = np.maximum(np.maximum(east - west, north - south), 2.0**FINEST_LEVEL)
                 # Spark's and NumPy's logarithms may differ in the last digit, so the nearest scale is taken.
-                own = self._level_of(scales[np.abs(np.log2(extent)[:, None] + 0.5 - scales).argmin(axis=1)])
+                own = scale_levels[np.abs(np.log2(extent)[:, None] + 0.4999 - scales).argmin(axis=1)]
                 for level in self.levels:
-                    chosen = np.flatnonzero(own <= level if on_coarser_levels else own == level)
+                    chosen = np.flatnonzero(own <= level if form == "packed" else own == level)
                     effort = np.diff(shapes.vertex_offsets())[chosen] + (extent[chosen] / 2.0**level + 1) ** 2
                     for rows in ragged.slices(effort.astype(np.int64)):
-                        yield _cut(batch.take(chosen[rows]), keep, level, own[chosen[rows]] == level)
+                        yield _cut(batch.take(chosen[rows]), keep, level, own[chosen[rows]] == level, form)
 
         shapes = layer.selectExpr(*keep, "geom").where("size(geom) > 0")
-        return shapes.mapInArrow(cut_batches, declare(shapes, keep, PIECE_SCHEMA))
-
-
-def _cut(batch: pa.RecordBatch, keep: Sequence[str], level: int, native: np.ndarray) -> pa.RecordBatch:
-    shapes = Shapes.from_arrow(batch["geom"])
-    shape, column, row, winding, edges = pieces.cut(shapes, 2.0**level)
-    whole = {"native": native, **dict(zip(geometry.BOUNDS, shapes.bounds())), "area": shapes.areas()}
-    return pa.record_batch(
-        {name: batch[name].take(shape) for name in keep}
-        | {"cell": level * LEVEL_STRIDE + column * COLUMN_STRIDE + row, "cell_east": (column + 1) * 2.0**level}
-        | {"winding": winding, "edges": edges}
-        | {name: values[shape] for name, values in whole.items()}
-    )
+        return shapes.mapInArrow(cut_batches, declare(shapes, keep, f"{_PLACE}, {PIECE_FORMS[form]}"))
+
+
+def _cut(batch: pa.RecordBatch, keep: Sequence[str], level: int, native: np.ndarray, form: str) -> pa.RecordBatch:
+    shapes, size = Shapes.from_arrow(batch["geom"]), 2.0**level
+    shape, column, row, cut = pieces.cut(shapes, size)
+    columns = {name: batch[name].take(shape) for name in keep}
+    columns["cell"] = level * LEVEL_STRIDE + column * COLUMN_STRIDE + row
+    columns |= {name: side[shape] for name, side in zip(geometry.BOUNDS, shapes.bounds())}
+    if form == "banded":
+        columns |= {"cell_size": cut.cells.size, "bands": cut.in_bands()}
+    elif form == "packed":
+        edges = cut.edges.packed(len(shape))
+        columns |= {"winding": cut.winding, "edges": edges, "native": native[shape], "area": shapes.areas()[shape]}
+    else:
+        edges = ragged.nest(cut.edges.to_arrow(), ragged.regroup(cut.edges.row, len(shape)))
+        columns |= {"winding": cut.winding, "edges": edges}
+    return pa.record_batch(columns)

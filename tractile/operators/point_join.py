@@ -1,57 +1,36 @@
-"""Point-in-polygon joins: an equi-join on grid cells, then an exact test in the JVM."""
+"""Point-in-polygon joins: an equi-join on grid cells, a box filter, then an exact test on a few edges."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractile.functions import geometry
+from tractile.kernels import edges, ragged
 from tractile.operators import skew
 from tractile.operators.grid import Grid
 from tractile.workspace import materialize_with
 
-EDGES_PER_CELL = 6
+EDGES_PER_CELL = 48
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-# Added to the winding number for every edge that a point lies on.
-_ON_EDGE = 2**32
-
-
-def _product_error(a: str, b: str) -> str:
-    """What the double ``a * b`` loses of the true product (Dekker, 1971)."""
-    high_a, high_b = (f"({v} * 134217729D - ({v} * 134217729D - {v}))" for v in (a, b))
-    low_a, low_b = f"({a} - {high_a})", f"({b} - {high_b})"
-    return f"({high_a} * {high_b} - {a} * {b} + {high_a} * {low_b} + {low_a} * {high_b} + {low_a} * {low_b})"
-
-
-def _winding_at_point() -> str:
-    """SQL for a piece's winding number at ``x``, ``y``: 0 outside, 1 inside and far more on a ring.
-
-    It casts a ray to the east and corrects for outlines that leave the cell on that side. Products
-    that come out equal are told apart by their rounding errors, so there is no tolerance.
-    """
-    dx, dy, px, py = "(e.x2 - e.x1)", "(e.y2 - e.y1)", "(x - e.x1)", "(y - e.y1)"
-    side = f"""signum(IF({dx} * {py} = {dy} * {px},
-        {_product_error(dx, py)} - {_product_error(dy, px)}, {dx} * {py} - {dy} * {px}))"""
-    return f"""aggregate(edges, bigint(winding), (total, e) -> total + CASE
-        WHEN e.y2 < y THEN 0
-        WHEN e.y1 > y THEN e.w * (int(e.x1 >= cell_east) - int(e.x2 >= cell_east))
-        WHEN e.y2 = y THEN IF(x = e.x2 OR e.y1 = y AND e.x1 <= x AND x <= e.x2, {_ON_EDGE}, 0)
-        ELSE array(0, {_ON_EDGE}, e.w)[int({side}) + 1] - IF(e.x2 >= cell_east, e.w, 0) END)"""
-
-
-_WINDING = _winding_at_point()
+_PIECE_COLUMNS = ("cell", "cell_size", "bands", *geometry.BOUNDS)
 
 
 def grid_for(layer: DataFrame) -> Grid:
-    """A grid with few enough edges per cell for testing single points against a layer."""
+    """A grid that suits testing single points against a layer."""
     return Grid.fit(layer, edges_per_cell=EDGES_PER_CELL)
 
 
+def _place(x: pa.Array, y: pa.Array, band: pa.Array) -> pa.Array:
+    return pa.array(edges.place(ragged.numbers(x) + 1j * ragged.numbers(y), edges.Edges.from_arrow(band)))
+
+
 @dataclass(frozen=True)
 class ShapeIndex:
-    """A layer of valid shapes, cut up for finding the shapes around points.
+    """A layer of valid shapes, cut up for finding the shapes around points, without any tolerance.
 
     Points are rows with the columns ``x`` and ``y``; unusable ones lie in no shape. A point inside
     several shapes matches each. The ``keep`` columns of the layer are added to every match.
@@ -65,62 +44,48 @@ class ShapeIndex:
     @classmethod
     def build(cls, layer: DataFrame, keep: Sequence[str] = ("gid",), grid: Grid | None = None) -> "ShapeIndex":
         grid = grid or grid_for(layer)
-        pieces = grid.cut(layer, keep).selectExpr(*keep, "cell", "cell_east", "winding", "edges")
-        return cls(grid, pieces, tuple(keep))
+        return cls(grid, grid.cut(layer, keep, "banded"), tuple(keep))
 
     def stored(self) -> "ShapeIndex":
         """The index written to the shared folder and measured. Only a measured index is ever broadcast."""
         kept_bytes = "".join(f" + coalesce(octet_length(string({name})), 0) + 16" for name in self.keep)
-        pieces, size = materialize_with(self.pieces, n_bytes=F.expr(f"sum(64 + 56L * size(edges){kept_bytes})"))
+        band_bytes = "aggregate(bands, 128L, (total, band) -> total + 8 + length(band))"
+        pieces, size = materialize_with(self.pieces, n_bytes=F.expr(f"sum({band_bytes}{kept_bytes})"))
         return replace(self, pieces=pieces, n_bytes=size["n_bytes"] or 0)
 
-    def containing(self, points: DataFrame, salted: bool = False) -> DataFrame:
-        """One row per point and shape that has it strictly inside.
+    def covering(self, points: DataFrame, salted: bool = False, where: str = "true") -> DataFrame:
+        """One row per point and shape that has it inside or on a ring; ``on_border`` tells which.
 
         Group the points by position first, or else pass ``salted`` to split cells with many rows.
+        ``where`` is a further condition on both sides, checked before the exact test.
         """
-        return self._drop_pieces(self._join(self._in_cells(points), f"{_WINDING} = 1", "inner", salted))
-
-    def covering(self, points: DataFrame) -> DataFrame:
-        """One row per point and shape that has it inside or on a ring; ``on_border`` tells which."""
-        matches = self._join(self._in_cells(points), "true", "inner", salted=False)
-        # A generator keeps Spark from evaluating the test once for the filter and again for the flag.
-        matches = matches.selectExpr("*", f"explode(array({_WINDING})) AS on_border").where("on_border != 0")
-        return self._drop_pieces(matches.withColumn("on_border", F.expr("on_border != 1")))
-
-    def outside(self, points: DataFrame, salted: bool = False) -> DataFrame:
-        """The points that are strictly inside no shape."""
-        for level in self.grid.levels:
-            points = self._join_on_level(points, level, "left_anti", salted)
-        return points
-
-    def tag(self, points: DataFrame) -> DataFrame:
-        """Like :meth:`containing` with salting, but a point inside no shape appears once, with nulls."""
-        if len(self.grid.levels) == 1:
-            return self._join_on_level(points, self.grid.levels[0], "left", salted=True)
-        unmatched = self.outside(points, salted=True)
-        return self.containing(points, salted=True).unionByName(unmatched, allowMissingColumns=True)
-
-    def _join_on_level(self, points: DataFrame, level: int, how: str, salted: bool) -> DataFrame:
-        # Unusable points must pass through the join, so they get many cells that no shape has.
-        nowhere = F.expr(f"{2**62}L + hash(*)")
-        cell = F.when(geometry.is_usable(), self.grid.cell_of_point(level)).otherwise(nowhere)
-        return self._drop_pieces(self._join(points.withColumn("cell", cell), f"{_WINDING} = 1", how, salted))
-
-    def _in_cells(self, points: DataFrame) -> DataFrame:
-        return points.where(geometry.is_usable()).withColumn("cell", self.grid.cell_of_point())
-
-    def _join(self, points: DataFrame, test: str, how: str, salted: bool) -> DataFrame:
+        points = points.where(geometry.is_usable()).withColumn("cell", self.grid.cell_of_point())
         pieces, keys = self.pieces, ["cell"]
         small = self.n_bytes is not None and self.n_bytes <= MAX_BROADCAST_BYTES
         if salted and not small:
             points, pieces, keys = skew.salt(points, pieces, keys)
-        pieces = pieces.withColumnsRenamed({key: f"piece_{key}" for key in keys})
-        condition = " AND ".join([*(f"{key} = piece_{key}" for key in keys), test])
-        # Spark takes pieces to be as small as the compressed layer, so its own choice is not trusted.
-        joined = points.join(pieces.hint("broadcast" if small else "merge"), F.expr(condition), how)
-        return joined.drop(*keys, *(f"piece_{key}" for key in keys))
-
-    @staticmethod
-    def _drop_pieces(matches: DataFrame) -> DataFrame:
-        return matches.drop("cell_east", "winding", "edges")
+        # As a generator, the choice of band stays next to the join, and the other bands are never copied.
+        band = F.expr("explode(array(bands[int(pmod(floor(y * size(bands) / cell_size), size(bands)))]))")
+        # Spark takes pieces to be as small as the compressed layer, so its own choice of join is not trusted.
+        candidates = (
+            points.join(pieces.hint("broadcast" if small else "merge"), keys)
+            .where(f"xmin <= x AND x <= xmax AND ymin <= y AND y <= ymax AND ({where})")
+            .withColumn("_band", band)
+            .drop(*keys, *_PIECE_COLUMNS)
+        )
+        # Marked as nondeterministic only so that the filter below does not run it twice.
+        place = F.arrow_udf(_place, "tinyint").asNondeterministic()
+        placed = candidates.withColumn("_place", place("x", "y", "_band")).where(f"_place != {edges.OUTSIDE}")
+        return placed.selectExpr("* EXCEPT (_band, _place)", f"_place = {edges.ON_BORDER} AS on_border")
+
+    def containing(self, points: DataFrame, salted: bool = False, where: str = "true") -> DataFrame:
+        """Like :meth:`covering`, but only for the shapes that have the point strictly inside."""
+        return self.covering(points, salted, where).where("NOT on_border").drop("on_border")
+
+    def tag(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join rows to the shapes that have their point strictly inside, testing each distinct point once.
+
+        ``how`` is 'left' to keep the other rows with nulls, or 'inner'.
+        """
+        matches = self.containing(rows.select("x", "y").distinct())
+        return skew.salted_join(rows, matches, ["x", "y"], how).selectExpr(*rows.columns, *self.keep)

@@ -11,6 +11,7 @@ from tractile.functions.geometry import EARTH_RADIUS_M
 from tractile.operators.grid import Grid
 from tractile.workspace import materialize
 
+EDGES_PER_CELL = 6
 # Distances in degrees that differ by no more than this are equal; a smaller one is zero.
 DISTANCE_TIE = 1e-12
 _WIDENING = 32
@@ -21,12 +22,14 @@ ALONG_EDGE = """greatest(0D, least(1D, try_divide((x - e.x1) * (e.x2 - e.x1) + (
 EDGE_DISTANCE = f"hypot(x - e.x1 - {ALONG_EDGE} * (e.x2 - e.x1), y - e.y1 - {ALONG_EDGE} * (e.y2 - e.y1))"
 
 
-def edges_within(points: DataFrame, layer: DataFrame, keep: Sequence[str], radius: float, grid: Grid) -> DataFrame:
+def edges_within(
+    points: DataFrame, layer: DataFrame, keep: Sequence[str], radius: float, grid: Grid | None = None
+) -> DataFrame:
     """One row per usable point and edge ``e`` of the layer within ``radius`` degrees, with its ``distance``.
 
     An edge that runs through several cells near the point comes once for each of them.
     """
-    grid, reach = grid.for_radius(radius), f"{radius!r}D"
+    grid, reach = (grid or Grid.fit(layer, edges_per_cell=EDGES_PER_CELL)).for_radius(radius), f"{radius!r}D"
     pieces = grid.cut(layer, keep).where("size(edges) > 0")
     return (
         points.withColumn("cell", grid.cells_near_point(radius))
@@ -46,7 +49,7 @@ def nearest_outline(points: DataFrame, layer: DataFrame, radius: float, grid: Gr
     and widens only for the points that found nothing, so dense areas are never searched widely.
     """
     settled, pending = [], materialize(points)
-    reach = 2.0**grid.main_level / 4
+    reach = 2.0 ** grid.levels[0] / 16
     while True:
         near = edges_within(pending.select("x", "y"), layer, ["gid"], min(reach + DISTANCE_TIE, radius), grid)
         best = (

@@ -7,6 +7,7 @@ cell owns, and a grouped sum puts them together, so a pair of huge shapes is sha
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ SLIVER_SHARE = 0.000001
 # A sum this small next to its terms is rounding noise from shapes that only touch.
 _ROUNDING_NOISE = 4e-15
 
+_BYTES_AT_A_TIME = 2**21
 _TERMS = "meets boolean, crosses boolean, shared_length double, shared_area double, area_scale double"
 _SIDE_COLUMNS = ("cell", "winding", "edges", "native", "area", *BOUNDS)
 
@@ -34,15 +36,15 @@ def intersecting_pairs(
     rings of both) and ``interiors_meet``.
     """
     grid = grid or Grid.fit(left, right, edges_per_cell=EDGES_PER_CELL)
-    left_pieces = _side(grid.cut(left, left_keys, on_coarser_levels=True), "left", left_keys)
-    right_pieces = _side(grid.cut(right, right_keys, on_coarser_levels=True), "right", right_keys)
+    left_pieces = _side(grid.cut(left, left_keys, "packed"), "left", left_keys)
+    right_pieces = _side(grid.cut(right, right_keys, "packed"), "right", right_keys)
     return _relate(left_pieces, right_pieces, [*left_keys, *right_keys], "true")
 
 
 def neighbouring_pairs(layer: DataFrame, key: str = "gid", grid: Grid | None = None) -> DataFrame:
     """Like :func:`intersecting_pairs` within one layer: each pair once, with ``<key>_a < <key>_b``."""
     grid = grid or Grid.fit(layer, edges_per_cell=EDGES_PER_CELL)
-    cut = grid.cut(layer, [key], on_coarser_levels=True)
+    cut = grid.cut(layer, [key], "packed")
     a, b = f"{key}_a", f"{key}_b"
     return _relate(_side(cut, "left", [f"{key} AS {a}"]), _side(cut, "right", [f"{key} AS {b}"]), [a, b], f"{a} < {b}")
 
@@ -50,8 +52,8 @@ def neighbouring_pairs(layer: DataFrame, key: str = "gid", grid: Grid | None = N
 def shared_by_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Like :func:`intersecting_pairs`, but only for the old and the new shape that have the same ``key``."""
     grid = Grid.fit(old, new, edges_per_cell=EDGES_PER_CELL)
-    left = _side(grid.cut(old, [key], on_coarser_levels=True), "left", [key])
-    right = _side(grid.cut(new, [key], on_coarser_levels=True), "right", [f"{key} AS new_key"])
+    left = _side(grid.cut(old, [key], "packed"), "left", [key])
+    right = _side(grid.cut(new, [key], "packed"), "right", [f"{key} AS new_key"])
     return _relate(left, right, [key], f"{key} = new_key")
 
 
@@ -90,7 +92,7 @@ def _relate(left: DataFrame, right: DataFrame, keys: list[str], wanted: str) ->
     condition = f"""left_cell = right_cell AND {wanted} AND (left_native OR right_native)
         AND left_xmin <= right_xmax AND right_xmin <= left_xmax
         AND left_ymin <= right_ymax AND right_ymin <= left_ymax
-        AND size(left_edges) + size(right_edges) > 0"""
+        AND length(left_edges) + length(right_edges) > 0"""
     passed = [*keys, "left_area", "right_area"]
     candidates = left.join(right.hint("merge"), F.expr(condition)).selectExpr(
         *passed,
@@ -101,8 +103,8 @@ def _relate(left: DataFrame, right: DataFrame, keys: list[str], wanted: str) ->
 
     def cell_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            n_edges = sum(ragged.numbers(whole[name].value_lengths()) for name in ("left_edges", "right_edges"))
-            for rows in ragged.slices(n_edges):
+            n_bytes = sum(ragged.numbers(pc.binary_length(whole[name])) for name in ("left_edges", "right_edges"))
+            for rows in ragged.slices(n_bytes, _BYTES_AT_A_TIME):
                 batch = whole[rows]
                 first, second = (pieces.Pieces.from_arrow(batch, prefix) for prefix in ("left_", "right_"))
                 terms = pieces.relate(first, second, [ragged.numbers(batch[name]) for name in BOUNDS])

@@ -13,7 +13,6 @@ from tractile.functions import geometry
 from tractile.kernels import ragged, thinning
 from tractile.kernels.edges import meeting_boxes
 from tractile.kernels.shapes import Shapes
-from tractile.operators.point_join import grid_for
 from tractile.operators.proximity import DISTANCE_TIE, edges_within
 
 # Degrees; about ten metres.
@@ -39,7 +38,7 @@ def simplify_together(layer: DataFrame, tolerance: float = MAP_TOLERANCE, key: s
     """
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, got {tolerance}")
-    near = edges_within(_vertices(layer, tolerance), layer, [key], tolerance * 1.001, grid_for(layer))
+    near = edges_within(_vertices(layer, tolerance), layer, [key], tolerance * 1.001)
     own = "(x = e.x1 AND y = e.y1 OR x = e.x2 AND y = e.y2)"
     marks = (
         near.groupBy("x", "y", key)

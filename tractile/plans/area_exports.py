@@ -20,12 +20,12 @@ from tractile.workspace import new_folder
 _MEASURED_FEATURE = ("n_vertices", "area", "feature")
 
 
-def _requests(inputs: Inputs, layer: str, keys: Sequence[str] | None, key_folder: str | None) -> DataFrame:
-    """The given keys, else the files of ``key_folder``, else the layer's rows of ``key_files``."""
+def _requests(inputs: Inputs, layer: str, keys: Sequence[str] | None, key_files: str | None) -> DataFrame:
+    """The given keys, else the given file or folder of files, else the layer's lists in the input table."""
     if keys is not None:
         return key_lists.request_of(inputs.spark, keys)
-    if key_folder is not None:
-        return key_lists.read_key_files(inputs.spark, key_folder)
+    if key_files is not None:
+        return key_lists.read_key_files(inputs.spark, key_files)
     return inputs["key_files"].where(f"layer = '{layer}'").selectExpr("path", "content")
 
 
@@ -41,14 +41,15 @@ def state_features(
     data_dir: str,
     output: str | None = None,
     keys: Sequence[str] | None = None,
-    key_folder: str | None = None,
+    key_files: str | None = None,
 ) -> DataFrame:
     """Export the states whose postal codes a request lists, with full outlines, one document per request.
 
-    The request is ``keys``, or each file of ``key_folder``, or else each state list in ``key_files``.
+    The request is ``keys``, or each file at the path ``key_files``, or else each state list in the
+    input table of that name.
     """
     inputs = Inputs(spark, data_dir)
-    requests = _requests(inputs, "state", keys, key_folder)
+    requests = _requests(inputs, "state", keys, key_files)
     states = inputs["state_areas"].selectExpr("stusps AS area_key", "string(gid) AS id", "stusps", "name", "geom")
     features = _listed_features(states, requests, ["stusps", "name"])
     return publish(features, output or new_folder(spark, "state_features"), "path", also_empty=requests)
@@ -59,14 +60,15 @@ def zip_features(
     data_dir: str,
     output: str | None = None,
     keys: Sequence[str] | None = None,
-    key_folder: str | None = None,
+    key_files: str | None = None,
 ) -> DataFrame:
     """Export the ZIP areas whose codes a request lists, with full outlines, one document per request.
 
-    The request is ``keys``, or each file of ``key_folder``, or else each ZIP list in ``key_files``.
+    The request is ``keys``, or each file at the path ``key_files``, or else each ZIP list in the
+    input table of that name.
     """
     inputs = Inputs(spark, data_dir)
-    requests = _requests(inputs, "zip", keys, key_folder)
+    requests = _requests(inputs, "zip", keys, key_files)
     zips = inputs["zip_areas"].selectExpr("zcta5ce20 AS area_key", "string(gid) AS id", "zcta5ce20 AS zipcode", "geom")
     features = _listed_features(zips, requests, ["zipcode"])
     return publish(features, output or new_folder(spark, "zip_features"), "path", also_empty=requests)
@@ -77,14 +79,14 @@ def block_groups_by_zip(
     data_dir: str,
     output: str | None = None,
     keys: Sequence[str] | None = None,
-    key_folder: str | None = None,
+    key_files: str | None = None,
 ) -> DataFrame:
     """Export, per ZIP list, the block groups that meet a listed ZIP area: whole, snapped and once each.
 
     One touching corner is enough. Requests are given as for :func:`zip_features`.
     """
     inputs = Inputs(spark, data_dir)
-    requests = _requests(inputs, "zip", keys, key_folder)
+    requests = _requests(inputs, "zip", keys, key_files)
     listed, block_groups = key_lists.listed_keys(requests), inputs["block_groups"]
     zips = inputs["zip_areas"].selectExpr("zcta5ce20 AS area_key", "geom").join(listed, "area_key", "left_semi")
     meeting = shape_join.intersecting_pairs(block_groups, zips, ["gid"], ["area_key"])
@@ -131,8 +133,10 @@ def housing_tenure_features(
     """
     inputs = Inputs(spark, data_dir)
     housing = inputs.with_all_columns("housing_census")
-    areas = county_areas(inputs, county).selectExpr(*census.BLOCK_GROUP, "geoid AS id", "geom")
-    described = areas.join(census.census_by_code(inputs["tracts"], housing), list(census.BLOCK_GROUP))
-    features = with_feature(described, housing.columns, geometry.snapped())
-    features = features.selectExpr("id", *map(text.quoted, housing.columns), *_MEASURED_FEATURE)
-    return publish(features, output or new_folder(spark, "housing_tenure_features"), "statefp")
+    # The row travels as one struct, so that its columns may have any name.
+    keyed = housing.selectExpr(*census.COUNTY, "tract", "block_group", "struct(*) AS census")
+    areas = census.attach_census(county_areas(inputs, county), inputs["tracts"], keyed, ["census"])
+    features = with_feature(areas.withColumnRenamed("geoid", "id"), "census", geometry.snapped())
+    features = features.selectExpr("id", "census", "statefp", *_MEASURED_FEATURE)
+    features = publish(features, output or new_folder(spark, "housing_tenure_features"), "statefp")
+    return features.selectExpr("id", "census.*", *_MEASURED_FEATURE)

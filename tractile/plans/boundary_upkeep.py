@@ -64,13 +64,14 @@ def geometry_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def boundary_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply each area's last accepted edit to the copy of the block groups in ``output/layer``.
 
-    Rejected edits go to ``output/quarantine`` with the reason. An area remembers the edit that shaped
-    it and ignores edits that are not newer, so applying them again changes nothing.
+    Rejected edits go to ``output/quarantine`` with the reason. An area remembers its last edit and
+    ignores those that are not newer, so edits may be applied again or late. For that, a removed area
+    stays in the table as a row marked ``dropped``.
     """
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "boundary_merge")
     layer = Table(spark, f"{output}/layer", key=["geoid"])
     if not layer.exists():
-        unedited = ("timestamp(NULL) AS edited_at", "bigint(NULL) AS edit_id")
+        unedited = ("timestamp(NULL) AS edited_at", "bigint(NULL) AS edit_id", "false AS dropped")
         layer.overwrite(inputs["block_groups"].selectExpr("*", *unedited))
     judged = materialize(judge_edits(inputs["boundary_edits"]))
     Table(spark, f"{output}/quarantine").overwrite(judged.where("reason IS NOT NULL"))
@@ -79,12 +80,11 @@ def boundary_merge(spark: SparkSession, data_dir: str, output: str | None = None
     layer.upsert(
         _last_accepted(judged, "geoid")
         .join(stored, "geoid", "left")
-        .where("IF(applied IS NULL, geom IS NOT NULL, struct(edited_at, edit_id) > applied)")
-        .selectExpr("gid", "geoid", *_CODES, "namelsad", "geom", "edited_at", "edit_id", "geom IS NULL AS _deleted")
-    )
-    return layer.read().select(
-        "geoid", "gid", "edit_id", geometry.n_vertices().alias("n_vertices"), geometry.area().alias("area")
+        .where("applied IS NULL OR struct(edited_at, edit_id) > applied")
+        .selectExpr("gid", "geoid", *_CODES, "namelsad", "geom", "edited_at", "edit_id", "geom IS NULL AS dropped")
     )
+    measures = {"n_vertices": geometry.n_vertices(), "area": geometry.area()}
+    return layer.read().where("NOT dropped").withColumns(measures).selectExpr("geoid", "gid", "edit_id", *measures)
 
 
 def layer_edition_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -135,8 +135,7 @@ def filings_by_boundary_date(spark: SparkSession, data_dir: str, years: range =
     days = counts.located_filings(inputs["eviction_cases"], years).groupBy("x", "y", "filing_date").count()
     return (
         ShapeIndex.build(versions, ["geoid", "since", "until"])
-        .containing(days)
-        .where("(since IS NULL OR since <= filing_date) AND (until IS NULL OR filing_date < until)")
+        .containing(days, where="(since IS NULL OR since <= filing_date) AND (until IS NULL OR filing_date < until)")
         .groupBy("geoid", F.expr("year(filing_date) AS filing_year"))
         .agg(F.expr("sum(count) AS n_filings"))
     )

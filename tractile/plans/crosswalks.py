@@ -10,7 +10,7 @@ from tractile.operators.point_join import ShapeIndex
 from tractile.plans.common import CITY_MIN_PCT, HOUSING, METRO_COUNTY, city_block_groups, county_areas, with_census
 from tractile.sources.inputs import Inputs
 from tractile.sources.table import Table
-from tractile.workspace import new_folder
+from tractile.workspace import materialize, new_folder
 
 # Shares of a block group that differ by no more than this are equal.
 SHARE_TIE = 0.000000001
@@ -29,8 +29,9 @@ def nearest_block_group(spark: SparkSession, data_dir: str, radius: float = 0.05
     block_groups = inputs["block_groups"]
     index = ShapeIndex.build(block_groups)
     points = inputs["eviction_cases"].selectExpr("defendant_address_point.*").where(geometry.is_usable())
-    points = points.groupBy("x", "y").agg(F.expr("count(*) AS n_rows"))
-    return proximity.nearest_outline(index.outside(points), block_groups, radius, index.grid)
+    points = materialize(points.groupBy("x", "y").agg(F.expr("count(*) AS n_rows")))
+    stray = points.join(index.containing(points.select("x", "y")), ["x", "y"], "left_anti")
+    return proximity.nearest_outline(stray, block_groups, radius, index.grid)
 
 
 def intersects_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tractile.functions import rates, text
 from tractile.operators import counts, shape_join
 from tractile.operators.census import COUNTY, TENURE
 from tractile.operators.counts import REPORTING_YEARS
+from tractile.operators.grid import Grid
 from tractile.operators.point_join import ShapeIndex
 from tractile.operators.skew import salted_join
 from tractile.plans.common import CITY_MIN_PCT, rented_areas, with_census, with_census_and_filings
@@ -117,9 +118,11 @@ def filings_by_state_month(spark: SparkSession, data_dir: str, years: range = RE
     inputs = Inputs(spark, data_dir)
     filings = counts.located_filings(inputs["eviction_cases"], years)
     filings = filings.selectExpr("x", "y", "case_id", "trunc(filing_date, 'month') AS month_start")
-    states = ShapeIndex.build(inputs["state_areas"], ["stusps"]).stored()
+    # States are few and their outlines long, so a fine grid costs little and leaves most cells without edges.
+    states = inputs["state_areas"]
+    index = ShapeIndex.build(states, ["stusps"], Grid.fit(states, edges_per_cell=2)).stored()
     return (
-        states.containing(filings, salted=True)
+        index.containing(filings, salted=True)
         .groupBy("stusps", "month_start")
         .agg(F.expr("count(*) AS n_filings"), F.expr("count(DISTINCT case_id) AS n_cases"))
     )

@@ -80,8 +80,10 @@ class Folder:
             self._system.delete_dir(self._path(name))
 
     def relative_file_name(self) -> Column:
-        """In a scan of this folder, the path of a row's file below it."""
+        """In a scan of this folder, the path of a row's file below it; in a scan of one file, its name."""
         root = re.sub(_SCHEME_AND_HOST, "", self.uri)
+        if self._system.get_file_info(self._root).is_file:
+            root = posixpath.dirname(root)
         path = f"url_decode(replace(regexp_replace(_metadata.file_path, r'{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
         return F.expr(f"substr({path}, {len(root) + 2})")
 

@@ -52,10 +52,10 @@ class Table:
         rows = scan(latest["rows"]).selectExpr(*columns)
         if not latest["upserts"]:
             return rows
-        changes = scan(latest["upserts"])
-        newest = f"table_commit = max(table_commit) OVER (PARTITION BY {', '.join(self.key)}) AS _newest"
+        changes, key = scan(latest["upserts"]), latest["key"]
+        newest = f"table_commit = max(table_commit) OVER (PARTITION BY {', '.join(key)}) AS _newest"
         changed = changes.selectExpr("*", newest).where("_newest AND NOT _deleted").selectExpr(*columns)
-        return changed.unionByName(rows.join(changes.selectExpr(*self.key), self.key, "left_anti"))
+        return changed.unionByName(rows.join(changes.selectExpr(*key), key, "left_anti"))
 
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace all rows."""
@@ -94,6 +94,7 @@ class Table:
         if replace:
             record |= {"rows": [], "upserts": []}
         record[kind].append(commit)
+        record["key"] = self.key
         record["schema"] = StructType([field for field in rows.schema if field.name != "_deleted"]).jsonValue()
         if batch is not None:
             record["batch"] = batch
