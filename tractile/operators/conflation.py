@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractile.operators import overlay, proximity, shape_join
+from tractile.operators.grid import Grid
 from tractile.operators.proximity import ALONG_EDGE, edges_within
 from tractile.workspace import materialize
 
@@ -14,26 +16,27 @@ def snap_to_borders(layer: DataFrame, borders: DataFrame, tolerance: float) -> D
     """``gid`` and the new ``geom`` of each shape, with ``n_moved``, ``n_inserted`` and ``max_shift``.
 
     A vertex moves to the nearest vertex of ``borders`` within ``tolerance`` degrees, or else to the
-    nearest spot on an edge. Border vertices that near an edge between two snapped vertices are added
-    to it, so that the lines coincide all along. Snapping can pinch a ring, so check the result.
+    nearest spot on an edge. Border vertices that near an edge with a snapped end are added to it, so
+    that the lines coincide all along. Snapping can pinch a ring, so check the result.
     """
-    numbered = "transform(ring, (v, i) -> struct(i AS position, v.x AS x, v.y AS y, get(ring, i + 1) AS next))"
+    grid = Grid.fit(layer, borders, edges_per_cell=proximity.EDGES_PER_CELL, uniform=True)
     vertices = (
         layer.selectExpr("gid", "posexplode(geom) AS (polygon_no, polygon)")
         .selectExpr("gid", "polygon_no", "posexplode(polygon) AS (ring_no, ring)")
-        .selectExpr(*_RING, f"inline({numbered})")
+        .selectExpr(*_RING, "posexplode(ring) AS (position, vertex)")
+        .selectExpr(*_RING, "double(position) AS position", "vertex.*")
     )
-    moved = vertices.join(_targets(vertices.select("x", "y").distinct(), borders, tolerance), ["x", "y"], "left")
-    next_target = f"lead(target) OVER (PARTITION BY {', '.join(_RING)} ORDER BY position)"
-    moved = materialize(moved.selectExpr("*", f"target IS NOT NULL AND {next_target} IS NOT NULL AS follows_border"))
-
-    kept = moved.selectExpr(
-        *_RING,
-        "double(position) AS position",
-        "coalesce(target, struct(x, y)) AS vertex",
-        "coalesce(hypot(target.x - x, target.y - y), 0D) AS max_shift",
+    targets = _targets(vertices.select("x", "y").distinct(), borders, tolerance, grid)
+    moved = materialize(
+        vertices.join(targets, ["x", "y"], "left").selectExpr(
+            *_RING,
+            "position",
+            "coalesce(target, struct(x, y)) AS vertex",
+            "coalesce(hypot(target.x - x, target.y - y), 0D) AS max_shift",
+            "target IS NOT NULL AS on_border",
+        )
     )
-    rows = kept.unionByName(_passed_vertices(moved, layer, borders, tolerance), allowMissingColumns=True)
+    rows = moved.unionByName(_passed_vertices(moved, borders, tolerance, grid), allowMissingColumns=True)
     totals = [F.expr(total) for total in _TOTALS]
     return (
         rows.selectExpr("*", "int(max_shift > 0) AS n_moved", "int(max_shift IS NULL) AS n_inserted")
@@ -47,14 +50,34 @@ def snap_to_borders(layer: DataFrame, borders: DataFrame, tolerance: float) -> D
     )
 
 
-def _targets(points: DataFrame, borders: DataFrame, tolerance: float) -> DataFrame:
+def settle_slivers(layer: DataFrame, areas: DataFrame, width: float) -> DataFrame:
+    """``gid`` and ``geom`` of valid shapes that give up the areas they barely enter and fill those they barely miss.
+
+    A sliver is no larger than a strip ``width`` degrees wide along one side of the smaller shape.
+    """
+    areas = areas.selectExpr("gid AS area_gid", "geom")
+    sliver = f"least({width!r}D * sqrt(least(left_area, right_area)), least(left_area, right_area) / 10)"
+    weight = f"CASE WHEN shared_area <= {sliver} THEN -2 WHEN right_area - shared_area <= {sliver} THEN 1 END"
+    changes = (
+        shape_join.intersecting_pairs(layer, areas, ["gid"], ["area_gid"])
+        .where("interiors_meet AND shared_area < right_area")
+        .selectExpr("gid", "area_gid", f"{weight} AS weight")
+        .where("weight IS NOT NULL")
+    )
+    changes = materialize(changes.join(areas.hint("merge"), "area_gid").select("gid", "geom", "weight"))
+    affected = layer.join(changes, "gid", "left_semi").selectExpr("gid", "geom", "1 AS weight")
+    settled = overlay.dissolve(affected.union(changes), ["gid"], "weight")
+    return layer.join(changes, "gid", "left_anti").select("gid", "geom").union(settled)
+
+
+def _targets(points: DataFrame, borders: DataFrame, tolerance: float, grid: Grid) -> DataFrame:
     """The ``target`` on the borders for each point that has one."""
     ends = (f"named_struct('gap', hypot(x - e.x{n}, y - e.y{n}), 'x', e.x{n}, 'y', e.y{n})" for n in (1, 2))
     # Adding the tolerance ranks every spot on an edge behind every vertex in reach.
     on_edge = f"""named_struct('gap', distance + {tolerance!r}D,
         'x', e.x1 + {ALONG_EDGE} * (e.x2 - e.x1), 'y', e.y1 + {ALONG_EDGE} * (e.y2 - e.y1))"""
     return (
-        edges_within(points, borders, [], tolerance)
+        edges_within(points, borders, [], tolerance, grid)
         .selectExpr("*", f"least({', '.join(ends)}) AS corner")
         .groupBy("x", "y")
         .agg(F.expr(f"min(IF(corner.gap < {tolerance!r}D, corner, {on_edge})) AS best"))
@@ -62,19 +85,21 @@ def _targets(points: DataFrame, borders: DataFrame, tolerance: float) -> DataFra
     )
 
 
-def _passed_vertices(moved: DataFrame, layer: DataFrame, borders: DataFrame, tolerance: float) -> DataFrame:
+def _passed_vertices(moved: DataFrame, borders: DataFrame, tolerance: float, grid: Grid) -> DataFrame:
     """Border vertices that a snapped edge passes closely, with their fractional position in its ring."""
+    in_ring = f"OVER (PARTITION BY {', '.join(_RING)} ORDER BY position)"
+    # Each edge is searched as a shape of its own: a ring that runs there and back.
+    edges = (
+        moved.selectExpr("*", f"lead(vertex) {in_ring} AS next", f"lead(on_border) {in_ring} AS next_on_border")
+        .where("vertex != next AND (on_border OR next_on_border)")
+        .selectExpr(*_RING, "position", "vertex", "array(array(array(vertex, next, vertex))) AS geom")
+    )
     corners = borders.selectExpr("inline(flatten(flatten(geom)))").distinct()
-    nearest = (
-        edges_within(corners, layer, ["gid"], tolerance)
+    onward = f"IF(e.x1 = vertex.x AND e.y1 = vertex.y, {ALONG_EDGE}, 1 - {ALONG_EDGE})"
+    return (
+        edges_within(corners, edges, [*_RING, "position", "vertex"], tolerance, grid)
         .groupBy("gid", "x", "y")
-        .agg(F.expr(f"min(struct(distance, e.x1, e.y1, e.x2, e.y2, {ALONG_EDGE} AS along)) AS edge"))
-        .selectExpr("gid", "struct(x, y) AS vertex", "edge.*")
-        .where("along > 0 AND along < 1")
-        .join(moved.selectExpr("gid", "target AS vertex"), ["gid", "vertex"], "left_anti")
-    )
-    either_way = "stack(2, true, x, y, next.x, next.y, false, next.x, next.y, x, y) AS (onward, x1, y1, x2, y2)"
-    edges = moved.where("follows_border").selectExpr(*_RING, "position", either_way)
-    return nearest.join(edges, ["gid", "x1", "y1", "x2", "y2"]).selectExpr(
-        *_RING, "position + IF(onward, along, 1 - along) AS position", "vertex"
+        .agg(F.expr(f"min(struct(distance, polygon_no, ring_no, position + {onward} AS position)) AS nearest"))
+        .where("nearest.position != floor(nearest.position)")
+        .selectExpr("gid", "nearest.polygon_no", "nearest.ring_no", "nearest.position", "struct(x, y) AS vertex")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tractile.functions import geojson, geometry, text
 from tractile.operators import counts, repair, shape_join
-from tractile.operators.conflation import snap_to_borders
+from tractile.operators.conflation import settle_slivers, snap_to_borders
 from tractile.operators.counts import REPORTING_YEARS
 from tractile.operators.point_join import ShapeIndex
 from tractile.operators.validity import STRUCTURAL_FAULT, with_validity
@@ -149,12 +149,13 @@ def district_conflation(spark: SparkSession, data_dir: str, tolerance: float = 0
     that snapping would erase it is left as it was.
     """
     inputs = Inputs(spark, data_dir)
-    districts = inputs["council_districts"]
-    snapped = repair.make_valid(snap_to_borders(districts, inputs["block_groups"], tolerance), "gid")
+    districts, block_groups = inputs["council_districts"], inputs["block_groups"]
+    snapped = repair.make_valid(snap_to_borders(districts, block_groups, tolerance), "gid").where("geom IS NOT NULL")
+    settled = snapped.drop("geom").join(settle_slivers(snapped, block_groups, tolerance).hint("merge"), "gid")
     changes = ["n_moved", "n_inserted", "max_shift"]
     both = (
         districts.withColumnRenamed("geom", "original")
-        .join(snapped.where("geom IS NOT NULL").hint("merge"), "gid", "left")
+        .join(settled.hint("merge"), "gid", "left")
         .fillna(0, changes)
         .withColumn("geom", F.expr("coalesce(geom, original)"))
     )
