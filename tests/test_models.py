@@ -117,5 +117,5 @@ def test_tracts_are_predicted_for_held_out_addresses(spark, data_dir, tmp_path):
     }
     assert {row.predicted_tract for row in found} <= {row.true_tract for row in found if not row.held_out} - {None}
     assert np.mean([row.predicted_tract == row.true_tract for row in found if row.held_out and row.true_tract]) >= 0.8
-    unseen = spark.sql("SELECT 'nowhere' AS address")
+    unseen = address_tracts.with_building(spark.sql("SELECT 'nowhere' AS address"))
     assert address_tracts.predict_tracts(unseen, Table(spark, str(tmp_path)).read()).first().predicted_tract

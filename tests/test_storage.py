@@ -25,7 +25,7 @@ def test_a_large_document_is_written_by_several_tasks_and_keeps_its_sections(spa
         "id", "IF(id % 100 = 0, 'a/small.json', 'large.json') AS document", "to_json(struct(id)) AS record"
     )
     rows = rows.union(spark.range(1).selectExpr("id", "explode(array('empty.json', 'large.json'))", "NULL"))
-    assert write_documents(rows, str(tmp_path), "record", section="id % 3", envelope=RECORD_ARRAY) == 3
+    write_documents(rows, str(tmp_path), "record", section="id % 3", envelope=RECORD_ARRAY)
 
     read = {name: json.loads((tmp_path / f"{name}.json").read_bytes()) for name in ("a/small", "large", "empty")}
     small, large = ([record["id"] for record in read[name]] for name in ("a/small", "large"))

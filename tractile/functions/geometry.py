@@ -44,6 +44,11 @@ def bounds(geom: str = "geom") -> dict[str, Column]:
     return {name: F.expr(f"array_{name[1:]}(flatten(flatten({geom})).{name[0]})") for name in BOUNDS}
 
 
+def overall_bounds() -> list[Column]:
+    """Aggregates that turn the columns of :func:`bounds` into the box around a whole group."""
+    return [F.expr(f"{name[1:]}({name}) AS {name}") for name in BOUNDS]
+
+
 def _twice_ring_area(ring: str, zero: str = "0D") -> str:
     """The shoelace sum, taken relative to the first vertex so that small, far shapes keep their digits."""
     return f"""IF(size({ring}) < 4, {zero}, aggregate(sequence(1, size({ring}) - 2), {zero},

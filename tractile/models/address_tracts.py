@@ -1,4 +1,9 @@
-"""Telling a filing's tract from its address text."""
+"""Telling a filing's tract from its address text.
+
+The model is a table of known places with their most common tract. An address takes the tract of the
+nearest known house number on its street. Failing that, it takes the usual tract of its ZIP code, of
+its town, or of all addresses.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,52 +18,61 @@ from tractile.workspace import materialize, new_folder
 
 # One address in this many is held out of training, to measure the model by.
 HOLD_OUT_EVERY = 5
+# A street is searched in stretches of this many house numbers, which bounds the work of one task.
+NUMBERS_PER_STRETCH = 10_000
 
-# What an address may have in common with others, most telling first. The last fits every address.
-CLUES = (
-    ("street", "town", "number"),
-    ("street", "town", "zip", "number DIV 50"),
-    ("street", "town", "number DIV 200"),
-    ("street", "town"),
-    ("zip",),
-    ("town",),
-    ("true",),
-)
+_BUILDING = ["place", "number", "zip", "town"]
+_WIDER_PLACES = "array(concat('zip ', zip), concat('town ', town), 'anywhere')"
 
 
-def _clues(addresses: DataFrame) -> DataFrame:
-    """One row per address and ``clue`` that it offers, with the clue's ``rank``."""
+def with_building(addresses: DataFrame) -> DataFrame:
+    """Add the ``place`` (a stretch of street), house ``number``, ``zip`` and ``town`` of a normalised ``address``."""
     # Addresses read "number street[ apt n], town, state zip", perhaps followed by a note after a semicolon.
-    parts = addresses.selectExpr("*", "split(substring_index(address, ';', 1), ' ?, ?', 3) AS parts").selectExpr(
-        "*",
-        "try_cast(regexp_extract(parts[0], '^([0-9]+)') AS bigint) AS number",
-        "nullif(regexp_replace(parts[0], '^[0-9]+ ?| (apt|unit|#) ?[^ ]*$', ''), '') AS street",
-        "coalesce(get(parts, 1), '') AS town",
-        r"regexp_substr(get(parts, 2), r'\b[a-z0-9][0-9]{4}\b') AS zip",
-    )
-    hashes = (
-        f"IF({' OR '.join(f'{part} IS NULL' for part in clue)}, NULL, xxhash64({rank}, {', '.join(clue)}))"
-        for rank, clue in enumerate(CLUES)
+    parts = addresses.selectExpr("*", "split(substring_index(address, ';', 1), ',', 3) AS parts")
+    street = "trim(substring_index(trim(LEADING '0123456789' FROM parts[0]), ' apt ', 1))"
+    return parts.selectExpr(
+        *addresses.columns,
+        "bigint(concat('0', regexp_extract(parts[0], '^([0-9]{1,18})'))) AS number",
+        "coalesce(trim(get(parts, 1)), '') AS town",
+        r"regexp_extract(coalesce(get(parts, 2), ''), r'\b([a-z0-9][0-9]{4})\b') AS zip",
+        f"concat_ws(',', {street}, town, number DIV {NUMBERS_PER_STRETCH}) AS place",
     )
-    offered = parts.selectExpr(*addresses.columns, f"posexplode(array({', '.join(hashes)})) AS (rank, clue)")
-    return offered.where("clue IS NOT NULL")
 
 
-def _most_voted(votes: DataFrame, by: str) -> DataFrame:
-    totals = votes.groupBy(by, "tract").agg(F.expr("sum(votes) AS votes"))
-    return totals.groupBy(by).agg(F.expr("min(struct(-votes, tract)).tract AS tract"))
+def _most_voted(votes: DataFrame, *by: str) -> DataFrame:
+    totals = votes.groupBy(*by, "tract").agg(F.expr("sum(votes) AS votes"))
+    return totals.groupBy(*by).agg(F.expr("min(struct(-votes, tract)).tract AS tract"))
 
 
 def fit_tract_model(examples: DataFrame) -> DataFrame:
-    """From normalised ``address`` and ``tract`` pairs, the tract of most addresses with each ``clue``."""
-    return _most_voted(_clues(examples.selectExpr("address", "tract", "1 AS votes")), "clue")
+    """The model's ``place``, ``number``, ``zip`` and ``tract``, from :func:`with_building` rows with a ``tract``."""
+    votes = materialize(examples.groupBy(*_BUILDING, "tract").agg(F.expr("count(*) AS votes")))
+    wider = votes.selectExpr(f"explode({_WIDER_PLACES}) AS place", "tract", "votes").where("NOT endswith(place, ' ')")
+    buildings = _most_voted(votes, "place", "number", "zip")
+    return buildings.unionByName(_most_voted(wider, "place"), allowMissingColumns=True)
 
 
 def predict_tracts(addresses: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted_tract`` to distinct normalised addresses, by the most telling clue that the model knows."""
-    clues = materialize(_clues(addresses.select("address")))
-    best = salted_join(clues, model, ["clue"]).groupBy("address").agg(F.expr("min_by(tract, rank) AS predicted_tract"))
-    return addresses.join(best, "address", "left")
+    """Add ``predicted_tract`` to rows from :func:`with_building`."""
+    asked = addresses.select(*_BUILDING).distinct()
+    street = asked.unionByName(model.where("number IS NOT NULL"), allowMissingColumns=True)
+    known = "last(IF(tract IS NULL, NULL, struct(number, zip, tract)), true) OVER (PARTITION BY place ORDER BY"
+    # Of the known buildings on either side, one with the same ZIP code wins, then the nearer.
+    options = (f"IF({k} IS NULL, NULL, struct({k}.zip != zip, abs({k}.number - number), {k}.tract))" for k in "ab")
+    on_street = materialize(
+        street.selectExpr(
+            "*",
+            f"{known} number, zip, tract DESC ROWS UNBOUNDED PRECEDING) AS a",
+            f"{known} number DESC, zip DESC, tract DESC ROWS UNBOUNDED PRECEDING) AS b",
+        )
+        .where("tract IS NULL")
+        .selectExpr(*_BUILDING, f"least({', '.join(options)}).tract AS predicted_tract")
+    )
+    unknown = on_street.where("predicted_tract IS NULL")
+    unknown = unknown.selectExpr(*_BUILDING, f"posexplode({_WIDER_PLACES}) AS (rank, wider)")
+    usual = salted_join(unknown, model.where("number IS NULL").selectExpr("place AS wider", "tract"), ["wider"])
+    guessed = usual.groupBy(*_BUILDING).agg(F.expr("min_by(tract, rank) AS predicted_tract"))
+    return salted_join(addresses, on_street.where("predicted_tract IS NOT NULL").union(guessed), _BUILDING, "left")
 
 
 def address_tract_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -73,10 +87,19 @@ def address_tract_model(spark: SparkSession, data_dir: str, output: str | None =
         .groupBy(text.normalized("defendant_address").alias("address"), "x", "y")
         .agg(F.expr("count(*) AS votes"), F.expr("min(case_id) AS first_case"))
     ).where("address IS NOT NULL")
-    tracts = ShapeIndex.build(inputs["block_groups"].selectExpr("left(geoid, 11) AS tract", "geom"), ["tract"])
-    truth = _most_voted(tracts.containing(sightings.drop("first_case"), salted=True).distinct(), "address")
-    addresses = sightings.groupBy("address").agg(F.expr(f"min(first_case) % {HOLD_OUT_EVERY} = 0 AS held_out"))
-    addresses = materialize(addresses.join(truth, "address", "left"))
+    index = ShapeIndex.build(inputs["block_groups"].selectExpr("left(geoid, 11) AS tract", "geom"), ["tract"])
+    tracts = index.containing(sightings.select("x", "y").distinct()).distinct()
+    addresses = (
+        salted_join(sightings, tracts, ["x", "y"], "left")
+        .groupBy("address", "tract")
+        .agg(F.expr("sum(votes) AS votes"), F.expr("min(first_case) AS first_case"))
+        .groupBy("address")
+        .agg(
+            F.expr("min(IF(tract IS NULL, NULL, struct(-votes, tract))).tract AS tract"),
+            F.expr(f"min(first_case) % {HOLD_OUT_EVERY} = 0 AS held_out"),
+        )
+    )
+    addresses = materialize(with_building(addresses))
 
     model = Table(spark, output or new_folder(spark, "address_tract_model"))
     model.overwrite(fit_tract_model(addresses.where("NOT held_out AND tract IS NOT NULL")))

@@ -24,8 +24,17 @@ DECIMALS = 6
 HOLD_OUT_EVERY = 5
 # How many of the last known years the forecast practises on.
 TRAINING_YEARS = 3
+# What the forecast knows of an area's ``past``, its yearly counts up to the year before.
+HISTORY_FEATURES = {
+    "last_year": "log1p(element_at(past, -1))",
+    "fading_mean": "log1p(aggregate(past, past[0], (mean, n) -> 0.6D * mean + 0.4D * n))",
+    "log_of_mean": "log1p(aggregate(past, 0D, (so_far, n) -> so_far + n) / size(past))",
+    "mean_of_logs": "aggregate(past, 0D, (so_far, n) -> so_far + log1p(n)) / size(past)",
+}
 
 REGRESSION_TRAITS = ("renter_share", "vacancy_share", "log_rent")
+# An eigenvalue this small, of normal equations scaled to a unit diagonal, is rounding noise around zero.
+_SINGULAR = 1e-11
 
 
 def _fit(learner: Estimator, rows: DataFrame, features: list[str], path: str) -> PipelineModel:
@@ -43,35 +52,34 @@ def filing_count_forecast(
 ) -> DataFrame:
     """Forecast each block group's filings in the last of ``years`` from the years before and its housing.
 
-    A linear model of the log count learns by forecasting the last few known years from their own
-    past. It never sees the year to forecast, and is saved in the new folder ``output``.
+    Years in which filings were low or high everywhere, as under a moratorium, say nothing about one
+    area, so all years are first scaled to the level of the last known one. A linear model of the log
+    count then learns by forecasting the last few known years from their own past. It never sees the
+    year to forecast, and is saved in the new folder ``output``.
     """
     if len(years) < 4:
         raise ValueError("The forecast needs at least four years")
     inputs, last = Inputs(spark, data_dir), len(years) - 1
     areas = with_census_and_filings(inputs, inputs["block_groups"].where("geom IS NOT NULL"), years, HOUSING, "left")
-    features = {
-        "last_year": "log1p(yearly[target - 1])",
-        "year_before": "log1p(yearly[target - 2])",
-        "log_of_mean": "log1p(aggregate(slice(yearly, 1, target), 0L, (total, n) -> total + n) / target)",
-        "mean_of_logs": "aggregate(slice(yearly, 1, target), 0D, (total, n) -> total + log1p(n)) / target",
-    } | filled_traits(["log_renters", *REGRESSION_TRAITS])
-    cases = areas.selectExpr("*", f"explode(sequence({max(2, last - TRAINING_YEARS)}, {last})) AS target")
-    cases = cases.selectExpr("gid", "yearly", "target", "log1p(yearly[target]) AS label", *_named(features))
-    cases, history = materialize_with(cases, has_filings=F.expr(f"any(target < {last} AND label > 0)"))
-
-    predicted = cases.where(f"target = {last}").drop("label")
-    if history["has_filings"]:
-        learner = LinearRegression(solver="normal", regParam=0.001)
-        path = output or new_folder(spark, "filing_count_forecast")
-        predicted = _fit(learner, cases.where(f"target < {last}"), list(features), path).transform(predicted)
-    else:
-        predicted = predicted.selectExpr("*", "0D AS prediction")
-    return predicted.selectExpr(
-        "gid",
-        *(f"yearly[{i}] AS n_{years[i]}" for i in (last - 1, last)),
-        f"round(greatest(expm1(prediction), 0D), {DECIMALS}) AS forecast",
+    known = [f"yearly[{i}]" for i in range(last)]
+    # Busy areas are damped, so that a stand-in address does not set the level.
+    levels = F.expr(f"array({', '.join(f'sum({n} / sqrt(1 + total))' for n in known)})")
+    areas, overall = materialize_with(areas.selectExpr("gid", "yearly", *HOUSING, f"{' + '.join(known)} AS total"), levels=levels)
+    counted = ["gid", *(f"yearly[{i}] AS n_{years[i]}" for i in (last - 1, last))]
+    if not (latest := overall["levels"][-1]):
+        return areas.selectExpr(*counted, "0D AS forecast")
+
+    levelled = ", ".join(f"{n} * {latest / (level or latest)!r}D" for n, level in zip(known, overall["levels"]))
+    features = HISTORY_FEATURES | filled_traits(["log_renters", *REGRESSION_TRAITS])
+    cases = (
+        areas.selectExpr("*", f"explode(sequence({max(2, last - TRAINING_YEARS)}, {last})) AS target")
+        .selectExpr("*", f"array({levelled}) AS levelled", "slice(levelled, 1, target) AS past")
+        .selectExpr("gid", "yearly", "target", "log1p(get(levelled, target)) AS label", *_named(features))
     )
+    learner, path = LinearRegression(solver="normal", regParam=0.001), output or new_folder(spark, "filing_forecast")
+    predicted = _fit(learner, cases.where(f"target < {last}"), list(features), path).transform(cases)
+    forecast = f"round(greatest(expm1(prediction), 0D), {DECIMALS}) AS forecast"
+    return predicted.where(f"target = {last}").selectExpr(*counted, forecast)
 
 
 def high_rate_classifier(
@@ -101,7 +109,7 @@ def _least_squares(moments: pa.Array) -> pa.Array:
     table = ragged.numbers(moments.flatten()).reshape(-1, size, size + 1)
     scale = np.sqrt(np.maximum(np.diagonal(table, axis1=1, axis2=2), np.finfo(float).tiny))
     gram = table[:, :, :size] / scale[:, :, None] / scale[:, None, :]
-    singular = np.linalg.eigvalsh(gram)[:, 0] < 1e-13
+    singular = np.linalg.eigvalsh(gram)[:, 0] < _SINGULAR
     gram[singular] = np.eye(size)
     solution = np.linalg.solve(gram, table[:, :, size:] / scale[:, :, None])[:, :, 0] / scale
     return ragged.nest(pa.array(solution.ravel()), np.arange(len(table) + 1) * size, singular)

@@ -53,10 +53,11 @@ def snap_to_borders(layer: DataFrame, borders: DataFrame, tolerance: float) -> D
 def settle_slivers(layer: DataFrame, areas: DataFrame, width: float) -> DataFrame:
     """``gid`` and ``geom`` of valid shapes that give up the areas they barely enter and fill those they barely miss.
 
-    A sliver is no larger than a strip ``width`` degrees wide along one side of the smaller shape.
+    A sliver is a tenth of a strip ``width`` degrees wide along the border that the two already share,
+    plus ten squares of that width. Anything larger is a real cut through the area, and stays.
     """
     areas = areas.selectExpr("gid AS area_gid", "geom")
-    sliver = f"least({width!r}D * sqrt(least(left_area, right_area)), least(left_area, right_area) / 10)"
+    sliver = f"least({width!r}D * shared_length + {100 * width**2!r}D, left_area, right_area) / 10"
     weight = f"CASE WHEN shared_area <= {sliver} THEN -2 WHEN right_area - shared_area <= {sliver} THEN 1 END"
     changes = (
         shape_join.intersecting_pairs(layer, areas, ["gid"], ["area_gid"])

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractile.functions import geojson, geometry
-from tractile.operators.ranking import with_preceding
+from tractile.functions.text import quoted
+from tractile.operators.ranking import number_rows
 
 
 def with_feature(layer: DataFrame, properties: Sequence[str] | str = (), written: Column | None = None) -> DataFrame:
@@ -27,32 +28,40 @@ def with_feature(layer: DataFrame, properties: Sequence[str] | str = (), written
     return layer.withColumns(parts).withColumns(added).drop(*parts)
 
 
-def attribute_names(layer: DataFrame) -> list[str]:
-    """The columns of a boundary layer that become properties: all but ``gid`` and ``geom``."""
-    return [name for name in layer.columns if name not in ("gid", "geom")]
+def with_attributes(layer: DataFrame) -> DataFrame:
+    """Add to a boundary layer ``id``, its gid as text, and ``attributes``, all columns but ``gid`` and ``geom``."""
+    names = ", ".join(quoted(name) for name in layer.columns if name not in ("gid", "geom"))
+    return layer.withColumns({"id": F.expr("string(gid)"), "attributes": F.expr(f"struct({names})")})
 
 
 def concat_layers(layers: Mapping[str, DataFrame]) -> DataFrame:
-    """The features of layers with different columns as one sequence, by layer and then by ``gid``.
+    """The features of layers with different columns as one sorted sequence, by layer and then by ``gid``.
 
-    Each layer is turned into text before the union, so no feature gains another layer's columns.
+    Each layer's properties become text before the union, so no feature gains another layer's columns.
     """
 
-    def features_of(layer_no: int, name: str, layer: DataFrame) -> DataFrame:
-        properties = attribute_names(layer)
-        n_null = sum((layer[column].isNull().cast("int") for column in properties), F.lit(0))
-        return with_feature(layer.selectExpr("*", "string(gid) AS id"), properties).select(
+    def described(layer_no: int, name: str, layer: DataFrame) -> DataFrame:
+        layer = with_attributes(layer)
+        names = sorted(layer.schema["attributes"].dataType.names)
+        n_null = " + ".join(["0", *(f"int(attributes.{quoted(each)} IS NULL)" for each in names)])
+        return layer.select(
             F.lit(layer_no).alias("layer_no"),
             F.lit(name).alias("layer"),
             "gid",
             "id",
-            F.lit(",".join(sorted(properties))).alias("property_names"),
-            n_null.alias("n_null_properties"),
-            F.expr("coalesce(n_vertices, 0) AS n_vertices"),
-            "feature",
+            F.lit(",".join(names)).alias("property_names"),
+            F.expr(f"{n_null} AS n_null_properties"),
+            geojson.record_json("attributes").alias("properties"),
+            "geom",
         )
 
-    features = reduce(DataFrame.union, (features_of(number, *layer) for number, layer in enumerate(layers.items())))
-    return with_preceding(features, [], ["layer_no", "gid"]).selectExpr(
-        "layer", "id", "preceding + 1 AS feature_no", "property_names", "n_null_properties", "n_vertices", "feature"
+    rows = reduce(DataFrame.union, (described(number, *layer) for number, layer in enumerate(layers.items())))
+    features = (
+        rows.orderBy("layer_no", "gid")
+        .withColumn("geom", geometry.rounded())
+        .withColumns({"geometry": geojson.shape_json(), "n_vertices": F.coalesce(geometry.n_vertices(), F.lit(0))})
+        .withColumn("feature", geojson.feature_json("id", "geometry", "properties"))
     )
+    details = ("property_names", "n_null_properties", "n_vertices", "feature")
+    numbered = number_rows(features.selectExpr("layer", "id", *details), "feature_no")
+    return numbered.selectExpr("layer", "id", "feature_no", *details)

@@ -12,7 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tractile.functions import geometry
@@ -49,14 +49,29 @@ def _cell_sql(level: int, x: str, y: str) -> str:
     return f"{level * LEVEL_STRIDE}L + floor(({x}) / {size}) * {COLUMN_STRIDE}L + floor(({y}) / {size})"
 
 
+def _scale_histogram(layers: Sequence[DataFrame]) -> list[Row]:
+    """For each scale that occurs, in order: its number of shapes and of vertices, and the box around them."""
+    longer_side = f"greatest(xmax - xmin, ymax - ymin, {2.0**FINEST_LEVEL})"
+    histogram = (
+        reduce(DataFrame.union, (layer.selectExpr("flatten(flatten(geom)) AS v") for layer in layers))
+        .selectExpr("v.x AS x", "v.y AS y")
+        .selectExpr("size(x) AS n", *(f"array_{side[1:]}({side[0]}) AS {side}" for side in geometry.BOUNDS))
+        .groupBy(F.expr(f"IF(n > 0, int(ceil(log2({longer_side}))), NULL) AS scale"))
+        .agg(F.expr("count(*)"), F.expr("sum(n)"), *geometry.overall_bounds())
+    )
+    return sorted(row for row in histogram.collect() if row.scale is not None)
+
+
 @dataclass(frozen=True)
 class Grid:
     """Square cells on as few levels as the sizes of the shapes allow, usually one.
 
     A shape has scale s if its longer side is at most 2**s, and is cut on ``level_of_scale[s]``.
+    ``extent`` is a box around all the shapes.
     """
 
     level_of_scale: dict[int, int]
+    extent: tuple[float, float, float, float] = (-180, -90, 180, 90)
 
     @classmethod
     def uniform(cls, level: int) -> "Grid":
@@ -69,19 +84,10 @@ class Grid:
 
         This reads the layers' ``geom`` once, for a histogram of fewer than thirty rows.
         """
-        shapes = reduce(DataFrame.union, (layer.selectExpr("flatten(flatten(geom)) AS v") for layer in layers))
-        extent = f"greatest(array_max(x) - array_min(x), array_max(y) - array_min(y), {2.0**FINEST_LEVEL})"
-        histogram = (
-            shapes.selectExpr("v.x AS x", "v.y AS y")
-            .selectExpr(f"IF(size(x) > 0, int(ceil(log2({extent}))), NULL) AS scale", "size(x) AS n")
-            .groupBy("scale")
-            .agg(F.expr("count(*)"), F.expr("sum(n)"))
-            .collect()
-        )
-        histogram = sorted(row for row in histogram if row.scale is not None)
+        histogram = _scale_histogram(layers)
         if not histogram:
             return cls.uniform(0)
-        scales, n_shapes, n_vertices = np.array(histogram).T
+        scales, n_shapes, n_vertices, west, south, east, north = map(np.array, zip(*histogram))
         wanted = scales - 0.5 - np.log2(n_vertices / n_shapes / edges_per_cell) / 2
         wanted = np.clip(wanted, scales - MAX_SPLITS + 1, scales + 1)
         level_of_scale, open_scales = {}, np.argsort(wanted)
@@ -94,12 +100,12 @@ class Grid:
             fits = (scales[open_scales] >= level + MIN_SPLITS) & (scales[open_scales] <= level + MAX_SPLITS)
             level_of_scale |= dict.fromkeys(scales[open_scales[fits]].tolist(), min(level, COARSEST_LEVEL))
             open_scales = open_scales[~fits]
-        return cls(level_of_scale)
+        return cls(level_of_scale, tuple(map(float, (west.min(), south.min(), east.max(), north.max()))))
 
     def for_radius(self, radius: float) -> "Grid":
         """A grid for the same shapes on which a circle of that radius reaches at most 2 x 2 cells."""
         finest = min(math.floor(math.log2(radius)) + 2, COARSEST_LEVEL)
-        return Grid({scale: max(level, finest) for scale, level in self.level_of_scale.items()})
+        return Grid({scale: max(level, finest) for scale, level in self.level_of_scale.items()}, self.extent)
 
     @property
     def levels(self) -> list[int]:

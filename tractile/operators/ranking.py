@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from tractile.workspace import materialize
 
+# Spark's increasing ids keep the position within a partition in this many low bits.
+_POSITION_BITS = 33
+
+
+def number_rows(ordered: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``, which numbers the rows of a sorted frame from 1, and keep their order."""
+    rows = materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS _id"))
+    rows = rows.selectExpr("*", f"shiftright(_id, {_POSITION_BITS}) AS _range")
+    # One row per partition, so neither this window nor the broadcast grows with the data.
+    offsets = rows.groupBy("_range").count().selectExpr("_range", "sum(count) OVER (ORDER BY _range) - count AS _offset")
+    number = f"_offset + _id % {2**_POSITION_BITS} + 1 AS {name}"
+    return rows.join(F.broadcast(offsets), "_range").selectExpr("* EXCEPT (_id, _range, _offset)", number)
+
 
 def with_preceding(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: str = "1L", carry: str | None = None

@@ -79,7 +79,7 @@ def filing_concentration(spark: SparkSession, data_dir: str, years: range = REPO
     inputs = Inputs(spark, data_dir)
     filings = counts.located_filings(inputs["eviction_cases"], years)
     tallies = materialize(filings.groupBy("x", "y", "plaintiff").agg(F.expr("count(*) AS n")))
-    located = ShapeIndex.build(inputs["block_groups"]).containing(tallies, salted=True)
+    located = ShapeIndex.build(inputs["block_groups"]).tag(tallies, "inner")
     return (
         located.withColumn("plaintiff", text.normalized("plaintiff"))
         .groupingSets([["gid", "x", "y"], ["gid", "plaintiff"]], "gid", "x", "y", "plaintiff")

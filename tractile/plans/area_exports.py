@@ -6,16 +6,16 @@ returns one row per feature written.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tractile.functions import geometry, text
-from tractile.operators import census, shape_join
+from tractile.operators import census, shape_join, skew
 from tractile.operators.features import with_feature
 from tractile.operators.simplify import MAP_TOLERANCE, simplify
-from tractile.plans.common import CITY_MIN_PCT, METRO_COUNTY, city_block_groups, county_areas, publish
+from tractile.plans.common import CITY_MIN_PCT, COUNTY_PATH, METRO_COUNTY, city_block_groups, county_areas, publish
 from tractile.sources import key_lists
 from tractile.sources.inputs import Inputs
-from tractile.workspace import new_folder
+from tractile.workspace import materialize, new_folder, spread
 
 _MEASURED_FEATURE = ("n_vertices", "area", "feature")
 
@@ -29,11 +29,18 @@ def _requests(inputs: Inputs, layer: str, keys: Sequence[str] | None, key_files:
     return inputs["key_files"].where(f"layer = '{layer}'").selectExpr("path", "content")
 
 
-def _listed_features(areas: DataFrame, requests: DataFrame, properties: Sequence[str]) -> DataFrame:
-    """The feature of each area per request that lists it; an area is formatted once, however often listed."""
-    listed = key_lists.listed_keys(requests)
-    features = with_feature(areas.join(listed, "area_key", "left_semi"), properties)
-    return listed.join(features.hint("merge"), "area_key").selectExpr("path", "id", *properties, *_MEASURED_FEATURE)
+def _features_per_request(
+    wanted: DataFrame, areas: DataFrame, key: str, properties: Sequence[str], written: Column | None = None
+) -> DataFrame:
+    """The feature of each area for each request that wants it. An area is formatted once, however often wanted.
+
+    The join turns short rows into long ones, so a popular area is split over tasks early.
+    """
+    wanted = materialize(wanted)
+    features = with_feature(spread(areas.join(wanted, key, "left_semi"), key), properties, written)
+    wanted, features, keys = skew.salt(wanted, features.drop("geom"), [key], min_hot_rows=100)
+    joined = spread(wanted, *keys).join(features.hint("merge"), keys)
+    return joined.selectExpr("path", "id", *properties, *_MEASURED_FEATURE)
 
 
 def state_features(
@@ -51,7 +58,7 @@ def state_features(
     inputs = Inputs(spark, data_dir)
     requests = _requests(inputs, "state", keys, key_files)
     states = inputs["state_areas"].selectExpr("stusps AS area_key", "string(gid) AS id", "stusps", "name", "geom")
-    features = _listed_features(states, requests, ["stusps", "name"])
+    features = _features_per_request(key_lists.listed_keys(requests), states, "area_key", ["stusps", "name"])
     return publish(features, output or new_folder(spark, "state_features"), "path", also_empty=requests)
 
 
@@ -70,7 +77,7 @@ def zip_features(
     inputs = Inputs(spark, data_dir)
     requests = _requests(inputs, "zip", keys, key_files)
     zips = inputs["zip_areas"].selectExpr("zcta5ce20 AS area_key", "string(gid) AS id", "zcta5ce20 AS zipcode", "geom")
-    features = _listed_features(zips, requests, ["zipcode"])
+    features = _features_per_request(key_lists.listed_keys(requests), zips, "area_key", ["zipcode"])
     return publish(features, output or new_folder(spark, "zip_features"), "path", also_empty=requests)
 
 
@@ -92,8 +99,7 @@ def block_groups_by_zip(
     meeting = shape_join.intersecting_pairs(block_groups, zips, ["gid"], ["area_key"])
     wanted = meeting.join(listed, "area_key").selectExpr("path", "gid").distinct()
     areas = block_groups.selectExpr("gid", "string(gid) AS id", "namelsad AS name", "geom")
-    features = with_feature(areas.join(wanted, "gid", "left_semi"), ["name"], geometry.snapped())
-    features = wanted.join(features.hint("merge"), "gid").selectExpr("path", "id", "name", *_MEASURED_FEATURE)
+    features = _features_per_request(wanted, areas, "gid", ["name"], geometry.snapped())
     return publish(features, output or new_folder(spark, "block_groups_by_zip"), "path", also_empty=requests)
 
 
@@ -121,7 +127,7 @@ def block_groups_by_district(
     areas = city_block_groups(Inputs(spark, data_dir), min_pct).withColumn("id", text.block_group_id())
     features = with_feature(areas, written=geometry.snapped())
     features = features.selectExpr("gid", *census.COUNTY, "id", *_MEASURED_FEATURE)
-    return publish(features, output or new_folder(spark, "block_groups_by_district"), "concat(statefp, '/', countyfp)")
+    return publish(features, output or new_folder(spark, "block_groups_by_district"), COUNTY_PATH)
 
 
 def housing_tenure_features(

@@ -20,6 +20,8 @@ CITY_MIN_PCT = 20.0
 # A mean yearly rate strictly above this many filings per 100 renter households is high.
 HIGH_RATE = 3
 
+# Where a county's document lies below an export's folder.
+COUNTY_PATH = "concat(statefp, '/', countyfp)"
 HOUSING = (*census.TENURE, "vacant_count", "median_rent")
 
 

@@ -8,7 +8,14 @@ from tractile.operators import counts
 from tractile.operators.census import COUNTY, TENURE
 from tractile.operators.counts import REPORTING_YEARS
 from tractile.operators.simplify import simplify
-from tractile.plans.common import CITY_MIN_PCT, METRO_COUNTY, city_block_groups, county_areas, with_census_and_filings
+from tractile.plans.common import (
+    CITY_MIN_PCT,
+    COUNTY_PATH,
+    METRO_COUNTY,
+    city_block_groups,
+    county_areas,
+    with_census_and_filings,
+)
 from tractile.sources.documents import RECORD_ARRAY, write_documents
 from tractile.sources.files import Folder, file_name, read_binary_files
 from tractile.sources.inputs import Inputs
@@ -68,7 +75,7 @@ def eviction_records(
     """Export the yearly filings and two-place rates of city block groups as JSON arrays, one per county."""
     inputs = Inputs(spark, data_dir)
     records = _yearly_records(inputs, materialize(city_block_groups(inputs, min_pct)), years, places=2)
-    records = materialize(records.selectExpr("gid", *_YEARLY_FIELDS, "concat(statefp, '/', countyfp) AS county"))
+    records = materialize(records.selectExpr("gid", *_YEARLY_FIELDS, f"{COUNTY_PATH} AS county"))
     items = records.select(
         file_name("county", ".json").alias("document"), "id", geojson.record_json(_YEARLY_FIELDS).alias("record")
     )
@@ -145,7 +152,7 @@ def county_map_atlas(
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "county_map_atlas")
     areas = with_census_and_filings(inputs, inputs["block_groups"], years).where(rates.is_inhabited())
     areas = materialize(areas.drop("geoid", "namelsad"))
-    document = file_name("concat(statefp, '/', countyfp)", ".geojson")
+    document = file_name(COUNTY_PATH, ".geojson")
 
     missing = areas
     if Folder(spark, output).exists("maps"):

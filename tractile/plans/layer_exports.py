@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tractile.functions import geojson, geometry
 from tractile.operators.census import COUNTY
-from tractile.operators.features import attribute_names, concat_layers, with_feature
+from tractile.operators.features import concat_layers, with_attributes, with_feature
+from tractile.plans.common import COUNTY_PATH
 from tractile.sources import shapefile
 from tractile.sources.documents import write_documents
 from tractile.sources.feature_collections import check_written_documents
@@ -34,16 +35,18 @@ def county_feature_collections(
     layer = Inputs(spark, data_dir).with_all_columns("block_groups")
     if only_county is not None:
         state, county = only_county[:2], only_county[2:]
-        layer, only_document = layer.where((layer.statefp == state) & (layer.countyfp == county)), f"{state}/{county}"
-    document = file_name("concat(statefp, '/', countyfp)", ".geojson")
-    features = with_feature(layer.selectExpr("*", "string(gid) AS id"), attribute_names(layer))
-    if not write_documents(features.withColumn("document", document), folder, order="gid") and only_county:
-        raise ValueError(f"County {only_county} has no block groups")
+        layer = layer.where((layer.statefp == state) & (layer.countyfp == county))
+        only_document = f"{state}/{county}.geojson"
+        if layer.isEmpty():
+            raise ValueError(f"County {only_county} has no block groups")
+    document = file_name(COUNTY_PATH, ".geojson")
+    features = with_feature(with_attributes(layer), "attributes")
+    write_documents(features.withColumn("document", document), folder, order="gid")
 
     read_back = check_written_documents(
         spark,
         folder,
-        only_document and f"{only_document}.geojson",
+        only_document,
         n_features=F.expr("count_if(is_feature)"),
         n_null_geometries=F.expr("count_if(is_feature AND geom IS NULL)"),
         n_vertices=F.coalesce(F.sum(geometry.n_vertices()), F.lit(0)),
@@ -66,8 +69,8 @@ def layer_concat(spark: SparkSession, data_dir: str, output: str | None = None)
     The files in ``output``, a new folder, hold one feature per line and are in order by name.
     """
     inputs = Inputs(spark, data_dir)
-    features = materialize(concat_layers({name: inputs.with_all_columns(name) for name in BOUNDARY_LAYERS}))
-    features.orderBy("feature_no").select("feature").write.text(output or new_folder(spark, "layer_concat"))
+    features = concat_layers({name: inputs.with_all_columns(name) for name in BOUNDARY_LAYERS})
+    features.select("feature").write.text(output or new_folder(spark, "layer_concat"))
     return features
 
 
@@ -99,5 +102,5 @@ def convert_shapefiles(spark: SparkSession, folder: str, output: str | None = No
         F.expr("count(record_no) AS n_features"),
         F.expr("count(record_no) - count(n_vertices) AS n_null_geometries"),
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_polygons", "n_vertices", "total_pop")),
-        *(F.expr(f"{name[1:]}({name}) AS {name}") for name in geometry.BOUNDS),
+        *geometry.overall_bounds(),
     )

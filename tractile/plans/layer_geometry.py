@@ -92,7 +92,9 @@ def label_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_dissolve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge block groups into tract and county outlines, stored in the table ``output`` by level."""
     units = ", ".join(f"'{level}', left(geoid, {length})" for level, length in GEOID_LENGTHS.items())
-    members = spread(Inputs(spark, data_dir)["block_groups"].where("geom IS NOT NULL"), "tractce")
+    # With a tract's block groups in one task, the borders between them cancel before the shuffle.
+    tract = F.expr(f"left(geoid, {GEOID_LENGTHS['tract']})")
+    members = spread(Inputs(spark, data_dir)["block_groups"].where("geom IS NOT NULL"), tract)
     members = members.selectExpr("geom", f"stack({len(GEOID_LENGTHS)}, {units}) AS (level, code)")
     sizes = members.groupBy("level", "code").agg(F.expr("count(*) AS n_areas"))
     table = Table(spark, output or new_folder(spark, "layer_dissolve"), partition_by=["level"])
@@ -130,8 +132,8 @@ def layer_window_scan(
     layer, path = Inputs(spark, data_dir)["block_groups"], output or new_folder(spark, "block_group_layer")
     write_layer(layer, path)
     if window is None:
-        sides = (F.expr(f"{name[1:]}({name}) AS {name}") for name in geometry.BOUNDS)
-        counties = read_layer(spark, path).where("xmin IS NOT NULL").groupBy(*COUNTY).agg(F.expr("count(*) n"), *sides)
-        window = counties.orderBy(F.desc("n"), *COUNTY).select(*geometry.BOUNDS).first() or (0, 0, 0, 0)
+        counties = read_layer(spark, path).groupBy(*COUNTY).agg(F.expr("count(xmin) AS n"), *geometry.overall_bounds())
+        largest = counties.where("n > 0").orderBy(F.desc("n"), *COUNTY).select(*geometry.BOUNDS).first()
+        window = largest or (0, 0, 0, 0)
     shown = read_layer(spark, path, tuple(window))
     return shown.select("gid", "geoid", *geometry.BOUNDS, geometry.n_vertices().alias("n_vertices"))

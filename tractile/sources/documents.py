@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractile.sources.files import Folder
+from tractile.workspace import run_for_effect
 
 _SEPARATOR = b",\n"
 _COPY_BYTES = 2**24
@@ -39,8 +40,8 @@ def write_documents(
     order: str = "id",
     section: str = "0",
     envelope: Envelope = FEATURE_COLLECTION,
-) -> int:
-    """Write one file per value of ``document``, a path below ``folder``, and return how many.
+) -> None:
+    """Write one file per value of ``document``, a path below ``folder``.
 
     ``item`` is the JSON text of a row. A row where it is null only asks for its document to exist.
     Items come by ascending ``section``, a whole number, and within it by ``order``; a document that
@@ -75,12 +76,11 @@ def write_documents(
                         target.move(name, document)
                 yield batch.select(["document"])
 
-        return (
+        run_for_effect(
             ordered.mapInArrow(draft, "document string, section long, draft string, start long, stop long")
             .groupBy("document")
             .agg(F.expr("sort_array(collect_list(struct(section, draft, start, stop))) AS runs"))
             .mapInArrow(publish, "document string")
-            .count()
         )
 
 

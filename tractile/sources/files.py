@@ -11,6 +11,8 @@ from pyarrow import NativeFile, RecordBatch, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractile.workspace import run_for_effect, task_count
+
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
@@ -91,11 +93,13 @@ class Folder:
 def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
     """The relative ``path`` and the ``content`` of every non-empty file below a folder."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(Folder(spark, folder).relative_file_name().alias("path"), "content")
+    files = files.select(Folder(spark, folder).relative_file_name().alias("path"), "content")
+    # Spark would start a task for every few dozen small files, which costs more than reading them.
+    return files.coalesce(2 * task_count(spark))
 
 
-def write_binary_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` to its relative ``path`` below a folder, and return how many."""
+def write_binary_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` to its relative ``path`` below a folder."""
     target = Folder(files.sparkSession, folder)
     target.make()
 
@@ -105,7 +109,7 @@ def write_binary_files(files: DataFrame, folder: str) -> int:
                 target.write(path, content)
             yield batch.select(["path"])
 
-    return files.selectExpr("path", "binary(content) AS content").mapInArrow(write_batches, "path string").count()
+    run_for_effect(files.selectExpr("path", "binary(content) AS content").mapInArrow(write_batches, "path string"))
 
 
 def file_name(label: str, ending: str) -> Column:

@@ -7,10 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Batches and passes repeat the same plans, so these let Spark reuse their compiled code.
+SESSION_DEFAULTS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Get or start a session. The jobs need no particular setting and work in any session."""
-    builder = SparkSession.builder.appName("tractile").config(map=settings or {})
+    """Get or start a session. The jobs need no particular setting and work in any other session too."""
+    builder = SparkSession.builder.appName("tractile").config(map=SESSION_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -20,12 +27,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session, where all tasks share one disk, falls back to a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tractile-")
-    if not context.getCheckpointDir():
+    if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -47,8 +55,16 @@ def materialize_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     return stored, stored.agg(*(metric.alias(name) for name, metric in metrics.items())).first().asDict()
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def run_for_effect(frame: DataFrame) -> None:
+    """Run a plan whose tasks write files, and discard its rows."""
+    frame.write.format("noop").mode("append").save()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: its cores, or the shuffle partitions if those are more."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     """Deal rows out to all cores before work that costs far more than the rows' size suggests."""
-    spark = frame.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(tasks, *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
