@@ -41,7 +41,9 @@ def place(point, shape: list) -> str:
     edges = segments(*rings_of(shape))
     if any(on_segment(point, *edge) for edge in edges):
         return "border"
-    crossed = sum((a[1] > point[1]) != (b[1] > point[1]) and (cross(a, b, point) > 0) == (b[1] > a[1]) for a, b in edges)
+    crossed = sum(
+        (a[1] > point[1]) != (b[1] > point[1]) and (cross(a, b, point) > 0) == (b[1] > a[1]) for a, b in edges
+    )
     return "inside" if crossed % 2 else "outside"
 
 

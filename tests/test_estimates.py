@@ -72,7 +72,9 @@ def test_medians_of_awkward_groups(spark, max_points):
         "almost stand-in": [*cloud[:50], *[0j] * 49],
         "cloud": cloud,
     }
-    rows = [(name, float(p.real), float(p.imag), n) for name, group in groups.items() for p, n in Counter(group).items()]
+    rows = [
+        (name, float(p.real), float(p.imag), n) for name, group in groups.items() for p, n in Counter(group).items()
+    ]
     points = spark.createDataFrame(rows, "name string, x double, y double, weight long").coalesce(1)
     found = geometric_medians(points, ["name"], max_points).collect()
     assert {row.name: row.weight for row in found} == {name: len(group) for name, group in groups.items()}
@@ -110,7 +112,9 @@ def least_spread(values: list[float], n_classes: int) -> float:
 def test_class_limits_of_binned_groups_are_nearly_optimal(spark):
     chance = np.random.default_rng(15)
     groups = {"even": chance.random(900), "huddled": [*chance.normal(0.5, 1e-4, 900), 0, 1], "few": [0.2, 0.2, 0.7]}
-    rows = spark.createDataFrame([(name, float(v)) for name, values in groups.items() for v in values], "g string, v double")
+    rows = spark.createDataFrame(
+        [(name, float(v)) for name, values in groups.items() for v in values], "g string, v double"
+    )
     for name, limits in class_limits(rows.coalesce(1), "g", "v", 5, n_bins=128).collect():
         classes = [[v for v in groups[name] if low <= v <= high] for low, high in limits]
         assert len(classes) == min(5, len(set(groups[name]))) and sum(map(len, classes)) == len(groups[name])

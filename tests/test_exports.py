@@ -16,7 +16,9 @@ from tractile.statements import statement
 
 def documents(folder) -> dict[str, list[dict]]:
     """The features of each document below a folder, by its path without the ending."""
-    found = {path.relative_to(folder).with_suffix(""): json.loads(path.read_bytes()) for path in folder.rglob("*.geojson")}
+    found = {
+        path.relative_to(folder).with_suffix(""): json.loads(path.read_bytes()) for path in folder.rglob("*.geojson")
+    }
     assert all(document["type"] == "FeatureCollection" for document in found.values())
     return {str(name): document["features"] for name, document in found.items()}
 
@@ -32,7 +34,9 @@ def assert_feature(row, shape, properties):
     feature = json.loads(row.feature)
     assert (feature["type"], feature["id"], feature["properties"]) == ("Feature", row.id, properties)
     assert plain(feature["geometry"]) == shape
-    assert (row.n_vertices, row.area) == ((n_vertices(shape), pytest.approx(exact.area(shape))) if shape else (None, None))
+    assert (row.n_vertices, row.area) == (
+        (n_vertices(shape), pytest.approx(exact.area(shape))) if shape else (None, None)
+    )
 
 
 def requests(read_rows, layer) -> dict[str, list[str]]:
@@ -96,7 +100,9 @@ def test_county_block_groups(spark, data_dir, block_groups, tmp_path):
 
 
 def test_housing_tenure_features(spark, data_dir, read_rows, tmp_path):
-    areas = run_sql(f"FROM ({statement('block_group_census')}) WHERE in_census AND countyfp = '025'", data_dir).to_pylist()
+    areas = run_sql(
+        f"FROM ({statement('block_group_census')}) WHERE in_census AND countyfp = '025'", data_dir
+    ).to_pylist()
     census = {tuple(map(str, list(row.values())[:4])): row for row in read_rows("housing_census")}
     rows = area_exports.housing_tenure_features(spark, data_dir, str(tmp_path)).collect()
     for row, area in zip(sorted(rows), sorted(areas, key=lambda area: area["geoid"]), strict=True):
@@ -128,7 +134,9 @@ def small_county(write_tables):
         tract | {"tract": tract["name"], "block_group": int(tract["blkgrpce"]), "owner_count": o, "renter_count": r}
         for tract, (o, r) in zip(tracts, [(56, 8), (0, 3), (0, 0), (4, None)])
     ]
-    filings = [("a", 1, 2021), (None, 1, 2021), ("c", 2, 2021), ("d", 3, 2022), ("e", 3, 2020), ("g", 5, 2021), ("", 7, 2022)]
+    filings = [
+        ("a", 1, 2021), (None, 1, 2021), ("c", 2, 2021), ("d", 3, 2022), ("e", 3, 2020), ("g", 5, 2021), ("", 7, 2022)
+    ]
     cases = [
         {"defendant_address": address, "defendant_address_point": {"x": x, "y": 1}, "filing_date": date(year, 12, 31)}
         for address, x, year in filings
@@ -140,7 +148,8 @@ def small_county(write_tables):
 
 
 def test_block_group_map_of_a_worked_example(spark, small_county, tmp_path):
-    rows = eviction_maps.block_group_map(spark, small_county, str(tmp_path), years=range(2021, 2023)).orderBy("id").collect()
+    result = eviction_maps.block_group_map(spark, small_county, str(tmp_path), years=range(2021, 2023))
+    rows = result.orderBy("id").collect()
     series = '{"2021":{"n_filings":%d,"filing_rate":%d},"2022":{"n_filings":%d,"filing_rate":%d}}'
     assert [row[:-1] for row in rows] == [
         (2, "d_1001", "Block Group", 0, 3, 3, 100, None, None, None),
@@ -154,7 +163,9 @@ def test_block_group_map_of_a_worked_example(spark, small_county, tmp_path):
     assert features[3]["geometry"] == {"type": "Point", "coordinates": [1, 1]}
     tenure = {"n_households": 64, "owner_count": 56, "renter_count": 8, "renter_rate": 12}
     assert features[1]["properties"] == {"id": "d_17042", "region": "Block Group", **tenure}
-    assert features[3]["properties"] == {"id": "e_17042", "region": "Block Group", "evictions": json.loads(rows[3].evictions)}
+    assert features[3]["properties"] == {
+        "id": "e_17042", "region": "Block Group", "evictions": json.loads(rows[3].evictions)
+    }
 
 
 def test_points_and_records_are_written_with_their_own_rounding(spark, small_county, tmp_path):
@@ -201,7 +212,9 @@ def test_added_census_columns_become_properties(spark, small_county, tmp_path):
 
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_takes_keys_as_arguments_or_from_files(write_tables, tmp_path):
-    data = write_tables(zip_areas=[{"gid": k, "zcta5ce20": f"0000{k}", "geom": [[box(k, 0, k + 1, 1)]]} for k in range(3)])
+    data = write_tables(
+        zip_areas=[{"gid": k, "zcta5ce20": f"0000{k}", "geom": [[box(k, 0, k + 1, 1)]]} for k in range(3)]
+    )
     (tmp_path / "list.txt").write_text("00000\n00002")
     cli.main(["zip_features", data, "--output", str(tmp_path / "out"), "--keys", "00001", "1"])
     cli.main(["zip_features", data, "--output", str(tmp_path / "out"), "--key-files", str(tmp_path / "list.txt")])

@@ -32,7 +32,9 @@ def test_renter_rates_round_halves_to_even(spark):
 
 def test_the_two_short_ids_differ_only_for_all_zeros(spark):
     both = F.array(text.block_group_name(), text.block_group_id())
-    found = evaluate(spark, both, [("001704", "2"), ("000000", "0"), ("000000", "3")], "tractce string, blkgrpce string")
+    found = evaluate(
+        spark, both, [("001704", "2"), ("000000", "0"), ("000000", "3")], "tractce string, blkgrpce string"
+    )
     assert found == [["17042", "17042"], ["0", ""], ["3", "3"]]
 
 

@@ -1,6 +1,5 @@
 import random
 from collections import Counter, defaultdict
-from itertools import product
 
 import numpy as np
 import pytest
@@ -19,8 +18,8 @@ def frame(spark, rows, schema):
 
 
 def lattice(width, height):
-    cells = list(product(range(height), range(width)))
-    return [(i, j) for (i, a), (j, b) in product(enumerate(cells), repeat=2) if i < j and np.abs(np.subtract(a, b)).sum() == 1]
+    n = width * height
+    return [(k, k + 1) for k in range(n) if (k + 1) % width] + [(k, k + width) for k in range(n - width)]
 
 
 def adjacency(links):
@@ -72,7 +71,9 @@ def test_components_of_chains_and_stars(spark, links_per_block):
 def test_nearest_sources_break_ties_by_the_smallest(spark, links_per_block):
     links, sources = lattice(3, 40) + [(500, 501)], [2, 0, 30, 900]
     nodes = spark.range(1000).selectExpr("id AS node", "id AS place")
-    found = graph.nearest_sources(frame(spark, links, "a long, b long"), nodes[nodes.node.isin(sources)], nodes, links_per_block)
+    found = graph.nearest_sources(
+        frame(spark, links, "a long, b long"), nodes[nodes.node.isin(sources)], nodes, links_per_block
+    )
     assert {row.node: row[1:] for row in found.collect()} == breadth_first(links, sources)
 
 
@@ -80,7 +81,8 @@ def test_nearest_sources_break_ties_by_the_smallest(spark, links_per_block):
 def test_gaps_are_filled_with_the_mean_of_their_neighbours(spark, nodes_per_block):
     links, known = lattice(2, 20) + [(50, 51), (60, 61), (61, 62)], {0: 0.9, 25: 0.0, 39: 0.4, 60: 0.0}
     nodes = frame(spark, [(node, known.get(node), node) for node in range(70)], "node long, value double, place long")
-    assert_harmonic(links, known, dict(fill_from_neighbours(nodes, frame(spark, links, "a long, b long"), nodes_per_block).collect()))
+    filled = fill_from_neighbours(nodes, frame(spark, links, "a long, b long"), nodes_per_block)
+    assert_harmonic(links, known, dict(filled.collect()))
 
 
 @pytest.mark.parametrize("nodes_per_block", [7, 1000])

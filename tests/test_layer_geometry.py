@@ -114,7 +114,9 @@ def test_label_points_are_nearly_as_deep_as_any_point(spark):
 
 def test_label_points(spark, data_dir, shapes):
     rows = layer_geometry.label_points(spark, data_dir).collect()
-    assert {row.gid for row in rows} == {gid for (name, gid), shape in shapes.items() if name == "block_groups" and shape}
+    assert {row.gid for row in rows} == {
+        gid for (name, gid), shape in shapes.items() if name == "block_groups" and shape
+    }
     assert all(exact.place((row.x, row.y), shapes["block_groups", row.gid]) == "inside" for row in rows)
 
 

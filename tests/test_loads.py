@@ -22,12 +22,16 @@ def delivery():
     files = dataset("a b/é", [[HOLE, ISLAND, SHELL], None, None], rows, deleted=[1], encoding="latin-1")
     files["a b/é.cpg"] = b"ISO-8859-1\n"
     fields = (("POP", "N", 4, 0), ("GID", "N", 6, 2), ("GEOID", "C", 4, 0))
-    files |= dataset("Large", [[SHELL]] * 450, [(k, k / 4, k) for k in range(450)], 4326, fields=fields, deleted=[0, 250])
+    files |= dataset(
+        "Large", [[SHELL]] * 450, [(k, k / 4, k) for k in range(450)], 4326, fields=fields, deleted=[0, 250]
+    )
     files |= dataset("none", [], [])
     files |= dataset("mercator", [[SHELL]], ONE_ROW, 3857) | dataset("unstated", [[SHELL]], ONE_ROW, None)
     files |= dataset("uneven", [[SHELL]] * 2, ONE_ROW) | {"lonely.shx": b"x", "notes.txt": b"x", "LOUD.SHP": b"x"}
     whole = shp_bytes([[SHELL]])
-    for name, content in {"cut.shp": whole[:-8], "noise.dbf": b"\xff" * 99, "short.dbf": dbf_bytes(ONE_ROW)[:-9]}.items():
+    for name, content in {
+        "cut.shp": whole[:-8], "noise.dbf": b"\xff" * 99, "short.dbf": dbf_bytes(ONE_ROW)[:-9]
+    }.items():
         files |= dataset(name[:-4], [[SHELL]], ONE_ROW) | {name: content}
     return files | dataset("lying", [[SHELL]], ONE_ROW) | {"lying.shp": whole[:148] + b"\xff\xff\xff\x7f" + whole[152:]}
 
@@ -118,10 +122,14 @@ def test_geojson_loads_in_any_layout_and_faulty_documents_are_set_aside(spark, t
 
 def test_csv_values_survive_and_files_load_only_once(spark, tmp_path):
     # Awkward text, made up for the test.
-    texts = [None, "", " ", '""', '"', 'a,"b"\\', "\\", " x\r\ny\rz\n", "\r", "é😀", "null", "#", "a\0b", "\t", "y" * 9000]
+    texts = [
+        None, "", " ", '""', '"', 'a,"b"\\', "\\", " x\r\ny\rz\n", "\r", "é😀", "null", "#", "a\0b", "\t", "y" * 9000
+    ]
     received = datetime(2021, 3, 1, 23, 59, 59, 123456, tzinfo=UTC)
     rows = [(1, text, 0.1 + 0.2, -1e-300, date(2021, 3, 1), "007", text, received) for text in texts]
-    rows += [(2, "x", float("inf"), None, day, None, None, received) for day in (None, date(1900, 1, 1), date(2021, 3, 2))]
+    rows += [
+        (2, "x", float("inf"), None, day, None, None, received) for day in (None, date(1900, 1, 1), date(2021, 3, 2))
+    ]
     filings, folder, output = spark.createDataFrame(rows, filing_csv.SCHEMA), tmp_path / "in", str(tmp_path / "out")
     filing_csv.write_filing_files(filings.coalesce(2), str(folder))
 
@@ -131,7 +139,9 @@ def test_csv_values_survive_and_files_load_only_once(spark, tmp_path):
     assert Counter(stored.collect()) == Counter(filings.where("case_id = 1").collect())
     assert list(tmp_path.glob("out/filings/*/filing_year=2021/*.parquet"))
 
-    (folder / "more.csv").write_text(",".join(filings.columns) + "\nnot a number,x,,,2020-01-01,,,2020-01-02T00:00:00Z\n")
+    (folder / "more.csv").write_text(
+        ",".join(filings.columns) + "\nnot a number,x,,,2020-01-01,,,2020-01-02T00:00:00Z\n"
+    )
     assert [row.n_rows for row in sorted(loads.load_filing_files(spark, str(folder), output).collect())] == [15, 4]
     reasons = [row.reason for row in Table(spark, f"{output}/rejected").read().collect()]
     assert sorted(reasons) == ["after_receipt", "no_date", "too_early", "unparsed"]
@@ -139,7 +149,9 @@ def test_csv_values_survive_and_files_load_only_once(spark, tmp_path):
 
 def test_key_files_are_split_on_white_space_and_matched_exactly(spark, tmp_path, write_tables):
     data = write_tables(state_areas=[{"gid": 1, "stusps": "WI"}], zip_areas=[{"gid": 2, "zcta5ce20": "01234"}])
-    files = {"state/a/b.txt": b"WI\r\n wi\tWI 'WI',", "zip/c.txt": b"1234\n\n01234", "zip/d.txt": b" \n", "x/e.txt": b"WI"}
+    files = {
+        "state/a/b.txt": b"WI\r\n wi\tWI 'WI',", "zip/c.txt": b"1234\n\n01234", "zip/d.txt": b" \n", "x/e.txt": b"WI"
+    }
     assert sorted(loads.resolve_key_files(spark, data, write_files(tmp_path, files)).collect()) == [
         ("a/b.txt", "'WI',", "state", 1, None),
         ("a/b.txt", "WI", "state", 2, 1),

@@ -71,9 +71,12 @@ def test_models_cope_with_housing_that_hardly_varies(spark, read_rows, with_chan
     counts = {"owner_count": 30, "vacant_count": 0, "median_rent": 777}
     census = [row | counts | {"renter_count": 10 + row["block_group"] % 2} for row in read_rows("housing_census")]
     shape = next(row["geom"] for row in read_rows("block_groups") if row["geom"])
-    data = with_changed(housing_census=census, block_groups=[row | {"geom": shape} for row in read_rows("block_groups")])
+    data = with_changed(
+        housing_census=census, block_groups=[row | {"geom": shape} for row in read_rows("block_groups")]
+    )
     assert {row.coefficient for row in filing_models.filing_rate_regression(spark, data).collect()} == {None}
-    assert {(row.area_type, round(row.distance, 9)) for row in typology.area_typology(spark, data).collect()} == {(1, 0), (2, 0)}
+    typed = typology.area_typology(spark, data).collect()
+    assert {(row.area_type, round(row.distance, 9)) for row in typed} == {(1, 0), (2, 0)}
 
 
 def test_types_are_a_good_and_repeatable_k_means(spark, data_dir, areas, read_rows, with_changed, tmp_path):

@@ -102,14 +102,18 @@ def test_pairs_between_layers_do_not_depend_on_which_is_left(spark, relations):
 def test_overlap_is_strict_and_per_zone(spark):
     areas = [[[box(x, 0, x + 10, 10)]] for x in (0, 20, 40)]
     zones = [[[box(west, -1, east, 11)]] for west, east in ((-1, 2), (20, 21.5), (28.5, 30), (40, 43), (47, 50))]
-    assert [row.gid for row in shape_join.overlapped_areas(layer(spark, areas), layer(spark, zones), 20).collect()] == [2]
+    assert [
+        row.gid for row in shape_join.overlapped_areas(layer(spark, areas), layer(spark, zones), 20).collect()
+    ] == [2]
 
 
 def test_nearest_outline_widens_until_the_radius(spark):
     shapes = [moved(shape, 7 * k, 0, 0.125) for k, shape in enumerate(valid_scribbles(4, 3))]
     shapes.append(shapes[0])
     points = [(i / 2, j / 2) for i in range(-8, 36) for j in range(-6, 6)]
-    found = proximity.nearest_outline(points_frame(spark, points), layer(spark, shapes), 2.6, Grid.uniform(-4)).collect()
+    found = proximity.nearest_outline(
+        points_frame(spark, points), layer(spark, shapes), 2.6, Grid.uniform(-4)
+    ).collect()
     gaps = np.array([exact.distances(points, *exact.rings_of(shape)) for shape in shapes]).T
     assert {(row.x, row.y): (row.gid, row.distance) for row in found} == {
         point: (gap.argmin(), pytest.approx(gap.min(), abs=1e-12)) if gap.min() <= 2.6 else (None, None)

@@ -44,8 +44,12 @@ def test_an_error_leaves_earlier_documents_and_no_new_ones(spark, tmp_path):
 
 
 def test_labels_from_the_data_become_distinct_files_inside_the_folder(spark, tmp_path):
-    labels = [None, "", "~null", "../up", "/root", "a//b", "a/b", "_hidden", ".", "a b", "a+b", "é*:?", "x" * 300, "x" * 301]
-    files = spark.createDataFrame([(label, repr(label)) for label in labels], "label string, content string").coalesce(1)
+    labels = [
+        None, "", "~null", "../up", "/root", "a//b", "a/b", "_hidden", ".", "a b", "a+b", "é*:?", "x" * 300, "x" * 301
+    ]
+    files = spark.createDataFrame(
+        [(label, repr(label)) for label in labels], "label string, content string"
+    ).coalesce(1)
     write_binary_files(files.withColumn("path", file_name("label", ".txt")), str(tmp_path / "in"))
     found = read_binary_files(spark, str(tmp_path / "in")).collect()
     assert sorted(row.content.decode() for row in found) == sorted(map(repr, labels))

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, run_sql
 from tractile.cli import all_jobs
+from tractile.operators import merging, point_join
 from tractile.sources.table import Table
 from tractile.statements import statement
 
@@ -27,6 +28,9 @@ def test_a_stopped_job_resumes_without_losing_or_doubling_rows(spark, data_dir,
     first, second = np.array_split(np.random.default_rng(0).permutation(len(table)), 2)
     feed.mkdir()
     commit = Table._commit
+    # Tables and indexes count as large here, so that the paths for those are taken too.
+    monkeypatch.setattr(merging, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(point_join, "MAX_BROADCAST_BYTES", 0)
 
     def run():
         return all_jobs()[name](spark, data_dir, str(tmp_path / "out"), str(feed))

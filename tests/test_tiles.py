@@ -1,8 +1,6 @@
 import math
 from collections import Counter, defaultdict
 
-import pytest
-
 from tests import exact
 from tests.compare import run_sql
 from tests.drawing import batch, box, plain
@@ -67,7 +65,8 @@ def test_polygons_are_clipped_to_the_buffer_and_wound_as_the_format_asks():
 
 def test_every_zoom_shows_all_areas_in_place_with_all_their_filings(spark, data_dir, read_rows, tmp_path):
     mapped = "has_shape AND greatest(owner_count, renter_count) > 0 AND filing_year = 2020"
-    expected = {row["gid"]: row for row in run_sql(f"FROM ({statement('block_group_years')}) WHERE {mapped}", data_dir).to_pylist()}
+    areas = run_sql(f"FROM ({statement('block_group_years')}) WHERE {mapped}", data_dir).to_pylist()
+    expected = {row["gid"]: row for row in areas}
     shapes = {row["gid"]: plain(row["geom"]) for row in read_rows("block_groups")}
     seen, n_areas, n_filings, layers = set(), Counter(), Counter(), set()
     for zoom, column, row, *_, tile in map_vector_tiles(spark, data_dir, str(tmp_path), zooms=range(4, 12)).collect():
@@ -77,7 +76,9 @@ def test_every_zoom_shows_all_areas_in_place_with_all_their_filings(spark, data_
             if layer == "areas":
                 gid = properties["gid"]
                 assert properties.get("filing_rate_2020") == expected[gid]["whole_rate"]
-                inner = [(column + x / 4096, row + y / 4096) for x, y in drawn[0] if 0 <= min(x, y) <= max(x, y) <= 4096]
+                inner = [
+                    (column + x / 4096, row + y / 4096) for x, y in drawn[0] if 0 <= min(x, y) <= max(x, y) <= 4096
+                ]
                 degrees = [(x / 2**zoom * 360 - 180, latitude(y / 2**zoom)) for x, y in inner]
                 assert not inner or exact.distances(degrees, *exact.rings_of(shapes[gid])).max() < 360 / 2**zoom / 4096
                 if (zoom, gid) in seen:

@@ -72,7 +72,9 @@ def test_filings_count_against_the_outline_of_their_day(spark, write_tables):
 
 def test_validation_and_repair_of_the_given_edits(spark, data_dir, read_rows, tmp_path):
     drawn = {row["edit_id"]: row["geom"] for row in read_rows("boundary_edits") if row["edit_kind"] == "put"}
-    status = {row.edit_id: row.status for row in boundary_upkeep.geometry_validation(spark, data_dir, str(tmp_path)).collect()}
+    status = {
+        row.edit_id: row.status for row in boundary_upkeep.geometry_validation(spark, data_dir, str(tmp_path)).collect()
+    }
     quarantined = Table(spark, f"{tmp_path}/quarantine").read().select("edit_id", "status")
     assert dict(quarantined.collect()) == {edit_id: fault for edit_id, fault in status.items() if fault != "valid"}
 
@@ -87,7 +89,8 @@ def test_validation_and_repair_of_the_given_edits(spark, data_dir, read_rows, tm
             assert fault in ("valid", "empty", "short_ring", "open_ring") or fault == exact.fault(shape)
         assert outcome == ("unchanged" if fault == "valid" else "repaired" if land else "lost")
         if land:
-            assert area == pytest.approx(land, rel=1e-9) and exact.area(plain(geometry)) == pytest.approx(land, rel=1e-5)
+            assert area == pytest.approx(land, rel=1e-9)
+            assert exact.area(plain(geometry)) == pytest.approx(land, rel=1e-5)
             assert nine_decimals(plain(geometry)) == plain(geometry)
 
 
@@ -116,7 +119,8 @@ def test_corrections_move_cases_between_stored_counts_once(spark, write_tables,
     cases = [filing(1, day, 1), filing(3, day, 1, 2023), filing(1, day, 2), filing(1, None, 2, 2024), filing(3, day, 3)]
     data = write_tables(block_groups=SQUARES, eviction_cases=cases * 2)
     for _ in range(2):
-        assert sorted(case_upkeep.area_counts_refresh(spark, data, str(tmp_path)).collect()) == [(0, 2019, 2, 0), (1, 2019, 1, 2)]
+        refreshed = case_upkeep.area_counts_refresh(spark, data, str(tmp_path))
+        assert sorted(refreshed.collect()) == [(0, 2019, 2, 0), (1, 2019, 1, 2)]
 
 
 def test_conflation_follows_borders_and_leaves_real_cuts(spark, write_tables):

@@ -53,8 +53,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, **settings)
                 continue
             shown = f"{default[0]}-{default[-1]}" if isinstance(default, range) else default
-            option = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(option, default=default, help=None if shown is None else f"default: {shown}", **settings)
+            note = None if default is None else f"default: {shown}"
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help=note, **settings)
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
     return parser
 

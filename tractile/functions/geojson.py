@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tractile.functions.text import quoted
 
-KEEP_NULLS = "map('ignoreNullFields', 'false')"
-
 
 def _coordinates(polygon: str) -> str:
     return f"transform({polygon}, ring -> transform(ring, v -> array(v.x, v.y)))"
@@ -34,9 +32,9 @@ def point_json(x: str = "x", y: str = "y") -> Column:
 
 
 def record_json(fields: Sequence[str] | str) -> Column:
-    """A JSON object of a list of columns, or of the fields of one struct column. Nulls stay as ``null``."""
+    """A JSON object of a list of columns, or of one struct or map column. Nulls stay as ``null``."""
     record = quoted(fields) if isinstance(fields, str) else f"struct({', '.join(map(quoted, fields))})"
-    return F.expr(f"to_json({record}, {KEEP_NULLS})")
+    return F.expr(f"to_json({record}, map('ignoreNullFields', 'false'))")
 
 
 def feature_json(feature_id: str, geometry: str, properties: str = "'{}'") -> Column:

@@ -20,6 +20,12 @@ def filing_rate(filings: str = "n_filings", renters: str = "renter_count", place
     return F.expr(filing_rate_sql(filings, renters, places))
 
 
+def yearly_metrics(years: range, yearly: str = "yearly", renters: str = "renter_count") -> Column:
+    """An array of yearly filings as a map from the year, as text, to ``n_filings`` and the whole ``filing_rate``."""
+    metrics = f"named_struct('n_filings', n, 'filing_rate', {filing_rate_sql('n', renters, places=0)})"
+    return F.expr(f"map_from_entries(transform({yearly}, (n, i) -> struct(string(i + {years[0]}), {metrics})))")
+
+
 def n_households(owners: str = "owner_count", renters: str = "renter_count") -> Column:
     """Owner and renter households together, null if either count is."""
     return F.expr(f"{owners} + {renters}")

@@ -98,7 +98,7 @@ def place(points: np.ndarray, edges: Edges) -> np.ndarray:
     (row, west, _, east, north), point = edges.boxes(), points[edges.row]
     side = turn(edges.start, edges.end, point)
     crossings = edges.weight * ((side > 0) & (point.imag < north))
-    found = (np.bincount(row, crossings, len(points)) % 2).astype(np.int8)
+    found = np.where(np.bincount(row, crossings, len(points)) % 2, INSIDE, OUTSIDE).astype(np.int8)
     found[row[(side == 0) & (west <= point.real) & (point.real <= east)]] = ON_BORDER
     return found
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tractile.functions import geometry
 from tractile.kernels import ragged
 from tractile.models.traits import TRAITS, filled_traits, with_traits
+from tractile.operators.batches import batch_column
 from tractile.operators.counts import RECORDED_YEARS, REPORTING_YEARS
 from tractile.plans.common import HOUSING, rented_areas, with_census_and_filings
 from tractile.sources.inputs import Inputs
@@ -64,7 +65,8 @@ def filing_count_forecast(
     known = [f"yearly[{i}]" for i in range(last)]
     # Busy areas are damped, so that a stand-in address does not set the level.
     levels = F.expr(f"array({', '.join(f'sum({n} / sqrt(1 + total))' for n in known)})")
-    areas, overall = materialize_with(areas.selectExpr("gid", "yearly", *HOUSING, f"{' + '.join(known)} AS total"), levels=levels)
+    areas = areas.selectExpr("gid", "yearly", *HOUSING, f"{' + '.join(known)} AS total")
+    areas, overall = materialize_with(areas, levels=levels)
     counted = ["gid", *(f"yearly[{i}] AS n_{years[i]}" for i in (last - 1, last))]
     if not (latest := overall["levels"][-1]):
         return areas.selectExpr(*counted, "0D AS forecast")
@@ -128,7 +130,7 @@ def filing_rate_regression(spark: SparkSession, data_dir: str, years: range = RE
         .dropna(subset=REGRESSION_TRAITS)
         .groupBy("statefp")
         .agg(F.expr("count(*) AS n_areas"), F.expr(f"array({sums}) AS moments"))
-        .withColumn("fitted", F.arrow_udf(_least_squares, "array<double>")("moments"))
+        .withColumn("fitted", batch_column(_least_squares, "array<double>", "moments"))
         .selectExpr("*", f"posexplode(array({names})) AS (position, term)")
         .selectExpr("statefp", "term", "fitted[position] AS coefficient", "n_areas")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tractile.functions import geometry, text
 from tractile.operators.point_join import ShapeIndex
+from tractile.workspace import materialize
 
 # The years for which rates are published, and those for which the courts have sent records.
 REPORTING_YEARS = range(2016, 2024)
@@ -61,3 +62,18 @@ def by_year(areas: DataFrame, years: range = REPORTING_YEARS) -> DataFrame:
 def year_panel(areas: DataFrame, years: range = REPORTING_YEARS) -> DataFrame:
     """Each area once per ``filing_year``."""
     return areas.selectExpr("*", f"explode(sequence({years[0]}, {years[-1]})) AS filing_year")
+
+
+def panel_counts(panel: DataFrame, cases: DataFrame, key: str = "gid") -> DataFrame:
+    """Add ``n_filings`` to a panel: one row per ``key`` and ``filing_year``, with that year's ``geom``.
+
+    Unlike :func:`yearly_counts` this suits panels whose members or outlines change over the years.
+    """
+    filings = with_coordinates(cases.where("defendant_address IS NOT NULL"))
+    points = filings.groupBy("x", "y", F.expr("year(filing_date) AS filing_year")).count()
+    # An outline is cut up once, however many years it is in force.
+    outlines = materialize(panel.groupBy(key, "geom").agg(F.expr("collect_set(filing_year) AS in_force")))
+    index = ShapeIndex.build(outlines, [key, "in_force"])
+    placed = index.containing(points, where="array_contains(in_force, filing_year)")
+    totals = placed.groupBy(key, "filing_year").agg(F.expr("sum(count) AS n_filings"))
+    return panel.join(totals, [key, "filing_year"], "left").fillna(0, "n_filings")

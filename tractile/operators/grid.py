@@ -19,6 +19,7 @@ from tractile.functions import geometry
 from tractile.kernels import pieces, ragged
 from tractile.kernels.pieces import COLUMN_STRIDE, LEVEL_STRIDE
 from tractile.kernels.shapes import Shapes
+from tractile.operators.batches import Expansion, expand_rows
 
 # What a piece holds beside its cell and its shape's bounds: edges that Spark can look into, edges
 # packed into bytes, or bands of packed edges for testing single points.
@@ -38,12 +39,6 @@ MIN_SPLITS, MAX_SPLITS = -4, 6
 MAX_UNIFORM_SPLITS = 10
 
 
-def declare(frame: DataFrame, passed: Sequence[str], added: str) -> str:
-    """The schema of a ``mapInArrow`` step that passes some columns of a frame on and adds others."""
-    schema = frame.schema
-    return ", ".join([*(f"{name} {schema[name].dataType.simpleString()}" for name in passed), added])
-
-
 def _cell_sql(level: int, x: str, y: str) -> str:
     size = f"{2.0**level}D"
     return f"{level * LEVEL_STRIDE}L + floor(({x}) / {size}) * {COLUMN_STRIDE}L + floor(({y}) / {size})"
@@ -129,29 +124,28 @@ class Grid:
         level in use, where the larger ones are. Those pieces are not ``native``.
         """
 
-        def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def cut_shapes(batch: pa.RecordBatch) -> Iterator[Expansion]:
+            shapes = Shapes.from_arrow(batch["geom"])
+            west, south, east, north = shapes.bounds()
+            longer_side = np.maximum(np.maximum(east - west, north - south), 2.0**FINEST_LEVEL)
+            # Spark's and NumPy's logarithms may differ in the last digit, so the nearest scale is taken.
             scales, scale_levels = np.array(list(self.level_of_scale.items())).T
-            for batch in batches:
-                shapes = Shapes.from_arrow(batch["geom"])
-                west, south, east, north = shapes.bounds()
-                extent = np.maximum(np.maximum(east - west, north - south), 2.0**FINEST_LEVEL)
-                # Spark's and NumPy's logarithms may differ in the last digit, so the nearest scale is taken.
-                own = scale_levels[np.abs(np.log2(extent)[:, None] + 0.4999 - scales).argmin(axis=1)]
-                for level in self.levels:
-                    chosen = np.flatnonzero(own <= level if form == "packed" else own == level)
-                    effort = np.diff(shapes.vertex_offsets())[chosen] + (extent[chosen] / 2.0**level + 1) ** 2
-                    for rows in ragged.slices(effort.astype(np.int64)):
-                        yield _cut(batch.take(chosen[rows]), keep, level, own[chosen[rows]] == level, form)
-
-        shapes = layer.selectExpr(*keep, "geom").where("size(geom) > 0")
-        return shapes.mapInArrow(cut_batches, declare(shapes, keep, f"{_PLACE}, {PIECE_FORMS[form]}"))
-
-
-def _cut(batch: pa.RecordBatch, keep: Sequence[str], level: int, native: np.ndarray, form: str) -> pa.RecordBatch:
-    shapes, size = Shapes.from_arrow(batch["geom"]), 2.0**level
-    shape, column, row, cut = pieces.cut(shapes, size)
-    columns = {name: batch[name].take(shape) for name in keep}
-    columns["cell"] = level * LEVEL_STRIDE + column * COLUMN_STRIDE + row
+            own = scale_levels[np.abs(np.ceil(np.log2(longer_side))[:, None] - scales).argmin(axis=1)]
+            for level in self.levels:
+                chosen = np.flatnonzero(own <= level if form == "packed" else own == level)
+                effort = np.diff(shapes.vertex_offsets())[chosen] + (longer_side[chosen] / 2.0**level + 1) ** 2
+                for rows in (chosen[part] for part in ragged.slices(effort.astype(np.int64))):
+                    shape, columns = _cut(batch["geom"].take(rows), level, own[rows] == level, form)
+                    yield rows[shape], columns
+
+        shaped = layer.selectExpr(*keep, "geom").where("size(geom) > 0")
+        return expand_rows(shaped, cut_shapes, keep, f"{_PLACE}, {PIECE_FORMS[form]}")
+
+
+def _cut(geom: pa.Array, level: int, native: np.ndarray, form: str) -> Expansion:
+    shapes = Shapes.from_arrow(geom)
+    shape, column, row, cut = pieces.cut(shapes, 2.0**level)
+    columns = {"cell": level * LEVEL_STRIDE + column * COLUMN_STRIDE + row}
     columns |= {name: side[shape] for name, side in zip(geometry.BOUNDS, shapes.bounds())}
     if form == "banded":
         columns |= {"cell_size": cut.cells.size, "bands": cut.in_bands()}
@@ -161,4 +155,4 @@ def _cut(batch: pa.RecordBatch, keep: Sequence[str], level: int, native: np.ndar
     else:
         edges = ragged.nest(cut.edges.to_arrow(), ragged.regroup(cut.edges.row, len(shape)))
         columns |= {"winding": cut.winding, "edges": edges}
-    return pa.record_batch(columns)
+    return shape, columns

@@ -3,11 +3,11 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tractile.kernels import ragged
 from tractile.kernels.edges import Probes, distance
 from tractile.kernels.shapes import Shapes
+from tractile.operators.batches import batch_column
 
 _QUARTERS = np.array([-1 - 1j, 1 - 1j, -1 + 1j, 1 + 1j])
 
@@ -20,12 +20,10 @@ def with_label_point(layer: DataFrame, quality: float = 0.905) -> DataFrame:
     """
 
     def label(geom: pa.Array) -> pa.Array:
-        n_vertices = np.diff(Shapes.from_arrow(geom).vertex_offsets())
-        parts = [_deepest_points(Shapes.from_arrow(geom[rows]), quality) for rows in ragged.slices(n_vertices, 10_000)]
-        point, clearance = (np.concatenate(values) for values in zip(*parts))
+        point, clearance = _deepest_points(Shapes.from_arrow(geom), quality)
         return ragged.struct(x=point.real, y=point.imag, clearance=clearance)
 
-    labelled = F.arrow_udf(label, "x double, y double, clearance double")("geom")
+    labelled = batch_column(label, "x double, y double, clearance double", "geom", slice_bytes=2**17)
     return layer.where("size(geom) > 0").withColumn("label", labelled).selectExpr("* EXCEPT (label)", "label.*")
 
 

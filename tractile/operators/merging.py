@@ -6,6 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractile.sources.table import Table
+from tractile.workspace import materialize_with
+
+# A table of up to this size is simply joined whole. From a larger one, up to this many keys are picked by broadcast.
+SMALL_TABLE_BYTES = 2**28
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def stored_rows_for(table: Table, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The changes, and stored rows that include all that agree with one in the key columns it has.
+
+    If a large table gets few changes, the other rows are dropped at the scan and never shuffled.
+    """
+    stored = table.read()
+    if table.n_bytes() > SMALL_TABLE_BYTES:
+        changes, size = materialize_with(changes, n=F.expr("count(*)"))
+        if size["n"] <= MAX_BROADCAST_KEYS:
+            key = [name for name in table.key if name in changes.columns]
+            stored = stored.join(F.broadcast(changes.select(*key)), key, "left_semi")
+    return changes, stored
+
+
+def with_stored(table: Table, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``stored``, a struct of the ``columns`` of the table's row for the same key, or null."""
+    changes, stored = stored_rows_for(table, changes)
+    return changes.join(stored.selectExpr(*table.key, f"struct({', '.join(columns)}) AS stored"), table.key, "left")
 
 
 def upsert_greatest(table: Table, rows: DataFrame, precedence: Sequence[str], batch: int | None = None) -> None:
@@ -14,19 +39,20 @@ def upsert_greatest(table: Table, rows: DataFrame, precedence: Sequence[str], ba
     ``precedence`` lists all columns but the key; nulls are lowest. Only rows that change the table
     are written.
     """
-    rank = f"struct({', '.join(precedence)})"
-    winners = rows.groupBy(*table.key).agg(F.expr(f"max({rank}) AS winner"))
+    winners = rows.groupBy(*table.key).agg(F.expr(f"max(struct({', '.join(precedence)})) AS winner"))
     if table.exists():
-        stored = table.read().selectExpr(*table.key, f"{rank} AS stored")
-        winners = winners.join(stored, table.key, "left").where("stored IS NULL OR winner > stored")
+        winners = with_stored(table, winners, precedence).where("stored IS NULL OR winner > stored")
     table.upsert(winners.selectExpr(*table.key, "winner.*").selectExpr(*rows.columns), batch)
 
 
+def running_totals(table: Table, changes: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """One batch's counts, one row per key, with the table's ``amounts`` for the same keys added on."""
+    if not table.exists():
+        return changes
+    totals = {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in amounts}
+    return with_stored(table, changes, amounts).withColumns(totals).drop("stored")
+
+
 def add_counts(table: Table, changes: DataFrame, batch: int | None) -> None:
     """Add one batch's counts, one row per key, to those in the table. A numbered batch counts only once."""
-    if table.exists():
-        amounts = [name for name in changes.columns if name not in table.key]
-        stored = table.read().selectExpr(*table.key, f"struct({', '.join(amounts)}) AS stored")
-        totals = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in amounts)
-        changes = changes.join(stored, table.key, "left").selectExpr(*table.key, *totals)
-    table.upsert(changes, batch)
+    table.upsert(running_totals(table, changes, [name for name in changes.columns if name not in table.key]), batch)

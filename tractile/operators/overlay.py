@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractile.functions import geometry
-from tractile.kernels import pieces, ragged, rings
+from tractile.kernels import pieces, rings
 from tractile.kernels.edges import Edges
-from tractile.operators.grid import Grid, declare
+from tractile.operators.batches import Expansion, batch_column, expand_rows
+from tractile.operators.grid import Grid
 from tractile.workspace import materialize
 
 EDGES_PER_CELL = 64
@@ -119,22 +120,16 @@ def _net_pieces(cut: DataFrame, by: Sequence[str], weight: str = "1") -> DataFra
     )
 
 
-def _steps(traces: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The steps that the piece in ``edges`` and ``winding`` causes along the edges in ``lines``."""
+def _trace(batch: pa.RecordBatch) -> Iterator[Expansion]:
+    line, at, left, right = pieces.trace(Edges.from_arrow(batch["lines"]), pieces.Pieces.from_arrow(batch))
+    ends = dict(zip((*_EDGE, "w"), line.to_arrow().flatten()))
+    yield line.row, ends | {"x": at.real, "y": at.imag, "on_left": left, "on_right": right}
 
-    def trace_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for rows in ragged.slices(sum(ragged.numbers(whole[name].value_lengths()) for name in ("lines", "edges"))):
-                batch = whole[rows]
-                line, at, left, right = pieces.trace(Edges.from_arrow(batch["lines"]), pieces.Pieces.from_arrow(batch))
-                yield pa.record_batch(
-                    {name: batch[name].take(line.row) for name in keep}
-                    | dict(zip((*_EDGE, "w"), line.to_arrow().flatten()))
-                    | {"x": at.real, "y": at.imag, "on_left": left, "on_right": right}
-                )
 
+def _steps(traces: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The steps that the piece in ``edges`` and ``winding`` causes along the edges in ``lines``."""
     traces = traces.selectExpr(*keep, "cell", "lines", "edges", "winding").where("size(lines) > 0")
-    return traces.mapInArrow(trace_batches, declare(traces, keep, _STEP_SCHEMA))
+    return expand_rows(traces, _trace, keep, _STEP_SCHEMA)
 
 
 def _along_edge(by: Sequence[str]) -> str:
@@ -173,7 +168,6 @@ def _stitch(outlines: pa.Array) -> pa.Array:
 
 
 def _shapes(outline: DataFrame, by: Sequence[str]) -> DataFrame:
-    # Marked as nondeterministic only so that the filter below does not run it twice.
-    stitch = F.arrow_udf(_stitch, geometry.SHAPE).asNondeterministic()
     gathered = outline.groupBy(*by).agg(F.expr("collect_set(edge) AS outline"))
-    return gathered.select(*by, stitch("outline").alias("geom")).where("geom IS NOT NULL")
+    geom = batch_column(_stitch, geometry.SHAPE, "outline", filtered=True)
+    return gathered.select(*by, geom.alias("geom")).where("geom IS NOT NULL")

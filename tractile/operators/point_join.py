@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tractile.functions import geometry
 from tractile.kernels import edges, ragged
 from tractile.operators import skew
+from tractile.operators.batches import batch_column
 from tractile.operators.grid import Grid
 from tractile.workspace import materialize_with
 
@@ -64,6 +65,9 @@ class ShapeIndex:
         points = points.where(in_extent).withColumn("cell", self.grid.cell_of_point())
         pieces, keys = self.pieces, ["cell"]
         small = self.n_bytes is not None and self.n_bytes <= MAX_BROADCAST_BYTES
+        if self.n_bytes is not None and not small:
+            # A stored index serves many batches of points, and a small batch needs few of its cells.
+            pieces = pieces.join(points.select("cell").distinct(), "cell", "left_semi")
         if salted and not small:
             points, pieces, keys = skew.salt(points, pieces, keys)
         # As a generator, the choice of band stays next to the join, and the other bands are never copied.
@@ -75,9 +79,8 @@ class ShapeIndex:
             .withColumn("_band", band)
             .drop(*keys, *_PIECE_COLUMNS)
         )
-        # Marked as nondeterministic only so that the filter below does not run it twice.
-        place = F.arrow_udf(_place, "tinyint").asNondeterministic()
-        placed = candidates.withColumn("_place", place("x", "y", "_band")).where(f"_place != {edges.OUTSIDE}")
+        place = batch_column(_place, "tinyint", "x", "y", "_band", filtered=True)
+        placed = candidates.withColumn("_place", place).where(f"_place != {edges.OUTSIDE}")
         return placed.selectExpr("* EXCEPT (_band, _place)", f"_place = {edges.ON_BORDER} AS on_border")
 
     def containing(self, points: DataFrame, salted: bool = False, where: str = "true") -> DataFrame:

@@ -1,6 +1,7 @@
 """Row numbers, running sums and previous values over groups that are too large for one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ _POSITION_BITS = 33
 def number_rows(ordered: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``, which numbers the rows of a sorted frame from 1, and keep their order."""
     rows = materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS _id"))
-    rows = rows.selectExpr("*", f"shiftright(_id, {_POSITION_BITS}) AS _range")
-    # One row per partition, so neither this window nor the broadcast grows with the data.
-    offsets = rows.groupBy("_range").count().selectExpr("_range", "sum(count) OVER (ORDER BY _range) - count AS _offset")
-    number = f"_offset + _id % {2**_POSITION_BITS} + 1 AS {name}"
-    return rows.join(F.broadcast(offsets), "_range").selectExpr("* EXCEPT (_id, _range, _offset)", number)
+    partition = f"int(shiftright(_id, {_POSITION_BITS}))"
+    sizes = dict(rows.groupBy(F.expr(partition)).count().collect())
+    firsts = accumulate((sizes.get(k, 0) for k in range(max(sizes, default=0))), initial=1)
+    first = f"array({', '.join(f'{number}L' for number in firsts)})[{partition}]"
+    return rows.selectExpr("* EXCEPT (_id)", f"{first} + (_id & {2**_POSITION_BITS - 1}) AS {name}")
 
 
 def with_preceding(

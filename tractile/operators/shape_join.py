@@ -6,14 +6,15 @@ cell owns, and a grouped sum puts them together, so a pair of huge shapes is sha
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractile.functions.geometry import BOUNDS
 from tractile.kernels import pieces, ragged
-from tractile.operators.grid import Grid, declare
+from tractile.operators.batches import Expansion, expand_rows
+from tractile.operators.grid import Grid
 
 EDGES_PER_CELL = 64
 # Shares of an area up to this size are slivers from drawing the same line twice, not real overlap.
@@ -21,8 +22,7 @@ SLIVER_SHARE = 0.000001
 # A sum this small next to its terms is rounding noise from shapes that only touch.
 _ROUNDING_NOISE = 4e-15
 
-_BYTES_AT_A_TIME = 2**21
-_TERMS = "meets boolean, crosses boolean, shared_length double, shared_area double, area_scale double"
+_TERMS = "crosses boolean, shared_length double, shared_area double, area_scale double"
 _SIDE_COLUMNS = ("cell", "winding", "edges", "native", "area", *BOUNDS)
 
 
@@ -87,6 +87,13 @@ def _side(cut: DataFrame, side: str, keys: Sequence[str]) -> DataFrame:
     return cut.selectExpr(*keys, *(f"{name} AS {side}_{name}" for name in _SIDE_COLUMNS))
 
 
+def _cell_terms(batch: pa.RecordBatch) -> Iterator[Expansion]:
+    first, second = (pieces.Pieces.from_arrow(batch, prefix) for prefix in ("left_", "right_"))
+    terms = pieces.relate(first, second, [ragged.numbers(batch[name]) for name in BOUNDS])
+    meeting = np.flatnonzero(terms.pop("meets"))
+    yield meeting, {name: values[meeting] for name, values in terms.items()}
+
+
 def _relate(left: DataFrame, right: DataFrame, keys: list[str], wanted: str) -> DataFrame:
     # Two shapes meet on the coarser of their own levels, the only one where either piece is native.
     condition = f"""left_cell = right_cell AND {wanted} AND (left_native OR right_native)
@@ -100,18 +107,8 @@ def _relate(left: DataFrame, right: DataFrame, keys: list[str], wanted: str) ->
         *(f"{side}_{name}" for side in ("left", "right") for name in ("winding", "edges")),
         *(f"{'greatest' if 'min' in name else 'least'}(left_{name}, right_{name}) AS {name}" for name in BOUNDS),
     )
-
-    def cell_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            n_bytes = sum(ragged.numbers(pc.binary_length(whole[name])) for name in ("left_edges", "right_edges"))
-            for rows in ragged.slices(n_bytes, _BYTES_AT_A_TIME):
-                batch = whole[rows]
-                first, second = (pieces.Pieces.from_arrow(batch, prefix) for prefix in ("left_", "right_"))
-                terms = pieces.relate(first, second, [ragged.numbers(batch[name]) for name in BOUNDS])
-                yield pa.record_batch({name: batch[name] for name in passed} | terms).filter(terms["meets"])
-
     return (
-        candidates.mapInArrow(cell_terms, declare(candidates, passed, _TERMS))
+        expand_rows(candidates, _cell_terms, passed, _TERMS)
         .groupBy(*passed)
         .agg(
             F.expr("sum(shared_area) AS total"),

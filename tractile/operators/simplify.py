@@ -13,6 +13,7 @@ from tractile.functions import geometry
 from tractile.kernels import ragged, thinning
 from tractile.kernels.edges import meeting_boxes
 from tractile.kernels.shapes import Shapes
+from tractile.operators.batches import batch_column
 from tractile.operators.proximity import DISTANCE_TIE, edges_within
 
 # Degrees; about ten metres.
@@ -26,8 +27,7 @@ def _thin_each(geom: pa.Array, tolerance: pa.Array) -> pa.Array:
 
 def simplify(layer: DataFrame, tolerance: float | Column = MAP_TOLERANCE) -> DataFrame:
     """Thin each ``geom`` on its own. This needs no shuffle, but neighbours may gain gaps."""
-    thin_each = F.arrow_udf(_thin_each, geometry.SHAPE)
-    return layer.withColumn("geom", thin_each("geom", F.lit(tolerance).cast("double")))
+    return layer.withColumn("geom", batch_column(_thin_each, geometry.SHAPE, "geom", F.lit(tolerance).cast("double")))
 
 
 def simplify_together(layer: DataFrame, tolerance: float = MAP_TOLERANCE, key: str = "gid") -> DataFrame:
@@ -54,32 +54,33 @@ def simplify_together(layer: DataFrame, tolerance: float = MAP_TOLERANCE, key: s
             F.expr("collect_list(IF(own, NULL, struct(x, y))) AS obstacles"),
         )
     )
-
-    def thin_between_pins(geom: pa.Array, pins: pa.Array, obstacles: pa.Array) -> pa.Array:
-        shapes = Shapes.from_arrow(geom).without_repeats()
-        vertices = ragged.owners(shapes.vertex_offsets()), shapes.points
-        pinned = np.zeros(len(shapes.points), bool)
-        pinned[meeting_boxes(_as_boxes(*vertices), _as_boxes(*_rows_and_points(pins)))[0]] = True
-        # An island and the hole around it have no junction, but agree on their easternmost vertex.
-        loose = np.diff(shapes.keep(pinned).rings) == 0
-        pinned[ragged.argmax(shapes.points, shapes.rings)[loose]] = True
-        return thinning.thin(shapes, np.full(len(geom), tolerance), pinned, _rows_and_points(obstacles)).to_arrow()
-
-    thinned = F.arrow_udf(thin_between_pins, geometry.SHAPE)("geom", "pins", "obstacles")
+    thinned = batch_column(_thin_between_pins, geometry.SHAPE, "geom", F.lit(tolerance), "pins", "obstacles")
     return layer.join(marks.hint("merge"), key, "left").withColumn("geom", thinned).drop("pins", "obstacles")
 
 
-def _vertices(layer: DataFrame, tolerance: float) -> DataFrame:
-    """The layer's distinct vertices; ``pinned`` where outlines part ways or a thin ring needs them."""
+def _thin_between_pins(geom: pa.Array, tolerance: pa.Array, pins: pa.Array, obstacles: pa.Array) -> pa.Array:
+    shapes = Shapes.from_arrow(geom).without_repeats()
+    vertices = ragged.owners(shapes.vertex_offsets()), shapes.points
+    pinned = np.zeros(len(shapes.points), bool)
+    pinned[meeting_boxes(_as_boxes(*vertices), _as_boxes(*_rows_and_points(pins)))[0]] = True
+    # An island and the hole around it have no junction, but agree on their easternmost vertex.
+    loose = np.diff(shapes.keep(pinned).rings) == 0
+    pinned[ragged.argmax(shapes.points, shapes.rings)[loose]] = True
+    return thinning.thin(shapes, ragged.numbers(tolerance), pinned, _rows_and_points(obstacles)).to_arrow()
 
-    def thin_ring_anchors(geom: pa.Array) -> pa.Array:
-        shapes = Shapes.from_arrow(geom)
-        edges, ring = shapes.edges()
-        perimeter = np.bincount(ring, np.abs(edges.end - edges.start), len(shapes.rings) - 1)
-        kept = shapes.keep(thinning.anchors(shapes, np.abs(shapes.ring_areas()) <= tolerance * perimeter))
-        return ragged.nest(ragged.struct(x=kept.points.real, y=kept.points.imag), kept.vertex_offsets())
 
-    anchors = layer.select(F.inline(F.arrow_udf(thin_ring_anchors, f"array<{geometry.POINT}>")("geom")))
+def _thin_ring_anchors(geom: pa.Array, tolerance: pa.Array) -> pa.Array:
+    shapes = Shapes.from_arrow(geom)
+    edges, ring = shapes.edges()
+    perimeter = np.bincount(ring, np.abs(edges.end - edges.start), len(shapes.rings) - 1)
+    is_thin = np.abs(shapes.ring_areas()) <= ragged.numbers(tolerance)[shapes.shape_of_ring()] * perimeter
+    kept = shapes.keep(thinning.anchors(shapes, is_thin))
+    return ragged.nest(ragged.struct(x=kept.points.real, y=kept.points.imag), kept.vertex_offsets())
+
+
+def _vertices(layer: DataFrame, tolerance: float) -> DataFrame:
+    """The layer's distinct vertices; ``pinned`` where outlines part ways or a thin ring needs them."""
+    anchors = batch_column(_thin_ring_anchors, f"array<{geometry.POINT}>", "geom", F.lit(tolerance))
     before, after = "ring[pmod(i - 1, size(ring))]", "ring[(i + 1) % size(ring)]"
     between = f"xxhash64(least({before}, {after}), greatest({before}, {after}))"
     visits = (
@@ -88,7 +89,7 @@ def _vertices(layer: DataFrame, tolerance: float) -> DataFrame:
         .selectExpr(f"inline(transform(ring, (v, i) -> named_struct('x', v.x, 'y', v.y, 'route', {between})))")
     )
     return (
-        visits.unionByName(anchors, allowMissingColumns=True)
+        visits.unionByName(layer.select(F.inline(anchors)), allowMissingColumns=True)
         .groupBy("x", "y")
         .agg(F.expr("any(route IS NULL) OR min(route) != max(route) AS pinned"))
     )

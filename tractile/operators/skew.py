@@ -4,7 +4,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 500
 # Below this many rows a key is no burden on one task, whatever its share.

@@ -2,8 +2,10 @@
 WITH turns AS (
     SELECT *,
         least(greatest(py, qy), greatest(ry, sy)) - greatest(least(py, qy), least(ry, sy)) AS common_height,
-        sign((sx - rx) * (py - ry) - (sy - ry) * (px - rx)) AS p, sign((sx - rx) * (qy - ry) - (sy - ry) * (qx - rx)) AS q,
-        sign((qx - px) * (ry - py) - (qy - py) * (rx - px)) AS r, sign((qx - px) * (sy - py) - (qy - py) * (sx - px)) AS s
+        sign((sx - rx) * (py - ry) - (sy - ry) * (px - rx)) AS p,
+        sign((sx - rx) * (qy - ry) - (sy - ry) * (qx - rx)) AS q,
+        sign((qx - px) * (ry - py) - (qy - py) * (rx - px)) AS r,
+        sign((qx - px) * (sy - py) - (qy - py) * (sx - px)) AS s
     FROM edge_pairs
 ), evidence AS (
     SELECT layer_a, gid_a, layer_b, gid_b, false AS overlapping,

@@ -2,7 +2,8 @@
 WITH points AS (
     SELECT DISTINCT x, y, floor(y * 256)::BIGINT AS strip FROM court_records WHERE usable
 ), edges AS (
-    SELECT *, unnest(generate_series(floor(least(y1, y2) * 256)::BIGINT, floor(greatest(y1, y2) * 256)::BIGINT)) AS strip
+    SELECT *,
+        unnest(generate_series(floor(least(y1, y2) * 256)::BIGINT, floor(greatest(y1, y2) * 256)::BIGINT)) AS strip
     FROM shape_edges JOIN shape_boxes USING (layer, gid)
 ), sides AS (
     SELECT *, (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1) AS side

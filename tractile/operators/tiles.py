@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tractile.functions import geometry
 from tractile.kernels import mvt, ragged
 from tractile.kernels.shapes import Shapes
+from tractile.operators.batches import batch_column
 from tractile.workspace import materialize, spread
 
 # Web maps end here, and a tile is shown this many pixels wide.
@@ -65,7 +66,7 @@ def vector_tiles(areas: DataFrame, zooms: Sequence[int], amounts: Sequence[str],
             F.expr(f"count_if(kind = {mvt.POINT}) AS n_dots"),
             F.expr("sort_array(collect_list(struct(kind, figures, commands))) AS tile"),
         )
-        .withColumn("tile", F.arrow_udf(encode, "binary")("tile"))
+        .withColumn("tile", batch_column(encode, "binary", "tile"))
     )
 
 
@@ -82,10 +83,10 @@ def _polygons(zoomed: DataFrame, figures: str) -> DataFrame:
         first = f"int(greatest(floor({axis}min * n_tiles - {margin}), 0))"
         last = f"int(least(floor({axis}max * n_tiles + {margin}), n_tiles - 1))"
         zoomed = zoomed.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
-    # Marked as nondeterministic only so that the filter below does not run it twice.
-    commands = F.arrow_udf(_polygon_commands, "binary").asNondeterministic()
+    corner = F.expr("struct(tile_x, tile_y)")
+    commands = batch_column(_polygon_commands, "binary", "geom", "n_tiles", corner, filtered=True)
     return (
-        zoomed.withColumn("commands", commands("geom", "n_tiles", F.expr("struct(tile_x, tile_y)")))
+        zoomed.withColumn("commands", commands)
         .where("length(commands) > 0")
         .selectExpr(*TILE, f"{mvt.POLYGON} AS kind", f"array(gid, {figures}) AS figures", "commands")
     )
@@ -102,6 +103,6 @@ def _dots(zoomed: DataFrame, amounts: Sequence[str], figures: str) -> DataFrame:
     return (
         zoomed.groupBy("zoom", *pixel)
         .agg(F.expr("count(*) AS n_areas"), *(F.expr(f"sum({name}) AS {name}") for name in amounts))
-        .withColumn("commands", F.arrow_udf(_point_commands, "binary")(*centre))
+        .withColumn("commands", batch_column(_point_commands, "binary", *centre))
         .selectExpr("zoom", *tile, f"{mvt.POINT} AS kind", f"array(n_areas, {figures}) AS figures", "commands")
     )

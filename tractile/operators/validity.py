@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tractile.kernels import rings
 from tractile.kernels.shapes import Shapes
+from tractile.operators.batches import batch_column
 
 
 def _any_ring(test: str) -> str:
@@ -32,8 +33,7 @@ def with_validity(shapes: DataFrame) -> DataFrame:
     'self_intersection', 'bad_hole' (outside its shell, overlapping or running along another ring, or
     cutting the interior apart) and 'polygons_overlap'. Winding and repeated vertices are no fault.
     """
-    # Marked as nondeterministic only so that a later filter on the status does not run it twice.
-    topological_fault = F.arrow_udf(_topological_fault, "string").asNondeterministic()
-    checked = shapes.withColumn("status", F.expr(STRUCTURAL_FAULT))
     well_formed = F.expr("IF(status IS NULL, geom, NULL)")
-    return checked.withColumn("status", F.coalesce("status", topological_fault(well_formed)))
+    topological_fault = batch_column(_topological_fault, "string", well_formed, filtered=True)
+    checked = shapes.withColumn("status", F.expr(STRUCTURAL_FAULT))
+    return checked.withColumn("status", F.coalesce("status", topological_fault))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractile.functions import geojson, geometry, text
-from tractile.operators import counts, repair, shape_join
+from tractile.operators import counts, merging, repair, shape_join
 from tractile.operators.conflation import settle_slivers, snap_to_borders
 from tractile.operators.counts import REPORTING_YEARS
 from tractile.operators.point_join import ShapeIndex
@@ -76,12 +76,11 @@ def boundary_merge(spark: SparkSession, data_dir: str, output: str | None = None
     judged = materialize(judge_edits(inputs["boundary_edits"]))
     Table(spark, f"{output}/quarantine").overwrite(judged.where("reason IS NOT NULL"))
 
-    stored = layer.read().selectExpr("geoid", "gid", "namelsad", "struct(edited_at, edit_id) AS applied")
+    edited = ("geom", "edited_at", "edit_id", "geom IS NULL AS dropped")
     layer.upsert(
-        _last_accepted(judged, "geoid")
-        .join(stored, "geoid", "left")
-        .where("applied IS NULL OR struct(edited_at, edit_id) > applied")
-        .selectExpr("gid", "geoid", *_CODES, "namelsad", "geom", "edited_at", "edit_id", "geom IS NULL AS dropped")
+        merging.with_stored(layer, _last_accepted(judged, "geoid"), ["gid", "namelsad", "edited_at", "edit_id"])
+        .where("struct(edited_at, edit_id) > struct(stored.edited_at, stored.edit_id)")
+        .selectExpr("stored.gid", "geoid", *_CODES, "stored.namelsad", *edited)
     )
     measures = {"n_vertices": geometry.n_vertices(), "area": geometry.area()}
     return layer.read().where("NOT dropped").withColumns(measures).selectExpr("geoid", "gid", "edit_id", *measures)

@@ -66,6 +66,14 @@ def intersection_area(spark: SparkSession, data_dir: str, min_pct: float = CITY_
     )
 
 
+def overlap_join(spark: SparkSession, data_dir: str, min_pct: float = CITY_MIN_PCT) -> DataFrame:
+    """List the council districts that each block group belongs to: those covering over ``min_pct`` percent of it."""
+    inputs, district = Inputs(spark, data_dir), ["district_gid", "city", "district_no"]
+    districts = inputs["council_districts"].withColumnRenamed("gid", "district_gid")
+    pairs = shape_join.overlapping_pairs(inputs["block_groups"], districts, ["gid", "geoid"], district, min_pct)
+    return pairs.selectExpr("gid AS bg_gid", "geoid", *district, "100 * (shared_area / left_area) AS bg_pct")
+
+
 def primary_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each block group to the ZIP area that covers most of it; ties go to the smallest code."""
     inputs = Inputs(spark, data_dir)
@@ -120,7 +128,8 @@ def area_year_panel(
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "area_year_panel")
 
     def stored(panel: str, members: DataFrame) -> DataFrame:
-        members = members.select(F.expr("string(gid) AS gid"), text.block_group_name().alias("block_group_name"), "geom")
+        name = text.block_group_name().alias("block_group_name")
+        members = members.select(F.expr("string(gid) AS gid"), name, "geom")
         table = Table(spark, f"{output}/{panel}")
         table.overwrite(counts.year_panel(members, years))
         return table.read().select(

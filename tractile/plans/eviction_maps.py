@@ -1,5 +1,7 @@
 """Map-ready exports of tenure and yearly eviction filings per block group."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from tractile.workspace import materialize, new_folder
 # What the map client calls this kind of area, and the id prefixes of its two layers.
 REGION = "Block Group"
 TENURE_PREFIX, EVICTION_PREFIX = "d_", "e_"
+# The atlas is published a few states at a time, so that a stop loses little finished work.
+AREAS_PER_WAVE = 5_000_000
 
 _YEARLY_FIELDS = ("filing_year", "id", "geog_name", "n_filings", "filing_rate", *TENURE)
 _TENURE_FIELDS = (*TENURE, "n_households", "renter_rate")
@@ -89,8 +93,6 @@ def map_features(areas: DataFrame, years: range = REPORTING_YEARS) -> DataFrame:
     The tenure feature (``section`` 0) has the outline, simplified and then snapped. The eviction
     feature (``section`` 1) has the centroid of the unchanged outline and the series by year.
     """
-    year_entry = f"""(n, i) -> struct(string(i + {years[0]}),
-        named_struct('n_filings', n, 'filing_rate', {rates.filing_rate_sql("n", places=0)}))"""
     described = simplify(areas.withColumn("centre", geometry.centroid())).select(
         "gid",
         *COUNTY,
@@ -100,7 +102,7 @@ def map_features(areas: DataFrame, years: range = REPORTING_YEARS) -> DataFrame:
         rates.n_households().alias("n_households"),
         rates.renter_rate().alias("renter_rate"),
         geometry.snapped().alias("geom"),
-        F.expr(f"map_from_entries(transform(yearly, {year_entry})) AS evictions"),
+        rates.yearly_metrics(years).alias("evictions"),
     )
     both = described.selectExpr("*", f"posexplode(array('{TENURE_PREFIX}', '{EVICTION_PREFIX}')) AS (section, prefix)")
     both = both.selectExpr(
@@ -116,7 +118,7 @@ def map_features(areas: DataFrame, years: range = REPORTING_YEARS) -> DataFrame:
     texts = {
         "geometry": F.coalesce(geojson.shape_json(), geojson.point_json()),
         "properties": F.when(F.expr("section = 0"), tenure).otherwise(evictions),
-        "evictions": F.expr(f"to_json(evictions, {geojson.KEEP_NULLS})"),
+        "evictions": geojson.record_json("evictions"),
     }
     features = both.withColumns(texts).withColumn("feature", geojson.feature_json("id", "geometry", "properties"))
     return features.drop("geom", "properties")
@@ -141,6 +143,15 @@ def block_group_map(
     return features.selectExpr("gid", "id", "region", *_TENURE_FIELDS, "x", "y", "evictions", "geometry")
 
 
+def _waves(areas: DataFrame) -> list[list[str]]:
+    """The state codes, of which there are a hundred at most, in groups of about ``AREAS_PER_WAVE`` areas."""
+    waves, so_far = defaultdict(list), 0
+    for state, n_areas in sorted(areas.groupBy("statefp").count().collect()):
+        waves[so_far // AREAS_PER_WAVE].append(state)
+        so_far += n_areas
+    return list(waves.values())
+
+
 def county_map_atlas(
     spark: SparkSession, data_dir: str, output: str | None = None, years: range = REPORTING_YEARS
 ) -> DataFrame:
@@ -157,8 +168,10 @@ def county_map_atlas(
     missing = areas
     if Folder(spark, output).exists("maps"):
         finished = read_binary_files(spark, f"{output}/maps").select("path")
-        missing = areas.withColumn("path", document).join(finished, "path", "left_anti")
-    write_documents(map_features(missing, years).withColumn("document", document), f"{output}/maps", section="section")
+        missing = materialize(areas.withColumn("path", document).join(finished, "path", "left_anti"))
+    for states in _waves(missing):
+        features = map_features(missing.where(F.col("statefp").isin(states)), years)
+        write_documents(features.withColumn("document", document), f"{output}/maps", section="section")
 
     highest_rate = f"array_max(transform(yearly, n -> {rates.filing_rate_sql('n', places=0)}))"
     index = Table(spark, f"{output}/index")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractile.functions import rates, text
+from tractile.functions import geojson, rates, text
 from tractile.operators import counts, shape_join
 from tractile.operators.census import COUNTY, TENURE
 from tractile.operators.counts import REPORTING_YEARS
@@ -15,6 +15,7 @@ from tractile.operators.skew import salted_join
 from tractile.plans.common import CITY_MIN_PCT, rented_areas, with_census, with_census_and_filings
 from tractile.plans.crosswalks import district_shares, zip_shares
 from tractile.sources.inputs import Inputs
+from tractile.sources.table import Table
 from tractile.workspace import materialize
 
 _UNIT_COLUMNS = ("filing_year", "n_areas", "renter_count", "n_filings", "filing_rate")
@@ -45,6 +46,27 @@ def area_year_rates(spark: SparkSession, data_dir: str, years: range = REPORTING
     return panel.withColumn("filing_rate", rates.filing_rate())
 
 
+def area_year_counts(
+    spark: SparkSession, data_dir: str, panel: str | None = None, years: range = REPORTING_YEARS
+) -> DataFrame:
+    """Count filings for each row of a stored ``panel`` of areas by year, keeping zeros.
+
+    The table needs ``gid``, ``filing_year`` and ``geom``, as ``area_year_panel`` writes them. By default
+    the panel is every council district in ``years``, counted by its own outline.
+    """
+    inputs = Inputs(spark, data_dir)
+    rows = Table(spark, panel).read() if panel else counts.year_panel(inputs["council_districts"], years)
+    return counts.panel_counts(rows, inputs["eviction_cases"]).drop("geom")
+
+
+def year_metrics_map(spark: SparkSession, data_dir: str, years: range = REPORTING_YEARS) -> DataFrame:
+    """Give every block group its filings and whole-number rates as one JSON object keyed by year, for map pop-ups."""
+    inputs = Inputs(spark, data_dir)
+    areas = with_census_and_filings(inputs, inputs["block_groups"], years, how="left")
+    series = areas.withColumn("evictions", rates.yearly_metrics(years))
+    return series.select("gid", "geoid", geojson.record_json("evictions").alias("evictions"))
+
+
 def filing_year_change(spark: SparkSession, data_dir: str, years: range = REPORTING_YEARS) -> DataFrame:
     """Track each block group's filings from year to year, with a three-year mean and a running total."""
     inputs = Inputs(spark, data_dir)

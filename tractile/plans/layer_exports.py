@@ -53,7 +53,8 @@ def county_feature_collections(
         **_extent(),
     )
     expected = layer.groupBy(*COUNTY).agg(F.expr("count(*) AS n_expected")).withColumn("document", document)
-    checked = "IF(parses AND n_features = n_expected, n_features, raise_error(concat(document, ' is not whole GeoJSON')))"
+    failure = "raise_error(concat(document, ' is not whole GeoJSON'))"
+    checked = f"IF(parses AND n_features = n_expected, n_features, {failure})"
     index = Table(spark, f"{output}/index", key=COUNTY)
     index.upsert(
         expected.join(read_back, "document", "left").selectExpr(

@@ -99,8 +99,8 @@ def load_filing_files(spark: SparkSession, folder: str, output: str | None = Non
 
     def store(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
-        dated = batch.where("reason IS NULL").selectExpr("* EXCEPT (reason, unparsed)", "year(filing_date) AS filing_year")
-        accepted.append(dated.hint("rebalance", "filing_year"), number)
+        dated = batch.where("reason IS NULL").withColumn("filing_year", F.year("filing_date"))
+        accepted.append(dated.drop("reason", "unparsed").hint("rebalance", "filing_year"), number)
         rejected.append(batch.where("reason IS NOT NULL"), number)
 
     drain(rows.selectExpr("* EXCEPT (received_on)", reason), store, output)

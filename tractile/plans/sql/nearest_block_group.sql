@@ -4,7 +4,8 @@ WITH stray AS (
     WHERE usable
     GROUP BY x, y
 ), feet AS (
-    SELECT *, least(1, greatest(0, ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / ((x2 - x1) ** 2 + (y2 - y1) ** 2))) AS t,
+    SELECT *,
+        least(1, greatest(0, ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / ((x2 - x1) ** 2 + (y2 - y1) ** 2))) AS t,
         sqrt((x - x1 - t * (x2 - x1)) ** 2 + (y - y1 - t * (y2 - y1)) ** 2) AS d
     FROM stray
     JOIN shape_boxes ON x BETWEEN xmin - 0.05 AND xmax + 0.05 AND y BETWEEN ymin - 0.05 AND ymax + 0.05

@@ -48,6 +48,10 @@ class Folder:
         listing = self._system.get_file_info(fs.FileSelector(self._path(subfolder), allow_not_found=True))
         return sorted(entry.base_name for entry in listing)
 
+    def n_bytes(self, subfolder: str) -> int:
+        listing = self._system.get_file_info(fs.FileSelector(self._path(subfolder), recursive=True))
+        return sum(entry.size for entry in listing if entry.is_file)
+
     def open(self, name: str) -> NativeFile:
         return self._system.open_input_file(self._path(name))
 

@@ -27,5 +27,5 @@ def write_filing_files(filings: DataFrame, folder: str) -> None:
 
 def stream_filing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the files in a folder. A row that does not fit ``SCHEMA`` has its text in ``unparsed``."""
-    options = _DIALECT | {"multiLine": True, "nullValue": _UNUSED_NULL_SPELLING, "columnNameOfCorruptRecord": "unparsed"}
-    return spark.readStream.schema(f"{SCHEMA}, unparsed string").options(**options).csv(folder)
+    reader = spark.readStream.schema(f"{SCHEMA}, unparsed string").options(**_DIALECT)
+    return reader.csv(folder, multiLine=True, nullValue=_UNUSED_NULL_SPELLING, columnNameOfCorruptRecord="unparsed")

@@ -53,7 +53,8 @@ def read_layer(spark: SparkSession, path: str, window: tuple[float, float, float
     layer = _table(spark, path).read()
     if window is not None:
         west, south, east, north = window
-        regions = [_region_number(column, row) for column in _reach(west, east, 180) for row in _reach(south, north, 90)]
+        columns, rows = _reach(west, east, 180), _reach(south, north, 90)
+        regions = [_region_number(column, row) for column in columns for row in rows]
         layer = layer.where(f"store_region IN ({', '.join(map(str, [_ANY_REGION, *regions]))})").where(
             (layer.xmin <= east) & (layer.xmax >= west) & (layer.ymin <= north) & (layer.ymax >= south)
         )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tractile.functions.geometry import SHAPE
 from tractile.kernels import esri, ragged
 from tractile.kernels.shapes import Shapes
+from tractile.operators.batches import Expansion, batch_column, expand_rows
 from tractile.operators.ranking import with_preceding
 from tractile.sources.layer_store import NAD83, WGS84
 
@@ -25,6 +26,7 @@ REQUIRED_ENDINGS = ("shp", "dbf", METADATA)
 RECORDS_PER_CHUNK = 200
 MAX_ATTRIBUTES = 2000
 
+_FILE = ("dataset", "ending")
 _ENDING = r"\.(shp\.iso\.xml|shp|shx|dbf|cpg)\z"
 _FIELD = pa.struct({"name": pa.string(), "type": pa.string(), "start": pa.int32(), "stop": pa.int32()})
 _SUMMARY = pa.struct({"n_records": pa.int64(), "flagged": pa.list_(pa.int32()), "fields": pa.list_(_FIELD)})
@@ -71,7 +73,8 @@ def inspect_datasets(files: DataFrame) -> DataFrame:
     The status is the first of 'missing_file', 'damaged', 'count_mismatch' and 'bad_srid' that
     applies, or 'ok'. Each file is inspected where it is read, and only its summary is shuffled.
     """
-    summary = F.arrow_udf(_summarize_files, _SUMMARY_DDL)("ending", F.expr("IF(ending IN ('shp', 'dbf'), content, NULL)"))
+    records = F.expr("IF(ending IN ('shp', 'dbf'), content, NULL)")
+    summary = batch_column(_summarize_files, _SUMMARY_DDL, "ending", records)
     srid = declared_srid(f"IF(ending = '{METADATA}', content, NULL)")
     datasets = (
         dataset_files(files)
@@ -107,39 +110,38 @@ def inspect_datasets(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_into_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        chunks = []
-        for dataset, ending, content in zip(*batch.to_pydict().values()):
-            try:
-                records = esri.shape_records(content) if ending == "shp" else esri.attribute_records(content)[1]
-            except esri.DAMAGE:
-                continue
-            for skipped in range(0, len(records), RECORDS_PER_CHUNK):
-                part = records[skipped : skipped + RECORDS_PER_CHUNK]
-                chunks.append({"dataset": dataset, "skipped": skipped, "ending": ending, "records": part})
-        if chunks:
-            yield pa.RecordBatch.from_pylist(chunks)
-
-
-def _decode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, outlines = [], []
-        for chunk in batch.to_pylist():
-            fields, codec = [esri.Field(**field) for field in chunk["fields"]], esri.codec_name(chunk["encoding"])
-            live = [i for i, record in enumerate(chunk["dbf"]) if not record.startswith(esri.DBF_DELETED)]
-            for gid, i in enumerate(live, chunk["preceding"] + 1):
-                values = {field.name: esri.attribute_value(chunk["dbf"][i], field, codec) for field in fields}
-                attributes = json.dumps(values, ensure_ascii=False, separators=(",", ":"))
-                rows.append((chunk["dataset"], chunk["skipped"] + i + 1, gid, chunk["srid"], attributes))
-                outlines.append(esri.shape_rings(chunk["shp"][i]))
-        if rows:
-            sizes, points = zip(*outlines)
-            ring_row = np.repeat(np.arange(len(rows)), [len(of_row) for of_row in sizes])
-            rings = ragged.offsets_of([size for of_row in sizes for size in of_row])
-            shapes = Shapes.from_rings(np.concatenate(points), rings, ring_row, len(rows), shell_sign=-1)
-            names = ["dataset", "record_no", "gid", "srid", "attributes", "geom"]
-            yield pa.record_batch([*map(pa.array, zip(*rows)), shapes.to_arrow()], names)
+def _split_into_chunks(files: pa.RecordBatch) -> Iterator[Expansion]:
+    source, chunks = [], {"skipped": [], "records": []}
+    for row, (ending, content) in enumerate(zip(files["ending"].to_pylist(), files["content"].to_pylist())):
+        try:
+            records = esri.shape_records(content) if ending == "shp" else esri.attribute_records(content)[1]
+        except esri.DAMAGE:
+            continue
+        for skipped in range(0, len(records), RECORDS_PER_CHUNK):
+            source.append(row)
+            chunks["skipped"].append(skipped)
+            chunks["records"].append(records[skipped : skipped + RECORDS_PER_CHUNK])
+    yield np.array(source), chunks
+
+
+def _decode_chunks(chunks: pa.RecordBatch) -> Iterator[Expansion]:
+    places, attributes, ring_row, ring_sizes, points = [], [], [], [], []
+    for source, chunk in enumerate(chunks.to_pylist()):
+        fields, codec = [esri.Field(**field) for field in chunk["fields"]], esri.codec_name(chunk["encoding"])
+        live = [i for i, record in enumerate(chunk["dbf"]) if not record.startswith(esri.DBF_DELETED)]
+        for gid, i in enumerate(live, chunk["preceding"] + 1):
+            values = {field.name: esri.attribute_value(chunk["dbf"][i], field, codec) for field in fields}
+            attributes.append(json.dumps(values, ensure_ascii=False, separators=(",", ":")))
+            sizes, vertices = esri.shape_rings(chunk["shp"][i])
+            ring_row += [len(places)] * len(sizes)
+            ring_sizes += sizes
+            points.append(vertices)
+            places.append((source, chunk["skipped"] + i + 1, gid))
+    if places:
+        source, record_no, gid = np.array(places).T
+        rings = np.concatenate(points), ragged.offsets_of(ring_sizes), np.array(ring_row, np.int64)
+        geom = Shapes.from_rings(*rings, len(places), shell_sign=-1).to_arrow()
+        yield source, {"record_no": record_no.astype(np.int32), "gid": gid, "attributes": attributes, "geom": geom}
 
 
 def read_records(files: DataFrame, datasets: DataFrame, numbered: bool = False) -> DataFrame:
@@ -160,19 +162,16 @@ def read_records(files: DataFrame, datasets: DataFrame, numbered: bool = False)
         "fields",
         f"{'preceding + skipped - size(filter(deleted, i -> i < skipped))' if numbered else '0'} AS preceding",
     )
+    parts = dataset_files(files).where("ending IN ('shp', 'dbf') AND content IS NOT NULL").select(*_FILE, "content")
     chunks = (
-        dataset_files(files)
-        .where("ending IN ('shp', 'dbf') AND content IS NOT NULL")
-        .selectExpr("dataset", "ending", "content")
-        .mapInArrow(_split_into_chunks, "dataset string, skipped long, ending string, records array<binary>")
+        expand_rows(parts, _split_into_chunks, _FILE, "skipped long, records array<binary>")
         .groupBy("dataset", "skipped")
-        .agg(*(F.expr(f"first(IF(ending = '{ending}', records, NULL), true) AS {ending}") for ending in ("shp", "dbf")))
-    )
-    records = chunks.join(wanted.hint("merge"), ["dataset", "skipped"]).mapInArrow(
-        _decode_chunks, f"dataset string, record_no long, gid long, srid long, attributes string, geom {SHAPE}"
+        .agg(*(F.expr(f"first(IF(ending = '{part}', records, NULL), true) AS {part}") for part in ("shp", "dbf")))
+        .join(wanted.hint("merge"), ["dataset", "skipped"])
     )
-    identity = ["dataset", "int(record_no) AS record_no", *(["gid"] if numbered else [])]
-    return records.selectExpr(*identity, "int(srid) AS srid", "attributes", "geom")
+    decoded = f"record_no int, gid long, attributes string, geom {SHAPE}"
+    records = expand_rows(chunks, _decode_chunks, ["dataset", "srid"], decoded)
+    return records if numbered else records.drop("gid")
 
 
 def attribute_schema(datasets: DataFrame) -> dict[str, str]:

@@ -32,6 +32,10 @@ class Table:
     def exists(self) -> bool:
         return self._latest() is not None
 
+    def n_bytes(self) -> int:
+        """The size of the files that a read looks at."""
+        return self._latest()["bytes"] if self.exists() else 0
+
     def has_batch(self, batch: int | None) -> bool:
         latest = self._latest()
         return batch is not None and latest is not None and batch <= latest["batch"]
@@ -86,14 +90,15 @@ class Table:
     def _commit(self, rows: DataFrame, batch: int | None, kind: str, replace: bool = False) -> None:
         if self.has_batch(batch):
             return
-        record = self._latest() or {"number": 0, "batch": -1, "rows": [], "upserts": []}
+        record = self._latest() or {"number": 0, "batch": -1}
         record["number"] += 1
         commit = f"{record['number']:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self._folder.uri}/table_commit={commit}", partitionBy=self.partition_by or None)
 
-        if replace:
-            record |= {"rows": [], "upserts": []}
+        if replace or record["number"] == 1:
+            record |= {"rows": [], "upserts": [], "bytes": 0}
         record[kind].append(commit)
+        record["bytes"] += self._folder.n_bytes(f"table_commit={commit}")
         record["key"] = self.key
         record["schema"] = StructType([field for field in rows.schema if field.name != "_deleted"]).jsonValue()
         if batch is not None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tractile.functions import rates, text
 from tractile.operators import counts
 from tractile.operators.counts import REPORTING_YEARS
-from tractile.operators.merging import add_counts
+from tractile.operators.merging import add_counts, running_totals, stored_rows_for
 from tractile.operators.point_join import ShapeIndex, grid_for
 from tractile.plans.common import with_census
 from tractile.sources.inputs import Inputs
@@ -38,9 +38,7 @@ def stream_area_year_rates(
     def store(filings: DataFrame, batch: int | None) -> None:
         points = filings.groupBy("x", "y", "filing_year").count()
         cells = index.containing(points).groupBy(*table.key, "renter_count").agg(F.expr("sum(count) AS n_filings"))
-        if table.exists():
-            cells = cells.join(table.read().selectExpr(*table.key, "n_filings AS stored"), table.key, "left")
-            cells = cells.withColumn("n_filings", F.expr("n_filings + coalesce(stored, 0)"))
+        cells = running_totals(table, cells, ["n_filings"])
         table.upsert(cells.select(*table.key, "n_filings", rates.filing_rate().alias("filing_rate")), batch)
 
     filings = counts.located_filings(open_feed(inputs, "eviction_cases", output, feed), years)
@@ -72,10 +70,9 @@ def stream_filing_surges(
         points = filings.groupBy("x", "y", "month").count()
         cells = materialize(index.containing(points).groupBy("gid", "month").agg(F.expr("sum(count) AS n_filings")))
         add_counts(monthly, cells, batch)
-        touched = cells.selectExpr("gid", "true AS _deleted").distinct()
+        touched, months = stored_rows_for(monthly, cells.selectExpr("gid", "true AS _deleted").distinct())
         current = (
-            monthly.read()
-            .join(touched, "gid", "left_semi")
+            months.join(touched, "gid", "left_semi")
             .selectExpr("*", f"coalesce(sum(n_filings) OVER ({past_year}), 0) AS n_prior")
             .where(f"month >= {12 * years[0]} AND n_filings >= {min_filings} AND 12 * n_filings > {factor} * n_prior")
             .selectExpr("gid", "make_date(month DIV 12, month % 12 + 1, 1) AS month_start", "n_filings", "n_prior")

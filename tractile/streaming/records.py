@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tractile.functions import geometry, text
 from tractile.operators import counts
 from tractile.operators.counts import RECORDED_YEARS
+from tractile.operators.merging import stored_rows_for
 from tractile.sources.inputs import Inputs
 from tractile.sources.table import Table
 from tractile.streaming.feed import drain, open_feed
@@ -61,7 +62,8 @@ def stream_building_episodes(
     def store(filings: DataFrame, batch: int | None) -> None:
         days = filings.groupBy("x", "y", "day").agg(F.expr("count(*) AS n"))
         if table.exists():
-            earlier = table.read().join(filings.select("x", "y").distinct(), table.key, "left_semi")
+            touched, stored = stored_rows_for(table, filings.select(*table.key).distinct())
+            earlier = stored.join(touched, table.key, "left_semi")
             days = days.union(earlier.selectExpr("x", "y", "inline(days)"))
         episodes = (
             days.selectExpr("*", f"datediff(day, lag(day) OVER ({by_date})) > {max_gap_days} AS after_gap")
