@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests import exact
 from tests.drawing import box, layer, moved, plain, ring, scribble, valid_scribbles
+from tests.shape_checks import assert_valid
 from tractile.operators import overlay, repair
 from tractile.operators.validity import with_validity
 
@@ -66,6 +67,17 @@ def test_repair_matches_brute_force(spark):
         assert_covers(plain(row.geom), [shapes[row.gid]], all)
 
 
+@pytest.mark.parametrize("origin", [(-89.3, 43.1), (-0.3, -0.2)])
+def test_lines_that_miss_each_other_by_rounding_still_give_valid_land(spark, origin):
+    chance = random.Random(5)
+    drawn = [scribble(chance) for _ in range(1500)]
+    land = overlay.enclosed_land(layer(spark, [moved(shape, *origin, 0.1) for shape in drawn]), "gid")
+    found = {gid: plain(geom) for gid, geom in land.collect()}
+    assert_valid(list(found.values()))
+    expected = [float(exact.covered(shape)[True,]) / 100 for shape in drawn]
+    assert [exact.area(found.get(gid, [])) for gid in range(len(drawn))] == pytest.approx(expected, abs=1e-10)
+
+
 def test_rounding_repairs_what_it_breaks(spark):
     hole_on_slope = [[ring(0, 0, 3, 1, 0, 4), ring(0.75, 0.25, 1, 2, 0.5, 2)]]
     rounded = dict(repair.round_validly(layer(spark, [hole_on_slope, [[box(0, 0, 0.01, 1)]]]), "gid", 1).collect())

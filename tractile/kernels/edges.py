@@ -64,6 +64,11 @@ class Edges(NamedTuple):
         return self.row, np.minimum(x1, x2), self.start.imag, np.maximum(x1, x2), self.end.imag
 
 
+def point_boxes(row: np.ndarray, points: np.ndarray, reach: float = 0.0) -> tuple[np.ndarray, ...]:
+    """Row, west, south, east and north of the square within ``reach`` of each point."""
+    return row, points.real - reach, points.imag - reach, points.real + reach, points.imag + reach
+
+
 def cross(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Twice the signed area of the triangle spanned by two vectors."""
     return a.real * b.imag - a.imag * b.real

@@ -1,11 +1,9 @@
-"""Checks on the rings of single shapes, and the joining of loose edges into rings."""
-
-from fractions import Fraction
+"""Checks on how the rings of a shape lie to each other."""
 
 import numpy as np
 
 from tractile.kernels import ragged
-from tractile.kernels.edges import Contacts, Edges, Probes, contacts
+from tractile.kernels.edges import Contacts, Probes, contacts
 from tractile.kernels.shapes import Shapes
 
 
@@ -64,48 +62,3 @@ def _rings_on_cycles(first: np.ndarray, second: np.ndarray, spot: np.ndarray, po
     group = ragged.smallest_connected(n_rings + len(spot), ring, place)
     n_links, n_nodes = (np.bincount(members, minlength=len(group)) for members in (group[ring], group))
     return np.flatnonzero((n_links >= n_nodes) & (n_nodes > 0))
-
-
-def stitch(outline: Edges, n_rows: int) -> Shapes:
-    """Join the edges of each row, which run from ``start`` to ``end`` with land on the left, into a shape."""
-    outline = outline.take(np.lexsort((outline.end, outline.start, outline.row)))
-    row, start, end, _ = outline
-    # As many edges arrive at a corner as leave it, so the two sort orders pair them off.
-    following = np.empty(len(row), np.int64)
-    following[np.lexsort((end, row))] = np.arange(len(row))
-    new_corner = np.r_[True, (start[1:] != start[:-1]) | (row[1:] != row[:-1])]
-    corner, leaving = np.cumsum(new_corner) - 1, np.append(np.flatnonzero(new_corner), len(row))
-    for edge in np.flatnonzero(np.diff(leaving)[corner[following]] > 1):
-        at = corner[following[edge]]
-        choices = range(leaving[at], leaving[at + 1])
-        following[edge] = max(choices, key=lambda out: _left_turn(start[edge], end[edge], end[out]))
-
-    loops = _simple_loops(following.tolist(), corner.tolist())
-    vertices = start[[edge for loop in loops for edge in (*loop, loop[0])]]
-    offsets = ragged.offsets_of([len(loop) + 1 for loop in loops])
-    return Shapes.from_rings(vertices, offsets, row[[loop[0] for loop in loops]], n_rows, shell_sign=1)
-
-
-def _left_turn(before: complex, at: complex, after: complex) -> Fraction:
-    """An exact number that grows with the angle turned to the left at ``at``."""
-    (ax, ay), (bx, by), (cx, cy) = ((Fraction(p.real), Fraction(p.imag)) for p in (before, at, after))
-    ahead, aside = (bx - ax) * (cx - bx) + (by - ay) * (cy - by), (bx - ax) * (cy - by) - (by - ay) * (cx - bx)
-    return (1 - ahead / (abs(ahead) + abs(aside))) * (1 if aside >= 0 else -1)
-
-
-def _simple_loops(following: list[int], corner: list[int]) -> list[list[int]]:
-    """Walk along the edges and split a loop off whenever the walk returns to one of its corners."""
-    loops, walked = [], [False] * len(following)
-    for edge in range(len(following)):
-        path, position = [], {}
-        while not walked[edge]:
-            walked[edge] = True
-            position[corner[edge]] = len(path)
-            path.append(edge)
-            edge = following[edge]
-            if (since := position.get(corner[edge])) is not None:
-                loops.append(path[since:])
-                del path[since:]
-                for done in loops[-1]:
-                    del position[corner[done]]
-    return [loop for loop in loops if len(loop) > 2]

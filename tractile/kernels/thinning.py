@@ -8,7 +8,7 @@ decision is the same from either end. Neighbours therefore thin a common border
 import numpy as np
 
 from tractile.kernels import ragged
-from tractile.kernels.edges import OUTSIDE, Edges, contacts, distance, meeting_boxes, place
+from tractile.kernels.edges import OUTSIDE, Edges, contacts, distance, meeting_boxes, place, point_boxes
 from tractile.kernels.shapes import Shapes
 
 
@@ -89,9 +89,8 @@ def _blocked(points, row, low, high, gap, obstacle_row, obstacle) -> np.ndarray:
     reach = gap * 1.000001 + 1e-13
     _, west, south, east, north = Edges.between(row, a, b).boxes()
     nearby = np.flatnonzero(np.isin(obstacle_row, row))
-    x, y = obstacle.real[nearby], obstacle.imag[nearby]
     padded = (row, west - reach, south - reach, east + reach, north + reach)
-    stretch, other = meeting_boxes(padded, (obstacle_row[nearby], x, y, x, y))
+    stretch, other = meeting_boxes(padded, point_boxes(obstacle_row[nearby], obstacle[nearby]))
     other = nearby[other]
     apart = (other < low[stretch]) | (other > high[stretch])
     stretch, spot = stretch[apart], obstacle[other[apart]]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractile.functions import geometry
-from tractile.kernels import pieces, rings
+from tractile.kernels import pieces, stitching
 from tractile.kernels.edges import Edges
 from tractile.operators.batches import Expansion, batch_column, expand_rows
 from tractile.operators.grid import Grid
@@ -164,7 +164,7 @@ def _outline(steps: DataFrame, by: Sequence[str], is_land: str) -> DataFrame:
 
 
 def _stitch(outlines: pa.Array) -> pa.Array:
-    return rings.stitch(Edges.from_arrow(outlines), len(outlines)).to_arrow()
+    return stitching.stitch(Edges.from_arrow(outlines), len(outlines)).to_arrow()
 
 
 def _shapes(outline: DataFrame, by: Sequence[str]) -> DataFrame:

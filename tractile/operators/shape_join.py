@@ -15,6 +15,8 @@ from tractile.functions.geometry import BOUNDS
 from tractile.kernels import pieces, ragged
 from tractile.operators.batches import Expansion, expand_rows
 from tractile.operators.grid import Grid
+from tractile.operators.skew import expanding_join
+from tractile.workspace import materialize
 
 EDGES_PER_CELL = 64
 # Shares of an area up to this size are slivers from drawing the same line twice, not real overlap.
@@ -49,6 +51,30 @@ def neighbouring_pairs(layer: DataFrame, key: str = "gid", grid: Grid | None = N
     return _relate(_side(cut, "left", [f"{key} AS {a}"]), _side(cut, "right", [f"{key} AS {b}"]), [a, b], f"{a} < {b}")
 
 
+def overlaps_among_copies(layer: DataFrame, key: str = "gid") -> DataFrame:
+    """``<key>_a < <key>_b``, ``shared_area`` and both areas of the overlapping pairs in a layer with repeated shapes.
+
+    Each distinct shape is measured once, and its copies are only listed afterwards.
+    """
+    labelled = layer.selectExpr(key, "geom", "concat(xxhash64(1, geom), ':', xxhash64(2, geom)) AS shape")
+    distinct = materialize(labelled.dropDuplicates(["shape"]))
+    cut = Grid.fit(distinct, edges_per_cell=EDGES_PER_CELL).cut(distinct, ["shape"], "packed")
+    sides = _side(cut, "left", ["shape AS a"]), _side(cut, "right", ["shape AS b"])
+    pairs = _relate(*sides, ["a", "b"], "a <= b").where("interiors_meet")
+    pairs = materialize(pairs.join(labelled.selectExpr("shape AS a", f"{key} AS left_key"), "a"))
+    return (
+        expanding_join(pairs, labelled.selectExpr("shape AS b", f"{key} AS right_key"), ["b"])
+        .where("a < b OR left_key < right_key")
+        .selectExpr(
+            f"least(left_key, right_key) AS {key}_a",
+            f"greatest(left_key, right_key) AS {key}_b",
+            "shared_area",
+            "least(left_area, right_area) AS smaller_area",
+            "greatest(left_area, right_area) AS larger_area",
+        )
+    )
+
+
 def shared_by_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Like :func:`intersecting_pairs`, but only for the old and the new shape that have the same ``key``."""
     grid = Grid.fit(old, new, edges_per_cell=EDGES_PER_CELL)

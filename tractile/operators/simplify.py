@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tractile.functions import geometry
 from tractile.kernels import ragged, thinning
-from tractile.kernels.edges import meeting_boxes
+from tractile.kernels.edges import meeting_boxes, point_boxes
 from tractile.kernels.shapes import Shapes
 from tractile.operators.batches import batch_column
 from tractile.operators.proximity import DISTANCE_TIE, edges_within
@@ -62,7 +62,7 @@ def _thin_between_pins(geom: pa.Array, tolerance: pa.Array, pins: pa.Array, obst
     shapes = Shapes.from_arrow(geom).without_repeats()
     vertices = ragged.owners(shapes.vertex_offsets()), shapes.points
     pinned = np.zeros(len(shapes.points), bool)
-    pinned[meeting_boxes(_as_boxes(*vertices), _as_boxes(*_rows_and_points(pins)))[0]] = True
+    pinned[meeting_boxes(point_boxes(*vertices), point_boxes(*_rows_and_points(pins)))[0]] = True
     # An island and the hole around it have no junction, but agree on their easternmost vertex.
     loose = np.diff(shapes.keep(pinned).rings) == 0
     pinned[ragged.argmax(shapes.points, shapes.rings)[loose]] = True
@@ -98,7 +98,3 @@ def _vertices(layer: DataFrame, tolerance: float) -> DataFrame:
 def _rows_and_points(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     items, offsets = ragged.unnest(lists)
     return ragged.owners(offsets), ragged.points_of(items)
-
-
-def _as_boxes(row: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
-    return row, points.real, points.imag, points.real, points.imag

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tractile.workspace import spread
+
 MAX_HOT_KEYS = 500
 # Below this many rows a key is no burden on one task, whatever its share.
 MIN_HOT_ROWS = 50_000
@@ -51,3 +53,12 @@ def salted_join(
     """An inner, left, semi or anti join that splits the hot keys of ``rows`` over several tasks."""
     rows, other, keys = salt(rows, other, on, min_hot_rows)
     return rows.join(other, keys, how).drop("_salt")
+
+
+def expanding_join(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join whose result is far larger than its inputs, so that even a hundred rows make a key hot.
+
+    Spark sizes tasks by their input and would give such a join too few.
+    """
+    rows, other, keys = salt(rows, other, on, min_hot_rows=100)
+    return spread(rows, *keys).join(other.hint("merge"), keys).drop("_salt")

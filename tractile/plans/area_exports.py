@@ -32,15 +32,10 @@ def _requests(inputs: Inputs, layer: str, keys: Sequence[str] | None, key_files:
 def _features_per_request(
     wanted: DataFrame, areas: DataFrame, key: str, properties: Sequence[str], written: Column | None = None
 ) -> DataFrame:
-    """The feature of each area for each request that wants it. An area is formatted once, however often wanted.
-
-    The join turns short rows into long ones, so a popular area is split over tasks early.
-    """
+    """The feature of each area for each request that wants it. An area is formatted once, however often wanted."""
     wanted = materialize(wanted)
-    features = with_feature(spread(areas.join(wanted, key, "left_semi"), key), properties, written)
-    wanted, features, keys = skew.salt(wanted, features.drop("geom"), [key], min_hot_rows=100)
-    joined = spread(wanted, *keys).join(features.hint("merge"), keys)
-    return joined.selectExpr("path", "id", *properties, *_MEASURED_FEATURE)
+    features = with_feature(spread(areas.join(wanted, key, "left_semi"), key), properties, written).drop("geom")
+    return skew.expanding_join(wanted, features, [key]).selectExpr("path", "id", *properties, *_MEASURED_FEATURE)
 
 
 def state_features(

@@ -101,11 +101,10 @@ def geocode_zip_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find council districts that overlap or were delivered twice, since they count filings double."""
-    smaller, larger = "least(left_area, right_area)", "greatest(left_area, right_area)"
-    kind = f"""CASE WHEN 100 * shared_area >= {WHOLLY_COVERED_PCT}D * {larger} THEN 'duplicate'
-        WHEN 100 * shared_area >= {WHOLLY_COVERED_PCT}D * {smaller} THEN 'contained' ELSE 'overlap' END AS kind"""
+    kind = f"""CASE WHEN 100 * shared_area >= {WHOLLY_COVERED_PCT}D * larger_area THEN 'duplicate'
+        WHEN 100 * shared_area >= {WHOLLY_COVERED_PCT}D * smaller_area THEN 'contained' ELSE 'overlap' END AS kind"""
     return (
-        shape_join.neighbouring_pairs(Inputs(spark, data_dir)["council_districts"])
-        .where(f"shared_area > {shape_join.SLIVER_SHARE} * {smaller}")
-        .selectExpr("gid_a", "gid_b", "shared_area", f"100 * (shared_area / {smaller}) AS pct_of_smaller", kind)
+        shape_join.overlaps_among_copies(Inputs(spark, data_dir)["council_districts"])
+        .where(f"shared_area > {shape_join.SLIVER_SHARE} * smaller_area")
+        .selectExpr("gid_a", "gid_b", "shared_area", "100 * (shared_area / smaller_area) AS pct_of_smaller", kind)
     )
