@@ -9,6 +9,9 @@ import pytest
 from tractile.sources.inputs import SCHEMAS
 from tractile.workspace import get_session
 
+# The tests run thousands of tiny plans, where compiling and growing the heap cost more than they save.
+SHORT_RUN_JVM = "-XX:+UseParallelGC -Xmn768m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the folder of TEST_DATA_DIR that whole jobs run on")
@@ -21,7 +24,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m",
+        "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
         "spark.buffer.pageSize": "2m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

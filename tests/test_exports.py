@@ -168,6 +168,24 @@ def test_block_group_map_of_a_worked_example(spark, small_county, tmp_path):
     }
 
 
+def test_block_group_map(spark, data_dir, block_groups):
+    sql = f"""FROM ({statement("tenure_rates")}) JOIN ({statement("year_metrics_map")}) USING (gid, geoid)
+        JOIN ({statement("layer_centroids")}) USING (gid) WHERE layer = 'block_groups' AND geoid[3:5] = '025'"""
+    expected = {}
+    for area in run_sql(sql, data_dir).to_pylist():
+        tenure = (area[name] for name in ("owner_count", "renter_count", "n_households", "renter_rate"))
+        expected[area["gid"], f"d_{area['short_id']}"] = (*tenure, None, None, None)
+        point = (*[None] * 4, area["x"], area["y"], area["evictions"])
+        expected[area["gid"], f"e_{area['short_id']}"] = pytest.approx(point, abs=1e-11)
+    rows = eviction_maps.block_group_map(spark, data_dir).collect()
+    assert {row[:2]: row[3:-1] for row in rows} == expected
+    for row in rows:
+        if row.id.startswith("d_") and row.geometry:
+            stored, written = (exact.rings_of(shape) for shape in (block_groups[row.gid]["geom"], plain(row.geometry)))
+            assert set(sum(written, [])) <= set(sum(exact.rings_of(snap(block_groups[row.gid]["geom"])), []))
+            assert exact.distances(stored[0], *written).max() <= 0.000101
+
+
 def test_points_and_records_are_written_with_their_own_rounding(spark, small_county, tmp_path):
     eviction_maps.eviction_points(spark, small_county, str(tmp_path), county="021", years=range(2022, 2023))
     (point,) = documents(tmp_path)["55"]

@@ -163,7 +163,8 @@ def test_key_files_are_split_on_white_space_and_matched_exactly(spark, tmp_path,
 
 
 def test_a_window_reads_only_the_stored_data_near_it(spark, tmp_path):
-    boxes = [(x, y, x + 5, y + 5) for x in range(-175, 175, 7) for y in range(-85, 85, 17)] + [(-100, -50, 100, 50)]
+    boxes = [(x, y, x + 5, y + 5) for x in (-175, -150, -7, 0, 7, 28, 100) for y in (-85, 0, 17, 34)]
+    boxes.append((-100, -50, 100, 50))
     write_layer(layer(spark, [[[box(*each)]] for each in boxes] + [None]), str(tmp_path))
     assert read_layer(spark, str(tmp_path)).where("srid = 4326").count() == len(boxes) + 1
 

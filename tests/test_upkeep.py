@@ -1,5 +1,9 @@
+import json
+from collections import Counter, defaultdict
 from datetime import UTC, date, datetime
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from tests import exact
@@ -8,7 +12,8 @@ from tests.drawing import block_group, box, layer, plain, ring
 from tests.shape_checks import assert_valid, nine_decimals
 from tests.shapefiles import dataset
 from tractile.operators import shape_join
-from tractile.plans import boundary_upkeep, case_upkeep
+from tractile.plans import addresses, boundary_upkeep, case_upkeep, filing_rates
+from tractile.sources import shapefile
 from tractile.sources.inputs import Inputs
 from tractile.sources.table import Table
 from tractile.statements import statement
@@ -94,6 +99,70 @@ def test_validation_and_repair_of_the_given_edits(spark, data_dir, read_rows, tm
             assert nine_decimals(plain(geometry)) == plain(geometry)
 
 
+def test_the_given_edits_match_a_replay_one_by_one(spark, data_dir, read_rows):
+    original = {row["geoid"]: plain(row["geom"]) for row in read_rows("block_groups")}
+    judged = boundary_upkeep.judge_edits(Inputs(spark, data_dir)["boundary_edits"])
+    history = defaultdict(list)
+    for row in judged.where("reason IS NULL").orderBy("edited_at", "edit_id").toArrow().to_pylist():
+        shape = plain(row["geom"]) if row["edit_kind"] == "put" else None
+        history[row["geoid"]].append((row["edited_at"].astimezone(UTC).date(), row["edit_id"], shape))
+
+    merged = {row.geoid: row.edit_id for row in boundary_upkeep.boundary_merge(spark, data_dir).collect()}
+    shaped = {geoid: edits[-1][1] for geoid, edits in history.items() if edits[-1][2]}
+    assert merged == dict.fromkeys(original.keys() - history.keys()) | shaped
+
+    placed = f"FROM ({statement('placed_filings')}) JOIN block_groups USING (gid) WHERE layer = 'block_groups'"
+    unedited = run_sql(f"SELECT geoid, filing_year {placed} AND countable", data_dir).to_pydict().values()
+    expected = Counter(cell for cell in zip(*unedited) if cell[0] not in history)
+    filings = run_sql(f"SELECT x, y, filing_date FROM ({statement('court_records')}) WHERE countable", data_dir)
+    points, days = np.c_[filings["x"], filings["y"]], filings["filing_date"].to_pylist()
+    for geoid, edits in history.items():
+        versions = [(date.min, None, original.get(geoid)), *edits, (date.max, None, None)]
+        for (since, _, shape), (until, _, _) in pairwise(versions):
+            corners = np.array(sum(exact.rings_of(shape), [])) if shape else np.full((1, 2), np.nan)
+            for k in np.flatnonzero(((corners.min(0) < points) & (points < corners.max(0))).all(1)):
+                if since <= days[k] < until and exact.place(points[k].tolist(), shape) == "inside":
+                    expected[geoid, days[k].year] += 1
+    assert {row[:2]: row[2] for row in boundary_upkeep.filings_by_boundary_date(spark, data_dir).collect()} == expected
+
+
+def test_the_given_edition_is_compared_by_shared_area(spark, data_dir, read_rows, write_tables):
+    files = Inputs(spark, data_dir)["boundary_files"]
+    records = shapefile.read_records(files, shapefile.inspect_datasets(files)).orderBy("dataset", "record_no").collect()
+    new = {geoid: plain(row.geom) for row in records if (geoid := json.loads(row.attributes)["geoid"])}
+    old = {row["geoid"]: row for row in read_rows("block_groups")}
+    # The new shapes pose as ZIP areas, so that the plain SQL for shared areas can measure them.
+    posing = [{"gid": old[geoid]["gid"], "geom": new[geoid]} for geoid in old.keys() & new.keys()]
+    alike = f"""SELECT gid_a FROM ({statement("shared_areas")}) WHERE layer_a = 'block_groups' AND layer_b = 'zip_areas'
+        AND gid_a = gid_b AND area_a + area_b - 2 * shared_area <= 1e-4 * area_a"""
+    same = set(run_sql(alike, write_tables(block_groups=list(old.values()), zip_areas=posing))["gid_a"].to_pylist())
+    expected = dict.fromkeys(new, "added") | dict.fromkeys(old, "not_delivered")
+    for geoid in old.keys() & new.keys():
+        expected[geoid] = "same" if old[geoid]["gid"] in same or not (old[geoid]["geom"] or new[geoid]) else "changed"
+    report = boundary_upkeep.layer_edition_upsert(spark, data_dir)
+    assert {row.geoid: row.status for row in report.collect()} == expected
+
+
+def test_a_panel_is_counted_against_each_years_own_outline(spark, write_tables, tmp_path):
+    panel = layer(spark, [[[box(0, 0, 2, 1)]], [[box(0, 0, 4, 1)]], None])
+    Table(spark, str(tmp_path)).overwrite(panel.selectExpr("'a' AS gid", "int(2019 + gid) AS filing_year", "geom"))
+    data = write_tables(eviction_cases=[filing(x, date(year, 1, 1)) for x in (1, 3) for year in range(2018, 2022)])
+    counted = filing_rates.area_year_counts(spark, data, panel=str(tmp_path))
+    assert sorted(counted.collect()) == [("a", 2019, 1), ("a", 2020, 2), ("a", 2021, 0)]
+
+
+def test_recovered_points_are_filled_in_and_marked(spark, write_tables, tmp_path):
+    lacking = [{"defendant_address_point": point} for point in (None, {"x": 0, "y": 0})]
+    lacking += [
+        {"defendant_address": text, "defendant_address_point": None} for text in (" 1 TEST  st", "2 Test St", None)
+    ]
+    cases = [filing(x, None) for x in (3, 1, 3)] + [filing(0, None) | change for change in lacking]
+    data = write_tables(eviction_cases=[case | {"case_id": k} for k, case in enumerate(cases)])
+    addresses.address_point_fill(spark, data, str(tmp_path))
+    stored = Table(spark, str(tmp_path)).read().orderBy("case_id").select("x", "point_recovered")
+    assert stored.collect() == [(3, False), (1, False), (3, False), *[(3, True)] * 3, *[(None, False)] * 2]
+
+
 def test_a_new_edition_replaces_only_what_changed(spark, write_tables, tmp_path):
     first = dataset("1", [[box(0, 0, 1, 1)[::-1]], [box(2, 0, 4.001, 2)[::-1]]], [(A, "", 1), (B, "", 1)])
     shapes = [[box(0, 0, 2.0001, 2)[::-1]], None, [box(0, 0, 1, 1)[::-1]], None]

@@ -37,7 +37,7 @@ def filings_per_point(cases: DataFrame, years: range = REPORTING_YEARS) -> DataF
 def yearly_counts(areas: DataFrame, cases: DataFrame, years: range = REPORTING_YEARS, key: str = "gid") -> DataFrame:
     """``key`` and ``yearly``, an array with one count per year, for the areas that have filings."""
     filings = located_filings(cases, years).selectExpr("x", "y", "year(filing_date) AS year")
-    per_year = ", ".join(f"count_if(year = {year})" for year in years)
+    per_year = ", ".join(f"count(IF(year = {year}, 1, NULL))" for year in years)
     points = filings.groupBy("x", "y").agg(F.expr(f"array({per_year}) AS yearly"))
     return ShapeIndex.build(areas, [key]).containing(points).groupBy(key).agg(sum_yearly(years))
 

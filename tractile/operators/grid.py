@@ -123,15 +123,15 @@ class Grid:
         Packed pieces are made for meeting other shapes, so a shape is also cut on every coarser
         level in use, where the larger ones are. Those pieces are not ``native``.
         """
+        levels, (scales, scale_levels) = self.levels, np.array(list(self.level_of_scale.items())).T
 
         def cut_shapes(batch: pa.RecordBatch) -> Iterator[Expansion]:
             shapes = Shapes.from_arrow(batch["geom"])
             west, south, east, north = shapes.bounds()
             longer_side = np.maximum(np.maximum(east - west, north - south), 2.0**FINEST_LEVEL)
             # Spark's and NumPy's logarithms may differ in the last digit, so the nearest scale is taken.
-            scales, scale_levels = np.array(list(self.level_of_scale.items())).T
             own = scale_levels[np.abs(np.ceil(np.log2(longer_side))[:, None] - scales).argmin(axis=1)]
-            for level in self.levels:
+            for level in levels:
                 chosen = np.flatnonzero(own <= level if form == "packed" else own == level)
                 effort = np.diff(shapes.vertex_offsets())[chosen] + (longer_side[chosen] / 2.0**level + 1) ** 2
                 for rows in (chosen[part] for part in ragged.slices(effort.astype(np.int64))):

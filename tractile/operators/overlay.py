@@ -24,7 +24,7 @@ from tractile.operators.batches import Expansion, batch_column, expand_rows
 from tractile.operators.grid import Grid
 from tractile.workspace import materialize
 
-EDGES_PER_CELL = 64
+EDGES_PER_CELL = 32
 
 _EDGE = ("x1", "y1", "x2", "y2")
 _STEP_SCHEMA = "x1 double, y1 double, x2 double, y2 double, w int, x double, y double, on_left bigint, on_right bigint"
@@ -52,12 +52,13 @@ def clip(layer: DataFrame, mask: DataFrame, key: str = "gid") -> DataFrame:
     grid = Grid.fit(layer, mask, edges_per_cell=EDGES_PER_CELL, uniform=True)
     mask_cells = materialize(_net_pieces(grid.cut(mask, []), []))
     renamed = mask_cells.selectExpr("cell", "edges AS mask_edges", "winding AS mask_winding")
-    # The shape's own edges are traced against the shape too, only to split them where rings touch.
+    # A shape of several rings is traced against itself too, only to split its edges where rings touch.
     pairings = f"""inline(array(
         struct(true AS own, 1L AS worth, edges AS lines, mask_edges AS edges, mask_winding AS winding),
-        struct(true AS own, 0L AS worth, edges AS lines, edges, winding),
+        struct(true AS own, 0L AS worth, IF(n_rings > 1, edges, NULL) AS lines, edges, winding),
         struct(false AS own, {_SHAPE_STEP}L AS worth, mask_edges AS lines, edges, winding)))"""
-    traces = grid.cut(layer, [key]).join(renamed.hint("merge"), "cell").selectExpr(key, "cell", pairings)
+    cut = grid.cut(layer.withColumn("n_rings", geometry.n_rings()), [key, "n_rings"])
+    traces = cut.join(renamed.hint("merge"), "cell").selectExpr(key, "cell", pairings)
     steps = materialize(
         _steps(traces, [key, "own", "worth"])
         .where("worth > 0 OR x != x1 OR y != y1")

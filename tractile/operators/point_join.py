@@ -15,7 +15,7 @@ from tractile.operators.grid import Grid
 from tractile.workspace import materialize_with
 
 EDGES_PER_CELL = 48
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 _PIECE_COLUMNS = ("cell", "cell_size", "bands", *geometry.BOUNDS)
 
