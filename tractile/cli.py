@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tractile import models, plans, streaming
-from tractile.workspace import get_session
+from tractile.workspace import get_session, new_folder
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -63,7 +63,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, folder = options.pop("job"), options.pop("save")
-    result = job(get_session(), **options)
+    spark = get_session()
+    for name in options.keys() & {"output", "warehouse"}:
+        options[name] = options[name] or new_folder(spark, job.__name__)
+        print(f"Writing to {options[name]}")
+    result = job(spark, **options)
     if folder:
         result.write.parquet(folder)
     else:

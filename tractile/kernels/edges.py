@@ -58,6 +58,14 @@ class Edges(NamedTuple):
     def take(self, index: np.ndarray) -> "Edges":
         return Edges(*(field[index] for field in self))
 
+    def netted(self) -> "Edges":
+        """Equal edges of a row as one with their total weight, or none if they cancel. Rows come in order."""
+        row, start, end, weight = ordered = self.take(np.lexsort((self.end, self.start, self.row)))
+        is_new = np.ones(len(row), bool)
+        is_new[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1]) | (end[1:] != end[:-1])
+        total = np.bincount(np.cumsum(is_new) - 1, weight).astype(np.int64)
+        return ordered.take(is_new)._replace(weight=total).take(total != 0)
+
     def boxes(self) -> tuple[np.ndarray, ...]:
         """Row, west, south, east and north of each edge."""
         x1, x2 = self.start.real, self.end.real
@@ -248,8 +256,9 @@ class Probes(NamedTuple):
         side = turn(start, end, self.point[probe])
         on = np.flatnonzero(side == 0)
         side[on] = turn(start[on], end[on], self.toward[probe[on]])
-        hit = (side > 0) | ((side == 0) & (self.side > 0))
-        return probe[hit], edge[hit]
+        along = np.flatnonzero(side == 0)
+        side[along] = self.side * np.sign((self.toward - self.point).imag[probe[along]])
+        return probe[side > 0], edge[side > 0]
 
     def winding(self, edges: Edges) -> np.ndarray:
         """How often the edges of its row wind counter-clockwise around each probe."""

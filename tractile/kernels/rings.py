@@ -20,17 +20,19 @@ def first_faults(shapes: Shapes) -> np.ndarray:
     touch = ~same_ring & ~beyond_touch
     spot = _touch_points(met)
 
-    # Rings that only touch can change sides nowhere else, so it is enough to look beside each edge
-    # at its start and after each touch. Beside a sound edge the winding number is 1 inside, 0 outside.
+    # Rings that only touch can change sides nowhere else, so it is enough to look beside one edge of each
+    # ring and both ways from each touch. Beside a sound edge the winding number is 1 inside, 0 outside.
     checked = np.flatnonzero(np.bincount(shape_of_ring, minlength=len(shapes.null))[edges.row] > 1)
-    edge = np.concatenate([checked, met.i[touch], met.j[touch]])
-    point = np.concatenate([edges.start[checked], spot[touch], spot[touch]])
-    onward = point != edges.end[edge]
-    edge, point = edge[onward], point[onward]
+    leading = checked[np.diff(ring[checked], prepend=-1) != 0]
+    edge = np.concatenate([leading, met.i[touch], met.j[touch]])
+    point = np.concatenate([edges.start[leading], spot[touch], spot[touch]])
+    toward = np.r_[edges.end[edge], edges.start[edge]]
+    inside = np.r_[edges.weight[edge] > 0, edges.weight[edge] < 0]
+    edge, point = np.tile(edge, 2), np.tile(point, 2)
 
     def misplaced(group: np.ndarray) -> np.ndarray:
-        winding = Probes(group[edge], point, edges.end[edge]).winding(edges._replace(row=group).take(checked))
-        return ring[edge[winding != (edges.weight[edge] > 0)]]
+        winding = Probes(group[edge], point, toward).winding(edges._replace(row=group).take(checked))
+        return ring[edge[(winding != inside) & (point != toward)]]
 
     inner = touch & same_polygon
     faulty_rings = {

@@ -46,13 +46,9 @@ def _weld(outline: Edges, reach: float) -> Edges:
     order = np.lexsort((stop, np.abs(stop - start[edge]), stop == end[edge], edge))
     edge, stop = edge[order], stop[order]
     at = np.flatnonzero((edge[1:] == edge[:-1]) & (stop[1:] != stop[:-1]))
-    stretches = Edges.between(outline.row[edge[at]], stop[at], stop[at + 1])
-
-    _, first, same = np.unique(np.rec.fromarrays(stretches[:3]), return_index=True, return_inverse=True)
-    net = np.bincount(same, stretches.weight).astype(np.int64)
-    row, start, end, weight = stretches.take(np.repeat(first, np.abs(net)))
-    onward = np.repeat(net > 0, np.abs(net))
-    return Edges(row, np.where(onward, start, end), np.where(onward, end, start), np.abs(weight))
+    net = Edges.between(outline.row[edge[at]], stop[at], stop[at + 1]).netted()
+    row, start, end, weight = net.take(np.repeat(np.arange(len(net.row)), np.abs(net.weight)))
+    return Edges(row, np.where(weight > 0, start, end), np.where(weight > 0, end, start), np.ones_like(weight))
 
 
 def _join(outline: Edges, n_rows: int) -> Shapes:

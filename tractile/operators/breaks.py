@@ -5,11 +5,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractile.kernels import ragged
 from tractile.operators.ranking import with_preceding
 from tractile.operators.skew import salted_join
 from tractile.workspace import materialize, materialize_with
 
-BINS_PER_GROUP = 4096
+BINS_PER_GROUP = 50_000
 
 
 def class_limits(rows: DataFrame, by: str, value: str, n_classes: int, n_bins: int = BINS_PER_GROUP) -> DataFrame:
@@ -48,14 +49,33 @@ def _best_starts(mean: np.ndarray, weight: np.ndarray, n_classes: int) -> list[i
     """Where each class starts among sorted bins, followed by the number of bins."""
     count = np.r_[0, np.cumsum(weight)]
     total = np.r_[0, np.cumsum(weight * (mean - np.average(mean, weights=weight)))]
-    # Least spread within classes is most spread between them; gain[k, j] is the best for j bins in k classes.
-    gain = np.full((n_classes + 1, len(count)), -np.inf)
-    gain[0, 0] = 0
-    last_start = np.zeros(gain.shape, np.int64)
-    for stop in range(1, len(count)):
-        options = gain[:-1, :stop] + (total[stop] - total[:stop]) ** 2 / (count[stop] - count[:stop])
-        last_start[1:, stop], gain[1:, stop] = options.argmax(axis=1), options.max(axis=1)
+    # Least spread within classes is most spread between them; gain[j] is the most for the first j bins.
+    gain, last_starts = total**2 / np.maximum(count, 1), []
+    for k in range(2, n_classes + 1):
+        gain, last_start = _add_class(gain, count, total, k)
+        last_starts.append(last_start)
     starts = [len(mean)]
-    for k in range(n_classes, 0, -1):
-        starts.insert(0, int(last_start[k, starts[0]]))
-    return starts
+    for last_start in reversed(last_starts):
+        starts.insert(0, int(last_start[starts[0]]))
+    return [0, *starts]
+
+
+def _add_class(gain: np.ndarray, count: np.ndarray, total: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each number of bins, the most gain with ``k`` classes and where the last of them starts.
+
+    That start never moves back as bins are added, so solving the middle of a range narrows both halves.
+    """
+    best_gain, best_start, n = np.zeros(len(gain)), np.zeros(len(gain), np.int64), len(gain) - 1
+    ranges = np.array([[k], [n], [k - 1], [n - 1]])
+    while ranges.size:
+        first_stop, last_stop, earliest, latest = ranges
+        stop = (first_stop + last_stop) // 2
+        n_options = np.minimum(latest, stop - 1) - earliest + 1
+        which, start = ragged.expand(earliest, n_options)
+        options = gain[start] + (total[stop[which]] - total[start]) ** 2 / (count[stop[which]] - count[start])
+        chosen = ragged.argmax(options, ragged.offsets_of(n_options))
+        best_gain[stop], best_start[stop] = options[chosen], start[chosen]
+        lower, upper = [first_stop, stop - 1, earliest, start[chosen]], [stop + 1, last_stop, start[chosen], latest]
+        ranges = np.hstack([lower, upper])
+        ranges = ranges[:, ranges[0] <= ranges[1]]
+    return best_gain, best_start

@@ -24,7 +24,7 @@ from tractile.operators.batches import Expansion, expand_rows
 # What a piece holds beside its cell and its shape's bounds: edges that Spark can look into, edges
 # packed into bytes, or bands of packed edges for testing single points.
 PIECE_FORMS = {
-    "listed": "winding int, edges array<struct<x1:double,y1:double,x2:double,y2:double,w:int>>",
+    "listed": "edges array<struct<x1:double,y1:double,x2:double,y2:double,w:int>>",
     "packed": "winding int, edges binary, native boolean, area double",
     "banded": "cell_size double, bands array<binary>",
 }
@@ -117,7 +117,7 @@ class Grid:
         cells = [_cell_sql(level, f"x {dx}", f"y {dy}") for level in self.levels for dx in steps for dy in steps]
         return F.expr(f"explode(array_distinct(array({', '.join(cells)})))")
 
-    def cut(self, layer: DataFrame, keep: Sequence[str], form: str = "listed") -> DataFrame:
+    def cut(self, layer: DataFrame, keep: Sequence[str], form: str) -> DataFrame:
         """One row per shape and cell that it reaches, with the ``keep`` columns and one of ``PIECE_FORMS``.
 
         Packed pieces are made for meeting other shapes, so a shape is also cut on every coarser
@@ -153,6 +153,5 @@ def _cut(geom: pa.Array, level: int, native: np.ndarray, form: str) -> Expansion
         edges = cut.edges.packed(len(shape))
         columns |= {"winding": cut.winding, "edges": edges, "native": native[shape], "area": shapes.areas()[shape]}
     else:
-        edges = ragged.nest(cut.edges.to_arrow(), ragged.regroup(cut.edges.row, len(shape)))
-        columns |= {"winding": cut.winding, "edges": edges}
+        columns["edges"] = ragged.nest(cut.edges.to_arrow(), ragged.regroup(cut.edges.row, len(shape)))
     return shape, columns

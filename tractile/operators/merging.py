@@ -14,7 +14,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 def stored_rows_for(table: Table, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The changes, and stored rows that include all that agree with one in the key columns it has.
+    """The changes, and stored rows that include all those with their keys.
 
     If a large table gets few changes, the other rows are dropped at the scan and never shuffled.
     """
@@ -22,8 +22,7 @@ def stored_rows_for(table: Table, changes: DataFrame) -> tuple[DataFrame, DataFr
     if table.n_bytes() > SMALL_TABLE_BYTES:
         changes, size = materialize_with(changes, n=F.expr("count(*)"))
         if size["n"] <= MAX_BROADCAST_KEYS:
-            key = [name for name in table.key if name in changes.columns]
-            stored = stored.join(F.broadcast(changes.select(*key)), key, "left_semi")
+            stored = stored.join(F.broadcast(changes.select(*table.key)), table.key, "left_semi")
     return changes, stored
 
 

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractile.functions import geometry
-from tractile.kernels import pieces, stitching
+from tractile.kernels import pieces, ragged, stitching
 from tractile.kernels.edges import Edges
 from tractile.operators.batches import Expansion, batch_column, expand_rows
 from tractile.operators.grid import Grid
 from tractile.workspace import materialize
 
-EDGES_PER_CELL = 32
+EDGES_PER_CELL = 64
 
 _EDGE = ("x1", "y1", "x2", "y2")
 _STEP_SCHEMA = "x1 double, y1 double, x2 double, y2 double, w int, x double, y double, on_left bigint, on_right bigint"
@@ -39,7 +39,7 @@ def dissolve(layer: DataFrame, by: Sequence[str], weight: str = "1") -> DataFram
     that cover it add up to more than zero, so negative weights take land away.
     """
     grid = Grid.fit(layer, edges_per_cell=EDGES_PER_CELL, uniform=True)
-    cut = grid.cut(layer.selectExpr(*by, f"{weight} AS weight", "geom"), [*by, "weight"])
+    cut = grid.cut(layer.selectExpr(*by, f"{weight} AS weight", "geom"), [*by, "weight"], "packed")
     steps = _steps(_net_pieces(cut, by, "weight").selectExpr("*", "edges AS lines"), by)
     return _shapes(_outline(steps, by, "{} > 0"), by)
 
@@ -50,14 +50,14 @@ def clip(layer: DataFrame, mask: DataFrame, key: str = "gid") -> DataFrame:
     The mask is never united into one shape: its edges are netted cell by cell.
     """
     grid = Grid.fit(layer, mask, edges_per_cell=EDGES_PER_CELL, uniform=True)
-    mask_cells = materialize(_net_pieces(grid.cut(mask, []), []))
+    mask_cells = materialize(_net_pieces(grid.cut(mask, [], "packed"), []))
     renamed = mask_cells.selectExpr("cell", "edges AS mask_edges", "winding AS mask_winding")
     # A shape of several rings is traced against itself too, only to split its edges where rings touch.
     pairings = f"""inline(array(
         struct(true AS own, 1L AS worth, edges AS lines, mask_edges AS edges, mask_winding AS winding),
         struct(true AS own, 0L AS worth, IF(n_rings > 1, edges, NULL) AS lines, edges, winding),
         struct(false AS own, {_SHAPE_STEP}L AS worth, mask_edges AS lines, edges, winding)))"""
-    cut = grid.cut(layer.withColumn("n_rings", geometry.n_rings()), [key, "n_rings"])
+    cut = grid.cut(layer.withColumn("n_rings", geometry.n_rings()), [key, "n_rings"], "packed")
     traces = cut.join(renamed.hint("merge"), "cell").selectExpr(key, "cell", pairings)
     steps = materialize(
         _steps(traces, [key, "own", "worth"])
@@ -91,33 +91,41 @@ def enclosed_land(layer: DataFrame, key: str) -> DataFrame:
         .selectExpr(key, "polygon_no", "ring_no", "array(array(array_append(ring, ring[0]))) AS geom")
     )
     ring = [key, "polygon_no", "ring_no"]
-    cut = Grid.fit(single_rings, edges_per_cell=EDGES_PER_CELL, uniform=True).cut(single_rings, ring)
-    undirected = "transform(edges, e -> named_struct('x1', e.x1, 'y1', e.y1, 'x2', e.x2, 'y2', e.y2, 'w', 1))"
-    lines = f"array_distinct(flatten(collect_list({undirected}) OVER (PARTITION BY {key}, cell))) AS lines"
-    steps = _steps(cut.selectExpr("*", lines), ring).repartition(key, *_EDGE)
+    cut = Grid.fit(single_rings, edges_per_cell=EDGES_PER_CELL, uniform=True).cut(single_rings, ring, "packed")
+    in_cell = F.expr(f"collect_list(edges) OVER (PARTITION BY {key}, cell)")
+    lines = batch_column(_distinct_lines, "binary", "in_cell", filtered=True)
+    traces = cut.withColumn("in_cell", in_cell).withColumn("lines", lines)
+    steps = _steps(traces, ring).repartition(key, *_EDGE)
     steps = _recount(steps, ring, "pmod({}, 2) * IF(ring_no = 0, 1, -1)")
     steps = _recount(steps, [key, "polygon_no"], "int({} > 0)")
     return _shapes(_outline(steps, [key], "{} > 0"), [key])
 
 
+def _distinct_lines(parts: pa.Array) -> pa.Array:
+    items, offsets = ragged.unnest(parts)
+    row, start, end, weight = Edges.from_arrow(items)
+    return Edges(ragged.owners(offsets)[row], start, end, abs(weight)).netted().packed(len(parts))
+
+
+def _net(parts: pa.Array) -> pa.Array:
+    items, offsets = ragged.unnest(parts)
+    edges = Edges.from_arrow(items.field("edges"))
+    weight = edges.weight * ragged.numbers(items.field("weight"))[edges.row]
+    return edges._replace(row=ragged.owners(offsets)[edges.row], weight=weight).netted().packed(len(parts))
+
+
 def _net_pieces(cut: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
     """One piece per group and cell whose winding number is the sum over the group's shapes.
 
-    A border between two shapes runs once in each direction and cancels, and copies of a shape add
-    up to one edge with a greater weight. Both happen before the edges of a cell are gathered.
+    Copies of a shape add up to one piece with a greater weight before a cell's pieces are gathered.
+    A border between two shapes then runs once in each direction and cancels.
     """
-    # The piece's own number rides along as an edge without coordinates.
-    rest = f"named_struct({', '.join(f'{name!r}, double(NULL)' for name in _EDGE)}, 'w', winding)"
     return (
-        cut.selectExpr(*by, "cell", f"{weight} AS weight", f"inline(array_append(edges, {rest}))")
-        .groupBy(*by, "cell", *_EDGE)
-        .agg(F.expr("int(sum(w * weight)) AS w"))
-        .where("w != 0")
+        cut.groupBy(*by, "cell", "edges", "winding")
+        .agg(F.expr(f"sum({weight}) AS weight"))
         .groupBy(*by, "cell")
-        .agg(
-            F.expr("collect_list(IF(x1 IS NULL, NULL, struct(x1, y1, x2, y2, w))) AS edges"),
-            F.expr("int(sum(IF(x1 IS NULL, w, 0))) AS winding"),
-        )
+        .agg(F.expr("collect_list(struct(edges, weight)) AS edges"), F.expr("int(sum(winding * weight)) AS winding"))
+        .withColumn("edges", batch_column(_net, "binary", "edges", filtered=True))
     )
 
 
@@ -129,7 +137,7 @@ def _trace(batch: pa.RecordBatch) -> Iterator[Expansion]:
 
 def _steps(traces: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The steps that the piece in ``edges`` and ``winding`` causes along the edges in ``lines``."""
-    traces = traces.selectExpr(*keep, "cell", "lines", "edges", "winding").where("size(lines) > 0")
+    traces = traces.selectExpr(*keep, "cell", "lines", "edges", "winding").where("length(lines) > 0")
     return expand_rows(traces, _trace, keep, _STEP_SCHEMA)
 
 

@@ -30,7 +30,7 @@ def edges_within(
     An edge that runs through several cells near the point comes once for each of them.
     """
     grid, reach = (grid or Grid.fit(layer, edges_per_cell=EDGES_PER_CELL)).for_radius(radius), f"{radius!r}D"
-    pieces = grid.cut(layer, keep).where("size(edges) > 0")
+    pieces = grid.cut(layer, keep, "listed").where("size(edges) > 0")
     return (
         points.withColumn("cell", grid.cells_near_point(radius))
         .join(pieces.hint("merge"), "cell")

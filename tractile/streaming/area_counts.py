@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tractile.functions import rates, text
 from tractile.operators import counts
 from tractile.operators.counts import REPORTING_YEARS
-from tractile.operators.merging import add_counts, running_totals, stored_rows_for
+from tractile.operators.merging import add_counts, running_totals, with_stored
 from tractile.operators.point_join import ShapeIndex, grid_for
 from tractile.plans.common import with_census
 from tractile.sources.inputs import Inputs
@@ -62,23 +62,35 @@ def stream_filing_surges(
     """
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "stream_filing_surges")
     index = ShapeIndex.build(inputs["block_groups"]).stored()
-    monthly = Table(spark, f"{output}/monthly", key=["gid", "month"])
-    alerts = Table(spark, f"{output}/alerts", key=["gid"])
-    past_year = "PARTITION BY gid ORDER BY month RANGE BETWEEN 12 PRECEDING AND 1 PRECEDING"
+    series, alerts = (Table(spark, f"{output}/{name}", key=["gid"]) for name in ("monthly", "alerts"))
+    per_month = F.expr("map_from_entries(collect_list(struct(month, n))) AS monthly")
+    added = "map_zip_with(monthly, stored.monthly, (month, new, old) -> coalesce(new, 0) + coalesce(old, 0))"
+    past_year = " + ".join(f"coalesce(try_element_at(monthly, month - {back}), 0)" for back in range(1, 13))
 
     def store(filings: DataFrame, batch: int | None) -> None:
         points = filings.groupBy("x", "y", "month").count()
-        cells = materialize(index.containing(points).groupBy("gid", "month").agg(F.expr("sum(count) AS n_filings")))
-        add_counts(monthly, cells, batch)
-        touched, months = stored_rows_for(monthly, cells.selectExpr("gid", "true AS _deleted").distinct())
+        months = index.containing(points).groupBy("gid", "month").agg(F.expr("sum(count) AS n"))
+        touched = months.groupBy("gid").agg(per_month)
+        if series.exists():
+            touched = with_stored(series, touched, ["monthly"])
+            touched = touched.selectExpr("gid", f"coalesce({added}, monthly) AS monthly")
+        touched = materialize(touched)
         current = (
-            months.join(touched, "gid", "left_semi")
-            .selectExpr("*", f"coalesce(sum(n_filings) OVER ({past_year}), 0) AS n_prior")
-            .where(f"month >= {12 * years[0]} AND n_filings >= {min_filings} AND 12 * n_filings > {factor} * n_prior")
-            .selectExpr("gid", "make_date(month DIV 12, month % 12 + 1, 1) AS month_start", "n_filings", "n_prior")
-            .selectExpr("*", "false AS _deleted")
+            touched.selectExpr("*", "explode(monthly) AS (month, n_filings)")
+            .where(f"month >= {12 * years[0]} AND n_filings >= {min_filings}")
+            .selectExpr(
+                "gid",
+                "make_date(month DIV 12, month % 12 + 1, 1) AS month_start",
+                "n_filings",
+                f"{past_year} AS n_prior",
+                "false AS _deleted",
+            )
+            .where(f"12 * n_filings > {factor} * n_prior")
         )
-        alerts.upsert(current.unionByName(touched, allowMissingColumns=True), batch)
+        # The series are stored last, so a batch that is delivered again finds them as they were.
+        cleared = touched.selectExpr("gid", "true AS _deleted")
+        alerts.upsert(current.unionByName(cleared, allowMissingColumns=True), batch)
+        series.upsert(touched, batch)
 
     records = open_feed(inputs, "eviction_cases", output, feed)
     filings = counts.located_filings(records, range(years[0] - 1, years.stop))
