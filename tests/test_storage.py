@@ -57,13 +57,16 @@ def test_labels_from_the_data_become_distinct_files_inside_the_folder(spark, tmp
         Folder(spark, str(tmp_path / "in")).write("../inner", b"")
 
 
-def test_upserts_replace_and_delete_whole_keys_across_compaction(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("share", [0, 1000], ids=["rewritten", "merged"])
+def test_upserts_replace_and_delete_whole_keys_across_compaction(spark, tmp_path, monkeypatch, share):
+    monkeypatch.setattr(table_module, "MAX_PENDING_SHARE", share)
     monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 2)
     table = Table(spark, str(tmp_path), key=["k"])
     steps = {
         "(1, 'a', false), (1, 'b', false), (2, 'c', false), (9, '', true)": [(1, "a"), (1, "b"), (2, "c")],
         "(1, 'd', false), (3, 'e', false)": [(1, "d"), (2, "c"), (3, "e")],
         "(2, '', true), (3, '', true), (3, 'f', false)": [(1, "d"), (3, "f")],
+        "(8, '', true)": [(1, "d"), (3, "f")],
         "(2, 'g', false)": [(1, "d"), (2, "g"), (3, "f")],
         "(1, '', true)": [(2, "g"), (3, "f")],
     }

@@ -107,7 +107,8 @@ def county_block_groups(
 ) -> DataFrame:
     """Export the block groups with a county code as simplified outlines, one document per state."""
     areas = county_areas(Inputs(spark, data_dir), county).withColumn("id", text.block_group_id())
-    features = with_feature(simplify(areas, tolerance)).withColumn("n_rings", geometry.n_rings())
+    # Writing nine decimals moves the kept vertices a little, which must fit within the tolerance too.
+    features = with_feature(simplify(areas, tolerance - 1e-9)).withColumn("n_rings", geometry.n_rings())
     features = features.selectExpr("gid", "statefp", "id", "n_rings", "n_vertices", "feature")
     return publish(features, output or new_folder(spark, "county_block_groups"), "statefp")
 

@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from tractile.functions.text import quoted
 from tractile.sources.files import Folder
 
-# An upsert writes only its own rows. After this many, the table is written out in full again.
-MAX_PENDING_UPSERTS = 8
+# An upsert writes only its own rows. After this many they are merged into one, or into the table's
+# other rows once they have reached this share of those.
+MAX_PENDING_UPSERTS, MAX_PENDING_SHARE = 8, 0.25
 
 
 class Table:
@@ -30,40 +31,25 @@ class Table:
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        return bool(self._folder.names("_commits"))
 
     def n_bytes(self) -> int:
         """The size of the files that a read looks at."""
-        return self._latest()["bytes"] if self.exists() else 0
-
-    def has_batch(self, batch: int | None) -> bool:
-        latest = self._latest()
-        return batch is not None and latest is not None and batch <= latest["batch"]
+        record = self._latest()
+        return sum(record["rows"].values()) + sum(record["upserts"].values())
 
     def read(self) -> DataFrame:
         """The rows as of the latest commit."""
-        latest = self._latest()
-        if latest is None:
-            raise FileNotFoundError(f"No table has been committed in {self._folder.uri}")
-        schema = StructType.fromJson(latest["schema"])
-        columns = [quoted(name) for name in schema.names]
-        reader = self.spark.read.schema(schema.add("_deleted", "boolean").add("table_commit", "string"))
-        reader = reader.option("basePath", self._folder.uri)
-
-        def scan(commits: list[str]) -> DataFrame:
-            return reader.parquet(*(f"{self._folder.uri}/table_commit={commit}" for commit in commits))
-
-        rows = scan(latest["rows"]).selectExpr(*columns)
-        if not latest["upserts"]:
-            return rows
-        changes, key = scan(latest["upserts"]), latest["key"]
-        newest = f"table_commit = max(table_commit) OVER (PARTITION BY {', '.join(key)}) AS _newest"
-        changed = changes.selectExpr("*", newest).where("_newest AND NOT _deleted").selectExpr(*columns)
-        return changed.unionByName(rows.join(changes.selectExpr(*key), key, "left_anti"))
+        record = self._latest()
+        rows = self._scan(record, "rows")
+        if record["upserts"]:
+            untouched = rows.join(self._scan(record, "upserts"), record["key"], "left_anti")
+            rows = self._newest_upserts(record).where("NOT _deleted").unionByName(untouched)
+        return rows.drop("_deleted", "table_commit")
 
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace all rows."""
-        self._commit(rows, batch, "rows", replace=True)
+        self._commit(rows, batch, "rows", replacing=["rows", "upserts"])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows to a table that is not upserted."""
@@ -72,7 +58,7 @@ class Table:
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the rows of every key that occurs in ``rows``.
 
-        Rows that are true in an extra column ``_deleted`` only name a key, and are not stored.
+        Rows that are true in an extra column ``_deleted`` only name a key, and are never read back.
         """
         if "_deleted" not in rows.columns:
             rows = rows.selectExpr("*", "false AS _deleted")
@@ -80,30 +66,48 @@ class Table:
             self.overwrite(rows.where("NOT _deleted").drop("_deleted"), batch)
             return
         self._commit(rows, batch, "upserts")
-        if len(self._latest()["upserts"]) > MAX_PENDING_UPSERTS:
+        record = self._latest()
+        if len(record["upserts"]) <= MAX_PENDING_UPSERTS:
+            return
+        if sum(record["upserts"].values()) > MAX_PENDING_SHARE * sum(record["rows"].values()):
             self.overwrite(self.read())
+        else:
+            self._commit(self._newest_upserts(record).drop("table_commit"), None, "upserts", replacing=["upserts"])
 
-    def _latest(self) -> dict | None:
+    def _latest(self) -> dict:
+        """The last commit record. Its ``rows`` and ``upserts`` give the size of each live subfolder by name."""
         records = self._folder.names("_commits")
-        return self._folder.read_json(f"_commits/{records[-1]}") if records else None
+        if not records:
+            raise FileNotFoundError(f"No table has been committed in {self._folder.uri}")
+        return self._folder.read_json(f"_commits/{records[-1]}")
+
+    def _scan(self, record: dict, kind: str) -> DataFrame:
+        schema = StructType.fromJson(record["schema"]).add("_deleted", "boolean").add("table_commit", "string")
+        paths = (f"{self._folder.uri}/{subfolder}" for subfolder in record[kind])
+        rows = self.spark.read.schema(schema).option("basePath", self._folder.uri).parquet(*paths)
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _newest_upserts(self, record: dict) -> DataFrame:
+        newest = f"table_commit = max(table_commit) OVER (PARTITION BY {', '.join(record['key'])}) AS _newest"
+        return self._scan(record, "upserts").selectExpr("*", newest).where("_newest").drop("_newest")
 
-    def _commit(self, rows: DataFrame, batch: int | None, kind: str, replace: bool = False) -> None:
-        if self.has_batch(batch):
+    def _commit(self, rows: DataFrame, batch: int | None, kind: str, replacing: Sequence[str] = ()) -> None:
+        record = self._latest() if self.exists() else {"number": 0, "batch": -1, "rows": {}, "upserts": {}}
+        if batch is not None and batch <= record["batch"]:
             return
-        record = self._latest() or {"number": 0, "batch": -1}
-        record["number"] += 1
-        commit = f"{record['number']:010d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self._folder.uri}/table_commit={commit}", partitionBy=self.partition_by or None)
-
-        if replace or record["number"] == 1:
-            record |= {"rows": [], "upserts": [], "bytes": 0}
-        record[kind].append(commit)
-        record["bytes"] += self._folder.n_bytes(f"table_commit={commit}")
-        record["key"] = self.key
-        record["schema"] = StructType([field for field in rows.schema if field.name != "_deleted"]).jsonValue()
-        if batch is not None:
-            record["batch"] = batch
-        name = f"_commits/{record['number']:010d}.json"
+        number = record["number"] + 1
+        subfolder = f"table_commit={number:010d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self._folder.uri}/{subfolder}", partitionBy=self.partition_by or None)
+
+        record |= {replaced: {} for replaced in replacing}
+        record[kind][subfolder] = self._folder.n_bytes(subfolder)
+        record |= {
+            "number": number,
+            "batch": record["batch"] if batch is None else batch,
+            "key": self.key,
+            "schema": rows.drop("_deleted").schema.jsonValue(),
+        }
+        name = f"_commits/{number:010d}.json"
         if self._folder.exists(name):
             raise RuntimeError(f"Another writer has changed {self._folder.uri}")
         self._folder.write_json(name, record)

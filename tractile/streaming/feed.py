@@ -15,7 +15,7 @@ from tractile.sources.inputs import SCHEMAS, Inputs
 
 # A stored table is replayed in about this many batches, or in more if they would exceed the limit.
 REPLAY_BATCHES = 3
-MAX_FILES_PER_BATCH = 1000
+MAX_FILES_PER_BATCH = 50_000
 _MAX_ROWS_PER_FILE = 250_000
 
 

@@ -29,17 +29,18 @@ def stream_filing_dedup(
     table = Table(spark, f"{output}/records")
 
     def store(records: DataFrame, batch: int | None) -> None:
-        new = records.distinct()
+        # Parquet keeps statistics for dates but not for Spark's timestamps, so the day is stored as well.
+        dated = records.withColumn("received_on", text.utc_date("received_at"))
+        new = dated.distinct()
         if table.exists():
-            span = (f"coalesce(unix_micros({end}(received_at)), 0)" for end in ("min", "max"))
-            first, last = records.selectExpr(*span).first()
-            stored = table.read().where(f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
+            first, last = dated.selectExpr("min(received_on)", "max(received_on)").first()
+            stored = table.read().where(F.col("received_on").between(first, last))
             same = F.expr(" AND ".join(f"new.{name} <=> stored.{name}" for name in records.columns))
             new = new.alias("new").join(stored.alias("stored"), same, "left_anti")
         table.append(new, batch)
 
     drain(counts.with_coordinates(open_feed(Inputs(spark, data_dir), "eviction_cases", output, feed)), store, output)
-    return table.read()
+    return table.read().drop("received_on")
 
 
 def stream_building_episodes(
