@@ -24,7 +24,7 @@ def any_cell_size(request, monkeypatch):
 
 @pytest.mark.usefixtures("any_cell_size")
 def test_dissolve_matches_brute_force(spark):
-    shapes = [moved(shape, -90 + k % 3, 40) for k, shape in enumerate(valid_scribbles(6, 180))]
+    shapes = [moved(shape, k % 3 - 4, -3) for k, shape in enumerate(valid_scribbles(6, 180))]
     united = overlay.dissolve(layer(spark, shapes).withColumn("unit", F.expr("gid DIV 3")), ["unit"]).collect()
     assert len(united) == 60
     for unit, geom in united:

@@ -20,27 +20,25 @@ def tiny_partitions(spark):
 
 
 @pytest.mark.usefixtures("tiny_partitions")
-def test_a_large_document_is_written_by_several_tasks_and_keeps_its_sections(spark, tmp_path):
+def test_a_large_document_is_written_by_several_tasks_and_keeps_its_order(spark, tmp_path):
     rows = spark.range(0, 30_000, 1, 8).selectExpr(
-        "id", "IF(id % 100 = 0, 'a/small.json', 'large.json') AS document", "to_json(struct(id)) AS record"
+        "id", "IF(id % 100 = 0, 'a/small', 'large') AS name", "to_json(struct(id)) AS record"
     )
-    rows = rows.union(spark.range(1).selectExpr("id", "explode(array('empty.json', 'large.json'))", "NULL"))
-    write_documents(rows, str(tmp_path), "record", section="id % 3", envelope=RECORD_ARRAY)
+    rows = rows.union(spark.range(1).selectExpr("id", "explode(array('empty', 'large', NULL))", "NULL"))
+    write_documents(rows, str(tmp_path), "name", "record", order="id % 3, id", envelope=RECORD_ARRAY)
 
     read = {name: json.loads((tmp_path / f"{name}.json").read_bytes()) for name in ("a/small", "large", "empty")}
     small, large = ([record["id"] for record in read[name]] for name in ("a/small", "large"))
     assert small == sorted(range(0, 30_000, 100), key=lambda n: n % 3) and read["empty"] == []
-    assert sorted(small + large) == list(range(30_000))
-    assert [n % 3 for n in large] == sorted(n % 3 for n in large)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "empty.json", "large.json"]
+    assert large == sorted((n for n in range(30_000) if n % 100), key=lambda n: n % 3)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "empty.json", "large.json", "~null.json"]
 
 
 def test_an_error_leaves_earlier_documents_and_no_new_ones(spark, tmp_path):
-    (tmp_path / "0.json").write_text("earlier")
-    rows = spark.range(100).selectExpr("id", "concat(id % 5, '.json') AS document")
+    (tmp_path / "0.geojson").write_text("earlier")
     with pytest.raises(Exception, match="boom"):
-        write_documents(rows, str(tmp_path), "IF(id = 77, raise_error('boom'), '{}')")
-    assert [(path.name, path.read_text()) for path in tmp_path.iterdir()] == [("0.json", "earlier")]
+        write_documents(spark.range(100), str(tmp_path), "string(id % 5)", "IF(id = 77, raise_error('boom'), '{}')")
+    assert [(path.name, path.read_text()) for path in tmp_path.iterdir()] == [("0.geojson", "earlier")]
 
 
 def test_labels_from_the_data_become_distinct_files_inside_the_folder(spark, tmp_path):

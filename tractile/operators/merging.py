@@ -29,7 +29,9 @@ def stored_rows_for(table: Table, changes: DataFrame) -> tuple[DataFrame, DataFr
 def with_stored(table: Table, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``stored``, a struct of the ``columns`` of the table's row for the same key, or null."""
     changes, stored = stored_rows_for(table, changes)
-    return changes.join(stored.selectExpr(*table.key, f"struct({', '.join(columns)}) AS stored"), table.key, "left")
+    stored = stored.selectExpr(*table.key, f"struct({', '.join(columns)}) AS stored")
+    # Counts compress so well that Spark would take millions of stored rows for few and broadcast them.
+    return changes.join(stored.hint("merge"), table.key, "left")
 
 
 def upsert_greatest(table: Table, rows: DataFrame, precedence: Sequence[str], batch: int | None = None) -> None:

@@ -132,7 +132,8 @@ def _net_pieces(cut: DataFrame, by: Sequence[str], weight: str = "1") -> DataFra
 def _trace(batch: pa.RecordBatch) -> Iterator[Expansion]:
     line, at, left, right = pieces.trace(Edges.from_arrow(batch["lines"]), pieces.Pieces.from_arrow(batch))
     ends = dict(zip((*_EDGE, "w"), line.to_arrow().flatten()))
-    yield line.row, ends | {"x": at.real, "y": at.imag, "on_left": left, "on_right": right}
+    # Adding zero turns -0.0 into 0.0, so that equal stretches are equal byte for byte.
+    yield line.row, ends | {"x": at.real + 0.0, "y": at.imag + 0.0, "on_left": left, "on_right": right}
 
 
 def _steps(traces: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tractile.operators import census, counts, shape_join
 from tractile.operators.counts import REPORTING_YEARS
 from tractile.sources.documents import write_documents
-from tractile.sources.files import file_name
 from tractile.sources.inputs import BOUNDARY_LAYERS, Inputs
 from tractile.workspace import materialize
 
@@ -80,9 +79,7 @@ def publish(features: DataFrame, folder: str, label: str, also_empty: DataFrame
 
     The rows of ``also_empty`` get a document even if they have no features.
     """
-    features, document = materialize(features), file_name(label, ".geojson").alias("document")
-    items = features.select(document, "id", "feature")
-    if also_empty is not None:
-        items = items.unionByName(also_empty.select(document), allowMissingColumns=True)
-    write_documents(items, folder)
+    features = materialize(features)
+    items = features if also_empty is None else features.unionByName(also_empty, allowMissingColumns=True)
+    write_documents(items, folder, label)
     return features

@@ -18,7 +18,7 @@ from tractile.plans.common import (
     county_areas,
     with_census_and_filings,
 )
-from tractile.sources.documents import RECORD_ARRAY, write_documents
+from tractile.sources.documents import FEATURE_COLLECTION, RECORD_ARRAY, write_documents
 from tractile.sources.files import Folder, file_name, read_binary_files
 from tractile.sources.inputs import Inputs
 from tractile.sources.table import Table
@@ -31,6 +31,7 @@ TENURE_PREFIX, EVICTION_PREFIX = "d_", "e_"
 AREAS_PER_WAVE = 5_000_000
 
 _YEARLY_FIELDS = ("filing_year", "id", "geog_name", "n_filings", "filing_rate", *TENURE)
+_MAP_ORDER = "section, id"
 _TENURE_FIELDS = (*TENURE, "n_households", "renter_rate")
 
 
@@ -59,13 +60,9 @@ def eviction_points(
     labels = {"filing_year": F.expr("string(filing_year)"), "geog_name": F.expr(f"concat('{REGION} ', geog_name)")}
     records = _yearly_records(inputs, areas, years, places=0).withColumns(labels)
     records = materialize(records.selectExpr("gid", *_YEARLY_FIELDS, "centre.*", "statefp"))
-    features = records.select(
-        file_name("statefp", ".geojson").alias("document"),
-        "id",
-        geojson.point_json().alias("geometry"),
-        geojson.record_json(_YEARLY_FIELDS).alias("properties"),
-    ).withColumn("feature", geojson.feature_json("id", "geometry", "properties"))
-    write_documents(features, output or new_folder(spark, "eviction_points"))
+    parts = {"geometry": geojson.point_json(), "properties": geojson.record_json(_YEARLY_FIELDS)}
+    features = records.withColumns(parts).withColumn("feature", geojson.feature_json("id", *parts))
+    write_documents(features, output or new_folder(spark, "eviction_points"), "statefp")
     return records.drop("statefp")
 
 
@@ -79,12 +76,11 @@ def eviction_records(
     """Export the yearly filings and two-place rates of city block groups as JSON arrays, one per county."""
     inputs = Inputs(spark, data_dir)
     records = _yearly_records(inputs, materialize(city_block_groups(inputs, min_pct)), years, places=2)
-    records = materialize(records.selectExpr("gid", *_YEARLY_FIELDS, f"{COUNTY_PATH} AS county"))
-    items = records.select(
-        file_name("county", ".json").alias("document"), "id", geojson.record_json(_YEARLY_FIELDS).alias("record")
-    )
-    write_documents(items, output or new_folder(spark, "eviction_records"), "record", envelope=RECORD_ARRAY)
-    return records.drop("county")
+    records = materialize(records.selectExpr("gid", *_YEARLY_FIELDS, *COUNTY))
+    items = records.withColumn("record", geojson.record_json(_YEARLY_FIELDS))
+    folder = output or new_folder(spark, "eviction_records")
+    write_documents(items, folder, COUNTY_PATH, item="record", envelope=RECORD_ARRAY)
+    return records.drop(*COUNTY)
 
 
 def map_features(areas: DataFrame, years: range = REPORTING_YEARS) -> DataFrame:
@@ -138,8 +134,7 @@ def block_group_map(
     inputs = Inputs(spark, data_dir)
     areas = with_census_and_filings(inputs, county_areas(inputs, county), years).where(rates.is_inhabited())
     features = materialize(map_features(areas, years))
-    documents = features.withColumn("document", file_name("statefp", ".geojson"))
-    write_documents(documents, output or new_folder(spark, "block_group_map"), section="section")
+    write_documents(features, output or new_folder(spark, "block_group_map"), "statefp", order=_MAP_ORDER)
     return features.selectExpr("gid", "id", "region", *_TENURE_FIELDS, "x", "y", "evictions", "geometry")
 
 
@@ -163,15 +158,16 @@ def county_map_atlas(
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "county_map_atlas")
     areas = with_census_and_filings(inputs, inputs["block_groups"], years).where(rates.is_inhabited())
     areas = materialize(areas.drop("geoid", "namelsad"))
-    document = file_name(COUNTY_PATH, ".geojson")
 
     missing = areas
     if Folder(spark, output).exists("maps"):
         finished = read_binary_files(spark, f"{output}/maps").select("path")
-        missing = materialize(areas.withColumn("path", document).join(finished, "path", "left_anti"))
+        named = areas.withColumn("path", file_name(COUNTY_PATH, FEATURE_COLLECTION.ending))
+        missing = materialize(named.join(finished, "path", "left_anti"))
     for states in _waves(missing):
         features = map_features(missing.where(F.col("statefp").isin(states)), years)
-        write_documents(features.withColumn("document", document), f"{output}/maps", section="section")
+        features = materialize(features.selectExpr(*COUNTY, "section", "id", "feature"))
+        write_documents(features, f"{output}/maps", COUNTY_PATH, order=_MAP_ORDER)
 
     highest_rate = f"array_max(transform(yearly, n -> {rates.filing_rate_sql('n', places=0)}))"
     index = Table(spark, f"{output}/index")

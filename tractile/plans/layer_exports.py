@@ -1,6 +1,6 @@
 """Exports of whole boundary layers and shapefile deliveries as GeoJSON."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractile.functions import geojson, geometry
@@ -8,7 +8,7 @@ from tractile.operators.census import COUNTY
 from tractile.operators.features import concat_layers, with_attributes, with_feature
 from tractile.plans.common import COUNTY_PATH
 from tractile.sources import shapefile
-from tractile.sources.documents import write_documents
+from tractile.sources.documents import FEATURE_COLLECTION, write_documents
 from tractile.sources.feature_collections import check_written_documents
 from tractile.sources.files import file_name, read_binary_files
 from tractile.sources.inputs import BOUNDARY_LAYERS, Inputs
@@ -17,11 +17,6 @@ from tractile.sources.table import Table
 from tractile.workspace import materialize, new_folder
 
 
-def _extent() -> dict[str, Column]:
-    """Aggregates for the box around all shapes of a group."""
-    return {name: (F.min if "min" in name else F.max)(side) for name, side in geometry.bounds().items()}
-
-
 def county_feature_collections(
     spark: SparkSession, data_dir: str, output: str | None = None, only_county: str | None = None
 ) -> DataFrame:
@@ -36,23 +31,15 @@ def county_feature_collections(
     if only_county is not None:
         state, county = only_county[:2], only_county[2:]
         layer = layer.where((layer.statefp == state) & (layer.countyfp == county))
-        only_document = f"{state}/{county}.geojson"
+        only_document = f"{state}/{county}{FEATURE_COLLECTION.ending}"
         if layer.isEmpty():
             raise ValueError(f"County {only_county} has no block groups")
-    document = file_name(COUNTY_PATH, ".geojson")
-    features = with_feature(with_attributes(layer), "attributes")
-    write_documents(features.withColumn("document", document), folder, order="gid")
+    features = with_feature(with_attributes(layer), "attributes").selectExpr(*COUNTY, "gid", "feature")
+    write_documents(materialize(features), folder, COUNTY_PATH, order="gid")
 
-    read_back = check_written_documents(
-        spark,
-        folder,
-        only_document,
-        n_features=F.expr("count_if(is_feature)"),
-        n_null_geometries=F.expr("count_if(is_feature AND geom IS NULL)"),
-        n_vertices=F.coalesce(F.sum(geometry.n_vertices()), F.lit(0)),
-        **_extent(),
-    )
-    expected = layer.groupBy(*COUNTY).agg(F.expr("count(*) AS n_expected")).withColumn("document", document)
+    read_back = check_written_documents(spark, folder, only_document)
+    expected = layer.groupBy(*COUNTY).agg(F.expr("count(*) AS n_expected"))
+    expected = expected.withColumn("document", file_name(COUNTY_PATH, FEATURE_COLLECTION.ending))
     failure = "raise_error(concat(document, ' is not whole GeoJSON'))"
     checked = f"IF(parses AND n_features = n_expected, n_features, {failure})"
     index = Table(spark, f"{output}/index", key=COUNTY)
@@ -97,8 +84,7 @@ def convert_shapefiles(spark: SparkSession, folder: str, output: str | None = No
     )
     sound = datasets.where("status = 'ok'").select("dataset")
     features = materialize(features.unionByName(sound, allowMissingColumns=True))
-    documents = features.withColumn("document", file_name("dataset", ".geojson"))
-    write_documents(documents, f"{output}/documents", order="record_no")
+    write_documents(features, f"{output}/documents", "dataset", order="record_no")
     return features.groupBy("dataset").agg(
         F.expr("count(record_no) AS n_features"),
         F.expr("count(record_no) - count(n_vertices) AS n_null_geometries"),

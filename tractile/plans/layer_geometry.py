@@ -117,7 +117,7 @@ def city_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         clipped.join(block_groups.select("gid", geometry.area().alias("area")).hint("merge"), "gid")
-        .where(f"city_area > {SLIVER_SHARE} * area")
+        .where(f"coalesce(city_area > {SLIVER_SHARE} * area, false)")
         .selectExpr("gid", "city_area", "least(100 * city_area / area, 100D) AS city_pct", "geometry")
     )
 

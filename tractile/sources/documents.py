@@ -1,111 +1,107 @@
 """A sink for JSON documents that each wrap many rows: FeatureCollections and arrays of records.
 
-No document is ever held in memory or gathered into one group. Tasks stream their rows into hidden
-drafts, and a document too large for one task gets a draft from each of several. Only after all rows
-are written are the drafts renamed into place, or spliced first if there are several. So an error
-leaves no document behind, and readers never see a partial one.
+No document is ever held in memory or gathered into one group. The rows are sorted into even ranges,
+and each task streams its range into hidden drafts, so a large document gets a draft from each of
+several tasks. Only after all rows are written are the drafts renamed into place, or spliced first if
+there are several. So an error leaves no document behind, and readers never see a partial one.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tractile.sources.files import Folder
-from tractile.workspace import run_for_effect
+from tractile.sources.files import Folder, file_name
+from tractile.workspace import run_for_effect, spread
 
-_SEPARATOR = b",\n"
 _COPY_BYTES = 2**24
+_DRAFT = pa.schema({"document": pa.string(), "draft": pa.string(), "n_bytes": pa.int64()})
 
 
 class Envelope(NamedTuple):
-    """The first and last line of a document. Its items come between them, one per line."""
+    """A kind of document: its file ending, and its first and last line. Items come between, one per line."""
 
+    ending: str
     head: str
     tail: str
 
 
-FEATURE_COLLECTION = Envelope('{"type":"FeatureCollection","features":[', "]}")
-RECORD_ARRAY = Envelope("[", "]")
+FEATURE_COLLECTION = Envelope(".geojson", '{"type":"FeatureCollection","features":[', "]}")
+RECORD_ARRAY = Envelope(".json", "[", "]")
 
 
 def write_documents(
     rows: DataFrame,
     folder: str,
+    label: str,
     item: str = "feature",
     order: str = "id",
-    section: str = "0",
     envelope: Envelope = FEATURE_COLLECTION,
 ) -> None:
-    """Write one file per value of ``document``, a path below ``folder``.
+    """Write one file below ``folder`` per value of ``label``, named after it by :func:`file_name`.
 
     ``item`` is the JSON text of a row. A row where it is null only asks for its document to exist.
-    Items come by ascending ``section``, a whole number, and within it by ``order``; a document that
-    is written by several tasks has one ordered run per task. Other files in the folder are left alone.
+    Items come by ``order``, one or more columns separated by commas. Other files in the folder
+    are left alone. Sorting reads the rows twice, so materialize rows that are costly to compute.
     """
     target = Folder(rows.sparkSession, folder)
-    ordered = (
-        rows.selectExpr("document", f"int({section}) AS section", f"struct({order}) AS position", f"{item} AS item")
-        .hint("rebalance", "document")
-        .sortWithinPartitions("document", "section", "position")
-        .selectExpr("document", "section", "binary(item) AS item")
-    )
+    items = rows.selectExpr(f"{label} AS document", f"binary({item}) AS item", f"struct({order}) AS position")
+    ordered = items.orderBy("document", "position").drop("position")
     with target.drafts() as drafts:
 
         def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stream = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-            runs = []
-            for document, items in groupby(stream, key=lambda row: row[0]):
+            written = []
+            for document, own_rows in groupby(stream, key=lambda row: row[0]):
                 name = f"{drafts}/{uuid.uuid4().hex}"
-                runs += [{"document": document, **run} for run in _write_draft(target, name, items, envelope)]
-            if runs:
-                yield pa.RecordBatch.from_pylist(runs)
+                n_bytes = _write(target, name, ([text] for _, text in own_rows if text is not None), envelope)
+                written.append({"document": document, "draft": name, "n_bytes": n_bytes})
+            yield pa.RecordBatch.from_pylist(written, _DRAFT)
 
         def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for document, runs in zip(*batch.to_pydict().values()):
-                    name = runs[0]["draft"]
-                    if any(run["draft"] != name for run in runs):
-                        name = _splice(target, f"{drafts}/{uuid.uuid4().hex}", runs, envelope)
+                for document, parts in zip(*batch.to_pydict().values()):
+                    name = parts[0]["draft"]
+                    if len(parts) > 1:
+                        name = f"{drafts}/{uuid.uuid4().hex}"
+                        bodies = (_read_body(target, part, envelope) for part in parts if part["n_bytes"])
+                        _write(target, name, bodies, envelope)
                     # A task that runs again finds the drafts of its first attempt already moved.
                     if target.exists(name) or not target.exists(document):
                         target.move(name, document)
                 yield batch.select(["document"])
 
+        drafted = ordered.mapInArrow(draft, from_arrow_schema(_DRAFT)).selectExpr("*", "spark_partition_id() AS task")
         run_for_effect(
-            ordered.mapInArrow(draft, "document string, section long, draft string, start long, stop long")
+            spread(drafted, "document")
             .groupBy("document")
-            .agg(F.expr("sort_array(collect_list(struct(section, draft, start, stop))) AS runs"))
+            .agg(F.expr("sort_array(collect_list(struct(task, draft, n_bytes))) AS parts"))
+            .withColumn("document", file_name("document", envelope.ending))
             .mapInArrow(publish, "document string")
         )
 
 
-def _write_draft(target: Folder, name: str, rows: Iterator[tuple], envelope: Envelope) -> list[dict]:
-    """Write rows as a complete document, and tell which of its bytes each section takes."""
-    runs, separator = {}, b"\n"
+def _write(target: Folder, name: str, items: Iterable[Iterable[bytes]], envelope: Envelope) -> int:
+    """Write a whole document from items that each come in chunks, and return the size of its body."""
     with target.create(name) as sink:
-        position = sink.write(envelope.head.encode())
-        for _, section, item in rows:
-            if item is not None:
-                run = runs.setdefault(section, {"section": section, "draft": name, "start": position + len(separator)})
-                position += sink.write(separator + item)
-                run["stop"], separator = position, _SEPARATOR
-        sink.write(f"\n{envelope.tail}\n".encode())
-    return list(runs.values()) or [{"section": 0, "draft": name, "start": 0, "stop": 0}]
-
-
-def _splice(target: Folder, name: str, runs: list[dict], envelope: Envelope) -> str:
-    """Copy byte ranges of several drafts into one document."""
-    with target.create(name) as sink:
-        sink.write(envelope.head.encode())
-        for number, run in enumerate(run for run in runs if run["stop"]):
-            sink.write(_SEPARATOR if number else b"\n")
-            with target.open(run["draft"]) as source:
-                for offset in range(run["start"], run["stop"], _COPY_BYTES):
-                    sink.write(source.read_at(min(_COPY_BYTES, run["stop"] - offset), offset))
-        sink.write(f"\n{envelope.tail}\n".encode())
-    return name
+        start = sink.write(f"{envelope.head}\n".encode())
+        for number, chunks in enumerate(items):
+            if number:
+                sink.write(b",\n")
+            sink.writelines(chunks)
+        n_bytes = sink.tell() - start
+        sink.write(b"\n" * bool(n_bytes) + f"{envelope.tail}\n".encode())
+    return n_bytes
+
+
+def _read_body(target: Folder, part: dict, envelope: Envelope) -> Iterator[bytes]:
+    """What lies between the first and the last line of a draft, in chunks."""
+    with target.open(part["draft"]) as source:
+        source.seek(len(envelope.head) + 1)
+        for done in range(0, part["n_bytes"], _COPY_BYTES):
+            yield source.read(min(_COPY_BYTES, part["n_bytes"] - done))

@@ -4,9 +4,10 @@ Documents with one feature per line, as :mod:`tractile.sources.documents` writes
 splits, so their size does not matter. Any other layout is parsed a document at a time.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractile.functions import geometry
 from tractile.sources.documents import FEATURE_COLLECTION
 from tractile.sources.files import Folder
 from tractile.workspace import materialize, materialize_with
@@ -62,15 +63,20 @@ def _read_lines(spark: SparkSession, folder: str, name: str = "") -> DataFrame:
     return _parse_features(lines).selectExpr("*", "role IN ('item', 'last') AS is_feature")
 
 
-def check_written_documents(spark: SparkSession, folder: str, name: str = "", **metrics: Column) -> DataFrame:
+def check_written_documents(spark: SparkSession, folder: str, name: str = "") -> DataFrame:
     """Parse documents in the line layout again: all in ``folder``, or the one called ``name``.
 
-    Gives one row per ``document`` with ``parses`` and the named aggregates over its lines, which
-    have the columns ``is_feature`` and ``geom``.
+    Gives one row per ``document``: whether it ``parses``, its ``n_features``, ``n_null_geometries`` and
+    ``n_vertices``, and the box around them.
     """
-    parses = F.expr(f"{_IN_LINE_LAYOUT} AND count_if(is_feature AND problem IS NOT NULL) = 0 AS parses")
-    named = (metric.alias(label) for label, metric in metrics.items())
-    return _read_lines(spark, folder, name).groupBy("document").agg(parses, *named)
+    lines = _read_lines(spark, folder, name).withColumns({"n_vertices": geometry.n_vertices(), **geometry.bounds()})
+    return lines.groupBy("document").agg(
+        F.expr(f"{_IN_LINE_LAYOUT} AND count_if(is_feature AND problem IS NOT NULL) = 0 AS parses"),
+        F.expr("count_if(is_feature) AS n_features"),
+        F.expr("count_if(is_feature) - count(n_vertices) AS n_null_geometries"),
+        F.expr("coalesce(sum(n_vertices), 0) AS n_vertices"),
+        *geometry.overall_bounds(),
+    )
 
 
 def read_feature_collections(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -56,7 +56,7 @@ class Folder:
         return self._system.open_input_file(self._path(name))
 
     def create(self, name: str) -> NativeFile:
-        return self._system.open_output_stream(self._new_path(name), compression=None)
+        return self._system.open_output_stream(self._new_path(name), compression=None, buffer_size=2**16)
 
     def move(self, name: str, new_name: str) -> None:
         self._system.move(self._path(name), self._new_path(new_name))

@@ -19,6 +19,10 @@ from tractile.sources.files import Folder
 MAX_PENDING_UPSERTS, MAX_PENDING_SHARE = 8, 0.25
 
 
+def _has_much_pending(record: dict) -> bool:
+    return sum(record["upserts"].values()) > MAX_PENDING_SHARE * sum(record["rows"].values())
+
+
 class Table:
     """A table in the folder ``path``. :meth:`upsert` needs a ``key`` whose columns are never null.
 
@@ -43,7 +47,10 @@ class Table:
         record = self._latest()
         rows = self._scan(record, "rows")
         if record["upserts"]:
-            untouched = rows.join(self._scan(record, "upserts"), record["key"], "left_anti")
+            upserts = self._scan(record, "upserts")
+            # Broadcasting the keys pays only where it spares a far larger table its shuffle.
+            upserts = upserts.hint("merge") if _has_much_pending(record) else upserts
+            untouched = rows.join(upserts, record["key"], "left_anti")
             rows = self._newest_upserts(record).where("NOT _deleted").unionByName(untouched)
         return rows.drop("_deleted", "table_commit")
 
@@ -69,7 +76,7 @@ class Table:
         record = self._latest()
         if len(record["upserts"]) <= MAX_PENDING_UPSERTS:
             return
-        if sum(record["upserts"].values()) > MAX_PENDING_SHARE * sum(record["rows"].values()):
+        if _has_much_pending(record):
             self.overwrite(self.read())
         else:
             self._commit(self._newest_upserts(record).drop("table_commit"), None, "upserts", replacing=["upserts"])
