@@ -1,4 +1,5 @@
 import json
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from tractile.sources import table as table_module
 from tractile.sources.documents import RECORD_ARRAY, write_documents
 from tractile.sources.files import Folder, file_name, read_binary_files, write_binary_files
 from tractile.sources.table import Table
-from tractile.workspace import shared_folder
+from tractile.workspace import shared_folder, store_pass
 
 
 @pytest.fixture
@@ -86,6 +87,14 @@ def test_replayed_batches_and_failed_writes_change_nothing(spark, tmp_path):
     assert (table.read().count(), earlier.count()) == (0, 2)
 
 
+def test_size_estimates_do_not_compound_over_the_passes_of_a_loop(spark, capsys):
+    state = spark.range(100)
+    for _ in range(4):
+        state, size = store_pass(state.join(state.selectExpr("id"), "id"), n=F.count("*"))
+    state.explain("cost")
+    assert size == {"n": 100} and re.search(r"sizeInBytes=[0-9.]+ (B|KiB)", capsys.readouterr().out)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tractile.kernels import ragged
 from tractile.operators.ranking import with_preceding
 from tractile.operators.skew import salted_join
-from tractile.workspace import materialize, materialize_with
+from tractile.workspace import materialize, materialize_with, store_pass
 
 LINKS_PER_BLOCK = 1_000_000
 
@@ -45,8 +45,8 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
     graph by a constant factor however it is divided (Lacki, Mirrokni and Wlodarczyk, 2018).
     """
     contractions = []
+    links, size = materialize_with(links.select("a", "b"), n=F.expr("count(*)"))
     for attempt in itertools.count():
-        links, size = materialize_with(links.select("a", "b"), n=F.expr("count(*)"))
         n_blocks = max(1, math.ceil(size["n"] / links_per_block))
         rank = "{}" if n_blocks == 1 else f"xxhash64({{}}, {attempt})"
         ranks = (f"{rank.format(end)} AS {end}_rank" for end in "ab")
@@ -59,7 +59,7 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
         for end in "ab":
             links = links.join(roots.selectExpr(f"node AS {end}", f"root AS {end}_root"), end)
         links = links.selectExpr("least(a_root, b_root) AS a", "greatest(a_root, b_root) AS b")
-        links = links.where("a != b").distinct()
+        links, size = store_pass(links.where("a != b").distinct(), n=F.expr("count(*)"))
 
     for earlier in reversed(contractions):
         onward = roots.selectExpr("node AS root", "root AS last_root")
@@ -112,7 +112,7 @@ def nearest_sources(
         ends = links
         for end in "ab":
             known = labels.selectExpr(f"node AS {end}", f"hops AS {end}_hops", f"source AS {end}_source")
-            ends = ends.join(known, end, "left")
+            ends = ends.join(known.hint("merge"), end, "left")
         offers = ends.fillna(-1).groupBy("block").applyInArrow(_spread_in_block, "node long, hops long, source long")
         best = (
             labels.selectExpr("node", "hops", "source", "false AS improved")
@@ -123,6 +123,6 @@ def nearest_sources(
         )
         if not divided:
             return best.drop("improved")
-        labels, progress = materialize_with(best, improved=F.expr("any(improved)"))
+        labels, progress = store_pass(best, improved=F.expr("any(improved)"))
         if not progress["improved"]:
             return labels.drop("improved")

@@ -16,11 +16,12 @@ from tractile.kernels import ragged
 from tractile.operators.graph import both_ways, connected_components
 from tractile.operators.ranking import with_preceding
 from tractile.operators.skew import salted_join
-from tractile.workspace import materialize, materialize_with
+from tractile.workspace import materialize, materialize_with, store_pass
 
 NODES_PER_BLOCK = 200_000
-# The iterations stop when the residual has fallen to this fraction of its start.
-_BLOCK_PRECISION, _PRECISION = 1e-14, 1e-11
+# An iteration stops when its residual has fallen to a fraction of its start: for a gap in one block,
+# for a gap across blocks, and for a block that only has to guide one step of the latter.
+_SMALL_GAP_PRECISION, _LARGE_GAP_PRECISION, _GUIDE_PRECISION = 1e-14, 1e-11, 0.01
 
 
 def fill_from_neighbours(nodes: DataFrame, links: DataFrame, nodes_per_block: int = NODES_PER_BLOCK) -> DataFrame:
@@ -54,7 +55,7 @@ def fill_from_neighbours(nodes: DataFrame, links: DataFrame, nodes_per_block: in
 
     n_buckets = max(1, math.ceil((sizes["total"] or 0) / nodes_per_block))
     small = system.where(f"size <= {nodes_per_block}").selectExpr("*", f"pmod(xxhash64(gap), {n_buckets}) AS block")
-    solved = _solve_blocks(small, "pull")
+    solved = _solve_blocks(small, "pull", _SMALL_GAP_PRECISION)
     if (sizes["largest"] or 0) > nodes_per_block:
         large = with_preceding(system.where(f"size > {nodes_per_block}"), [], ["gap", "place", "node"])
         solved = solved.union(_solve_across_blocks(large.selectExpr("*", f"preceding DIV {nodes_per_block} AS block")))
@@ -63,34 +64,39 @@ def fill_from_neighbours(nodes: DataFrame, links: DataFrame, nodes_per_block: in
 
 
 def _solve_across_blocks(system: DataFrame) -> DataFrame:
-    """``node`` and ``solution`` by conjugate gradients, preconditioned with the blocks' own solutions."""
+    """``node`` and ``solution`` by flexible conjugate gradients (Notay, 2000), guided by rough block solutions."""
     fixed = ["node", "block", "degree", "unknowns"]
-    state = materialize(system.selectExpr(*fixed, "0D AS value", "pull AS residual", "0D AS direction"))
-    first = previous = None
+    state = materialize(system.selectExpr(*fixed, "0D AS value", "pull AS residual", "0D direction", "0D response"))
+    first_energy, curvature = None, 1.0
     while True:
-        guided = state.join(_solve_blocks(state, "residual"), "node")
-        state, sums = materialize_with(guided, energy=F.expr("sum(residual * solution)"))
-        energy = sums["energy"]
-        first = first or energy
-        if energy <= first * _PRECISION**2:
+        state, sums = materialize_with(
+            state.join(_solve_blocks(state, "residual", _GUIDE_PRECISION), "node"),
+            energy=F.expr("sum(residual * solution)"),
+            overlap=F.expr("sum(response * solution)"),
+        )
+        first_energy = first_energy or sums["energy"]
+        if sums["energy"] <= first_energy * _LARGE_GAP_PRECISION**2:
             return state.selectExpr("node", "value AS solution")
-        state = state.withColumn("direction", F.expr(f"solution + {energy / (previous or energy)!r}D * direction"))
+        state = state.withColumn("direction", F.col("solution") - F.col("direction") * (sums["overlap"] / curvature))
         sent = state.selectExpr("explode(unknowns) AS node", "direction")
-        product = state.join(sent.groupBy("node").agg(F.expr("sum(direction) AS around")), "node")
-        product = product.selectExpr("*", "degree * direction - around AS response")
-        state, sums = materialize_with(product, curvature=F.expr("sum(direction * response)"))
-        step, previous = f"{energy / sums['curvature']!r}D", energy
-        state = state.selectExpr(
-            *fixed, f"value + {step} * direction AS value", f"residual - {step} * response AS residual", "direction"
-        )
+        state = state.join(sent.groupBy("node").agg(F.expr("sum(direction) AS around")), "node")
+        state = state.withColumn("response", F.expr("degree * direction - around"))
+        state, product = store_pass(state, curvature=F.expr("sum(direction * response)"))
+        curvature = product["curvature"]
+        step = f"{sums['energy'] / curvature!r}D"
+        moved = (f"value + {step} * direction AS value", f"residual - {step} * response AS residual")
+        state = state.selectExpr(*fixed, *moved, "direction", "response")
+
 
+def _solve_blocks(system: DataFrame, right_side: str, precision: float) -> DataFrame:
+    def solve(block: pa.Table) -> pa.Table:
+        return _solve_block(block, precision)
 
-def _solve_blocks(system: DataFrame, right_side: str) -> DataFrame:
     rows = system.selectExpr("block", "node", "degree", "unknowns", f"{right_side} AS right_side")
-    return rows.groupBy("block").applyInArrow(_solve_block, "node bigint, solution double")
+    return rows.groupBy("block").applyInArrow(solve, "node bigint, solution double")
 
 
-def _solve_block(block: pa.Table) -> pa.Table:
+def _solve_block(block: pa.Table, precision: float) -> pa.Table:
     """Solve a block's equations by conjugate gradients, taking nodes of other blocks as zero."""
     block = block.sort_by("node")
     node, degree, residual = (block[name].to_numpy() for name in ("node", "degree", "right_side"))
@@ -100,7 +106,7 @@ def _solve_block(block: pa.Table) -> pa.Table:
 
     solution, direction = np.zeros(len(node)), residual / degree
     energy = first = (residual * direction).sum()
-    while energy > first * _BLOCK_PRECISION**2:
+    while energy > first * precision**2:
         response = degree * direction - np.bincount(row, direction[column], len(node))
         step = energy / (direction * response).sum()
         solution, residual = solution + step * direction, residual - step * response

@@ -51,7 +51,21 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Materialize a frame and compute aggregates over all of it."""
-    stored = materialize(frame)
+    return _measured(materialize(frame), metrics)
+
+
+def store_pass(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize_with`, for the state that a loop hands from pass to pass.
+
+    This writes Parquet. A checkpoint would keep its plan's estimated size, which every join multiplies,
+    so that after some twenty passes Spark would spend its time on numbers of millions of digits.
+    """
+    path = new_folder(frame.sparkSession, "pass")
+    frame.write.parquet(path)
+    return _measured(frame.sparkSession.read.schema(frame.schema).parquet(path), metrics)
+
+
+def _measured(stored: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
     return stored, stored.agg(*(metric.alias(name) for name, metric in metrics.items())).first().asDict()
 
 
