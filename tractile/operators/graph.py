@@ -7,6 +7,7 @@ passes follows the number of blocks and not the length of the longest chain.
 
 import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,11 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
 
 
+def block_size_for(frame: DataFrame, n_rows: int, most: int) -> int:
+    """Rows per block, so that every core gets a block and none has more than ``most``."""
+    return max(1, min(most, math.ceil(n_rows / frame.sparkSession.sparkContext.defaultParallelism)))
+
+
 def _both_ends(block: pa.Table, field: str = "") -> np.ndarray:
     return np.concatenate([block[f"{end}{field}"].to_numpy() for end in "ab"])
 
@@ -38,26 +44,35 @@ def _contract_block(block: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[ragged.smallest_connected(len(nodes), *np.split(index, 2))]})
 
 
+def _contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if block := list(batches):
+        yield from _contract_block(pa.Table.from_batches(block)).to_batches()
+
+
 def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """``node`` and ``component``, the smallest node connected to it, for every node with a link.
 
-    Blocks contract their nodes toward ranks that are drawn afresh in each pass, which shrinks the
-    graph by a constant factor however it is divided (Lacki, Mirrokni and Wlodarczyk, 2018).
+    Blocks are even ranges of the sorted links, so a hub is split like any other part. They contract
+    their nodes toward ranks that are drawn afresh in each pass, which shrinks the graph by a constant
+    factor however it is divided (Lacki, Mirrokni and Wlodarczyk, 2018). No block is larger than one
+    core's share of the given links; passes go on until all that is left has shrunk to that size.
     """
-    contractions = []
     links, size = materialize_with(links.select("a", "b"), n=F.expr("count(*)"))
+    block_size = block_size_for(links, size["n"], links_per_block)
+    contractions = []
     for attempt in itertools.count():
-        n_blocks = max(1, math.ceil(size["n"] / links_per_block))
-        rank = "{}" if n_blocks == 1 else f"xxhash64({{}}, {attempt})"
-        ranks = (f"{rank.format(end)} AS {end}_rank" for end in "ab")
-        blocks = links.selectExpr("a", "b", *ranks, f"pmod(xxhash64(a, b), {n_blocks}) AS block")
-        roots = blocks.groupBy("block").applyInArrow(_contract_block, "node bigint, root bigint")
+        n_blocks = max(1, math.ceil(size["n"] / block_size))
+        blocks = links.repartitionByRange(n_blocks, "a", "b") if n_blocks > 1 else links.coalesce(1)
+        ranked = blocks.selectExpr("a", "b", *(f"xxhash64({end}, {attempt}) AS {end}_rank" for end in "ab"))
+        roots = ranked.mapInArrow(_contract_blocks, "node bigint, root bigint")
+        if n_blocks > 1:
+            roots = roots.groupBy("node").agg(F.expr(f"min_by(root, xxhash64(root, {attempt})) AS root"))
+        roots = materialize(roots)
         if n_blocks == 1:
             break
-        roots = materialize(roots.groupBy("node").agg(F.expr(f"min_by(root, {rank.format('root')}) AS root")))
         contractions.append(roots)
         for end in "ab":
-            links = links.join(roots.selectExpr(f"node AS {end}", f"root AS {end}_root"), end)
+            links = salted_join(links, roots.selectExpr(f"node AS {end}", f"root AS {end}_root"), [end])
         links = links.selectExpr("least(a_root, b_root) AS a", "greatest(a_root, b_root) AS b")
         links, size = store_pass(links.where("a != b").distinct(), n=F.expr("count(*)"))
 
@@ -65,8 +80,6 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
         onward = roots.selectExpr("node AS root", "root AS last_root")
         roots = salted_join(earlier, onward, ["root"], "left").selectExpr("node", "coalesce(last_root, root) AS root")
         roots = materialize(roots)
-    if not contractions:
-        return roots.withColumnRenamed("root", "component")
     smallest = roots.groupBy("root").agg(F.expr("min(node) AS component"))
     return salted_join(roots, smallest, ["root"]).drop("root")
 

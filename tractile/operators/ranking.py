@@ -27,8 +27,8 @@ def with_preceding(
 ) -> DataFrame:
     """Add ``preceding``, the total ``weight`` of the earlier rows in each group.
 
-    With ``carry``, also add ``previous``, that column's value on the row before. ``order`` must
-    tell the rows of a group apart.
+    With ``carry``, also add ``previous``, that column's last value on an earlier row that is not null.
+    ``order`` must tell the rows of a group apart.
 
     A window would send each group to one task. Here the rows are cut into even ranges, regardless
     of groups, and only the last group of each range hands a total on to the next.
@@ -43,20 +43,21 @@ def with_preceding(
     ends = ends.selectExpr("_range", "explode(_ends) AS _group")
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     across = "PARTITION BY _group ORDER BY _range"
+    last = f"max_by({carried}, struct({position})) FILTER (WHERE {carried} IS NOT NULL)"
     handed_on = (
         ranged.join(F.broadcast(ends), ["_range", "_group"], "left_semi")
         .groupBy("_range", "_group")
-        .agg(F.expr(f"sum({weight}) AS _total"), F.expr(f"max_by({carried}, struct({position})) AS _last"))
+        .agg(F.expr(f"sum({weight}) AS _total"), F.expr(f"{last} AS _last"))
         .selectExpr(
             "_range",
             "_group",
             f"sum(_total) OVER ({across} {earlier}) AS _offset",
-            f"lag(_last) OVER ({across}) AS _before",
+            f"last(_last, true) OVER ({across} {earlier}) AS _before",
         )
     )
     within = f"PARTITION BY {', '.join(['_range', *by])} ORDER BY {position}"
     added = [f"coalesce(_offset, 0) + coalesce(sum({weight}) OVER ({within} {earlier}), 0) AS preceding"]
     if carry:
-        added.append(f"IF(row_number() OVER ({within}) = 1, _before, lag({carry}) OVER ({within})) AS previous")
+        added.append(f"coalesce(last({carry}, true) OVER ({within} {earlier}), _before) AS previous")
     joined = ranged.join(F.broadcast(handed_on), ["_range", "_group"], "left")
     return joined.selectExpr("*", *added).drop("_range", "_group", "_offset", "_before")

@@ -4,12 +4,14 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tractile.workspace import spread
+from tractile.workspace import materialize_with, spread
 
 MAX_HOT_KEYS = 500
 # Below this many rows a key is no burden on one task, whatever its share.
 MIN_HOT_ROWS = 50_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def frequent_hashes(rows: DataFrame, key_hash: str, top: int) -> tuple[dict[int, int], int]:
@@ -62,3 +64,22 @@ def expanding_join(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> Data
     """
     rows, other, keys = salt(rows, other, on, min_hot_rows=100)
     return spread(rows, *keys).join(other.hint("merge"), keys).drop("_salt")
+
+
+class Lookup:
+    """A table that is computed and measured once, to be joined to much larger frames by the columns ``on``.
+
+    Up to ``MAX_BROADCAST_BYTES`` it is broadcast, so that the large frames stay where they are. A
+    larger table is joined by a salted shuffle. The rows are the same either way.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        row_bytes = f"{8 * (len(table.columns) + 2)} + octet_length(string(struct(*)))"
+        self.table, size = materialize_with(table, n_bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"))
+        self.on, self.n_bytes = list(on), size["n_bytes"]
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of ``rows`` to the table."""
+        if self.n_bytes <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.table), self.on, how)
+        return salted_join(rows, self.table, self.on, how)

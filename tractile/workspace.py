@@ -54,15 +54,20 @@ def materialize_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     return _measured(materialize(frame), metrics)
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as Parquet: better for many narrow rows, and for readers of a few columns."""
+    path = new_folder(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def store_pass(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize_with`, for the state that a loop hands from pass to pass.
 
     This writes Parquet. A checkpoint would keep its plan's estimated size, which every join multiplies,
     so that after some twenty passes Spark would spend its time on numbers of millions of digits.
     """
-    path = new_folder(frame.sparkSession, "pass")
-    frame.write.parquet(path)
-    return _measured(frame.sparkSession.read.schema(frame.schema).parquet(path), metrics)
+    return _measured(store(frame), metrics)
 
 
 def _measured(stored: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
