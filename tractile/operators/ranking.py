@@ -23,18 +23,23 @@ def number_rows(ordered: DataFrame, name: str) -> DataFrame:
 
 
 def with_preceding(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: str = "1L", carry: str | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    weight: str = "1L",
+    carry: str | None = None,
+    skip_nulls: bool = False,
 ) -> DataFrame:
     """Add ``preceding``, the total ``weight`` of the earlier rows in each group.
 
-    With ``carry``, also add ``previous``, that column's last value on an earlier row that is not null.
-    ``order`` must tell the rows of a group apart.
+    With ``carry``, also add ``previous``, that column's value on the row before, or with ``skip_nulls``
+    on the last earlier row that has one. ``order`` must tell the rows of a group apart.
 
     A window would send each group to one task. Here the rows are cut into even ranges, regardless
     of groups, and only the last group of each range hands a total on to the next.
     """
     group, position = f"struct({', '.join(by) or '0'})", ", ".join(order)
-    carried = carry or "0"
+    carried = f"IF({skip_nulls} AND {carry} IS NULL, NULL, struct({carry} AS value))" if carry else "0"
     ranged = materialize(rows.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _range"))
     ranged = ranged.selectExpr("*", f"{group} AS _group")
 
@@ -58,6 +63,6 @@ def with_preceding(
     within = f"PARTITION BY {', '.join(['_range', *by])} ORDER BY {position}"
     added = [f"coalesce(_offset, 0) + coalesce(sum({weight}) OVER ({within} {earlier}), 0) AS preceding"]
     if carry:
-        added.append(f"coalesce(last({carry}, true) OVER ({within} {earlier}), _before) AS previous")
+        added.append(f"coalesce(last({carry}, true) OVER ({within} {earlier}), _before).value AS previous")
     joined = ranged.join(F.broadcast(handed_on), ["_range", "_group"], "left")
     return joined.selectExpr("*", *added).drop("_range", "_group", "_offset", "_before")
