@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tractile.kernels import ragged
 from tractile.llm.abuse_grammar import WORD_CLASSES, ClauseScorer, Symbol
 from tractile.llm.corpus import labelled_sample
+from tractile.llm.hyperminhash import shingle_sets
 from tractile.llm.texts import Columns, Words, map_texts, sums
 from tractile.workspace import materialize, spread
 
@@ -24,8 +25,8 @@ STEM_LENGTHS = (4, 5, 6, 7)
 
 # A term is suspect if toxic texts have it this many times as often as others, and if a G-test agrees.
 MIN_LIFT, MIN_SIGNIFICANCE = 10.0, 11.0
-# Each toxic text blames its most significant words. A suspect term is abusive if it is blamed this often.
-BLAMED_PER_TEXT, MIN_BLAME = 2, 2
+# Each toxic text blames its most significant suspects. One that several texts blame is abusive.
+BLAMED_PER_TEXT, MIN_BLAME = 6, 2
 
 _BREAK, _QUOTE = "\x1e", "\x1f"
 
@@ -40,8 +41,12 @@ def _clause_words(texts: pa.Array) -> Words:
 def _terms(words: Words) -> list[pa.Array]:
     """The terms that can stand for each word of the vocabulary, from the word itself to its shortest stem, 'abcd*'."""
     bare = words.bare_vocabulary()
-    stems = (pc.utf8_replace_slice(bare, length, 2**31, "*") for length in reversed(STEM_LENGTHS))
-    return [bare, *stems]
+
+    def stems(length: int) -> pa.Array:
+        long_enough = pc.greater_equal(pc.utf8_length(bare), length)
+        return pc.if_else(long_enough, pc.utf8_replace_slice(bare, length, 2**31, "*"), bare)
+
+    return [bare, *map(stems, reversed(STEM_LENGTHS))]
 
 
 def _best_terms(words: Words, values: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
@@ -133,19 +138,29 @@ def _suspect_terms(sample: DataFrame) -> list[tuple[str, float, float]]:
     return [(term, significance, lift / (lift + MIN_LIFT)) for term, significance, lift in best.collect()]
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One text for each label and least shingle hash, or the rare words of a much-copied rant would look abusive."""
+
+    def least_hash(texts: pa.Array) -> Columns:
+        hashes, offsets = shingle_sets(texts, 3)
+        return {"family": np.append(hashes.view(np.int64), 0)[offsets[:-1]] * (np.diff(offsets) > 0), "text": texts}
+
+    families = map_texts(sample, least_hash, "family bigint, text string", keep=["label"])
+    return materialize(spread(families, "label", "family").groupBy("label", "family").agg(F.min("text").alias("text")))
+
+
 def _learn_lexicon(sample: DataFrame) -> dict[str, float]:
-    """The suspect terms that toxic texts blame. The rest merely keep bad company, like the rare words of a much-copied rant."""
+    """The suspect terms that toxic texts blame, with their strengths. The others merely keep bad company."""
     suspects = _suspect_terms(sample)
     significance = {term: value for term, value, _ in suspects}
 
     def blame(texts: pa.Array) -> Columns:
         words = _clause_words(texts)
         number, value = (column[words.codes] for column in _best_terms(words, significance))
-        number, text = number[value > 0], ragged.owners(words.offsets)[value > 0]
-        rank = np.arange(len(text)) - np.searchsorted(text, text)
-        return {"number": number[np.lexsort((number, text))][rank < BLAMED_PER_TEXT]}
+        text, number = np.divmod(np.unique((ragged.owners(words.offsets) * MAX_TERMS + number)[value > 0]), MAX_TERMS)
+        return {"number": number[np.arange(len(text)) - np.searchsorted(text, text) < BLAMED_PER_TEXT]}
 
-    blamed = map_texts(sample.where("label = 1"), blame, "number int", []).groupBy("number").count()
+    blamed = map_texts(sample.where("label = 1"), blame, "number bigint", []).groupBy("number").count()
     numbers = sorted(row.number for row in blamed.where(f"count >= {MIN_BLAME}").collect())
     return {term: strength for term, _, strength in (suspects[number] for number in numbers)}
 
@@ -173,7 +188,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, texts_per_label: in
     ignored. Terms are learned only if both labels occur, and no labels at all give the untrained model.
     """
     sample = materialize(spread(labelled_sample(docs, labels, texts_per_label), "doc_id").distinct())
-    model = ToxicityModel(_learn_lexicon(sample))
+    model = ToxicityModel(_learn_lexicon(_without_copies(sample)))
     rows = map_texts(sample, model.assess, "evidence double, n_words bigint", keep=["doc_id", "label", "weight"])
     rows = rows.toArrow().sort_by([(name, "ascending") for name in rows.columns])
     evidence, n_words, label, weight = (rows[name].to_numpy() for name in ("evidence", "n_words", "label", "weight"))

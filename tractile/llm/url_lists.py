@@ -75,7 +75,7 @@ def _active_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         "pattern", "list_name", "valid_from AS at", "false AS is_capture", "struct(action, valid_from, valid_to) AS entry"
     )
     timeline = probes.unionByName(starts, allowMissingColumns=True)
-    merged = with_preceding(timeline, ["pattern", "list_name"], ["at", "is_capture", "capture"], carry="entry")
+    merged = with_preceding(timeline, ["pattern", "list_name"], ["at", "is_capture", "capture"], carry="entry", skip_nulls=True)
     active = merged.where("is_capture AND previous IS NOT NULL AND coalesce(at < previous.valid_to, true)")
     return active.selectExpr("capture", "depth", "struct(list_name, pattern, previous.*) AS entry")
 
