@@ -63,6 +63,6 @@ def with_preceding(
     within = f"PARTITION BY {', '.join(['_range', *by])} ORDER BY {position}"
     added = [f"coalesce(_offset, 0) + coalesce(sum({weight}) OVER ({within} {earlier}), 0) AS preceding"]
     if carry:
-        added.append(f"coalesce(last({carry}, true) OVER ({within} {earlier}), _before).value AS previous")
+        added.append(f"coalesce(last({carried}, true) OVER ({within} {earlier}), _before).value AS previous")
     joined = ranged.join(F.broadcast(handed_on), ["_range", "_group"], "left")
     return joined.selectExpr("*", *added).drop("_range", "_group", "_offset", "_before")
