@@ -139,14 +139,21 @@ def _suspect_terms(sample: DataFrame) -> list[tuple[str, float, float]]:
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """One text for each label and least shingle hash, or the rare words of a much-copied rant would look abusive."""
+    """One text of those with a label that share their least or their greatest shingle hash.
 
-    def least_hash(texts: pa.Array) -> Columns:
-        hashes, offsets = shingle_sets(texts, 3)
-        return {"family": np.append(hashes.view(np.int64), 0)[offsets[:-1]] * (np.diff(offsets) > 0), "text": texts}
+    Otherwise, the rare words of a much-copied rant would look abusive.
+    """
 
-    families = map_texts(sample, least_hash, "family bigint, text string", keep=["label"])
-    return materialize(spread(families, "label", "family").groupBy("label", "family").agg(F.min("text").alias("text")))
+    def extreme_hashes(texts: pa.Array) -> Columns:
+        hashes, offsets = shingle_sets(texts, 3)
+        hashes, has_any = np.append(hashes.view(np.int64), 0), np.diff(offsets) > 0
+        return {"low": hashes[offsets[:-1]] * has_any, "high": hashes[offsets[1:] - 1] * has_any, "text": texts}
+
+    rows = map_texts(sample, extreme_hashes, "text string, low bigint, high bigint", keep=["label"])
+    for extreme in ("low", "high"):
+        rows = spread(rows, "label", extreme).groupBy("label", extreme)
+        rows = rows.agg(F.expr("min(struct(text, label, low, high)) AS first")).select("first.*")
+    return materialize(rows)
 
 
 def _learn_lexicon(sample: DataFrame) -> dict[str, float]:
