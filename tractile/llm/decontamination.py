@@ -6,15 +6,18 @@ found in "Eve gives Dan 7 miles, so Eve ..." but not in "Eve gives Dan 7 miles,
 Everything runs as built-in functions.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractile.llm.corpus import free_name, row_key
-from tractile.llm.expressions import bind, covered_positions, window_starts
+from tractile.llm.expressions import bind, covered_positions, window_at, window_starts
 from tractile.llm.word_lists import STOP_WORDS
 from tractile.operators.skew import Lookup
 
 WINDOW = 8
+MIN_FIXED_WORDS = 3
 MIN_MATCHED_TOKENS = 13
 
 TOKEN = r"[0-9]++(?:[.,][0-9]++)*+|[a-zA-Z\p{L}\p{M}]++|[$€£%]"
@@ -55,45 +58,50 @@ def _template(tokens: Column, with_names: bool = True) -> Column:
 
 
 def _window_hashes(template: Column, width: int) -> Column:
-    return bind(template, lambda bound: F.transform(window_starts(bound, width), lambda at: F.xxhash64(F.slice(bound, at, width))))
+    return F.transform(window_starts(template, width), lambda start: F.xxhash64(*window_at(template, start, width)))
 
 
-def _windows(texts: DataFrame, keep: list[str], width: int) -> DataFrame:
-    """The ``start``, ``hash``, ``pattern`` and lower-case ``values`` of each window of ``tokens`` and ``template``."""
-    # An inner explode would make Spark compute the array a second time, to filter on its size.
-    windows = texts.withColumn("start", F.explode_outer(window_starts(F.col("tokens"), width)))
-    pattern = F.slice("template", F.col("start"), width)
-    values = F.transform(F.slice("tokens", F.col("start"), width), lambda token: F.lower(token))
-    return windows.where("start IS NOT NULL").select(
-        *keep, "start", F.xxhash64(pattern).alias("hash"), pattern.alias("pattern"), values.alias("values")
-    )
+def _windows(tokens: Column, width: int, with_names: bool = True) -> Column:
+    """The ``start`` and template ``hash`` of every window, and the ``kind`` and ``value`` of each of its ``slots``."""
+
+    def slot(kind: Column, token: Column) -> Column:
+        return F.when(kind.isin(NUMBER, NAME, UNIT), F.struct(kind.alias("kind"), F.lower(token).alias("value")))
+
+    def spell_out(template: Column, slots: Column) -> Column:
+        def window(hashed: Column, start: Column) -> Column:
+            own_slots = F.array_compact(F.array(*window_at(slots, start, width)))
+            return F.struct(start.alias("start"), hashed.alias("hash"), own_slots.alias("slots"))
+
+        return F.transform(_window_hashes(template, width), window)
+
+    def with_slots(template: Column) -> Column:
+        return bind(F.zip_with(template, tokens, slot), partial(spell_out, template))
+
+    return bind(_template(tokens, with_names), with_slots)
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """The windows of all items, read both with and without names, so that changing case hides nothing."""
     items = benchmark.select("item_id", _tokens(F.col("text")).alias("tokens")).distinct()
-    readings = F.array_distinct(F.array(_template(F.col("tokens")), _template(F.col("tokens"), with_names=False)))
     item = F.struct("item_id", F.size("tokens").alias("n_tokens"), F.xxhash64("tokens").alias("hash"))
-    windows = _windows(items.select(item.alias("item"), "tokens", F.explode(readings).alias("template")), ["item"], width)
-    return windows.distinct().toDF("item", "item_start", "hash", "item_pattern", "item_values")
+    readings = F.concat(*(_windows(F.col("tokens"), width, with_names) for with_names in (True, False)))
+    return items.select(item, F.inline(readings)).distinct().toDF("item", "item_start", "hash", "item_slots")
 
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
     """Equal windows of documents and items.
 
-    All documents are first searched by hashes alone. Only those with a hit have their windows spelled out.
+    All documents are first searched by hashes alone. Only those with a hit have their slots spelled out.
     """
     items = Lookup(_item_windows(benchmark, width), ["hash"])
     keyed, tokens = docs.select(row_key().alias("key"), "text"), _tokens(F.col("text"))
-    hashed = keyed.select("key", _window_hashes(_template(tokens), width).alias("hashes"))
+    # An inner explode would make Spark compute each array a second time, to filter on its size.
+    hashed = keyed.select("key", bind(_template(tokens), partial(_window_hashes, width=width)).alias("hashes"))
     hits = items.join(hashed.select("key", F.explode_outer("hashes").alias("hash")), "left_semi")
     suspects = Lookup(hits.select("key").distinct(), ["key"]).join(keyed, "left_semi")
-    spelled = suspects.select("key", tokens.alias("tokens")).withColumn("template", _template(F.col("tokens")))
-
-    # A window that is mostly slots, such as a list of numbers, fits too many texts to count unless it is verbatim.
-    n_slots = F.size(F.filter("pattern", lambda token: token.isin(NUMBER, NAME, UNIT)))
-    telling = (2 * n_slots <= width + 2) | (F.col("values") == F.col("item_values"))
-    return items.join(_windows(spelled, ["key"], width)).where("pattern = item_pattern").where(telling)
+    windows = suspects.select("key", F.inline_outer(bind(tokens, partial(_windows, width=width))))
+    # A window that is nearly all slots, such as a list of numbers, fits too many texts to count unless it is verbatim.
+    return items.join(windows).where(f"size(slots) <= {width - MIN_FIXED_WORDS} OR slots = item_slots")
 
 
 def _alignments(windows: DataFrame) -> DataFrame:
@@ -102,9 +110,7 @@ def _alignments(windows: DataFrame) -> DataFrame:
     Within one place, each name and unit of the item must get one replacement, and two names may not
     get the same one. Equal numbers are often equal by chance, so they may part.
     """
-    fillings = """filter(
-        transform(pattern, (kind, i) -> struct(kind, item_values[i] AS was, values[i] AS now)),
-        slot -> startswith(slot.kind, '<'))"""
+    fillings = "zip_with(item_slots, slots, (was, now) -> struct(was.kind, was.value AS was, now.value AS now))"
     places = windows.groupBy("key", "item", F.expr("start - item_start AS shift")).agg(
         F.collect_set("item_start").alias("starts"),
         F.expr(f"array_distinct(flatten(collect_set({fillings}))) AS slots"),

@@ -17,9 +17,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def window_starts(items: Column, width: int) -> Column:
-    """The positions, from 1, at which ``width`` consecutive items of an array start."""
-    last = F.size(items) - (width - 1)
-    return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    """The positions, from 0, at which ``width`` consecutive items of an array start."""
+    last = F.size(items) - width
+    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+
+
+def window_at(items: Column, start: Column, width: int) -> list[Column]:
+    """The items of one window. Inside a lambda, Spark's ``slice`` would copy the whole array for each."""
+    return [items[start + step] for step in range(width)]
 
 
 def covered_positions(starts: Column, width: int) -> Column:

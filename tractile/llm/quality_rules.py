@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractile.llm.expressions import WORD, bind, covered_positions, window_starts
+from tractile.llm.expressions import WORD, bind, covered_positions, window_at, window_starts
 from tractile.llm.word_lists import STOP_WORDS
 
 REPEAT_WINDOW = 3
@@ -53,11 +53,12 @@ def _n_repeat_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more. Sorting brings equal windows together."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        same = F.filter(window_starts(ordered, 2), lambda i: ordered[i - 1]["phrase"] == ordered[i]["phrase"])
-        return F.flatten(F.transform(same, lambda i: F.array(ordered[i - 1]["start"], ordered[i]["start"])))
+        same = F.filter(window_starts(ordered, 2), lambda i: ordered[i]["phrase"] == ordered[i + 1]["phrase"])
+        return F.flatten(F.transform(same, lambda i: F.array(ordered[i]["start"], ordered[i + 1]["start"])))
 
     def window(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("phrase"), start.alias("start"))
+        phrase = F.concat_ws(" ", *window_at(words, start, REPEAT_WINDOW))
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
     ordered = F.sort_array(F.transform(window_starts(words, REPEAT_WINDOW), window))
     return F.size(covered_positions(bind(ordered, with_equal_neighbour), REPEAT_WINDOW))

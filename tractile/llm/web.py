@@ -1,4 +1,4 @@
-"""Column expressions for the addresses and markup of web pages. All take time in proportion to their input."""
+"""Column expressions for the addresses and markup of web pages."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
