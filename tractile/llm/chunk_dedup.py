@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tractile.kernels import ragged
 from tractile.llm.texts import SOURCE_ROW, Columns, map_texts, mix, utf8_bytes
 from tractile.operators.batches import batch_column
-from tractile.operators.skew import Lookup, salted_join
+from tractile.operators.skew import salted_join
 from tractile.workspace import store
 
 HORIZON = 20
@@ -153,5 +153,6 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES
         )
 
     docs = docs.select("doc_id", "text")
-    rows = Lookup(_chunks_owned_by_others(docs, horizon), ["doc_id"]).join(docs, "left")
+    # Most documents share some chunk, so these lists grow with the corpus and are never broadcast.
+    rows = salted_join(docs, _chunks_owned_by_others(docs, horizon).hint("merge"), ["doc_id"], "left")
     return rows.select("doc_id", batch_column(remove, _RESULT, "text", "borrowed").alias("left")).select("doc_id", "left.*")
