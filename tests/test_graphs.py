@@ -130,3 +130,12 @@ def test_reporting_zones(spark, data_dir, links, areas):
     found = neighbourhoods.reporting_zones(spark, data_dir).collect()
     assert {row.gid: row.renters for row in found} == {gid: area["renter_count"] or 0 for gid, area in areas.items()}
     assert_zoned([(a, b) for a, b in links if areas[a]["geoid"][:5] == areas[b]["geoid"][:5]], found, 1000)
+
+
+def test_the_zones_of_a_region_stay_the_same_when_another_grows(spark):
+    def zones(n_other: int) -> list:
+        nodes = [(k, 30 + k % 4 * 10, "b" if k >= 100 else "a", k) for k in (*range(n_other), *range(100, 124))]
+        nodes, links = frame(spark, nodes, "node long, weight long, region string, place long"), lattice(1, 124)
+        return sorted(build_zones(nodes, frame(spark, links, "a long, b long"), 100, 10).where("node >= 100").collect())
+
+    assert zones(10) == zones(17)

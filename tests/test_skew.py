@@ -31,3 +31,20 @@ def test_salting_splits_only_hot_keys(spark, lopsided):
     rows, other, keys = skew.salt(lopsided, spark.range(101).selectExpr("id AS k"), ["k"], min_hot_rows=1)
     assert rows.groupBy(keys).count().agg(F.max("count")).first()[0] < 6000 / 8
     assert other.where("k != 50").count() == 100
+
+
+def test_a_carried_value_can_skip_nulls_across_ranges(lopsided):
+    sparse = lopsided.withColumn("v", F.expr("IF(id % 2500 = 10, id, NULL)"))
+    earlier = "OVER (PARTITION BY k ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    found = with_preceding(sparse, ["k"], ["id"], carry="v", skip_nulls=True).select("id", "previous")
+    assert sorted(found.collect()) == sorted(sparse.selectExpr("id", f"last(v, true) {earlier}").collect())
+
+
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_a_lookup_is_broadcast_only_within_its_limit(spark, lopsided, monkeypatch, capsys, limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+    other = spark.range(60).selectExpr("id AS k", "-id AS partner")
+    joined = skew.Lookup(other, ["k"]).join(lopsided, "left")
+    joined.explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == bool(limit)
+    assert joined.sort("id").collect() == lopsided.join(other, "k", "left").sort("id").collect()

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tractile.operators import proximity
 from tractile.operators.graph import connected_components
-from tractile.operators.skew import salted_join
-from tractile.workspace import materialize, materialize_with
+from tractile.operators.skew import salt, salted_join
+from tractile.workspace import materialize, materialize_with, spread
 
 # Two cubes with at most this many pairs of points are simply compared point by point.
 MAX_DIRECT_PAIRS = 1000
@@ -78,11 +78,16 @@ def _cluster_names(cores: DataFrame, metres: float, max_direct_pairs: int) -> Da
     )
 
     def confirmed(doubtful: DataFrame) -> DataFrame:
-        own = doubtful.join(cores.withColumnRenamed("cube", "a"), "a")
-        facing = own.where(f"{_box_gap('p', 'p', 'b_box')} <= {reach}")
-        other = cores.selectExpr("cube", *(f"p{k} AS q{k}" for k in _AXES))
-        near = F.expr(f"b = cube AND {proximity.chord_sql('p', 'q')} <= {reach}")
-        return facing.join(other, near, "left_semi").select("a", "b").distinct()
+        own = salted_join(cores.withColumnRenamed("cube", "a"), doubtful, ["a"], min_hot_rows=max_direct_pairs)
+        facing = materialize(spread(own.where(f"{_box_gap('p', 'p', 'b_box')} <= {reach}"), "x", "y"))
+        other = cores.selectExpr("cube AS b", *(f"p{k} AS q{k}" for k in _AXES))
+        # The points that face a crowded cube are dealt to many tasks, and each stops at its first partner.
+        facing, other, keys = salt(facing, other, ["b"], min_hot_rows=100)
+        near = [*(f"facing.{key} = other.{key}" for key in keys), f"{proximity.chord_sql('p', 'q')} <= {reach}"]
+        reaching = spread(facing, *keys).alias("facing").join(
+            other.alias("other"), F.expr(" AND ".join(near)), "left_semi"
+        )
+        return reaching.select("a", "b").distinct()
 
     links = pairs.where("sure").select("a", "b").union(confirmed(pairs.where("NOT sure AND NOT costly")))
     components = materialize(connected_components(links))

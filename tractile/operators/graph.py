@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tractile.kernels import ragged
 from tractile.operators.ranking import with_preceding
 from tractile.operators.skew import salted_join
-from tractile.workspace import materialize, materialize_with, store_pass
+from tractile.workspace import LoopState, materialize, materialize_with, spread
 
 LINKS_PER_BLOCK = 1_000_000
 
@@ -59,7 +59,7 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
     """
     links, size = materialize_with(links.select("a", "b"), n=F.expr("count(*)"))
     block_size = block_size_for(links, size["n"], links_per_block)
-    contractions = []
+    contractions, state = [], LoopState()
     for attempt in itertools.count():
         n_blocks = max(1, math.ceil(size["n"] / block_size))
         blocks = links.repartitionByRange(n_blocks, "a", "b") if n_blocks > 1 else links.coalesce(1)
@@ -74,7 +74,7 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
         for end in "ab":
             links = salted_join(links, roots.selectExpr(f"node AS {end}", f"root AS {end}_root"), [end])
         links = links.selectExpr("least(a_root, b_root) AS a", "greatest(a_root, b_root) AS b")
-        links, size = store_pass(links.where("a != b").distinct(), n=F.expr("count(*)"))
+        links, size = state.advance(links.where("a != b").distinct(), n=F.expr("count(*)"))
 
     for earlier in reversed(contractions):
         onward = roots.selectExpr("node AS root", "root AS last_root")
@@ -102,7 +102,8 @@ def _spread_in_block(block: pa.Table) -> pa.Table:
         np.minimum.at(label, target[better], offer[better])
         frontier = np.unique(target[better])
     hops, source_rank = np.divmod(label[label < given], len(sources))
-    return pa.table({"node": nodes[label < given], "hops": hops, "source": sources[source_rank]})
+    found_in = np.full(len(hops), block["block"][0].as_py())
+    return pa.table({"node": nodes[label < given], "hops": hops, "source": sources[source_rank], "found_in": found_in})
 
 
 def nearest_sources(
@@ -111,31 +112,36 @@ def nearest_sources(
     """``node``, ``hops`` and the smallest ``source`` at that distance, for all nodes that reach a source.
 
     ``sources`` has the column ``node``. ``places`` gives each ``node`` a sortable ``place`` that is
-    close for nodes near each other, so that a block holds a compact part of the graph.
+    close for nodes near each other, so that a block holds a compact part of the graph. A pass
+    searches only the blocks in which another block has just improved a node.
     """
-    links, size = materialize_with(links.selectExpr("a", "b", "0L AS block"), n=F.expr("count(*)"))
-    divided = size["n"] > links_per_block
-    if divided:
-        placed = links.join(places.selectExpr("node AS a", "place"), "a", "left")
-        ranked = with_preceding(placed, [], ["place", "a", "b"])
-        links = materialize(ranked.selectExpr("a", "b", f"preceding DIV {links_per_block} AS block"))
-
-    labels = materialize(sources.selectExpr("node", "0L AS hops", "node AS source").distinct())
+    links, size = materialize_with(links.select("a", "b"), n=F.expr("count(*)"))
+    ranked = with_preceding(links.join(places.selectExpr("node AS a", "place"), "a", "left"), [], ["place", "a", "b"])
+    block = f"preceding DIV {block_size_for(links, size['n'], links_per_block)} AS block"
+    links = materialize(ranked.selectExpr("a", "b", block))
+
+    # A label lists the blocks that have its node, and those among them that have yet to hear of it.
+    homes = links.selectExpr("explode(array(a, b)) AS node", "block").groupBy("node")
+    homes = homes.agg(F.expr("collect_set(block) AS blocks"))
+    starts = sources.selectExpr("node", "0L AS hops", "node AS source").distinct()
+    labels, state = homes.join(starts, "node", "full").selectExpr("*", "blocks AS unaware"), LoopState()
     while True:
-        ends = links
+        labels, progress = state.advance(labels, pending=F.expr("any(size(unaware) > 0)"))
+        if not progress["pending"]:
+            return labels.where("hops IS NOT NULL").select("node", "hops", "source")
+        # This has at most one row per block.
+        active = F.broadcast(labels.selectExpr("explode(unaware) AS block").distinct())
+        known = labels.where("hops IS NOT NULL").selectExpr("explode(blocks) AS block", "node", "hops", "source")
+        known, ends = known.join(active, "block", "left_semi").hint("merge"), links.join(active, "block", "left_semi")
         for end in "ab":
-            known = labels.selectExpr(f"node AS {end}", f"hops AS {end}_hops", f"source AS {end}_source")
-            ends = ends.join(known.hint("merge"), end, "left")
-        offers = ends.fillna(-1).groupBy("block").applyInArrow(_spread_in_block, "node long, hops long, source long")
-        best = (
-            labels.selectExpr("node", "hops", "source", "false AS improved")
-            .union(offers.selectExpr("*", "true"))
-            .groupBy("node")
-            .agg(F.expr("min(struct(hops, source)) AS best"), F.expr("any(improved) AS improved"))
-            .selectExpr("node", "best.*", "improved")
+            ends = ends.join(known.toDF("block", end, f"{end}_hops", f"{end}_source"), ["block", end], "left")
+        offers = spread(ends.fillna(-1), "block").groupBy("block")
+        offers = offers.applyInArrow(_spread_in_block, "node long, hops long, source long, found_in long")
+        best = offers.groupBy("node").agg(F.expr("min(struct(hops, source, found_in)) AS best"))
+        labels = labels.join(best, "node", "left").selectExpr(
+            "node",
+            "blocks",
+            "coalesce(best.hops, hops) AS hops",
+            "coalesce(best.source, source) AS source",
+            "array_remove(blocks, best.found_in) AS unaware",
         )
-        if not divided:
-            return best.drop("improved")
-        labels, progress = store_pass(best, improved=F.expr("any(improved)"))
-        if not progress["improved"]:
-            return labels.drop("improved")

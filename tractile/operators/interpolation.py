@@ -1,8 +1,9 @@
 """Filling unknown values on a graph so that each is the mean of its neighbours' (a harmonic function).
 
-Gaps, the connected groups of unknown nodes, are independent, and nearly all are small enough to be
-solved in one task, many at a time. A larger gap is divided into blocks, whose solutions then
-precondition a conjugate gradient iteration that runs as joins over the whole gap.
+Gaps, the connected groups of unknown nodes, are solved by conjugate gradients that run as joins. Each
+step is guided by exact solutions on two levels (Toselli and Widlund, 2005). Blocks of nearby nodes
+settle the detail, and a coarse copy of the gap, with clumps of nodes for nodes, carries values from
+block to block. Both are of bounded size. A gap that is a single block is done after one step.
 """
 
 import math
@@ -13,15 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractile.kernels import ragged
-from tractile.operators.graph import both_ways, connected_components
+from tractile.operators.graph import block_size_for, both_ways, connected_components
 from tractile.operators.ranking import with_preceding
 from tractile.operators.skew import salted_join
-from tractile.workspace import materialize, materialize_with, store_pass
+from tractile.workspace import LoopState, materialize, materialize_with, spread
 
-NODES_PER_BLOCK = 200_000
-# An iteration stops when its residual has fallen to a fraction of its start: for a gap in one block,
-# for a gap across blocks, and for a block that only has to guide one step of the latter.
-_SMALL_GAP_PRECISION, _LARGE_GAP_PRECISION, _GUIDE_PRECISION = 1e-14, 1e-11, 0.01
+NODES_PER_BLOCK = 20_000
+# The iteration ends when no node's correction exceeds this share of the largest known value beside its gap.
+TOLERANCE = 1e-11
+_BLOCK_PRECISION = 1e-14
 
 
 def fill_from_neighbours(nodes: DataFrame, links: DataFrame, nodes_per_block: int = NODES_PER_BLOCK) -> DataFrame:
@@ -50,64 +51,86 @@ def fill_from_neighbours(nodes: DataFrame, links: DataFrame, nodes_per_block: in
         .withColumn("gap", F.expr("coalesce(component, node)"))
     )
     gaps = equations.groupBy("gap").agg(*map(F.expr, ("count(*) AS size", "min(low) AS low", "max(high) AS high")))
-    gaps, sizes = materialize_with(gaps.where("low IS NOT NULL"), total=F.sum("size"), largest=F.max("size"))
-    system = salted_join(equations.drop("low", "high"), gaps, ["gap"])
-
-    n_buckets = max(1, math.ceil((sizes["total"] or 0) / nodes_per_block))
-    small = system.where(f"size <= {nodes_per_block}").selectExpr("*", f"pmod(xxhash64(gap), {n_buckets}) AS block")
-    solved = _solve_blocks(small, "pull", _SMALL_GAP_PRECISION)
-    if (sizes["largest"] or 0) > nodes_per_block:
-        large = with_preceding(system.where(f"size > {nodes_per_block}"), [], ["gap", "place", "node"])
-        solved = solved.union(_solve_across_blocks(large.selectExpr("*", f"preceding DIV {nodes_per_block} AS block")))
-    limited = solved.join(system.select("node", "low", "high"), "node")
-    return limited.selectExpr("node", "greatest(low, least(high, solution)) AS value")
-
-
-def _solve_across_blocks(system: DataFrame) -> DataFrame:
-    """``node`` and ``solution`` by flexible conjugate gradients (Notay, 2000), guided by rough block solutions."""
-    fixed = ["node", "block", "degree", "unknowns"]
-    state = materialize(system.selectExpr(*fixed, "0D AS value", "pull AS residual", "0D direction", "0D response"))
-    first_energy, curvature = None, 1.0
+    gaps, sizes = materialize_with(gaps.where("low IS NOT NULL"), total=F.expr("coalesce(sum(size), 0)"))
+    n_buckets = max(1, math.ceil(sizes["total"] / block_size_for(gaps, sizes["total"], nodes_per_block)))
+    ranked = with_preceding(salted_join(equations.drop("low", "high"), gaps, ["gap"]), ["gap"], ["place", "node"])
+    system = ranked.selectExpr(
+        *("node", "degree", "pull", "unknowns", "low", "high"),
+        f"xxhash64(gap, preceding DIV ceil(size / {nodes_per_block})) AS clump",
+        # Small blocks share a task.
+        f"pmod(hash(gap) + preceding DIV {nodes_per_block}, {n_buckets}) AS bucket",
+        f"pmod(hash(gap), {n_buckets}L) + {n_buckets} AS coarse_bucket",
+    )
+    return _solve(materialize(system)).selectExpr("node", "greatest(low, least(high, value)) AS value")
+
+
+def _solve(system: DataFrame) -> DataFrame:
+    """Add each node's ``value``, by conjugate gradients that sum once per step (Chronopoulos and Gear, 1989)."""
+    coarse, loop = materialize(_coarse_equations(system)), LoopState()
+    state = system.selectExpr("*", "0D AS value", "pull AS residual", "0D AS direction", "0D AS response")
+    energy, step = math.inf, 1.0
     while True:
-        state, sums = materialize_with(
-            state.join(_solve_blocks(state, "residual", _GUIDE_PRECISION), "node"),
-            energy=F.expr("sum(residual * solution)"),
-            overlap=F.expr("sum(response * solution)"),
+        state, sums = loop.advance(
+            _with_corrections(state, coarse),
+            energy=F.expr("sum(residual * correction)"),
+            curvature=F.expr("sum(effect * correction)"),
+            unsettled=F.expr(f"any(abs(correction) > {TOLERANCE} * greatest(abs(low), abs(high)))"),
         )
-        first_energy = first_energy or sums["energy"]
-        if sums["energy"] <= first_energy * _LARGE_GAP_PRECISION**2:
-            return state.selectExpr("node", "value AS solution")
-        state = state.withColumn("direction", F.col("solution") - F.col("direction") * (sums["overlap"] / curvature))
-        sent = state.selectExpr("explode(unknowns) AS node", "direction")
-        state = state.join(sent.groupBy("node").agg(F.expr("sum(direction) AS around")), "node")
-        state = state.withColumn("response", F.expr("degree * direction - around"))
-        state, product = store_pass(state, curvature=F.expr("sum(direction * response)"))
-        curvature = product["curvature"]
-        step = f"{sums['energy'] / curvature!r}D"
-        moved = (f"value + {step} * direction AS value", f"residual - {step} * response AS residual")
-        state = state.selectExpr(*fixed, *moved, "direction", "response")
-
-
-def _solve_blocks(system: DataFrame, right_side: str, precision: float) -> DataFrame:
-    def solve(block: pa.Table) -> pa.Table:
-        return _solve_block(block, precision)
-
-    rows = system.selectExpr("block", "node", "degree", "unknowns", f"{right_side} AS right_side")
-    return rows.groupBy("block").applyInArrow(solve, "node bigint, solution double")
-
-
-def _solve_block(block: pa.Table, precision: float) -> pa.Table:
-    """Solve a block's equations by conjugate gradients, taking nodes of other blocks as zero."""
-    block = block.sort_by("node")
-    node, degree, residual = (block[name].to_numpy() for name in ("node", "degree", "right_side"))
-    unknowns, offsets = ragged.unnest(block["unknowns"].combine_chunks())
+        if not sums["unsettled"]:
+            return state
+        memory, energy = sums["energy"] / energy, sums["energy"]
+        step = energy / (sums["curvature"] - memory * energy / step)
+        direction, response = F.col("correction") + memory * state.direction, F.col("effect") + memory * state.response
+        moved = {"value": state.value + step * direction, "residual": state.residual - step * response}
+        state = state.withColumns({"direction": direction, "response": response, **moved}).drop("correction", "effect")
+
+
+def _coarse_equations(system: DataFrame) -> DataFrame:
+    """The sums of the equations of each ``clump``, if all its nodes had one value."""
+    arcs = system.selectExpr("clump", "explode(unknowns) AS node").join(
+        system.selectExpr("node", "clump AS other"), "node"
+    )
+    couplings = arcs.groupBy("clump", "other").count().groupBy("clump")
+    couplings = couplings.agg(F.expr("sort_array(collect_list(struct(other, count))) AS around"))
+    degrees = system.groupBy("clump", "coarse_bucket").agg(F.expr("sum(degree) AS degree"))
+    return degrees.join(couplings, "clump", "left")
+
+
+def _with_corrections(state: DataFrame, coarse: DataFrame) -> DataFrame:
+    """Add the ``correction`` that the two levels propose for the residuals, and its ``effect`` on each equation."""
+    fine = state.selectExpr("bucket", "node", "degree", "unknowns", "transform(unknowns, other -> 1L)", "residual")
+    clumps = coarse.join(state.groupBy("clump").agg(F.expr("sum(residual) AS residual")), "clump")
+    clumps = clumps.selectExpr("coarse_bucket", "clump", "degree", "around.other", "around.count", "residual")
+    solved = salted_join(state, _solve_buckets(clumps).toDF("clump", "coarse"), ["clump"])
+    solved = solved.join(_solve_buckets(fine).toDF("node", "fine"), "node")
+    sent = solved.selectExpr(
+        f"struct({', '.join(state.columns)}, fine + coarse AS correction) AS row",
+        "posexplode(array_prepend(unknowns, node)) AS (position, receiver)",
+    )
+    own, effect = "first(IF(position = 0, row, NULL), true)", "sum(IF(position = 0, row.degree, -1) * row.correction)"
+    return sent.groupBy("receiver").agg(
+        F.expr(f"{own} AS row"), F.expr(f"{effect} AS effect")
+    ).select("row.*", "effect")
+
+
+def _solve_buckets(equations: DataFrame) -> DataFrame:
+    rows = equations.toDF("bucket", "node", "degree", "unknowns", "weights", "right_side")
+    return spread(rows, "bucket").groupBy("bucket").applyInArrow(_solve_bucket, "node bigint, solution double")
+
+
+def _solve_bucket(bucket: pa.Table) -> pa.Table:
+    """Solve a bucket's equations by conjugate gradients, taking nodes of other buckets as zero."""
+    bucket = bucket.sort_by("node")
+    node, degree, residual = (bucket[name].to_numpy() for name in ("node", "degree", "right_side"))
+    unknowns, offsets = ragged.unnest(bucket["unknowns"].combine_chunks())
     inside = np.isin(ragged.numbers(unknowns), node)
     row, column = ragged.owners(offsets)[inside], np.searchsorted(node, ragged.numbers(unknowns)[inside])
+    weight = ragged.numbers(bucket["weights"].combine_chunks().flatten())[inside].astype(float)
 
     solution, direction = np.zeros(len(node)), residual / degree
     energy = first = (residual * direction).sum()
-    while energy > first * precision**2:
-        response = degree * direction - np.bincount(row, direction[column], len(node))
+    while energy > first * _BLOCK_PRECISION**2:
+        response = degree * direction - np.bincount(row, weight * direction[column], len(node))
         step = energy / (direction * response).sum()
         solution, residual = solution + step * direction, residual - step * response
         energy, previous = (residual**2 / degree).sum(), energy

@@ -54,20 +54,38 @@ def materialize_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     return _measured(materialize(frame), metrics)
 
 
-def store(frame: DataFrame) -> DataFrame:
+def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Like :func:`materialize`, as Parquet: better for many narrow rows, and for readers of a few columns."""
-    path = new_folder(frame.sparkSession, "step")
+    path = path or new_folder(frame.sparkSession, "step")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def store_pass(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize_with`, for the state that a loop hands from pass to pass.
+class LoopState:
+    """Stores the frame that a loop hands from pass to pass, and frees the copy that it made in the pass before.
 
-    This writes Parquet. A checkpoint would keep its plan's estimated size, which every join multiplies,
+    It writes Parquet. A checkpoint would keep its plan's estimated size, which every join multiplies,
     so that after some twenty passes Spark would spend its time on numbers of millions of digits.
     """
-    return _measured(store(frame), metrics)
+
+    def __init__(self):
+        self._path: str | None = None
+
+    def advance(self, frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        """Like :func:`materialize_with`. The frame that the previous call returned can no longer be read."""
+        spark = frame.sparkSession
+        earlier, self._path = self._path, new_folder(spark, "pass")
+        stored = store(frame, self._path)
+        if earlier:
+            system, path = hadoop_path(spark, earlier)
+            system.delete(path, True)
+        return _measured(stored, metrics)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple:
+    """The file system and the path by which Spark reaches a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def _measured(stored: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
