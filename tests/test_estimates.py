@@ -61,8 +61,7 @@ def assert_median(points: np.ndarray, x: float, y: float, mean_distance: float):
     assert mean_distance == pytest.approx(means[0], abs=1e-12) and means[0] <= means.min() * (1 + 1e-8)
 
 
-@pytest.mark.parametrize("max_points", [3, 10_000])
-def test_medians_of_awkward_groups(spark, max_points):
+def test_medians_of_awkward_groups(spark):
     cloud = np.random.default_rng(14).normal(size=(2000, 2)) @ [1, 0.2j] - 90 + 40j
     groups = {
         "one": [5 + 5j] * 3,
@@ -76,7 +75,7 @@ def test_medians_of_awkward_groups(spark, max_points):
         (name, float(p.real), float(p.imag), n) for name, group in groups.items() for p, n in Counter(group).items()
     ]
     points = spark.createDataFrame(rows, "name string, x double, y double, weight long").coalesce(1)
-    found = geometric_medians(points, ["name"], max_points).collect()
+    found = geometric_medians(points, ["name"]).collect()
     assert {row.name: row.weight for row in found} == {name: len(group) for name, group in groups.items()}
     for row in found:
         assert_median(np.array(groups[row.name]), row.x, row.y, row.mean_distance)
@@ -109,13 +108,15 @@ def least_spread(values: list[float], n_classes: int) -> float:
     return best[-1]
 
 
-def test_class_limits_of_binned_groups_are_nearly_optimal(spark):
+@pytest.mark.parametrize("n_bins", [128, 50_000])
+def test_class_limits_are_nearly_optimal_however_few_bins_they_start_from(spark, n_bins):
     chance = np.random.default_rng(15)
     groups = {"even": chance.random(900), "huddled": [*chance.normal(0.5, 1e-4, 900), 0, 1], "few": [0.2, 0.2, 0.7]}
+    groups["one"] = [0.3, 0.3]
     rows = spark.createDataFrame(
         [(name, float(v)) for name, values in groups.items() for v in values], "g string, v double"
     )
-    for name, limits in class_limits(rows.coalesce(1), "g", "v", 5, n_bins=128).collect():
+    for name, limits in class_limits(rows.coalesce(1), "g", "v", 5, n_bins).collect():
         classes = [[v for v in groups[name] if low <= v <= high] for low, high in limits]
         assert len(classes) == min(5, len(set(groups[name]))) and sum(map(len, classes)) == len(groups[name])
         assert spread_within(classes) <= 1.01 * least_spread(groups[name], 5) + 1e-12

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tractile.functions import text
 from tractile.operators import counts
 from tractile.operators.point_join import ShapeIndex
+from tractile.operators.ranking import with_preceding
 from tractile.operators.skew import salted_join
 from tractile.sources.inputs import Inputs
 from tractile.sources.table import Table
@@ -18,15 +19,13 @@ from tractile.workspace import materialize, new_folder
 
 # One address in this many is held out of training, to measure the model by.
 HOLD_OUT_EVERY = 5
-# A street is searched in stretches of this many house numbers, which bounds the work of one task.
-NUMBERS_PER_STRETCH = 10_000
 
 _BUILDING = ["place", "number", "zip", "town"]
 _WIDER_PLACES = "array(concat('zip ', zip), concat('town ', town), 'anywhere')"
 
 
 def with_building(addresses: DataFrame) -> DataFrame:
-    """Add the ``place`` (a stretch of street), house ``number``, ``zip`` and ``town`` of a normalised ``address``."""
+    """Add the ``place`` (street and town), house ``number``, ``zip`` and ``town`` of a normalised ``address``."""
     # Addresses read "number street[ apt n], town, state zip", perhaps followed by a note after a semicolon.
     parts = addresses.selectExpr("*", "split(substring_index(address, ';', 1), ',', 3) AS parts")
     street = "trim(substring_index(trim(LEADING '0123456789' FROM parts[0]), ' apt ', 1))"
@@ -35,7 +34,7 @@ def with_building(addresses: DataFrame) -> DataFrame:
         "bigint(concat('0', regexp_extract(parts[0], '^([0-9]{1,18})'))) AS number",
         "coalesce(trim(get(parts, 1)), '') AS town",
         r"regexp_extract(coalesce(get(parts, 2), ''), r'\b([a-z0-9][0-9]{4})\b') AS zip",
-        f"concat_ws(',', {street}, town, number DIV {NUMBERS_PER_STRETCH}) AS place",
+        f"concat_ws(',', {street}, town) AS place",
     )
 
 
@@ -56,17 +55,17 @@ def predict_tracts(addresses: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_tract`` to rows from :func:`with_building`."""
     asked = addresses.select(*_BUILDING).distinct()
     street = asked.unionByName(model.where("number IS NOT NULL"), allowMissingColumns=True)
-    known = "last(IF(tract IS NULL, NULL, struct(number, zip, tract)), true) OVER (PARTITION BY place ORDER BY"
+    # Known buildings are numbered along their street, so that any other lies between two consecutive ones.
+    street = street.selectExpr("*", "tract IS NULL AS is_asked")
+    street = materialize(
+        with_preceding(street, ["place"], ["number", "zip", "is_asked"], weight="bigint(NOT is_asked)")
+    )
+    known = street.where("NOT is_asked").selectExpr("place", "preceding AS position", "struct(number, zip, tract) AS k")
+    sides = street.where("is_asked").selectExpr(*_BUILDING, "explode(array(preceding - 1, preceding)) AS position")
     # Of the known buildings on either side, one with the same ZIP code wins, then the nearer.
-    options = (f"IF({k} IS NULL, NULL, struct({k}.zip != zip, abs({k}.number - number), {k}.tract))" for k in "ab")
+    best = "min(IF(k IS NULL, NULL, struct(k.zip != zip, abs(k.number - number), k.tract))).tract AS predicted_tract"
     on_street = materialize(
-        street.selectExpr(
-            "*",
-            f"{known} number, zip, tract DESC ROWS UNBOUNDED PRECEDING) AS a",
-            f"{known} number DESC, zip DESC, tract DESC ROWS UNBOUNDED PRECEDING) AS b",
-        )
-        .where("tract IS NULL")
-        .selectExpr(*_BUILDING, f"least({', '.join(options)}).tract AS predicted_tract")
+        salted_join(sides, known, ["place", "position"], "left").groupBy(*_BUILDING).agg(F.expr(best))
     )
     unknown = on_street.where("predicted_tract IS NULL")
     unknown = unknown.selectExpr(*_BUILDING, f"posexplode({_WIDER_PLACES}) AS (rank, wider)")

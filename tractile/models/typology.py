@@ -1,5 +1,7 @@
 """Housing types of block groups, by k-means that gives the same result on every run."""
 
+import json
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,9 +15,10 @@ from tractile.sources.inputs import Inputs
 from tractile.workspace import materialize_with, new_folder, spread
 
 TYPE_TRAITS = ("renter_share", "vacancy_share", "log_rent", "log_density")
-# Starting means are the best of several tries on a bounded sample. All rows then refine them,
-# until fewer than this share would still change type.
-SAMPLE_SIZE, TRIES, SETTLED_SHARE = 5000, 16, 0.002
+# Starting means are tried on a summary of all rows: their sums in cells of about a third of a standard
+# deviation, and wider ones far out. The try that fits all rows best is refined on all rows, until
+# fewer than the settled share of them would still change type.
+CELLS_PER_DEVIATION, TRIES, SETTLED_SHARE = 3, 16, 0.002
 
 Centres = list[list[float]]
 
@@ -36,7 +39,7 @@ def area_typology(spark: SparkSession, data_dir: str, output: str | None = None,
     scaled = (f"coalesce(try_divide({name} - ({m!r}D), {s!r}D), 0D) AS {name}" for name, (m, s) in scaling.items())
     rows = areas.selectExpr("gid", "geoid", *scaled)
 
-    centres, types = _refine(rows, _starting_means(rows, n_types))
+    centres, types = _refine(rows, _starting_means(rows, n_types), n_types)
     types.sort(key=lambda each: each.first_gid)
     model = {
         "scaling": {name: {"mean": mean, "deviation": deviation} for name, (mean, deviation) in scaling.items()},
@@ -49,7 +52,7 @@ def area_typology(spark: SparkSession, data_dir: str, output: str | None = None,
         for number, each in enumerate(types, 1)
     )
     chosen = f"CASE centre {outcomes} END" if types else "struct(0 AS area_type, 0D AS distance)"
-    typed = rows.selectExpr("*", f"{_nearest(centres)} AS centre").selectExpr("gid", "geoid", f"{chosen} AS chosen")
+    typed = rows.selectExpr("*", f"{_nearest(centres)}.i AS centre").selectExpr("gid", "geoid", f"{chosen} AS chosen")
     return typed.selectExpr("gid", "geoid", "chosen.*")
 
 
@@ -58,53 +61,67 @@ def _squared_distance(centre: list[float]) -> str:
 
 
 def _nearest(centres: Centres) -> str:
-    options = ", ".join(f"struct({_squared_distance(centre)} AS d, {i} AS i)" for i, centre in enumerate(centres))
-    return f"array_min(array({options})).i" if centres else "0"
+    """SQL for the squared distance ``d`` to the nearest centre, and its number ``i``."""
+    options = [f"struct({_squared_distance(centre)} AS d, {i} AS i)" for i, centre in enumerate(centres)]
+    return f"array_min(array({', '.join(options) or 'struct(0D AS d, 0 AS i)'}))"
+
 
+def _refine(rows: DataFrame, centres: Centres, n_types: int) -> tuple[Centres, list[Row]]:
+    """Lloyd's iteration. Gives the centres that divide the rows, and each part's mean and first gid.
 
-def _refine(rows: DataFrame, centres: Centres) -> tuple[Centres, list[Row]]:
-    """Lloyd's iteration. Gives the centres that divide the rows, and each part's mean and first gid."""
+    While types are lacking and some type has different rows, its outermost row founds a new one.
+    """
+    traits = f"array({', '.join(TYPE_TRAITS)})"
     earlier_centres, earlier_types = centres, None
     while True:
         types = (
-            rows.selectExpr("*", f"{_nearest(centres)} AS centre", f"{_nearest(earlier_centres)} AS earlier")
-            .groupBy("centre")
+            rows.selectExpr("*", f"{_nearest(centres)} AS nearest", f"{_nearest(earlier_centres)}.i AS earlier")
+            .groupBy(F.expr("nearest.i AS centre"))
             .agg(
                 F.expr(f"array({', '.join(f'avg({name})' for name in TYPE_TRAITS)}) AS mean"),
                 F.expr("min(gid) AS first_gid"),
                 F.expr("count(*) AS n"),
-                F.expr("count_if(centre != earlier) AS n_moved"),
+                F.expr("count_if(nearest.i != earlier) AS n_moved"),
+                F.expr(f"IF(min({traits}) < max({traits}), max(struct(nearest.d, {traits} AS at)), NULL) AS outermost"),
             )
             .collect()
         )
         n_rows, n_moved = sum(each.n for each in types), sum(each.n_moved for each in types)
-        if earlier_types is not None and (n_moved <= SETTLED_SHARE * n_rows or len(types) < len(earlier_types)):
+        if earlier_types is not None and n_moved <= SETTLED_SHARE * n_rows:
             return earlier_centres, earlier_types
-        earlier_centres, earlier_types = centres, types
-        centres = [each.mean for each in sorted(types)]
+        founders = sorted(filter(None, (each.outermost for each in types)), reverse=True)[: n_types - len(types)]
+        earlier_centres, earlier_types = centres, None if founders else types
+        centres = [each.mean for each in sorted(types)] + [founder.at for founder in founders]
 
 
 def _starting_means(rows: DataFrame, n_types: int) -> Centres:
-    # Priority sampling (Duffield, Lund and Thorup, 2007) keeps rows of traits that many areas share.
-    distinct = rows.groupBy(*TYPE_TRAITS).agg(F.expr("count(*) AS n"), F.expr("min(gid) AS gid"))
-    priority = f"n / (shiftrightunsigned(xxhash64(gid), 11) + 1) * {2**53}D AS priority"
-    sample = distinct.selectExpr("*", priority).orderBy(F.desc("priority"), "gid").limit(SAMPLE_SIZE)
-
-    def one_try(drawn: pa.Table) -> pa.Table:
-        drawn, attempt = drawn.sort_by("gid"), drawn["attempt"][0].as_py()
-        points, weight = np.column_stack([drawn[name].to_numpy() for name in TYPE_TRAITS]), drawn["n"].to_numpy()
-        if len(drawn) == SAMPLE_SIZE:
-            weight = np.maximum(weight, drawn["priority"].to_numpy().min())
-        cost, means = _k_means(points, weight, n_types, np.random.default_rng(attempt))
-        return pa.table({"cost": [round(cost, 9)], "attempt": [attempt], "means": [means.tolist()]})
-
-    tries = spread(sample.selectExpr("*", f"explode(sequence(1, {TRIES})) AS attempt"), "attempt")
-    results = tries.groupBy("attempt").applyInArrow(one_try, "cost double, attempt long, means array<array<double>>")
-    return min(results.collect(), default=(0, 0, []))[2]
-
-
-def _k_means(points: np.ndarray, weight: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """Mean squared distance and means after k-means++ seeding (Arthur and Vassilvitskii, 2007)."""
+    cells = rows.groupBy(*(F.expr(f"floor(asinh({name}) * {CELLS_PER_DEVIATION})") for name in TYPE_TRAITS))
+    summary = cells.agg(
+        *(F.avg(name).alias(name) for name in TYPE_TRAITS), F.expr("count(*) n"), F.expr("min(gid) gid")
+    )
+
+    def one_try(sums: pa.Table) -> pa.Table:
+        sums, attempt = sums.sort_by("gid"), sums["attempt"][0].as_py()
+        points = np.column_stack([sums[name].to_numpy() for name in TYPE_TRAITS])
+        means = _k_means(points, sums["n"].to_numpy(), n_types, np.random.default_rng(attempt))
+        return pa.table({"attempt": [attempt], "means": [means.tolist()]})
+
+    copies = summary.selectExpr(*TYPE_TRAITS, "n", "gid", f"explode(sequence(1, {TRIES})) AS attempt")
+    tried = spread(copies, "attempt").groupBy("attempt").applyInArrow(
+        one_try, "attempt long, means array<array<double>>"
+    )
+    gap = " + ".join(f"({name} - mean[{k}]) * ({name} - mean[{k}])" for k, name in enumerate(TYPE_TRAITS))
+    tries = [each.means for each in sorted(tried.collect())]
+    costs = (
+        rows.select("*", F.posexplode(F.from_json(F.lit(json.dumps(tries)), "array<array<array<double>>>")))
+        .groupBy("pos")
+        .agg(F.expr(f"round(avg(array_min(transform(col, mean -> {gap}))), 9) AS cost"))
+    )
+    return tries[costs.orderBy("cost", "pos").first().pos] if tries else []
+
+
+def _k_means(points: np.ndarray, weight: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """The means that Lloyd's iteration reaches after k-means++ seeding (Arthur and Vassilvitskii, 2007)."""
     seeds, gap = [], np.ones(len(points))
     while len(seeds) < k and gap.any():
         seeds.append(points[random.choice(len(points), p=weight * gap / (weight * gap).sum())])
@@ -114,7 +131,7 @@ def _k_means(points: np.ndarray, weight: np.ndarray, k: int, random: np.random.G
         gaps = ((points[:, None] - means) ** 2).sum(axis=2)
         cost, before = float(np.average(gaps.min(axis=1), weights=weight)), cost
         if cost >= before * (1 - 1e-5):
-            return cost, means
+            return means
         nearest = gaps.argmin(axis=1)
         for i in np.unique(nearest):
             means[i] = np.average(points[nearest == i], axis=0, weights=weight[nearest == i])

@@ -6,43 +6,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractile.kernels import ragged
-from tractile.operators.ranking import with_preceding
 from tractile.operators.skew import salted_join
 from tractile.workspace import materialize, materialize_with
 
-BINS_PER_GROUP = 50_000
+BINS_PER_PASS = 50_000
+# By how much the classes' sum of squares may exceed the least possible.
+MAX_EXCESS = 0.01
 
 
-def class_limits(rows: DataFrame, by: str, value: str, n_classes: int, n_bins: int = BINS_PER_GROUP) -> DataFrame:
+def class_limits(rows: DataFrame, by: str, value: str, n_classes: int, n_bins: int = BINS_PER_PASS) -> DataFrame:
     """Per group, ``classes``: the ``low`` and ``high`` value of each class, in ascending order.
 
-    The classes have the least sum of squared differences from their means. That is exact for groups
-    of up to ``n_bins`` distinct values. Larger groups are first reduced to bins that each hold at most
-    one ``n_bins``-th of their distinct values and of their range, and limits fall between bins.
+    The values are summed into ``n_bins`` even bins, and the bins are divided as well as they can be. Bins
+    that are too coarse are then split, until the sum of squared differences from the class means is
+    proven to lie within ``MAX_EXCESS`` of the least that any division of the values has.
     """
-    values = materialize(rows.groupBy(by, F.expr(f"{value} AS value")).agg(F.expr("count(*) AS n")))
-    low, high = F.expr("min(value) AS low"), F.expr("max(value) AS high")
-    spans, largest = materialize_with(values.groupBy(by).agg(F.expr("count(*) AS size"), low, high), size=F.max("size"))
-    bins = values.selectExpr(by, "value AS low", "value AS high", "value AS mean", "n")
-    if (largest["size"] or 0) > n_bins:
-        by_rank = F.expr(f"preceding * {n_bins} DIV size")
-        by_range = F.expr(f"floor(try_divide(value - low, high - low) * {n_bins})")
-        bins = (
-            with_preceding(salted_join(values, spans, [by]), [by], ["value"])
-            .groupBy(by, by_rank, by_range)
-            .agg(low, high, F.expr("sum(value * n) / sum(n) AS mean"), F.expr("sum(n) AS n"))
-        )
+    values = rows.selectExpr(by, f"{value} AS value", "'' AS bin")
+    extent = F.expr("min(value) AS low"), F.expr("max(value) AS high")
+    moments = "count(*) AS n", "avg(value) AS mean", "var_pop(value) * count(*) AS spread"
+    bins = values.groupBy(by, "bin").agg(*extent, F.lit(n_bins).alias("n_parts"))
 
     def divide(group: pa.Table) -> pa.Table:
         group = group.sort_by("low")
-        starts = _best_starts(group["mean"].to_numpy(), group["n"].to_numpy(), min(n_classes, len(group)))
-        lows, highs = group["low"].to_pylist(), group["high"].to_pylist()
-        classes = [{"low": lows[start], "high": highs[stop - 1]} for start, stop in zip(starts, starts[1:])]
-        limits = pa.list_(pa.struct({"low": pa.float64(), "high": pa.float64()}))
-        return pa.table({by: group[by][:1], "classes": pa.array([classes], limits)})
-
-    schema = f"{by} {rows.schema[by].dataType.simpleString()}, classes array<struct<low:double,high:double>>"
-    return bins.select(by, "low", "high", "mean", "n").groupBy(by).applyInArrow(divide, schema)
+        low, high, mean, n, spread = (group[name].to_numpy() for name in ("low", "high", "mean", "n", "spread"))
+        classes = ragged.owners(np.array(_best_starts(mean, n, min(n_classes, len(group)))))
+        coarse = _too_coarse(classes, mean, n, spread * (low < high))
+        n_parts = np.where(coarse, max(2, n_bins // max(coarse.sum(), 1)), 1)
+        return pa.table(
+            {name: group[name] for name in (by, "bin", "low", "high")} | {"class": classes, "n_parts": n_parts}
+        )
+
+    schema = f"{by} {dict(rows.dtypes)[by]}, bin string, low double, high double, class long, n_parts long"
+    part = "coalesce(least(floor(try_divide(value - low, high - low) * n_parts), n_parts - 1), 0)"
+    while True:
+        values = salted_join(values, bins, [by, "bin"]).selectExpr(by, "value", f"concat(low, '/', {part}) AS bin")
+        values = materialize(values)
+        summed = values.groupBy(by, "bin").agg(*extent, *map(F.expr, moments))
+        divided = summed.groupBy(by).applyInArrow(divide, schema)
+        bins, found = materialize_with(divided, coarse=F.expr("any(n_parts > 1)"))
+        if not found["coarse"]:
+            classes = bins.groupBy(by, "class").agg(F.expr("min(low) AS low"), F.expr("max(high) AS high")).groupBy(by)
+            return classes.agg(F.expr("sort_array(collect_list(struct(low, high))) AS classes"))
+
+
+def _too_coarse(classes: np.ndarray, mean: np.ndarray, n: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """The bins to split: none if the best ``classes`` of the bins are good enough for the values too.
+
+    Moving every value to its bin's mean changes the root of any division's sum of squares by at most the
+    root of the bins' own ``spread``. That gives a lower bound for the best division of the values.
+    """
+    class_mean = np.bincount(classes, n * mean) / np.bincount(classes, n)
+    between, within = (n * (mean - class_mean[classes]) ** 2).sum(), spread.sum()
+    least = max(between**0.5 - within**0.5, 0) ** 2
+    return (between + within > (1 + MAX_EXCESS) * least) & (spread > 0) & (spread >= spread.mean() / 2)
 
 
 def _best_starts(mean: np.ndarray, weight: np.ndarray, n_classes: int) -> list[int]:

@@ -1,7 +1,6 @@
 """Merging linked nodes into many small, connected zones that each reach a minimum weight."""
 
 import heapq
-import math
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,8 +12,6 @@ from tractile.operators.skew import salted_join
 from tractile.workspace import materialize, materialize_with
 
 NODES_PER_BLOCK = 50_000
-# Small regions share a task, about this many nodes at a time.
-_NODES_PER_BUCKET = 2_000
 
 
 def build_zones(nodes: DataFrame, links: DataFrame, minimum: int, nodes_per_block: int = NODES_PER_BLOCK) -> DataFrame:
@@ -22,18 +19,14 @@ def build_zones(nodes: DataFrame, links: DataFrame, minimum: int, nodes_per_bloc
 
     ``nodes`` has ``node``, a ``weight``, a ``region`` that no zone leaves and a sortable ``place``
     that is close for nodes near each other. A zone is lighter than ``minimum`` only if it is a whole
-    connected group of its region. Large regions are zoned in blocks, and what is left over at the
-    edges of blocks is then joined up across them. The same input gives the same zones.
+    connected group of its region. Each region is zoned in blocks of its own nodes, and what is left over
+    at the edges of blocks is then joined up across them. A region's zones depend on nothing outside it.
     """
     nodes = materialize(nodes)
     arcs = both_ways(links).join(nodes.select("node", "region"), "node")
     arcs = arcs.join(nodes.selectExpr("node AS neighbour", "region"), ["neighbour", "region"]).drop("region")
-    total, largest = nodes.groupBy("region").count().selectExpr("sum(count)", "max(count)").first()
-    if (largest or 0) <= nodes_per_block:
-        bucket = f"pmod(xxhash64(region), {math.ceil((total or 1) / _NODES_PER_BUCKET)})"
-        return _zone_blocks(nodes.selectExpr("node", "weight", f"{bucket} AS block"), arcs, minimum)
-    arcs, ranked = materialize(arcs), with_preceding(nodes, [], ["region", "place", "node"])
-    blocks = ranked.selectExpr("node", "weight", f"preceding DIV {nodes_per_block} AS block")
+    arcs, ranked = materialize(arcs), with_preceding(nodes, ["region"], ["place", "node"])
+    blocks = ranked.selectExpr("node", "weight", "region", f"preceding DIV {nodes_per_block} AS block")
     return _join_leftovers(materialize(_zone_blocks(blocks, arcs, minimum)), arcs, minimum)
 
 
@@ -45,7 +38,7 @@ def _zone_blocks(blocks: DataFrame, arcs: DataFrame, minimum: int) -> DataFrame:
 
     return (
         blocks.join(arcs.groupBy("node").agg(F.expr("collect_list(neighbour) AS around")), "node", "left")
-        .groupBy("block")
+        .groupBy("region", "block")
         .applyInArrow(zone_block, "node bigint, weight bigint, zone bigint, zone_weight bigint")
     )
 
