@@ -6,7 +6,8 @@ import pytest
 
 from tests.drawing import box, layer, plain
 from tests.shapefiles import dataset, dbf_bytes, shp_bytes, write_files
-from tractile.plans import layer_exports, loads
+from tests.town import TABLES
+from tractile.plans import area_exports, layer_exports, loads
 from tractile.sources import filing_csv
 from tractile.sources.layer_store import read_layer, to_wgs84, write_layer
 from tractile.sources.table import Table
@@ -182,3 +183,37 @@ def test_a_window_reads_only_the_stored_data_near_it(spark, tmp_path):
 def test_other_coordinate_systems_are_refused(spark):
     with pytest.raises(Exception, match="Cannot bring SRID 3857"):
         to_wgs84(spark.range(1).selectExpr("3857 AS srid")).collect()
+
+
+AWKWARD_NAMES = ["_mine", ".hidden", "_old/x", "req 10:30", "list.gz", "a[1]*{b}"]
+
+
+def test_shapefiles_load_under_any_name(spark, tmp_path):
+    files = {path: content for name in AWKWARD_NAMES for path, content in dataset(name, [[SHELL]], ONE_ROW).items()}
+    files |= dataset("hollow", [], []) | {"hollow.dbf": b""} | dataset("coded", [], []) | {"coded.cpg": b"KLINGON"}
+    folder = write_files(tmp_path / "_incoming", files)
+    assert {
+        row.dataset for row in loads.load_shapefile_layer(spark, folder, "t", str(tmp_path)).collect()
+    } == {*AWKWARD_NAMES}
+    assert dict(Table(spark, f"{tmp_path}/t_quarantine").read().collect()) == {"hollow": "damaged", "coded": "damaged"}
+    assert {row.dataset for row in layer_exports.convert_shapefiles(spark, folder).collect()} == {*AWKWARD_NAMES}
+
+
+def test_key_lists_are_read_under_any_name_and_an_empty_one_gets_a_document(spark, write_tables, tmp_path):
+    folder = write_files(tmp_path / "in", {f"state/{name}": b"AA" for name in AWKWARD_NAMES} | {"state/empty": b""})
+    data = write_tables(**TABLES)
+    assert sorted(loads.resolve_key_files(spark, data, folder).collect()) == [
+        (name, "AA", "state", 1, 1) for name in sorted(AWKWARD_NAMES)
+    ]
+    assert area_exports.state_features(
+        spark, data, str(tmp_path / "out"), key_files=f"{folder}/state/empty"
+    ).count() == 0
+    assert json.loads((tmp_path / "out/empty.geojson").read_bytes())["features"] == []
+
+
+def test_geojson_loads_under_any_name_but_that_of_a_draft(spark, tmp_path):
+    document = b'{"type":"FeatureCollection","features":[\n{"type":"Feature","id":"1","geometry":null}\n]}'
+    drafts = [f"_{'0' * 32}.draft", f"a/_drafts-{'f' * 32}/b"]
+    folder = write_files(tmp_path / "in", dict.fromkeys(AWKWARD_NAMES + drafts, document) | {"empty": b""})
+    assert loads.load_geojson_layer(spark, folder, "t", "city string", str(tmp_path)).count() == len(AWKWARD_NAMES)
+    assert Table(spark, f"{tmp_path}/t_quarantine").read().collect() == [("empty", "not_a_feature_collection")]

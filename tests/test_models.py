@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.compare import run_sql
+from tests.drawing import block_group, box
 from tractile.models import address_tracts, filing_models, typology
 from tractile.sources.table import Table
 from tractile.statements import statement
@@ -122,3 +123,41 @@ def test_tracts_are_predicted_for_held_out_addresses(spark, data_dir, tmp_path):
     assert np.mean([row.predicted_tract == row.true_tract for row in found if row.held_out and row.true_tract]) >= 0.8
     unseen = address_tracts.with_building(spark.sql("SELECT 'nowhere' AS address"))
     assert address_tracts.predict_tracts(unseen, Table(spark, str(tmp_path)).read()).first().predicted_tract
+
+
+def test_the_forecast_also_beats_last_year_in_a_back_test(spark, data_dir):
+    found = np.log1p(filing_models.filing_count_forecast(spark, data_dir, years=range(2015, 2020)).toPandas())
+    assert np.linalg.norm(found.forecast - found.n_2019) <= 0.95 * np.linalg.norm(found.n_2018 - found.n_2019)
+
+
+def test_a_year_without_records_is_skipped_and_a_model_can_be_saved_again(spark, read_rows, with_changed, tmp_path):
+    without = [row for row in read_rows("eviction_cases") if (row["filing_date"] or date.max).year != 2022]
+    for cases in ([], without):
+        found = np.log1p(
+            filing_models.filing_count_forecast(spark, with_changed(eviction_cases=cases), str(tmp_path)).toPandas()
+        )
+        assert PipelineModel.load(str(tmp_path)).stages[1].coefficients.norm(1) > 0 or not cases
+    assert np.linalg.norm(found.forecast - found.n_2023) <= 0.7 * np.linalg.norm(found.n_2023)
+
+
+def test_rare_types_are_found_among_many_areas(spark, write_tables):
+    rents = [400, 800, 1600, 3200] * 2000 + [25, 50_000] * 3
+    codes = {"statefp": "55", "countyfp": "025"}
+    counts = {"block_group": 1, "owner_count": 5, "renter_count": 5, "vacant_count": 1}
+    data = write_tables(
+        block_groups=[block_group(k, [[box(0, 0, 1, 1)]]) for k in range(len(rents))],
+        tracts=[codes | {"tractce": f"{k:04d}00", "name": str(k)} for k in range(len(rents))],
+        housing_census=[
+            codes | counts | {"tract": str(k), "median_rent": rent + k % 7} for k, rent in enumerate(rents)
+        ],
+    )
+    found = typology.area_typology(spark, data).orderBy("gid").collect()
+    assert [row.area_type for row in found] == [1, 2, 3, 4] * 2000 + [5, 6] * 3
+
+
+def test_the_nearest_house_is_found_at_any_number(spark):
+    known = spark.sql("VALUES ('1 a st, b', 'low'), ('10001 a st, b', 'high') AS known(address, tract)")
+    model = address_tracts.fit_tract_model(address_tracts.with_building(known))
+    asked = address_tracts.with_building(spark.sql("VALUES ('9999 a st, b'), ('4000 a st, b') AS asked(address)"))
+    found = address_tracts.predict_tracts(asked, model).select("number", "predicted_tract")
+    assert dict(found.collect()) == {9999: "high", 4000: "low"}

@@ -1,15 +1,19 @@
 import json
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.shapefiles import write_files
+from tractile.sources import files as files_module
 from tractile.sources import table as table_module
 from tractile.sources.documents import RECORD_ARRAY, write_documents
-from tractile.sources.files import Folder, file_name, read_binary_files, write_binary_files
+from tractile.sources.files import Folder, file_name, list_files, read_binary_files, read_lines, write_binary_files
 from tractile.sources.table import Table
-from tractile.workspace import shared_folder, store_pass
+from tractile.workspace import LoopState, shared_folder
 
 
 @pytest.fixture
@@ -87,12 +91,32 @@ def test_replayed_batches_and_failed_writes_change_nothing(spark, tmp_path):
     assert (table.read().count(), earlier.count()) == (0, 2)
 
 
-def test_size_estimates_do_not_compound_over_the_passes_of_a_loop(spark, capsys):
-    state = spark.range(100)
+def test_loops_keep_one_pass_and_their_size_estimates_do_not_compound(spark, capsys):
+    state, loop, files = spark.range(100), LoopState(), []
     for _ in range(4):
-        state, size = store_pass(state.join(state.selectExpr("id"), "id"), n=F.count("*"))
+        state, size = loop.advance(state.join(state.selectExpr("id"), "id"), n=F.count("*"))
+        files.append(Path(urlparse(state.inputFiles()[0]).path))
     state.explain("cost")
     assert size == {"n": 100} and re.search(r"sizeInBytes=[0-9.]+ (B|KiB)", capsys.readouterr().out)
+    assert [file.exists() for file in files] == [False, False, False, True]
+
+
+def test_a_new_edition_sets_the_last_one_aside_and_nothing_else(spark, tmp_path):
+    (tmp_path / "_notes").write_text("mine")
+    for text in ("first", "second"):
+        with Folder(spark, str(tmp_path)).new_edition() as draft:
+            spark.sql(f"SELECT '{text}'").write.text(draft)
+    with pytest.raises(Exception, match="boom"), Folder(spark, str(tmp_path)).new_edition() as draft:
+        spark.sql("SELECT string(raise_error('boom'))").write.text(draft)
+    assert spark.read.text(str(tmp_path)).collect() == [("second",)] and (tmp_path / "_notes").exists()
+
+
+@pytest.mark.parametrize("split_bytes", [1, 3, 100])
+def test_lines_are_read_once_however_files_are_split(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(files_module, "SPLIT_BYTES", split_bytes)
+    folder = write_files(tmp_path, {"a": b"ab\n\ncdefgh\ni", "_b/c": b"x\n", "empty": b""})
+    lines = read_lines(folder, list_files(spark, folder)).orderBy("path", "place").drop("place").collect()
+    assert lines == [("_b/c", b"x"), ("a", b"ab"), ("a", b""), ("a", b"cdefgh"), ("a", b"i"), ("empty", b"")]
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -1,6 +1,5 @@
 """The byte layout of polygon shapefiles (ESRI, 1998) and of their dBASE attribute tables."""
 
-import codecs
 import math
 import struct
 from typing import NamedTuple
@@ -71,12 +70,13 @@ def attribute_records(content: bytes) -> tuple[list[Field], list[bytes]]:
     return fields, [content[start : start + record_bytes] for start in range(header_bytes, end, record_bytes)]
 
 
-def codec_name(declared: str | None) -> str:
-    """The Python codec for the text of a .cpg file; UTF-8 if there is none or it is unknown."""
+def codec_name(declared: str | None) -> str | None:
+    """The Python codec for the text of a .cpg file: UTF-8 if there is none, and None if it is unknown."""
+    name = (declared or "").strip("\ufeff \t\r\n").removeprefix("ANSI ") or "utf-8"
     try:
-        return codecs.lookup((declared or "utf-8").strip()).name
+        return name if b"a".decode(name) == "a" else None
     except (LookupError, ValueError):
-        return "utf-8"
+        return None
 
 
 def attribute_value(record: bytes, field: Field, codec: str) -> str | int | float | bool | None:

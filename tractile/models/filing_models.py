@@ -16,6 +16,7 @@ from tractile.models.traits import TRAITS, filled_traits, with_traits
 from tractile.operators.batches import batch_column
 from tractile.operators.counts import RECORDED_YEARS, REPORTING_YEARS
 from tractile.plans.common import HOUSING, rented_areas, with_census_and_filings
+from tractile.sources.files import Folder
 from tractile.sources.inputs import Inputs
 from tractile.workspace import materialize_with, new_folder
 
@@ -40,7 +41,8 @@ _SINGULAR = 1e-11
 
 def _fit(learner: Estimator, rows: DataFrame, features: list[str], path: str) -> PipelineModel:
     model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), learner]).fit(rows)
-    model.save(path)
+    with Folder(rows.sparkSession, path).new_edition() as draft:
+        model.save(draft)
     return model
 
 
@@ -48,15 +50,22 @@ def _named(features: dict[str, str]) -> list[str]:
     return [f"{sql} AS {name}" for name, sql in features.items()]
 
 
+def _levelled_history(levels: dict[str, float]) -> list[str]:
+    """SQL for the counts of the years with filings, at the last one's level; three at least, by repeats."""
+    recorded = [(count, level) for count, level in levels.items() if level]
+    history = [f"{count} * {recorded[-1][1] / level!r}D" for count, level in recorded] or ["0D"]
+    return history[:1] * (3 - len(history)) + history
+
+
 def filing_count_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, years: range = RECORDED_YEARS
 ) -> DataFrame:
     """Forecast each block group's filings in the last of ``years`` from the years before and its housing.
 
     Years in which filings were low or high everywhere, as under a moratorium, say nothing about one
-    area, so all years are first scaled to the level of the last known one. A linear model of the log
-    count then learns by forecasting the last few known years from their own past. It never sees the
-    year to forecast, and is saved in the new folder ``output``.
+    area. So years without any filings are left out, and the others are scaled to the level of the last
+    of them. A linear model of the log count then learns by forecasting the last few of these years from
+    their own past. It never sees the year to forecast, and is saved in ``output``.
     """
     if len(years) < 4:
         raise ValueError("The forecast needs at least four years")
@@ -66,16 +75,16 @@ def filing_count_forecast(
     # Busy areas are damped, so that a stand-in address does not set the level.
     levels = F.expr(f"array({', '.join(f'sum({n} / sqrt(1 + total))' for n in known)})")
     areas = areas.selectExpr("gid", "yearly", *HOUSING, f"{' + '.join(known)} AS total")
-    areas, overall = materialize_with(areas, levels=levels)
+    areas, overall = materialize_with(areas, levels=levels, n=F.expr("count(*)"))
     counted = ["gid", *(f"yearly[{i}] AS n_{years[i]}" for i in (last - 1, last))]
-    if not (latest := overall["levels"][-1]):
+    if not overall["n"]:
         return areas.selectExpr(*counted, "0D AS forecast")
 
-    levelled = ", ".join(f"{n} * {latest / (level or latest)!r}D" for n, level in zip(known, overall["levels"]))
-    features = HISTORY_FEATURES | filled_traits(["log_renters", *REGRESSION_TRAITS])
+    history = _levelled_history(dict(zip(known, overall["levels"])))
+    features, last = HISTORY_FEATURES | filled_traits(["log_renters", *REGRESSION_TRAITS]), len(history)
     cases = (
         areas.selectExpr("*", f"explode(sequence({max(2, last - TRAINING_YEARS)}, {last})) AS target")
-        .selectExpr("*", f"array({levelled}) AS levelled", "slice(levelled, 1, target) AS past")
+        .selectExpr("*", f"array({', '.join(history)}) AS levelled", "slice(levelled, 1, target) AS past")
         .selectExpr("gid", "yearly", "target", "log1p(get(levelled, target)) AS label", *_named(features))
     )
     learner, path = LinearRegression(solver="normal", regParam=0.001), output or new_folder(spark, "filing_forecast")
@@ -89,8 +98,8 @@ def high_rate_classifier(
 ) -> DataFrame:
     """Score, from housing data alone, the chance that a block group has a high filing rate.
 
-    A logistic regression learns from the rows that are not ``held_out`` and is saved in the new
-    folder ``output``, for use in places without court records.
+    A logistic regression learns from the rows that are not ``held_out`` and is saved in
+    ``output``, for use in places without court records.
     """
     features = filled_traits(list(TRAITS))
     areas = rented_areas(Inputs(spark, data_dir), years).withColumn("area", geometry.area())

@@ -10,7 +10,7 @@ from tractile.plans.common import COUNTY_PATH
 from tractile.sources import shapefile
 from tractile.sources.documents import FEATURE_COLLECTION, write_documents
 from tractile.sources.feature_collections import check_written_documents
-from tractile.sources.files import file_name, read_binary_files
+from tractile.sources.files import Folder, file_name, read_binary_files
 from tractile.sources.inputs import BOUNDARY_LAYERS, Inputs
 from tractile.sources.layer_store import to_wgs84
 from tractile.sources.table import Table
@@ -54,11 +54,12 @@ def county_feature_collections(
 def layer_concat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write states, ZIP areas, block groups and council districts as one sequence of features.
 
-    The files in ``output``, a new folder, hold one feature per line and are in order by name.
+    The files in ``output`` hold one feature per line and are in order by name.
     """
     inputs = Inputs(spark, data_dir)
     features = concat_layers({name: inputs.with_all_columns(name) for name in BOUNDARY_LAYERS})
-    features.select("feature").write.text(output or new_folder(spark, "layer_concat"))
+    with Folder(spark, output or new_folder(spark, "layer_concat")).new_edition() as draft:
+        features.select("feature").write.text(draft)
     return features
 
 

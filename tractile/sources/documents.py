@@ -12,10 +12,12 @@ from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tractile.kernels import ragged
 from tractile.sources.files import Folder, file_name
 from tractile.workspace import run_for_effect, spread
 
@@ -55,11 +57,10 @@ def write_documents(
     with target.drafts() as drafts:
 
         def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            stream = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-            written = []
-            for document, own_rows in groupby(stream, key=lambda row: row[0]):
+            stream, written = (run for batch in batches for run in _runs(batch)), []
+            for document, own_runs in groupby(stream, key=lambda run: run[0]):
                 name = f"{drafts}/{uuid.uuid4().hex}"
-                n_bytes = _write(target, name, ([text] for _, text in own_rows if text is not None), envelope)
+                n_bytes = _write(target, name, ([text] for _, text in own_runs if text), envelope)
                 written.append({"document": document, "draft": name, "n_bytes": n_bytes})
             yield pa.RecordBatch.from_pylist(written, _DRAFT)
 
@@ -86,6 +87,14 @@ def write_documents(
         )
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str | None, bytes]]:
+    """Each document of a sorted batch, with its items there joined into one."""
+    runs, items = pc.run_end_encode(batch["document"]), batch["item"]
+    offsets = ragged.offsets_of(ragged.numbers(items.is_valid()))[[0, *runs.run_ends.to_pylist()]]
+    joined = pc.binary_join(ragged.nest(items.drop_null(), offsets), pa.scalar(b",\n", items.type))
+    return zip(runs.values.to_pylist(), joined.to_pylist())
+
+
 def _write(target: Folder, name: str, items: Iterable[Iterable[bytes]], envelope: Envelope) -> int:
     """Write a whole document from items that each come in chunks, and return the size of its body."""
     with target.create(name) as sink:

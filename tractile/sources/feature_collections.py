@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tractile.functions import geometry
 from tractile.sources.documents import FEATURE_COLLECTION
-from tractile.sources.files import Folder
+from tractile.sources.files import list_files, read_binary_files, read_lines
 from tractile.workspace import materialize, materialize_with
 
 _FEATURE = "type string, id string, properties string, geometry struct<type:string>, _corrupt_record string"
@@ -50,11 +50,11 @@ def _parse_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def _read_lines(spark: SparkSession, folder: str, name: str = "") -> DataFrame:
+def _read_lines(folder: str, files: DataFrame) -> DataFrame:
     """Every line with its ``document``, its ``place`` and ``role`` there, and the feature that it holds."""
-    lines = spark.read.text(f"{folder}/{name}", lineSep="\n", recursiveFileLookup=True).select(
-        Folder(spark, folder).relative_file_name().alias("document"),
-        F.expr("struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"),
+    lines = read_lines(folder, files).selectExpr("*", "string(line) AS value").select(
+        F.expr("path AS document"),
+        "place",
         F.expr("trim(TRAILING ',' FROM value) AS text"),
         F.expr(f"""CASE WHEN value = '{FEATURE_COLLECTION.head}' THEN 'head'
             WHEN value = '{FEATURE_COLLECTION.tail}' THEN 'tail' WHEN NOT startswith(value, '{{') THEN 'other'
@@ -69,7 +69,8 @@ def check_written_documents(spark: SparkSession, folder: str, name: str = "") ->
     Gives one row per ``document``: whether it ``parses``, its ``n_features``, ``n_null_geometries`` and
     ``n_vertices``, and the box around them.
     """
-    lines = _read_lines(spark, folder, name).withColumns({"n_vertices": geometry.n_vertices(), **geometry.bounds()})
+    lines = _read_lines(folder, list_files(spark, folder, name))
+    lines = lines.withColumns({"n_vertices": geometry.n_vertices(), **geometry.bounds()})
     return lines.groupBy("document").agg(
         F.expr(f"{_IN_LINE_LAYOUT} AND count_if(is_feature AND problem IS NOT NULL) = 0 AS parses"),
         F.expr("count_if(is_feature) AS n_features"),
@@ -86,26 +87,26 @@ def read_feature_collections(spark: SparkSession, folder: str) -> tuple[DataFram
     which is a multipolygon also for a Polygon. One faulty feature rejects its whole document.
     """
     columns = ["document", "id", "properties", "source_type", "geom", "problem"]
-    lines = materialize(_read_lines(spark, folder))
+    files = list_files(spark, folder)
+    lines = materialize(_read_lines(folder, files))
     by_lines = F.expr(f"{_IN_LINE_LAYOUT} AND count_if(is_feature AND problem = 'not_a_feature') = 0 AS by_lines")
     others = lines.groupBy("document").agg(by_lines).where("NOT by_lines").select("document")
     others, found = materialize_with(others, n=F.expr("count(*)"))
     features = lines.where("is_feature").selectExpr(*columns)
     if found["n"]:
-        whole = _parse_features(_features_of_whole_documents(spark, folder, others))
+        whole = read_binary_files(spark, folder, files.join(others.toDF("path"), "path", "left_semi"))
+        whole = _parse_features(_features_of_whole_documents(whole))
         whole = whole.withColumn("problem", F.expr("IF(is_collection, problem, 'not_a_feature_collection')"))
         features = materialize(features.join(others, "document", "left_anti").union(whole.selectExpr(*columns)))
     rejected = features.where("problem IS NOT NULL").groupBy("document").agg(F.expr("min(problem) AS problem"))
     return features.drop("problem").join(rejected, "document", "left_anti"), rejected
 
 
-def _features_of_whole_documents(spark: SparkSession, folder: str, documents: DataFrame) -> DataFrame:
+def _features_of_whole_documents(documents: DataFrame) -> DataFrame:
     """One row of ``text`` per feature; a document that is no FeatureCollection gives one row without."""
-    whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    whole = whole.select(Folder(spark, folder).relative_file_name().alias("document"), "value")
-    parsed = whole.join(documents, "document", "left_semi").selectExpr(
-        "document",
-        "inline(array(from_json(value, 'type string, features array<string>, _corrupt_record string')))",
+    parsed = documents.selectExpr(
+        "path AS document",
+        "inline(array(from_json(string(content), 'type string, features array<string>, _corrupt_record string')))",
     )
     is_collection = "_corrupt_record IS NULL AND type <=> 'FeatureCollection' AND features IS NOT NULL"
     return parsed.selectExpr(

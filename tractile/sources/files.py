@@ -1,27 +1,35 @@
 """Folders of whole files: reading them as rows, and reaching them from Python tasks."""
 
+import io
 import json
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyarrow import NativeFile, RecordBatch, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tractile.workspace import run_for_effect, task_count
+from tractile.workspace import hadoop_path, materialize, run_for_effect, spread
 
+SPLIT_BYTES = 2**25
+
+_BATCH_BYTES = 2**23
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+_OWN_DRAFT = re.compile(r"(^|/)_([0-9a-f]{32}\.draft|drafts-[0-9a-f]{32})(/|$)")
+_EDITION_RECORD = "_edition.json"
 
 
 class Folder:
     """A folder on any file system that both Spark and Arrow can reach. It can be sent to tasks."""
 
     def __init__(self, spark: SparkSession, path: str):
-        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self.uri = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+        system, location = hadoop_path(spark, path)
+        self.uri = system.makeQualified(location).toString()
         if self.uri.startswith("file:"):
             self._system, self._root = fs.LocalFileSystem(), re.sub(_SCHEME_AND_HOST, "", self.uri)
         else:
@@ -85,21 +93,93 @@ class Folder:
         finally:
             self._system.delete_dir(self._path(name))
 
-    def relative_file_name(self) -> Column:
-        """In a scan of this folder, the path of a row's file below it; in a scan of one file, its name."""
-        root = re.sub(_SCHEME_AND_HOST, "", self.uri)
-        if self._system.get_file_info(self._root).is_file:
-            root = posixpath.dirname(root)
-        path = f"url_decode(replace(regexp_replace(_metadata.file_path, r'{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
-        return F.expr(f"substr({path}, {len(root) + 2})")
-
-
-def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path`` and the ``content`` of every non-empty file below a folder."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = files.select(Folder(spark, folder).relative_file_name().alias("path"), "content")
-    # Spark would start a task for every few dozen small files, which costs more than reading them.
-    return files.coalesce(2 * task_count(spark))
+    @contextmanager
+    def new_edition(self) -> Iterator[str]:
+        """A location for a Spark writer, whose files move into this folder once they are all written.
+
+        The files of the edition before go to a subfolder that readers ignore. Other files are left alone.
+        """
+        with self.drafts() as drafts:
+            yield f"{self.uri}/{drafts}/new"
+            superseded, names = f"_superseded-{uuid.uuid4().hex}", self.names(f"{drafts}/new")
+            earlier = self.read_json(_EDITION_RECORD)["names"] if self.exists(_EDITION_RECORD) else []
+            for name in filter(self.exists, earlier):
+                self.move(name, f"{superseded}/{name}")
+            if taken := list(filter(self.exists, names)):
+                raise FileExistsError(f"{self.uri} already has {taken}, which are not of an earlier edition")
+            self.write_json(_EDITION_RECORD, {"names": names})
+            for name in names:
+                self.move(f"{drafts}/new/{name}", name)
+
+    def entries(self, name: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
+        """Name and size of the file ``name``, or of what is in that subfolder except drafts. Folders have no size."""
+        found = [self._system.get_file_info(self._path(name))]
+        if not found[0].is_file:
+            found = self._system.get_file_info(fs.FileSelector(self._path(name), recursive=recursive))
+        for entry in found:
+            if not _OWN_DRAFT.search(relative := posixpath.relpath(entry.path, self._root)):
+                yield relative, entry.size
+
+
+def _produce(rows: DataFrame, step: Callable[..., Iterable[tuple]], **columns: str) -> DataFrame:
+    """The rows that ``step`` yields for the values of each row, as ``columns`` of the given Arrow types."""
+    schema = pa.schema(list(columns.items()))
+
+    def in_batches(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        made, n_bytes = [], 0
+        for row in (row for batch in batches for given in zip(*batch.to_pydict().values()) for row in step(*given)):
+            made.append(row)
+            n_bytes += 256 + (len(row[-1]) if isinstance(row[-1], bytes) else 0)
+            if n_bytes >= _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*made)), schema=schema)
+                made, n_bytes = [], 0
+        if made:
+            yield pa.record_batch(list(zip(*made)), schema=schema)
+
+    return rows.mapInArrow(in_batches, from_arrow_schema(schema))
+
+
+def list_files(spark: SparkSession, folder: str, only: str = ".") -> DataFrame:
+    """The relative ``path`` and ``n_bytes`` of every file below a folder, or below its entry ``only``.
+
+    Spark's own readers skip empty files and names that start with '_' or '.', and fail on others, so
+    tasks walk the subfolders themselves. If ``folder`` is a file, its ``path`` is its name.
+    """
+    source, columns = Folder(spark, folder), {"name": "string", "n_bytes": "int64"}
+    top = _produce(spark.range(1, numPartitions=1), lambda _: source.entries(only, recursive=False), **columns)
+    found = _produce(spread(top.select("name"), "name"), lambda name: source.entries(name, recursive=True), **columns)
+    path = F.when(F.col("name") == ".", posixpath.basename(source.uri)).otherwise(F.col("name"))
+    return materialize(spread(found.where("n_bytes IS NOT NULL").withColumn("path", path), "name"))
+
+
+def read_binary_files(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """``path`` and raw ``content`` of every file below a folder, or of some ``files`` from :func:`list_files`."""
+    source = Folder(spark, folder)
+
+    def read(name: str, path: str) -> Iterator[tuple]:
+        with source.open(name) as stream:
+            yield path, stream.read()
+
+    files = list_files(spark, folder) if files is None else files
+    return _produce(files.select("name", "path"), read, path="string", content="binary")
+
+
+def read_lines(folder: str, files: DataFrame) -> DataFrame:
+    """``path``, byte ``place`` and raw ``line`` for all lines of ``files`` from :func:`list_files`.
+
+    Large files are shared among tasks. An empty file has one empty line.
+    """
+    source, split_bytes = Folder(files.sparkSession, folder), SPLIT_BYTES
+
+    def read(name: str, path: str, start: int) -> Iterator[tuple]:
+        with io.BufferedReader(source.open(name), 2**20) as stream:
+            place = stream.seek(start - 1) + len(stream.readline()) if start else 0
+            while place < start + split_bytes and ((line := stream.readline()) or not place):
+                yield path, place, line.removesuffix(b"\n")
+                place += len(line) or 1
+
+    splits = files.selectExpr("name", "path", f"explode(sequence(0, greatest(n_bytes - 1, 0), {split_bytes})) AS start")
+    return _produce(spread(splits, "name", "start"), read, path="string", place="int64", line="binary")
 
 
 def write_binary_files(files: DataFrame, folder: str) -> None:

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractile.functions import text
-from tractile.sources.files import Folder
+from tractile.sources.files import read_binary_files
 
 # The table and column that the keys of each kind of list name.
 KEY_COLUMNS = {"state": ("state_areas", "stusps"), "zip": ("zip_areas", "zcta5ce20")}
 
 
 def read_key_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path`` and text ``content`` of every non-empty file below a folder."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(Folder(spark, folder).relative_file_name().alias("path"), F.expr("value AS content"))
+    """The relative ``path`` and text ``content`` of every file below a folder."""
+    return read_binary_files(spark, folder).selectExpr("path", "make_valid_utf8(string(content)) AS content")
 
 
 def request_of(spark: SparkSession, keys: Sequence[str], path: str = "selection") -> DataFrame:

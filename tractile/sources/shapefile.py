@@ -67,11 +67,16 @@ def _summarize_files(endings: pa.Array, contents: pa.Array) -> pa.Array:
     return pa.array(map(_summarize, endings.to_pylist(), contents.to_pylist()), _SUMMARY)
 
 
+def _codec_names(declared: pa.Array) -> pa.Array:
+    return pa.array(map(esri.codec_name, declared.to_pylist()), pa.string())
+
+
 def inspect_datasets(files: DataFrame) -> DataFrame:
     """One row per dataset with its ``status``, sizes and what :func:`read_records` needs to know.
 
     The status is the first of 'missing_file', 'damaged', 'count_mismatch' and 'bad_srid' that
-    applies, or 'ok'. Each file is inspected where it is read, and only its summary is shuffled.
+    applies, or 'ok'. Attributes in an unknown encoding cannot be read, so they count as damaged.
+    Each file is inspected where it is read, and only its summary is shuffled.
     """
     records = F.expr("IF(ending IN ('shp', 'dbf'), content, NULL)")
     summary = batch_column(_summarize_files, _SUMMARY_DDL, "ending", records)
@@ -89,10 +94,11 @@ def inspect_datasets(files: DataFrame) -> DataFrame:
             F.expr("max(IF(ending = 'cpg', make_valid_utf8(string(content)), NULL)) AS encoding"),
             F.expr("max(srid) AS srid"),
         )
+        .withColumn("encoding", batch_column(_codec_names, "string", "encoding"))
     )
     status = f"""CASE
         WHEN n_required < {len(REQUIRED_ENDINGS)} THEN 'missing_file'
-        WHEN shp IS NULL OR dbf IS NULL THEN 'damaged'
+        WHEN shp IS NULL OR dbf IS NULL OR encoding IS NULL THEN 'damaged'
         WHEN shp.n_records != dbf.n_records THEN 'count_mismatch'
         WHEN srid IN ({NAD83}, {WGS84}) THEN 'ok' ELSE 'bad_srid' END AS status"""
     return datasets.selectExpr(
@@ -127,7 +133,7 @@ def _split_into_chunks(files: pa.RecordBatch) -> Iterator[Expansion]:
 def _decode_chunks(chunks: pa.RecordBatch) -> Iterator[Expansion]:
     places, attributes, ring_row, ring_sizes, points = [], [], [], [], []
     for source, chunk in enumerate(chunks.to_pylist()):
-        fields, codec = [esri.Field(**field) for field in chunk["fields"]], esri.codec_name(chunk["encoding"])
+        fields, codec = [esri.Field(**field) for field in chunk["fields"]], chunk["encoding"]
         live = [i for i, record in enumerate(chunk["dbf"]) if not record.startswith(esri.DBF_DELETED)]
         for gid, i in enumerate(live, chunk["preceding"] + 1):
             values = {field.name: esri.attribute_value(chunk["dbf"][i], field, codec) for field in fields}
