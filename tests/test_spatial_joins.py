@@ -134,3 +134,24 @@ def test_points_within_wraps_at_the_date_line_and_the_poles(spark):
     metres = exact.great_circle_m(np.array(points)[:, None], np.array(points))
     assert [list(row[:2]) for row in found] == np.argwhere(metres <= 1000).tolist()
     assert [row[2] for row in found] == pytest.approx(metres[metres <= 1000], abs=1e-6)
+
+
+@pytest.mark.parametrize("west, n_with_large", [(40, 0), (-1, 3600)], ids=["far away", "covering"])
+def test_one_large_shape_does_not_bring_all_small_ones_together(spark, west, n_with_large):
+    small = [[[box(i / 4096, j / 4096, (i + 1) / 4096, (j + 1) / 4096)]] for i in range(1, 61) for j in range(1, 61)]
+    shapes = layer(spark, [*small, [[box(west, -1, west + 3, 2)]]]).repartition(8)
+    assert shape_join.neighbouring_pairs(shapes).count() == 2 * 59 * (60 + 59) + n_with_large
+
+    grid = Grid.fit(shapes, edges_per_cell=shape_join.EDGES_PER_CELL)
+    sides = (shape_join._side(grid.cut(shapes, [], "packed"), side, []) for side in ("left", "right"))
+    for first, second, keys in shape_join._meetings(grid, *sides):
+        loads = first.groupBy(keys).count().join(second.groupBy(keys).count(), keys).collect()
+        assert all(row[-2] * row[-1] <= shape_join.MIN_CROWD for row in loads)
+
+
+def test_only_what_lies_near_all_fitted_layers_is_cut_or_placed(spark):
+    areas = layer(spark, [[[box(x, 0.1, x + 0.1, 0.2)]] for x in range(-50, 50)] + [None])
+    zones = layer(spark, [[[box(-50, 0, -49, 1)]], [[box(49.05, 0, 49.2, 1)]]])
+    grid = Grid.fit(areas, zones, edges_per_cell=64)
+    assert sorted(row.gid for row in grid.near_shapes(areas, 0).collect()) == [0, 1, 99]
+    assert grid.near_points(points_frame(spark, [(0.05, 0.15), (49.07, 0.15)])).collect() == [(49.07, 0.15)]

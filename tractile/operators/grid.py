@@ -33,10 +33,13 @@ _PLACE = "cell bigint, xmin double, ymin double, xmax double, ymax double"
 # A cell of level k is 2**k degrees wide. The limits keep a cell's number within 64 bits.
 FINEST_LEVEL, COARSEST_LEVEL = -19, 9
 # A level takes the shapes that are between 2**-4 and 2**6 cells wide. So a shape has a bounded number
-# of pieces and a cell a bounded number of shapes, however much the shapes of a layer differ in size.
+# of pieces, and a cell a bounded number of that level's shapes unless they overlap. The smaller
+# shapes that visit a coarse cell have no such bound.
 MIN_SPLITS, MAX_SPLITS = -4, 6
 # Where all shapes must share one level, the largest may be cut into 2**10 cells a side.
 MAX_UNIFORM_SPLITS = 10
+# Where a layer lies is noted as a set of regions, squares of which the globe has a quarter of a million.
+REGIONS_PER_DEGREE = 2
 
 
 def _cell_sql(level: int, x: str, y: str) -> str:
@@ -44,15 +47,33 @@ def _cell_sql(level: int, x: str, y: str) -> str:
     return f"{level * LEVEL_STRIDE}L + floor(({x}) / {size}) * {COLUMN_STRIDE}L + floor(({y}) / {size})"
 
 
+def _region_index(degrees: str, limit: int) -> str:
+    return f"int(floor((greatest(least({degrees}, {limit}), -{limit}) + {limit}) * {REGIONS_PER_DEGREE}))"
+
+
+def _box_regions(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
+    """SQL for the array of the regions that a box reaches."""
+    columns = f"sequence({_region_index(xmin, 180)} * 1000, {_region_index(xmax, 180)} * 1000, 1000)"
+    return f"flatten(transform({columns}, c -> sequence(c + {_region_index(ymin, 90)}, c + {_region_index(ymax, 90)})))"
+
+
 def _scale_histogram(layers: Sequence[DataFrame]) -> list[Row]:
-    """For each scale that occurs, in order: its number of shapes and of vertices, and the box around them."""
+    """For each scale that occurs, in order: its number of shapes and of vertices, their box and their regions."""
     longer_side = f"greatest(xmax - xmin, ymax - ymin, {2.0**FINEST_LEVEL})"
+    numbered = (layer.selectExpr(f"{k} AS layer", "flatten(flatten(geom)) AS v") for k, layer in enumerate(layers))
+    regions = ", ".join(f"collect_set(IF(layer = {k}, region, NULL))" for k in range(len(layers)))
     histogram = (
-        reduce(DataFrame.union, (layer.selectExpr("flatten(flatten(geom)) AS v") for layer in layers))
-        .selectExpr("v.x AS x", "v.y AS y")
-        .selectExpr("size(x) AS n", *(f"array_{side[1:]}({side[0]}) AS {side}" for side in geometry.BOUNDS))
+        reduce(DataFrame.union, numbered)
+        .selectExpr("layer", "v.x AS x", "v.y AS y")
+        .selectExpr("layer", "size(x) AS n", *(f"array_{side[1:]}({side[0]}) AS {side}" for side in geometry.BOUNDS))
+        .selectExpr("*", f"posexplode_outer({_box_regions(*geometry.BOUNDS)}) AS (position, region)")
         .groupBy(F.expr(f"IF(n > 0, int(ceil(log2({longer_side}))), NULL) AS scale"))
-        .agg(F.expr("count(*)"), F.expr("sum(n)"), *geometry.overall_bounds())
+        .agg(
+            F.expr("count_if(position = 0)"),
+            F.expr("sum(IF(position = 0, n, 0))"),
+            *geometry.overall_bounds(),
+            F.expr(f"array({regions}) AS regions"),
+        )
     )
     return sorted(row for row in histogram.collect() if row.scale is not None)
 
@@ -62,11 +83,12 @@ class Grid:
     """Square cells on as few levels as the sizes of the shapes allow, usually one.
 
     A shape has scale s if its longer side is at most 2**s, and is cut on ``level_of_scale[s]``.
-    ``extent`` is a box around all the shapes.
+    ``extent`` is a box around all the shapes, and ``regions`` has the regions that each fitted layer reaches.
     """
 
     level_of_scale: dict[int, int]
     extent: tuple[float, float, float, float] = (-180, -90, 180, 90)
+    regions: tuple[frozenset[int], ...] = ()
 
     @classmethod
     def uniform(cls, level: int) -> "Grid":
@@ -82,7 +104,8 @@ class Grid:
         histogram = _scale_histogram(layers)
         if not histogram:
             return cls.uniform(0)
-        scales, n_shapes, n_vertices, west, south, east, north = map(np.array, zip(*histogram))
+        scales, n_shapes, n_vertices, west, south, east, north = map(np.array, zip(*(row[:-1] for row in histogram)))
+        regions = tuple(frozenset().union(*parts) for parts in zip(*(row.regions for row in histogram)))
         wanted = scales - 0.5 - np.log2(n_vertices / n_shapes / edges_per_cell) / 2
         wanted = np.clip(wanted, scales - MAX_SPLITS + 1, scales + 1)
         level_of_scale, open_scales = {}, np.argsort(wanted)
@@ -95,7 +118,7 @@ class Grid:
             fits = (scales[open_scales] >= level + MIN_SPLITS) & (scales[open_scales] <= level + MAX_SPLITS)
             level_of_scale |= dict.fromkeys(scales[open_scales[fits]].tolist(), min(level, COARSEST_LEVEL))
             open_scales = open_scales[~fits]
-        return cls(level_of_scale, tuple(map(float, (west.min(), south.min(), east.max(), north.max()))))
+        return cls(level_of_scale, tuple(map(float, (west.min(), south.min(), east.max(), north.max()))), regions)
 
     def for_radius(self, radius: float) -> "Grid":
         """A grid for the same shapes on which a circle of that radius reaches at most 2 x 2 cells."""
@@ -106,6 +129,24 @@ class Grid:
     def levels(self) -> list[int]:
         return sorted(set(self.level_of_scale.values()))
 
+    def _is_common_region(self, region: str) -> str:
+        return f"{region} IN ({', '.join(map(str, [-1, *sorted(frozenset.intersection(*self.regions))]))})"
+
+    def near_points(self, points: DataFrame) -> DataFrame:
+        """The usable points that could lie in a fitted shape. Spark moves this filter down to their scan."""
+        inside = points.where("x >= {!r}D AND y >= {!r}D AND x <= {!r}D AND y <= {!r}D".format(*self.extent))
+        region = f"{_region_index('x', 180)} * 1000 + {_region_index('y', 90)}"
+        return inside.where(self._is_common_region(region)) if self.regions else inside
+
+    def near_shapes(self, layer: DataFrame, position: int) -> DataFrame:
+        """The shapes of the layer that was fitted at ``position`` that reach a region of all the fitted layers."""
+        if position >= len(self.regions) or self.regions[position] == frozenset.intersection(*self.regions):
+            return layer
+        box = ", ".join(f"array_{side[1:]}(v.{side[0]}) AS {side}" for side in geometry.BOUNDS)
+        regions = _box_regions(*(f"box.{side}" for side in geometry.BOUNDS))
+        reached = f"exists({regions}, region -> {self._is_common_region('region')})"
+        return layer.where(f"exists(transform(array(flatten(flatten(geom))), v -> struct({box})), box -> {reached})")
+
     def cell_of_point(self) -> Column:
         """The cell of the usable point ``x``, ``y``; a generator of one row per level if several are in use."""
         cells = [_cell_sql(level, "x", "y") for level in self.levels]

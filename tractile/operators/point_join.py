@@ -60,9 +60,7 @@ class ShapeIndex:
         Group the points by position first, or else pass ``salted`` to split cells with many rows.
         ``where`` is a further condition on both sides, checked before the exact test.
         """
-        # This filter reaches the scan of the points, and also drops the unusable ones.
-        in_extent = "x >= {!r}D AND y >= {!r}D AND x <= {!r}D AND y <= {!r}D".format(*self.grid.extent)
-        points = points.where(in_extent).withColumn("cell", self.grid.cell_of_point())
+        points = self.grid.near_points(points).withColumn("cell", self.grid.cell_of_point())
         pieces, keys = self.pieces, ["cell"]
         small = self.n_bytes is not None and self.n_bytes <= MAX_BROADCAST_BYTES
         if self.n_bytes is not None and not small:

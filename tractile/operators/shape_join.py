@@ -5,6 +5,7 @@ cell owns, and a grouped sum puts them together, so a pair of huge shapes is sha
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +16,19 @@ from tractile.functions.geometry import BOUNDS
 from tractile.kernels import pieces, ragged
 from tractile.operators.batches import Expansion, expand_rows
 from tractile.operators.grid import Grid
-from tractile.operators.skew import expanding_join
+from tractile.operators.skew import Lookup, expanding_join, salt
 from tractile.workspace import materialize
 
 EDGES_PER_CELL = 64
+# Fewer small shapes than this in one coarse cell are no burden on a task.
+MIN_CROWD = 1000
 # Shares of an area up to this size are slivers from drawing the same line twice, not real overlap.
 SLIVER_SHARE = 0.000001
 # A sum this small next to its terms is rounding noise from shapes that only touch.
 _ROUNDING_NOISE = 4e-15
 
 _TERMS = "crosses boolean, shared_length double, shared_area double, area_scale double"
-_SIDE_COLUMNS = ("cell", "winding", "edges", "native", "area", *BOUNDS)
+_SIDE_COLUMNS = ("winding", "edges", "native", "area", *BOUNDS)
 
 
 def intersecting_pairs(
@@ -38,9 +41,9 @@ def intersecting_pairs(
     rings of both) and ``interiors_meet``.
     """
     grid = grid or Grid.fit(left, right, edges_per_cell=EDGES_PER_CELL)
-    left_pieces = _side(grid.cut(left, left_keys, "packed"), "left", left_keys)
-    right_pieces = _side(grid.cut(right, right_keys, "packed"), "right", right_keys)
-    return _relate(left_pieces, right_pieces, [*left_keys, *right_keys], "true")
+    left_pieces = _side(grid.cut(grid.near_shapes(left, 0), left_keys, "packed"), "left", left_keys)
+    right_pieces = _side(grid.cut(grid.near_shapes(right, 1), right_keys, "packed"), "right", right_keys)
+    return _relate(grid, left_pieces, right_pieces, [*left_keys, *right_keys], "true")
 
 
 def neighbouring_pairs(layer: DataFrame, key: str = "gid", grid: Grid | None = None) -> DataFrame:
@@ -48,7 +51,8 @@ def neighbouring_pairs(layer: DataFrame, key: str = "gid", grid: Grid | None = N
     grid = grid or Grid.fit(layer, edges_per_cell=EDGES_PER_CELL)
     cut = grid.cut(layer, [key], "packed")
     a, b = f"{key}_a", f"{key}_b"
-    return _relate(_side(cut, "left", [f"{key} AS {a}"]), _side(cut, "right", [f"{key} AS {b}"]), [a, b], f"{a} < {b}")
+    sides = _side(cut, "left", [f"{key} AS {a}"]), _side(cut, "right", [f"{key} AS {b}"])
+    return _relate(grid, *sides, [a, b], f"{a} < {b}")
 
 
 def overlaps_among_copies(layer: DataFrame, key: str = "gid") -> DataFrame:
@@ -58,9 +62,10 @@ def overlaps_among_copies(layer: DataFrame, key: str = "gid") -> DataFrame:
     """
     labelled = layer.selectExpr(key, "geom", "concat(xxhash64(1, geom), ':', xxhash64(2, geom)) AS shape")
     distinct = materialize(labelled.dropDuplicates(["shape"]))
-    cut = Grid.fit(distinct, edges_per_cell=EDGES_PER_CELL).cut(distinct, ["shape"], "packed")
+    grid = Grid.fit(distinct, edges_per_cell=EDGES_PER_CELL)
+    cut = grid.cut(distinct, ["shape"], "packed")
     sides = _side(cut, "left", ["shape AS a"]), _side(cut, "right", ["shape AS b"])
-    pairs = _relate(*sides, ["a", "b"], "a <= b").where("interiors_meet")
+    pairs = _relate(grid, *sides, ["a", "b"], "a <= b").where("interiors_meet")
     pairs = materialize(pairs.join(labelled.selectExpr("shape AS a", f"{key} AS left_key"), "a"))
     return (
         expanding_join(pairs, labelled.selectExpr("shape AS b", f"{key} AS right_key"), ["b"])
@@ -80,7 +85,7 @@ def shared_by_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     grid = Grid.fit(old, new, edges_per_cell=EDGES_PER_CELL)
     left = _side(grid.cut(old, [key], "packed"), "left", [key])
     right = _side(grid.cut(new, [key], "packed"), "right", [f"{key} AS new_key"])
-    return _relate(left, right, [key], f"{key} = new_key")
+    return _relate(grid, left, right, [key], f"{key} = new_key")
 
 
 def area_shares(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str]) -> DataFrame:
@@ -110,7 +115,7 @@ def overlapped_areas(areas: DataFrame, zones: DataFrame, min_pct: float) -> Data
 
 
 def _side(cut: DataFrame, side: str, keys: Sequence[str]) -> DataFrame:
-    return cut.selectExpr(*keys, *(f"{name} AS {side}_{name}" for name in _SIDE_COLUMNS))
+    return cut.selectExpr(*keys, "cell", *(f"{name} AS {side}_{name}" for name in _SIDE_COLUMNS))
 
 
 def _cell_terms(batch: pa.RecordBatch) -> Iterator[Expansion]:
@@ -120,16 +125,35 @@ def _cell_terms(batch: pa.RecordBatch) -> Iterator[Expansion]:
     yield meeting, {name: values[meeting] for name, values in terms.items()}
 
 
-def _relate(left: DataFrame, right: DataFrame, keys: list[str], wanted: str) -> DataFrame:
-    # Two shapes meet on the coarser of their own levels, the only one where either piece is native.
-    condition = f"""left_cell = right_cell AND {wanted} AND (left_native OR right_native)
-        AND left_xmin <= right_xmax AND right_xmin <= left_xmax
+def _meetings(grid: Grid, left: DataFrame, right: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, list[str]]]:
+    """The two sides and the keys of each join that it takes to bring all pairs of pieces together.
+
+    Two shapes meet on the coarser of their own levels, where one piece is native and the other native or
+    a visitor. Visitors never meet each other, and those that crowd a cell are dealt to several tasks.
+    """
+    if len(grid.levels) == 1:
+        yield left, right, ["cell"]
+        return
+    left, right = materialize(left), materialize(right)
+    left_hosts, right_hosts = left.where("left_native"), right.where("right_native")
+    yield left_hosts, right_hosts, ["cell"]
+    for visitors, hosts in (
+        (left.where("NOT left_native"), right_hosts), (right.where("NOT right_native"), left_hosts)
+    ):
+        hosted = Lookup(hosts.select("cell").distinct(), ["cell"])
+        if hosted.n_bytes:
+            yield salt(hosted.join(visitors, "left_semi"), hosts, ["cell"], min_hot_rows=MIN_CROWD)
+
+
+def _relate(grid: Grid, left: DataFrame, right: DataFrame, keys: list[str], wanted: str) -> DataFrame:
+    condition = f"""{wanted} AND left_xmin <= right_xmax AND right_xmin <= left_xmax
         AND left_ymin <= right_ymax AND right_ymin <= left_ymax
         AND length(left_edges) + length(right_edges) > 0"""
     passed = [*keys, "left_area", "right_area"]
-    candidates = left.join(right.hint("merge"), F.expr(condition)).selectExpr(
+    joins = (first.join(second.hint("merge"), on).drop("_salt") for first, second, on in _meetings(grid, left, right))
+    candidates = reduce(DataFrame.unionByName, joins).where(condition).selectExpr(
         *passed,
-        "left_cell AS cell",
+        "cell",
         *(f"{side}_{name}" for side in ("left", "right") for name in ("winding", "edges")),
         *(f"{'greatest' if 'min' in name else 'least'}(left_{name}, right_{name}) AS {name}" for name in BOUNDS),
     )
