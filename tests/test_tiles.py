@@ -59,7 +59,8 @@ def signed_area(ring: list) -> float:
 def test_polygons_are_clipped_to_the_buffer_and_wound_as_the_format_asks():
     over_the_corner = [[box(-900, -900, 100, 100)[::-1], box(10, 10, 20, 20), box(30.1, 30.1, 30.3, 30.3)]]
     shapes = [[[box(5000, 0, 6000, 10)]], over_the_corner, [[box(-9e4, -9e4, 9e4, 9e4)]]]
-    drawn = [paths(commands) for commands in mvt.polygon_commands(batch(shapes)).to_pylist()]
+    clipped = mvt.clip_to_tile(batch([[[ring[:-1] for ring in polygon] for polygon in shape] for shape in shapes]))
+    drawn = [paths(commands) for commands in mvt.polygon_commands(clipped).to_pylist()]
     assert [[signed_area(ring) for ring in rings] for rings in drawn] == [[], [164**2, -100], [4224**2]]
 
 

@@ -1,6 +1,7 @@
 """Clipping to map tiles, and the bytes of the open Vector Tile format, version 2.1."""
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,18 @@ def _clip_east(shapes: Shapes, limit: float) -> Shapes:
     return doubled.keep(np.c_[inside, leaves_or_enters].ravel())
 
 
-def polygon_commands(shapes: Shapes) -> pa.Array:
-    """The encoded geometry of shapes given in tile units; empty where nothing with an area is in the tile."""
+def clip_to_tile(shapes: Shapes) -> Shapes:
+    """What lies in the tile or its buffer of shapes in tile units, whose rings do not repeat their first vertex."""
     centre = EXTENT / 2 * (1 + 1j)
-    shapes = shapes._replace(points=shapes.points - centre).keep(~shapes.is_ring_end())
+    shapes = shapes._replace(points=shapes.points - centre)
     for _ in range(4):
         shapes = _clip_east(shapes._replace(points=shapes.points * 1j), EXTENT / 2 + BUFFER)
-    points, ring = np.round(shapes.points + centre), ragged.owners(shapes.rings)
+    return shapes._replace(points=shapes.points + centre)
+
+
+def polygon_commands(shapes: Shapes) -> pa.Array:
+    """The encoded geometry of shapes from :func:`clip_to_tile`; empty where nothing with an area is left."""
+    points, ring = np.round(shapes.points), ragged.owners(shapes.rings)
     after = np.where(shapes.is_ring_end(), points[shapes.rings[ring]], np.roll(points, -1))
     shapes = shapes._replace(points=points).keep(points != after)
 
@@ -52,8 +58,15 @@ def polygon_commands(shapes: Shapes) -> pa.Array:
     numbers[starts[:-1] + 3] = _command(LINE_TO, size - 1)
     slot = starts[ring] + 1 + 2 * step + (step > 0)
     numbers[slot], numbers[slot + 1] = (_zigzag(axis.astype(np.int64)) for axis in (move.real, move.imag))
-    bounds, numbers = starts[ragged.regroup(shape, len(shapes.null))], numbers.tolist()
-    return pa.array([_varints(numbers[start:stop]) for start, stop in zip(bounds, bounds[1:])], pa.binary())
+    return _varint_lists(numbers, starts[ragged.regroup(shape, len(shapes.null))])
+
+
+def _varint_lists(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """:func:`_varints` of many lists at once."""
+    sizes = np.maximum(-(-np.frexp(numbers)[1] // 7), 1)
+    number, digit = ragged.expand(np.zeros_like(numbers), sizes)
+    encoded = (numbers[number] >> 7 * digit & 127 | (digit + 1 < sizes[number]) * 128).astype(np.uint8).tobytes()
+    return pa.array([encoded[start:stop] for start, stop in pairwise(ragged.offsets_of(sizes)[offsets])], pa.binary())
 
 
 def point_commands(x: int, y: int) -> bytes:

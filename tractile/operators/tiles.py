@@ -1,6 +1,7 @@
 """Web map tiles: which tile a point is in, and layers cut into vector tiles."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,10 +16,13 @@ from tractile.workspace import materialize, spread
 # Web maps end here, and a tile is shown this many pixels wide.
 MAX_LATITUDE = 85
 PIXELS = 256
+# A piece is cut into at most 4**MAX_ZOOM_STEP smaller ones at a time.
+MAX_ZOOM_STEP = 3
 
 TILE = ("zoom", "tile_x", "tile_y")
 # The name of the layer for each type of geometry, and of its first property.
 _LAYERS = {mvt.POLYGON: ("areas", "gid"), mvt.POINT: ("small_areas", "n_areas")}
+_IS_VISIBLE = f"area * pow(4, zoom) * {PIXELS**2} >= 1"
 
 
 def map_x(x: str) -> str:
@@ -42,11 +46,13 @@ def vector_tiles(areas: DataFrame, zooms: Sequence[int], amounts: Sequence[str],
     shaped = spread(areas.where("size(geom) > 0"), "gid")
     mapped = shaped.withColumn("geom", geometry.map_vertices("geom", map_x("v.x"), map_y("v.y")))
     mapped = materialize(mapped.withColumns({**geometry.bounds(), "area": geometry.area()}))
-    zoomed = mapped.selectExpr("*", f"explode(array({', '.join(map(str, zooms))})) AS zoom").selectExpr(
-        "*", "shiftleft(1L, zoom) AS n_tiles", f"area * pow(n_tiles * {PIXELS}, 2) >= 1 AS visible"
-    )
+    zoomed = mapped.selectExpr("*", f"explode(array({', '.join(map(str, zooms))})) AS zoom")
     figures = ", ".join([*amounts, *rates.values()])
-    features = _polygons(zoomed.where("visible"), figures).union(_dots(zoomed.where("NOT visible"), amounts, figures))
+    dots = _dots(
+        zoomed.selectExpr("*", "shiftleft(1L, zoom) AS n_tiles").where(f"NOT ({_IS_VISIBLE})"), amounts, figures
+    )
+    pieces = _tile_pieces(mapped.select("gid", "area", *amounts, "geom"), zooms)
+    features = _polygons(pieces.where(_IS_VISIBLE), figures).union(dots)
 
     def encode_tile(features: list[dict]) -> bytes:
         encoded = b""
@@ -70,23 +76,52 @@ def vector_tiles(areas: DataFrame, zooms: Sequence[int], amounts: Sequence[str],
     )
 
 
-def _polygon_commands(geom: pa.Array, n_tiles: pa.Array, corner: pa.Array) -> pa.Array:
+def _clipped(geom: pa.Array, factor: pa.Array, corner: pa.Array) -> pa.Array:
     shapes = Shapes.from_arrow(geom)
     row = ragged.owners(shapes.vertex_offsets())
-    in_tile = shapes.points * ragged.numbers(n_tiles)[row] - ragged.points_of(corner, "tile_x", "tile_y")[row]
-    return mvt.polygon_commands(shapes._replace(points=in_tile * mvt.EXTENT))
-
-
-def _polygons(zoomed: DataFrame, figures: str) -> DataFrame:
-    margin = mvt.BUFFER / mvt.EXTENT
-    for axis in "xy":
-        first = f"int(greatest(floor({axis}min * n_tiles - {margin}), 0))"
-        last = f"int(least(floor({axis}max * n_tiles + {margin}), n_tiles - 1))"
-        zoomed = zoomed.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
-    corner = F.expr("struct(tile_x, tile_y)")
-    commands = batch_column(_polygon_commands, "binary", "geom", "n_tiles", corner, filtered=True)
+    in_tile = shapes.points * ragged.numbers(factor)[row] - ragged.points_of(corner)[row] * mvt.EXTENT
+    return mvt.clip_to_tile(shapes._replace(points=in_tile)).to_arrow()
+
+
+def _tile_pieces(mapped: DataFrame, zooms: Sequence[int]) -> DataFrame:
+    """A row per shape and tile of ``zooms``, whose ``geom`` is the part there, in tile units and with open rings.
+
+    Pieces are cut from those of a coarser zoom, so an outline is never copied whole to all its tiles.
+    """
+    open_rings = "transform(geom, polygon -> transform(polygon, ring -> slice(ring, 2, size(ring))))"
+    whole_map = mapped.withColumn(
+        "geom", geometry.map_vertices(open_rings, *(f"v.{axis} * {mvt.EXTENT}" for axis in "xy"))
+    )
+    pieces, coarser, wanted = whole_map.withColumns(dict.fromkeys(TILE, F.lit(0))), 0, []
+    left_over = "transform(filter(clipped, p -> size(p[0]) > 2), p -> filter(p, ring -> size(ring) > 2))"
+    for zoom in sorted({*zooms, *range(MAX_ZOOM_STEP, max(zooms), MAX_ZOOM_STEP)}):
+        factor, parts = 2 ** (zoom - coarser), spread(pieces, "gid", "tile_x", "tile_y").withColumns(geometry.bounds())
+        for axis in "xy":
+            first, last = (
+                f"({axis}{end} * {factor} {sign} {mvt.BUFFER}) / {mvt.EXTENT}"
+                for end, sign in (("min", "-"), ("max", "+"))
+            )
+            parts = parts.withColumn(axis, F.expr(f"explode(sequence(0, {factor - 1}))")).where(
+                f"{axis} BETWEEN floor({first}) AND {last}"
+            )
+        clipped = batch_column(_clipped, geometry.SHAPE, "geom", F.lit(factor), F.struct("x", "y"), filtered=True)
+        place = {f"tile_{axis}": F.expr(f"tile_{axis} * {factor} + {axis}") for axis in "xy"}
+        parts = parts.withColumn("clipped", clipped).withColumns(
+            {"geom": F.expr(left_over), "zoom": F.lit(zoom), **place}
+        )
+        pieces, coarser = materialize(parts.select(*pieces.columns).where("size(geom) > 0")), zoom
+        if zoom in zooms:
+            wanted.append(pieces)
+    return reduce(DataFrame.union, wanted)
+
+
+def _polygon_commands(geom: pa.Array) -> pa.Array:
+    return mvt.polygon_commands(Shapes.from_arrow(geom))
+
+
+def _polygons(pieces: DataFrame, figures: str) -> DataFrame:
     return (
-        zoomed.withColumn("commands", commands)
+        pieces.withColumn("commands", batch_column(_polygon_commands, "binary", "geom", filtered=True))
         .where("length(commands) > 0")
         .selectExpr(*TILE, f"{mvt.POLYGON} AS kind", f"array(gid, {figures}) AS figures", "commands")
     )
