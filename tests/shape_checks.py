@@ -20,13 +20,13 @@ def nine_decimals(shape: list | None) -> list | None:
     return shape and [[[(round(x, 9), round(y, 9)) for x, y in ring] for ring in polygon] for polygon in shape]
 
 
-def snap(shape: list | None) -> list | None:
-    """A shape on the export grid."""
+def snap(shape: list | None, scale: float = 1e6) -> list | None:
+    """A shape on a grid of ``scale`` steps per degree, by default the export grid."""
 
     def snap_ring(ring):
-        steps = [point for point, _ in groupby(tuple(math.floor(v * 1e6 + 0.5) for v in point) for point in ring)]
+        steps = [point for point, _ in groupby(tuple(math.floor(v * scale + 0.5) for v in point) for point in ring)]
         has_area = sum(a[0] * b[1] - a[1] * b[0] for a, b in pairwise(steps))
-        return [(x / 1e6, y / 1e6) for x, y in steps] if has_area else None
+        return [(x / scale, y / scale) for x, y in steps] if has_area else None
 
     polygons = ([snap_ring(ring) for ring in polygon] for polygon in shape or [])
     return shape and [list(filter(None, polygon)) for polygon in polygons if polygon[0]]

@@ -148,3 +148,18 @@ def test_city_clip(spark, data_dir):
     np.testing.assert_allclose(batch(clipped).areas(), [row.city_area for row in rows], rtol=1e-9)
     for row in rows:
         assert max(shares[row.gid], default=0) - 1e-7 <= row.city_pct <= min(sum(shares[row.gid]) + 1e-3, 100)
+
+
+def test_snapped_layers_stay_valid_in_grid_steps(spark, data_dir, shapes):
+    rows = layer_geometry.layer_snap_valid(spark, data_dir).collect()
+    assert sorted(row[:3] for row in rows) == sorted((*key, level) for key in shapes for level in ("export", "coarse"))
+    in_steps = []
+    for name, gid, level, outcome, area, geometry in rows:
+        stored, written, scale = shapes[name, gid], plain(geometry), 1e6 if level == "export" else 1e4
+        assert outcome == (stored and ("snapped" if written == snap(stored, scale) else "mended"))
+        if written:
+            assert snap(written, scale) == written and area == pytest.approx(exact.area(written))
+            in_steps.append(
+                [[(np.rint(np.array(each) * scale) / 2**20).tolist() for each in polygon] for polygon in written]
+            )
+    assert_valid([plain(shape) for shape in in_steps])

@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from tests import exact
 from tests.drawing import box, layer, moved, plain, ring, scribble, valid_scribbles
 from tests.shape_checks import assert_valid
+from tractile.functions import geometry
 from tractile.operators import overlay, repair
 from tractile.operators.validity import with_validity
 
@@ -80,12 +82,38 @@ def test_lines_that_miss_each_other_by_rounding_still_give_valid_land(spark, ori
 
 def test_rounding_repairs_what_it_breaks(spark):
     hole_on_slope = [[ring(0, 0, 3, 1, 0, 4), ring(0.75, 0.25, 1, 2, 0.5, 2)]]
-    rounded = dict(repair.round_validly(layer(spark, [hole_on_slope, [[box(0, 0, 0.01, 1)]]]), "gid", 1).collect())
+    shapes = layer(spark, [hole_on_slope, [[box(0, 0, 0.01, 1)]], None])
+    rounded = dict(repair.round_validly(shapes, 1).drop("mended").collect())
     shape = plain(rounded[0])
-    assert rounded[1] is None and exact.fault(shape) == "valid"
+    assert rounded[1] == [] and rounded[2] is None and exact.fault(shape) == "valid"
     assert exact.area(shape) == pytest.approx(exact.area(hole_on_slope), abs=0.2)
 
 
+def test_valid_snapping_moves_land_only_near_the_rings(spark):
+    chance = random.Random(3)
+    shapes = [
+        moved(shape, chance.randrange(-64, 0) / 16, chance.randrange(64) / 16, scale)
+        for shape in valid_scribbles(4, 120)
+        for scale in (0.375, 0.75, 2.625)
+    ]
+    for _ in range(100):
+        reaches = [chance.uniform(1, 12) for _ in range(60)]
+        shapes.append([[ring(*(r * f(k * math.pi / 30) for k, r in enumerate(reaches) for f in (math.cos, math.sin)))]])
+    once = repair.snap_validly(layer(spark, shapes).withColumn("plain", geometry.snapped(grid=1)), 1)
+    n_mended = 0
+    for gid, *results in repair.snap_validly(
+        once.selectExpr("gid", "plain", "geom AS once", "geom"), 1
+    ).drop("mended").collect():
+        (simply, valid, twice), shape = map(plain, results), shapes[gid]
+        assert twice == valid and (not valid or exact.fault(valid) == "valid")
+        assert (valid == simply) == (not simply or exact.fault(simply) == "valid")
+        n_mended += valid != simply
+        probes = [(chance.uniform(-12, 16), chance.uniform(-12, 20)) for _ in range(20 * (valid != simply))]
+        changed = [probe for probe in probes if exact.place(probe, valid) != exact.place(probe, shape)]
+        assert not changed or exact.distances(changed, *exact.rings_of(shape)).max() <= 1.5
+    assert n_mended > 80
+
+
 def test_structural_faults_come_first_and_in_order(spark):
     square, crossed = box(0, 0, 1, 1), ring(0, 0, 1, 1, 1, 0, 0, 1)
     cases = {

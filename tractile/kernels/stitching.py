@@ -5,7 +5,17 @@ from fractions import Fraction
 import numpy as np
 
 from tractile.kernels import ragged
-from tractile.kernels.edges import Edges, cross, distance, meeting_boxes, point_boxes
+from tractile.kernels.edges import (
+    Edges,
+    Probes,
+    contacts,
+    cross,
+    crossing_point,
+    distance,
+    meeting_boxes,
+    point_boxes,
+    turn,
+)
 from tractile.kernels.rings import first_faults
 from tractile.kernels.shapes import Shapes
 
@@ -42,15 +52,46 @@ def _weld(outline: Edges, reach: float) -> Edges:
 
     edge, vertex = meeting_boxes(Edges.between(outline.row, start, end).boxes(), point_boxes(row, points, reach))
     passed = distance(points[vertex], start[edge], end[edge]) <= reach
-    edge, stop = edge[passed], points[vertex[passed]]
-    order = np.lexsort((stop, np.abs(stop - start[edge]), stop == end[edge], edge))
+    net = _rerouted(outline._replace(start=start, end=end), edge[passed], points[vertex[passed]])
+    return _directed(net.take(np.repeat(np.arange(len(net.row)), np.abs(net.weight))))
+
+
+def _rerouted(outline: Edges, edge: np.ndarray, stop: np.ndarray) -> Edges:
+    """The netted pieces of edges that are led through their stops, which include both ends."""
+    order = np.lexsort((stop, np.abs(stop - outline.start[edge]), stop == outline.end[edge], edge))
     edge, stop = edge[order], stop[order]
     at = np.flatnonzero((edge[1:] == edge[:-1]) & (stop[1:] != stop[:-1]))
-    net = Edges.between(outline.row[edge[at]], stop[at], stop[at + 1]).netted()
-    row, start, end, weight = net.take(np.repeat(np.arange(len(net.row)), np.abs(net.weight)))
+    return Edges.between(outline.row[edge[at]], stop[at], stop[at + 1]).netted()
+
+
+def _directed(edges: Edges) -> Edges:
+    """The edges turned so that the greater winding number is on their left."""
+    row, start, end, weight = edges
     return Edges(row, np.where(weight > 0, start, end), np.where(weight > 0, end, start), np.ones_like(weight))
 
 
+def untangle(outline: Edges, n_rows: int, step: float) -> Shapes:
+    """Valid shapes of the land that has a positive winding number in closed outlines on a grid of ``step``.
+
+    This is snap rounding (Hobby, 1999). The grid square around each vertex and crossing is hot, and
+    every edge is led through the centres of the hot squares that it meets. No edges cross afterwards.
+    """
+    edges = Edges.between(*_directed(outline.take(outline.start != outline.end))[:3])
+    met = contacts(edges)
+    first, second = met.a.take(met.crossing()), met.b.take(met.crossing())
+    crossings = np.floor(crossing_point(first, second).view(float) / step + 0.5).view(complex) * step
+    row, centres = np.r_[edges.row, edges.row, first.row], np.r_[edges.start, edges.end, crossings]
+    edge, hot = meeting_boxes(edges.boxes(), point_boxes(row, centres))
+    # Of its corners, a square owns only the first.
+    corners = (centres[hot] + step / 2 * corner for corner in (-1 - 1j, 1 - 1j, 1 + 1j, -1 + 1j))
+    sides = np.array([turn(edges.start[edge], edges.end[edge], corner) for corner in corners])
+    passed = (sides[0] == 0) | (sides > 0).any(axis=0) & (sides < 0).any(axis=0)
+
+    net = _rerouted(_directed(edges), edge[passed], centres[hot[passed]])
+    on_left = Probes(net.row, net.start, net.end).winding(net)
+    return _join(_directed(net.take((on_left > 0) != (on_left - net.weight > 0))), n_rows)
+
+
 def _join(outline: Edges, n_rows: int) -> Shapes:
     row, start, end, _ = outline.take(np.lexsort((outline.end, outline.start, outline.row)))
     # As many edges arrive at a corner as leave it, so the two sort orders pair them off.

@@ -1,43 +1,77 @@
-"""Turning faulty shapes into valid ones."""
+"""Turning faulty shapes into valid ones, and keeping valid ones valid on a coordinate grid."""
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractile.functions import geometry
+from tractile.kernels import ragged
+from tractile.kernels.edges import Edges
+from tractile.kernels.rings import first_faults
+from tractile.kernels.shapes import Shapes
+from tractile.kernels.stitching import untangle
+from tractile.operators.batches import batch_column
 from tractile.operators.overlay import enclosed_land
 from tractile.operators.validity import HAS_UNUSABLE_VERTEX, with_validity
 from tractile.workspace import materialize, materialize_with
 
-# Rounding a repaired shape can bend a line across a vertex, which calls for another repair.
-MAX_ROUNDING_REPAIRS = 3
-
 
 def make_valid(shapes: DataFrame, key: str) -> DataFrame:
     """Add the ``status`` of each ``geom``, and replace faulty ones by the land that they enclose.
 
     ``geom`` becomes null where that land has no area or a vertex is not usable.
     """
-    return _make_valid(shapes, key)[0]
-
-
-def round_validly(shapes: DataFrame, key: str, decimals: int = 9) -> DataFrame:
-    """Round valid shapes and repair those that this breaks; ``geom`` is null for one that vanishes.
-
-    A shape that keeps breaking stays valid by retaining more decimals at a few vertices.
-    """
-    for _ in range(MAX_ROUNDING_REPAIRS):
-        shapes, n_repaired = _make_valid(shapes.withColumn("geom", geometry.rounded(decimals=decimals)), key)
-        if not n_repaired:
-            break
-    return shapes.drop("status")
-
-
-def _make_valid(shapes: DataFrame, key: str) -> tuple[DataFrame, int]:
     is_faulty = "status != 'valid' AND geom IS NOT NULL"
     checked, found = materialize_with(with_validity(shapes), n=F.expr(f"count_if({is_faulty})"))
     if not found["n"]:
-        return checked, 0
+        return checked
     faulty = checked.where(is_faulty)
     land = enclosed_land(faulty.where(f"NOT {HAS_UNUSABLE_VERTEX}"), key)
     repaired = faulty.drop("geom").join(land.hint("merge"), key, "left")
-    return materialize(checked.where(f"NOT ({is_faulty})").unionByName(repaired)), found["n"]
+    return materialize(checked.where(f"NOT ({is_faulty})").unionByName(repaired))
+
+
+def snap_validly(shapes: DataFrame, grid: float = geometry.EXPORT_GRID) -> DataFrame:
+    """Snap each valid ``geom`` to a grid, and add whether it had to be ``mended`` because that broke it.
+
+    A mended shape differs from the given one only within one and a half steps of its rings, and has
+    no polygons if no land remains. Validity is judged exactly, in grid steps.
+    """
+    return _mend(shapes, geometry.snapped(grid=grid), grid, also_in_degrees=False)
+
+
+def round_validly(shapes: DataFrame, decimals: int = 9) -> DataFrame:
+    """Like :func:`snap_validly` for rounding, which keeps every vertex. The nearest doubles are valid too."""
+    return _mend(shapes, geometry.rounded(decimals=decimals), 10.0**-decimals, also_in_degrees=True)
+
+
+def ready_to_snap(shapes: DataFrame, keep_valid: bool) -> DataFrame:
+    """Shapes for an export that snaps them: as they are, or such that snapping leaves them valid."""
+    return snap_validly(shapes).drop("mended") if keep_valid else shapes
+
+
+def _mend(shapes: DataFrame, on_grid: Column, grid: float, also_in_degrees: bool) -> DataFrame:
+    # A step becomes a power of two, so that doubles hold every multiple exactly.
+    scale, step = float(f"{1 / grid:.15g}"), 2.0 ** math.floor(math.log2(grid))
+
+    def in_steps(points: np.ndarray) -> np.ndarray:
+        return np.floor(points.view(float) * scale + 0.5).view(complex) * step
+
+    def substitutes(exact: pa.Array, rounded: pa.Array) -> pa.Array:
+        plain = Shapes.from_arrow(rounded)
+        broken = first_faults(plain._replace(points=in_steps(plain.points))) != "valid"
+        if also_in_degrees:
+            broken |= first_faults(plain) != "valid"
+        row, start, end, weight = Shapes.from_arrow(exact.filter(broken)).edges(interior_left=True)[0]
+        land = untangle(Edges(row, in_steps(start), in_steps(end), weight), int(broken.sum()), step)
+        land = land._replace(points=(land.points.view(float) / step / scale).view(complex), null=None)
+        return land.to_arrow().take(pa.array(ragged.offsets_of(broken)[:-1], mask=~broken))
+
+    substitute = batch_column(substitutes, geometry.SHAPE, "geom", "_on_grid", filtered=True)
+    chosen = {"geom": F.coalesce("_substitute", "_on_grid"), "mended": F.isnotnull("_substitute")}
+    # As a generator, the expression is never folded into the step's arguments, where Spark could not evaluate it.
+    both = shapes.withColumn("_on_grid", F.explode_outer(F.array(on_grid))).withColumn("_substitute", substitute)
+    return both.withColumns(chosen).drop("_on_grid", "_substitute")

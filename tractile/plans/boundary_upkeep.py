@@ -54,11 +54,8 @@ def geometry_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     drawn = _drawn_outlines(Inputs(spark, data_dir)).select("edit_id", "geom")
     outcome = "CASE WHEN status = 'valid' THEN 'unchanged' WHEN geom IS NULL THEN 'lost' ELSE 'repaired' END AS outcome"
-    land = repair.make_valid(drawn, "edit_id").selectExpr("edit_id", outcome, "geom", "geom AS exact")
-    written = geojson.shape_json("coalesce(geom, exact)")
-    return repair.round_validly(land, "edit_id").select(
-        "edit_id", "outcome", geometry.area("exact").alias("area"), written.alias("geometry")
-    )
+    land = repair.make_valid(drawn, "edit_id").select("edit_id", F.expr(outcome), geometry.area().alias("area"), "geom")
+    return repair.round_validly(land).select("edit_id", "outcome", "area", geojson.shape_json().alias("geometry"))
 
 
 def boundary_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

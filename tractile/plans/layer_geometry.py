@@ -1,12 +1,13 @@
 """Jobs that measure, generalise or store the shapes of whole layers."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractile.functions import geojson, geometry
-from tractile.operators import overlay
+from tractile.operators import overlay, repair
 from tractile.operators.census import COUNTY
 from tractile.operators.labels import with_label_point
 from tractile.operators.shape_join import SLIVER_SHARE
@@ -19,6 +20,8 @@ from tractile.workspace import new_folder, spread
 
 # Simplification tolerance in degrees for each level of map.
 MAP_LEVELS = {"detail": MAP_TOLERANCE, "overview": 0.01}
+# The grid in degrees for each level of snapping.
+GRID_LEVELS = {"export": geometry.EXPORT_GRID, "coarse": 0.0001}
 # How many leading characters of a block group's geoid name each larger unit.
 GEOID_LENGTHS = {"tract": 11, "county": 5}
 
@@ -57,6 +60,27 @@ def layer_reduce_precision(spark: SparkSession, data_dir: str, grid: float = geo
     return layers.withColumn("snapped", geometry.snapped(grid=grid)).withColumns(measures).drop("geom", "snapped")
 
 
+def layer_snap_valid(spark: SparkSession, data_dir: str, grid: float | None = None) -> DataFrame:
+    """Snap every boundary layer to the export grid and a coarse one, or to ``grid``, and keep every shape valid.
+
+    The outcome is 'snapped' if plain snapping is enough, and 'mended' if that would break the shape.
+    """
+    layers = spread(boundary_layers(Inputs(spark, data_dir)), "layer", "gid")
+
+    def at_level(level: str, step: float) -> DataFrame:
+        return repair.snap_validly(layers, step).select(
+            "layer",
+            "gid",
+            F.lit(level).alias("level"),
+            F.expr("CASE WHEN mended THEN 'mended' WHEN geom IS NOT NULL THEN 'snapped' END AS outcome"),
+            geometry.area().alias("area"),
+            geojson.shape_json().alias("geometry"),
+        )
+
+    levels = GRID_LEVELS if grid is None else {"custom": grid}
+    return reduce(DataFrame.union, (at_level(*level) for level in levels.items()))
+
+
 def _describe_thinned(thinned: DataFrame, keys: Sequence[str]) -> DataFrame:
     return thinned.select(
         *keys,
