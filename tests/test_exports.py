@@ -6,8 +6,9 @@ import pytest
 
 from tests import exact
 from tests.compare import run_sql
-from tests.drawing import block_group, box, plain
+from tests.drawing import block_group, box, plain, ring
 from tests.shape_checks import assert_thinned, assert_valid, n_vertices, nine_decimals, snap
+from tests.town import TABLES
 from tractile import cli
 from tractile.plans import area_exports, eviction_maps, layer_exports
 from tractile.sources.inputs import BOUNDARY_LAYERS
@@ -240,3 +241,17 @@ def test_the_command_line_takes_keys_as_arguments_or_from_files(write_tables, tm
     assert ids == {"selection": ["1"], "list.txt": ["0", "2"]}
     assert cli.build_parser().parse_args(["block_group_map", data, "--years", "2019-2020"]).years == range(2019, 2021)
     assert "stream_filing_dedup" in cli.build_parser().format_help()
+
+
+@pytest.mark.parametrize(
+    "name", ["block_groups_by_zip", "block_groups_by_district", "housing_tenure_features", "block_group_map"]
+)
+def test_a_neck_that_snapping_pinches_is_parted_on_request(spark, write_tables, tmp_path, name):
+    hourglass = [[ring(0, 0, 2, 0, 1.0000001, 0.5, 2, 1, 0, 1, 0.9999999, 0.5)]]
+    requests = [{"path": "all", "layer": "zip", "content": "00002"}]
+    data = write_tables(
+        **TABLES | {"block_groups": [TABLES["block_groups"][0] | {"geom": hourglass}], "key_files": requests}
+    )
+    cli.all_jobs()[name](spark, data, str(tmp_path), keep_valid=True)
+    written = plain(json.loads(next(tmp_path.rglob("*.geojson")).read_bytes())["features"][0]["geometry"])
+    assert len(written) == 2 and exact.fault(written) == "valid"

@@ -13,16 +13,25 @@ from pyspark.sql import DataFrame
 from tractile import models, plans, streaming
 from tractile.workspace import get_session, new_folder
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the job packages whose first parameter is the session."""
+
+def jobs_of(module: types.ModuleType) -> Jobs:
+    """A module's jobs by name: its public functions whose first parameter is the session."""
+    own = (
+        (name, job) for name, job in inspect.getmembers(module, inspect.isfunction) if job.__module__ == module.__name__
+    )
+    return {
+        name: job for name, job in own if name[0] != "_" and list(inspect.signature(job).parameters)[:1] == ["spark"]
+    }
+
+
+def all_jobs() -> Jobs:
+    """The jobs of all modules in the job packages."""
     jobs = {}
     for package in (plans, streaming, models):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:1] == ["spark"]:
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
@@ -35,15 +44,17 @@ def inclusive_range(text: str) -> range:
 def _argument_settings(annotation) -> dict:
     if isinstance(annotation, types.UnionType):
         annotation = typing.get_args(annotation)[0]
+    if annotation is bool:
+        return {"action": "store_true"}
     if typing.get_origin(annotation) is Sequence:
         return {"type": typing.get_args(annotation)[0], "nargs": "+"}
     return {"type": inclusive_range, "metavar": "FIRST-LAST"} if annotation is range else {"type": annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tractile", description="Eviction rates and maps on Spark.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tractile", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -59,9 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, folder = options.pop("job"), options.pop("save")
     spark = get_session()
     for name in options.keys() & {"output", "warehouse"}:

@@ -44,4 +44,4 @@ def in_years(date: str, years: range) -> Column:
     """Whether a date lies in a run of calendar years, in a form that reaches the Parquet scan."""
     if years.step != 1 or not years:
         raise ValueError(f"years must be consecutive and not empty, got {years}")
-    return F.expr(f"{date} >= DATE '{years[0]:04d}-01-01' AND {date} < DATE '{years[-1] + 1:04d}-01-01'")
+    return F.expr(f"{date} >= DATE '{years[0]:04d}-01-01' AND {date} <= DATE '{years[-1]:04d}-12-31'")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tractile.functions import geometry, text
 from tractile.operators.point_join import ShapeIndex
-from tractile.workspace import materialize
+from tractile.operators.skew import salted_join
+from tractile.workspace import materialize, materialize_with
 
 # The years for which rates are published, and those for which the courts have sent records.
 REPORTING_YEARS = range(2016, 2024)
@@ -64,16 +65,36 @@ def year_panel(areas: DataFrame, years: range = REPORTING_YEARS) -> DataFrame:
     return areas.selectExpr("*", f"explode(sequence({years[0]}, {years[-1]})) AS filing_year")
 
 
-def panel_counts(panel: DataFrame, cases: DataFrame, key: str = "gid") -> DataFrame:
-    """Add ``n_filings`` to a panel: one row per ``key`` and ``filing_year``, with that year's ``geom``.
+def with_outline(panel: DataFrame) -> DataFrame:
+    """Add ``outline``, a short name that equal shapes share, or null for a null ``geom``."""
+    return panel.selectExpr("*", "IF(geom IS NULL, NULL, concat(xxhash64(1, geom), ':', xxhash64(2, geom))) AS outline")
+
+
+def filings_in_outlines(panel: DataFrame, cases: DataFrame) -> DataFrame:
+    """``outline``, ``filing_year``, ``x``, ``y`` and ``n`` filings of the points inside a panel's rows.
+
+    ``panel`` comes from :func:`with_outline`. An outline is cut up once, however many rows have it, and
+    only the panel's span of years is read from the cases.
+    """
+    outlines, span = materialize_with(
+        panel.where("geom IS NOT NULL").groupBy("outline").agg(
+            F.expr("first(geom) geom"), F.expr("collect_set(filing_year) years")
+        ),
+        first=F.expr("least(greatest(min(array_min(years)), 1), 9999)"),
+        last=F.expr("least(greatest(max(array_max(years)), 1), 9999)"),
+    )
+    filings = located_filings(cases, range(span["first"], span["last"] + 1))
+    points = filings.groupBy("x", "y", F.expr("year(filing_date) AS filing_year")).agg(F.expr("count(*) AS n"))
+    index = ShapeIndex.build(outlines, ["outline", "years"])
+    return index.containing(points, where="array_contains(years, filing_year)").drop("years")
+
+
+def panel_counts(panel: DataFrame, cases: DataFrame) -> DataFrame:
+    """Replace the ``geom`` of each row of a panel by ``n_filings``, the count inside it in the row's ``filing_year``.
 
     Unlike :func:`yearly_counts` this suits panels whose members or outlines change over the years.
     """
-    filings = with_coordinates(cases.where("defendant_address IS NOT NULL"))
-    points = filings.groupBy("x", "y", F.expr("year(filing_date) AS filing_year")).count()
-    # An outline is cut up once, however many years it is in force.
-    outlines = materialize(panel.groupBy(key, "geom").agg(F.expr("collect_set(filing_year) AS in_force")))
-    index = ShapeIndex.build(outlines, [key, "in_force"])
-    placed = index.containing(points, where="array_contains(in_force, filing_year)")
-    totals = placed.groupBy(key, "filing_year").agg(F.expr("sum(count) AS n_filings"))
-    return panel.join(totals, [key, "filing_year"], "left").fillna(0, "n_filings")
+    named, cell = with_outline(panel), ["outline", "filing_year"]
+    totals = filings_in_outlines(named, cases).groupBy(*cell).agg(F.expr("sum(n) AS n_filings"))
+    counted = salted_join(materialize(named.drop("geom")), totals, cell, "left")
+    return counted.select(*panel.drop("geom").columns, F.expr("coalesce(n_filings, 0) AS n_filings"))

@@ -1,7 +1,8 @@
 """GeoJSON exports of areas selected by key, county, ZIP code or council district.
 
 Each job writes its documents below ``output``, by default a new folder in the shared folder, and
-returns one row per feature written.
+returns one row per feature written. A county code selects that code in every state, unless a ``state``
+is given too. Snapping may break a shape, unless the job is told to ``keep_valid``.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tractile.functions import geometry, text
-from tractile.operators import census, shape_join, skew
+from tractile.operators import census, repair, shape_join, skew
 from tractile.operators.features import with_feature
 from tractile.operators.simplify import MAP_TOLERANCE, simplify
 from tractile.plans.common import CITY_MIN_PCT, COUNTY_PATH, METRO_COUNTY, city_block_groups, county_areas, publish
@@ -30,11 +31,17 @@ def _requests(inputs: Inputs, layer: str, keys: Sequence[str] | None, key_files:
 
 
 def _features_per_request(
-    wanted: DataFrame, areas: DataFrame, key: str, properties: Sequence[str], written: Column | None = None
+    wanted: DataFrame,
+    areas: DataFrame,
+    key: str,
+    properties: Sequence[str],
+    written: Column | None = None,
+    keep_valid: bool = False,
 ) -> DataFrame:
     """The feature of each area for each request that wants it. An area is formatted once, however often wanted."""
     wanted = materialize(wanted)
-    features = with_feature(spread(areas.join(wanted, key, "left_semi"), key), properties, written).drop("geom")
+    chosen = repair.ready_to_snap(spread(areas.join(wanted, key, "left_semi"), key), keep_valid)
+    features = with_feature(chosen, properties, written).drop("geom")
     return skew.expanding_join(wanted, features, [key]).selectExpr("path", "id", *properties, *_MEASURED_FEATURE)
 
 
@@ -82,6 +89,7 @@ def block_groups_by_zip(
     output: str | None = None,
     keys: Sequence[str] | None = None,
     key_files: str | None = None,
+    keep_valid: bool = False,
 ) -> DataFrame:
     """Export, per ZIP list, the block groups that meet a listed ZIP area: whole, snapped and once each.
 
@@ -94,7 +102,7 @@ def block_groups_by_zip(
     meeting = shape_join.intersecting_pairs(block_groups, zips, ["gid"], ["area_key"])
     wanted = meeting.join(listed, "area_key").selectExpr("path", "gid").distinct()
     areas = block_groups.selectExpr("gid", "string(gid) AS id", "namelsad AS name", "geom")
-    features = _features_per_request(wanted, areas, "gid", ["name"], geometry.snapped())
+    features = _features_per_request(wanted, areas, "gid", ["name"], geometry.snapped(), keep_valid)
     return publish(features, output or new_folder(spark, "block_groups_by_zip"), "path", also_empty=requests)
 
 
@@ -104,9 +112,10 @@ def county_block_groups(
     output: str | None = None,
     county: str = METRO_COUNTY,
     tolerance: float = MAP_TOLERANCE,
+    state: str | None = None,
 ) -> DataFrame:
     """Export the block groups with a county code as simplified outlines, one document per state."""
-    areas = county_areas(Inputs(spark, data_dir), county).withColumn("id", text.block_group_id())
+    areas = county_areas(Inputs(spark, data_dir), county, state).withColumn("id", text.block_group_id())
     # Writing nine decimals moves the kept vertices a little, which must fit within the tolerance too.
     features = with_feature(simplify(areas, tolerance - 1e-9)).withColumn("n_rings", geometry.n_rings())
     features = features.selectExpr("gid", "statefp", "id", "n_rings", "n_vertices", "feature")
@@ -114,20 +123,29 @@ def county_block_groups(
 
 
 def block_groups_by_district(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_pct: float = CITY_MIN_PCT
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_pct: float = CITY_MIN_PCT,
+    keep_valid: bool = False,
 ) -> DataFrame:
     """Export the block groups that lie more than ``min_pct`` percent inside one council district.
 
     Outlines are whole and snapped. There is one document per county, within which ids are unique.
     """
     areas = city_block_groups(Inputs(spark, data_dir), min_pct).withColumn("id", text.block_group_id())
-    features = with_feature(areas, written=geometry.snapped())
+    features = with_feature(repair.ready_to_snap(areas, keep_valid), written=geometry.snapped())
     features = features.selectExpr("gid", *census.COUNTY, "id", *_MEASURED_FEATURE)
     return publish(features, output or new_folder(spark, "block_groups_by_district"), COUNTY_PATH)
 
 
 def housing_tenure_features(
-    spark: SparkSession, data_dir: str, output: str | None = None, county: str = METRO_COUNTY
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    county: str = METRO_COUNTY,
+    state: str | None = None,
+    keep_valid: bool = False,
 ) -> DataFrame:
     """Export a county's block groups with every column of their census row as a property.
 
@@ -137,8 +155,9 @@ def housing_tenure_features(
     housing = inputs.with_all_columns("housing_census")
     # The row travels as one struct, so that its columns may have any name.
     keyed = housing.selectExpr(*census.COUNTY, "tract", "block_group", "struct(*) AS census")
-    areas = census.attach_census(county_areas(inputs, county), inputs["tracts"], keyed, ["census"])
-    features = with_feature(areas.withColumnRenamed("geoid", "id"), "census", geometry.snapped())
+    areas = census.attach_census(county_areas(inputs, county, state), inputs["tracts"], keyed, ["census"])
+    areas = repair.ready_to_snap(areas.withColumnRenamed("geoid", "id"), keep_valid)
+    features = with_feature(areas, "census", geometry.snapped())
     features = features.selectExpr("id", "census", "statefp", *_MEASURED_FEATURE)
     features = publish(features, output or new_folder(spark, "housing_tenure_features"), "statefp")
     return features.selectExpr("id", "census.*", *_MEASURED_FEATURE)

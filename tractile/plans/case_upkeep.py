@@ -15,10 +15,12 @@ from tractile.workspace import new_folder
 PRECEDENCE = ("received_at", "filing_date", "x", "y", "defendant_address", "court_county", "plaintiff")
 
 
-def filing_upsert(spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None) -> DataFrame:
-    """Merge the court feed, batch by batch, into ``output/cases``, which has each case's current record."""
+def filing_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None, table: str = "cases"
+) -> DataFrame:
+    """Merge the court feed, batch by batch, into ``output/<table>``, which has each case's current record."""
     output = output or new_folder(spark, "filing_upsert")
-    cases = Table(spark, f"{output}/cases", key=["case_id"])
+    cases = Table(spark, f"{output}/{table}", key=["case_id"])
     records = counts.with_coordinates(open_feed(Inputs(spark, data_dir), "eviction_cases", output, feed))
     drain(records, lambda rows, batch: merging.upsert_greatest(cases, rows, PRECEDENCE, batch), output)
     return cases.read()

@@ -24,9 +24,16 @@ COUNTY_PATH = "concat(statefp, '/', countyfp)"
 HOUSING = (*census.TENURE, "vacant_count", "median_rent")
 
 
-def county_areas(inputs: Inputs, county: str) -> DataFrame:
-    """The block groups with a county code, in any state."""
-    return inputs["block_groups"].where(F.col("countyfp") == county)
+def in_county(areas: DataFrame, state: str | None, county: str | None) -> DataFrame:
+    """The areas with the codes that are given. A county code alone selects that code in every state."""
+    for column, code in zip(census.COUNTY, (state, county)):
+        areas = areas if code is None else areas.where(F.col(column) == code)
+    return areas
+
+
+def county_areas(inputs: Inputs, county: str, state: str | None = None) -> DataFrame:
+    """The block groups with a county code, in one state or in any."""
+    return in_county(inputs["block_groups"], state, county)
 
 
 def city_block_groups(inputs: Inputs, min_pct: float = CITY_MIN_PCT) -> DataFrame:

@@ -123,6 +123,7 @@ def area_year_panel(
     county: str = METRO_COUNTY,
     years: range = REPORTING_YEARS,
     min_pct: float = CITY_MIN_PCT,
+    state: str | None = None,
 ) -> DataFrame:
     """Store the county's and the cities' block groups once per year, as ``output/county`` and ``output/city``."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "area_year_panel")
@@ -140,4 +141,5 @@ def area_year_panel(
             geometry.n_vertices().alias("n_vertices"),
         )
 
-    return stored("county", county_areas(inputs, county)).union(stored("city", city_block_groups(inputs, min_pct)))
+    county_panel = stored("county", county_areas(inputs, county, state))
+    return county_panel.union(stored("city", city_block_groups(inputs, min_pct)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractile.functions import geojson, geometry, rates, text
-from tractile.operators import counts
+from tractile.operators import counts, repair
 from tractile.operators.census import COUNTY, TENURE
 from tractile.operators.counts import REPORTING_YEARS
 from tractile.operators.simplify import simplify
@@ -16,11 +16,13 @@ from tractile.plans.common import (
     METRO_COUNTY,
     city_block_groups,
     county_areas,
+    in_county,
+    with_census,
     with_census_and_filings,
 )
 from tractile.sources.documents import FEATURE_COLLECTION, RECORD_ARRAY, write_documents
-from tractile.sources.files import Folder, file_name, read_binary_files
-from tractile.sources.inputs import Inputs
+from tractile.sources.files import Folder, file_name, list_files
+from tractile.sources.inputs import Inputs, read_stored
 from tractile.sources.table import Table
 from tractile.workspace import materialize, new_folder
 
@@ -29,41 +31,77 @@ REGION = "Block Group"
 TENURE_PREFIX, EVICTION_PREFIX = "d_", "e_"
 # The atlas is published a few states at a time, so that a stop loses little finished work.
 AREAS_PER_WAVE = 5_000_000
+# Polygons come before points.
+MAP_ORDER = "section, id"
 
 _YEARLY_FIELDS = ("filing_year", "id", "geog_name", "n_filings", "filing_rate", *TENURE)
-_MAP_ORDER = "section, id"
+_RECORD_ORDER = "id, gid, filing_year"
 _TENURE_FIELDS = (*TENURE, "n_households", "renter_rate")
 
 
-def _yearly_records(inputs: Inputs, areas: DataFrame, years: range, places: int) -> DataFrame:
-    """One row per year and area with a census row, with the ``_YEARLY_FIELDS`` and the area's own columns."""
-    named = areas.withColumn("geog_name", text.block_group_name())
-    panel = counts.by_year(with_census_and_filings(inputs, named, years), years)
-    return panel.withColumns(
+def _yearly_records(inputs: Inputs, areas: DataFrame, years: range) -> DataFrame:
+    """One row per year and area with a census row, with its ``geog_name``, ``centre`` and ``n_filings``."""
+    described = areas.withColumns({"geog_name": text.block_group_name(), "centre": geometry.centroid()})
+    return counts.by_year(with_census_and_filings(inputs, described, years), years)
+
+
+def panel_records(inputs: Inputs, panel: DataFrame, state: str | None = None, county: str | None = None) -> DataFrame:
+    """The same for the rows of a panel, by their own names and outlines.
+
+    A row's ``gid``, a number or its text, leads back to the block group and so to its county and census row.
+    """
+    areas = with_census(inputs, in_county(inputs["block_groups"], state, county))
+    areas = areas.selectExpr("string(gid) AS member", "gid", *COUNTY, *TENURE)
+    rows = panel.withColumn("member", F.expr("string(gid)")).drop("gid", *COUNTY, *TENURE).join(areas, "member")
+    rows = rows.withColumns({"geog_name": F.col("block_group_name"), "centre": geometry.centroid()})
+    return counts.panel_counts(materialize(rows), inputs["eviction_cases"])
+
+
+def _with_id_and_rate(records: DataFrame, places: int) -> DataFrame:
+    return records.withColumns(
         {"id": F.expr("concat(filing_year, geog_name)"), "filing_rate": rates.filing_rate(places=places)}
     )
 
 
+def export_points(records: DataFrame, folder: str) -> DataFrame:
+    """Write yearly records as GeoJSON points with whole-number rates, one document per state, and return them."""
+    labels = {"filing_year": F.expr("string(filing_year)"), "geog_name": F.expr(f"concat('{REGION} ', geog_name)")}
+    records = _with_id_and_rate(records, places=0).withColumns(labels)
+    records = materialize(records.selectExpr("gid", *_YEARLY_FIELDS, "centre.*", "statefp"))
+    parts = {"geometry": geojson.point_json(), "properties": geojson.record_json(_YEARLY_FIELDS)}
+    features = records.withColumns(parts).withColumn("feature", geojson.feature_json("id", *parts))
+    write_documents(features, folder, "statefp", order=_RECORD_ORDER)
+    return records.drop("statefp")
+
+
+def export_records(records: DataFrame, folder: str) -> DataFrame:
+    """Write yearly records as JSON arrays with two-place rates, one per county, and return them."""
+    records = materialize(_with_id_and_rate(records, places=2).selectExpr("gid", *_YEARLY_FIELDS, *COUNTY))
+    items = records.withColumn("record", geojson.record_json(_YEARLY_FIELDS))
+    write_documents(items, folder, COUNTY_PATH, item="record", order=_RECORD_ORDER, envelope=RECORD_ARRAY)
+    return records.drop(*COUNTY)
+
+
 def eviction_points(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     county: str = METRO_COUNTY,
     years: range = REPORTING_YEARS,
+    state: str | None = None,
+    panel: str | None = None,
 ) -> DataFrame:
     """Export one GeoJSON point per block group and year of a county, with its filings and whole-number rate.
 
-    The point is the block group's centroid. There is one document per state.
+    The point is the block group's centroid. There is one document per state. With ``panel``, the path of
+    a stored panel, the county's rows of that take the place of its block groups and ``years``.
     """
     inputs = Inputs(spark, data_dir)
-    areas = county_areas(inputs, county).withColumn("centre", geometry.centroid())
-    labels = {"filing_year": F.expr("string(filing_year)"), "geog_name": F.expr(f"concat('{REGION} ', geog_name)")}
-    records = _yearly_records(inputs, areas, years, places=0).withColumns(labels)
-    records = materialize(records.selectExpr("gid", *_YEARLY_FIELDS, "centre.*", "statefp"))
-    parts = {"geometry": geojson.point_json(), "properties": geojson.record_json(_YEARLY_FIELDS)}
-    features = records.withColumns(parts).withColumn("feature", geojson.feature_json("id", *parts))
-    write_documents(features, output or new_folder(spark, "eviction_points"), "statefp")
-    return records.drop("statefp")
+    if panel:
+        records = panel_records(inputs, read_stored(spark, panel), state, county)
+    else:
+        records = _yearly_records(inputs, county_areas(inputs, county, state), years)
+    return export_points(records, output or new_folder(spark, "eviction_points"))
 
 
 def eviction_records(
@@ -72,24 +110,28 @@ def eviction_records(
     output: str | None = None,
     years: range = REPORTING_YEARS,
     min_pct: float = CITY_MIN_PCT,
+    panel: str | None = None,
 ) -> DataFrame:
-    """Export the yearly filings and two-place rates of city block groups as JSON arrays, one per county."""
+    """Export the yearly filings and two-place rates of city block groups as JSON arrays, one per county.
+
+    With ``panel``, the path of a stored panel, its rows take the place of the city block groups and ``years``.
+    """
     inputs = Inputs(spark, data_dir)
-    records = _yearly_records(inputs, materialize(city_block_groups(inputs, min_pct)), years, places=2)
-    records = materialize(records.selectExpr("gid", *_YEARLY_FIELDS, *COUNTY))
-    items = records.withColumn("record", geojson.record_json(_YEARLY_FIELDS))
-    folder = output or new_folder(spark, "eviction_records")
-    write_documents(items, folder, COUNTY_PATH, item="record", envelope=RECORD_ARRAY)
-    return records.drop(*COUNTY)
+    if panel:
+        records = panel_records(inputs, read_stored(spark, panel))
+    else:
+        records = _yearly_records(inputs, materialize(city_block_groups(inputs, min_pct)), years)
+    return export_records(records, output or new_folder(spark, "eviction_records"))
 
 
-def map_features(areas: DataFrame, years: range = REPORTING_YEARS) -> DataFrame:
+def map_features(areas: DataFrame, years: range = REPORTING_YEARS, keep_valid: bool = False) -> DataFrame:
     """Two features for each block group with household counts and ``yearly`` filings.
 
     The tenure feature (``section`` 0) has the outline, simplified and then snapped. The eviction
     feature (``section`` 1) has the centroid of the unchanged outline and the series by year.
     """
-    described = simplify(areas.withColumn("centre", geometry.centroid())).select(
+    thinned = simplify(areas.withColumn("centre", geometry.centroid()))
+    described = repair.ready_to_snap(thinned, keep_valid).select(
         "gid",
         *COUNTY,
         *TENURE,
@@ -126,15 +168,18 @@ def block_group_map(
     output: str | None = None,
     county: str = METRO_COUNTY,
     years: range = REPORTING_YEARS,
+    state: str | None = None,
+    keep_valid: bool = False,
 ) -> DataFrame:
     """Export a county's combined map: a tenure polygon and an eviction point per inhabited block group.
 
-    There is one document per state, with all polygons before all points.
+    There is one document per state, with all polygons before all points. ``keep_valid`` mends the
+    outlines that snapping would break.
     """
     inputs = Inputs(spark, data_dir)
-    areas = with_census_and_filings(inputs, county_areas(inputs, county), years).where(rates.is_inhabited())
-    features = materialize(map_features(areas, years))
-    write_documents(features, output or new_folder(spark, "block_group_map"), "statefp", order=_MAP_ORDER)
+    areas = with_census_and_filings(inputs, county_areas(inputs, county, state), years).where(rates.is_inhabited())
+    features = materialize(map_features(areas, years, keep_valid))
+    write_documents(features, output or new_folder(spark, "block_group_map"), "statefp", order=MAP_ORDER)
     return features.selectExpr("gid", "id", "region", *_TENURE_FIELDS, "x", "y", "evictions", "geometry")
 
 
@@ -148,7 +193,11 @@ def _waves(areas: DataFrame) -> list[list[str]]:
 
 
 def county_map_atlas(
-    spark: SparkSession, data_dir: str, output: str | None = None, years: range = REPORTING_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    years: range = REPORTING_YEARS,
+    keep_valid: bool = False,
 ) -> DataFrame:
     """Publish the combined map of every county below ``output/maps``, and return their index.
 
@@ -161,13 +210,13 @@ def county_map_atlas(
 
     missing = areas
     if Folder(spark, output).exists("maps"):
-        finished = read_binary_files(spark, f"{output}/maps").select("path")
+        finished = list_files(spark, f"{output}/maps").select("path")
         named = areas.withColumn("path", file_name(COUNTY_PATH, FEATURE_COLLECTION.ending))
         missing = materialize(named.join(finished, "path", "left_anti"))
     for states in _waves(missing):
-        features = map_features(missing.where(F.col("statefp").isin(states)), years)
+        features = map_features(missing.where(F.col("statefp").isin(states)), years, keep_valid)
         features = materialize(features.selectExpr(*COUNTY, "section", "id", "feature"))
-        write_documents(features, f"{output}/maps", COUNTY_PATH, order=_MAP_ORDER)
+        write_documents(features, f"{output}/maps", COUNTY_PATH, order=MAP_ORDER)
 
     highest_rate = f"array_max(transform(yearly, n -> {rates.filing_rate_sql('n', places=0)}))"
     index = Table(spark, f"{output}/index")

@@ -14,8 +14,7 @@ from tractile.operators.point_join import ShapeIndex
 from tractile.operators.skew import salted_join
 from tractile.plans.common import CITY_MIN_PCT, rented_areas, with_census, with_census_and_filings
 from tractile.plans.crosswalks import district_shares, zip_shares
-from tractile.sources.inputs import Inputs
-from tractile.sources.table import Table
+from tractile.sources.inputs import Inputs, read_stored
 from tractile.workspace import materialize
 
 _UNIT_COLUMNS = ("filing_year", "n_areas", "renter_count", "n_filings", "filing_rate")
@@ -55,8 +54,8 @@ def area_year_counts(
     the panel is every council district in ``years``, counted by its own outline.
     """
     inputs = Inputs(spark, data_dir)
-    rows = Table(spark, panel).read() if panel else counts.year_panel(inputs["council_districts"], years)
-    return counts.panel_counts(rows, inputs["eviction_cases"]).drop("geom")
+    rows = read_stored(spark, panel) if panel else counts.year_panel(inputs["council_districts"], years)
+    return counts.panel_counts(rows, inputs["eviction_cases"])
 
 
 def year_metrics_map(spark: SparkSession, data_dir: str, years: range = REPORTING_YEARS) -> DataFrame:

@@ -1,10 +1,14 @@
-"""The input tables: one Parquet file or folder each, named ``<table>.parquet``, in one data folder."""
+"""The input tables: a Parquet file or folder or a stored table each, named ``<table>.parquet``, in one data folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tractile.functions.geometry import POINT, SHAPE
+from tractile.sources.layer_store import STORE_COLUMNS
+from tractile.sources.table import Table, is_table
 
 SCHEMAS = {
     "state_areas": f"gid bigint, statefp string, stusps string, name string, geom {SHAPE}",
@@ -26,25 +30,42 @@ SCHEMAS = {
     "boundary_edits": f"edit_id bigint, geoid string, edit_kind string, geom {SHAPE}, edited_at timestamp",
     "boundary_files": "path string, content binary, received_at timestamp",
     "key_files": "path string, layer string, content string",
+    "area_panels": f"gid bigint, filing_year int, panel string, block_group_name string, geom {SHAPE}",
 }
 
 BOUNDARY_LAYERS = ("state_areas", "zip_areas", "block_groups", "council_districts")
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a stored table, or all rows of plain Parquet files, with whatever columns they have."""
+    if is_table(spark, path):
+        return Table(spark, path).read()
+    return spark.read.option("mergeSchema", True).parquet(path)
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """The tables of a data folder: ``Inputs(spark, folder)["block_groups"]``."""
+    """The tables of a data folder: ``Inputs(spark, folder)["block_groups"]``. Some may lie ``elsewhere``."""
 
     spark: SparkSession
     folder: str
+    elsewhere: dict[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
-        return f"{self.folder.rstrip('/')}/{table}.parquet"
+        return self.elsewhere.get(table) or f"{self.folder.rstrip('/')}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
-        """A table with its declared columns. Declaring them saves a pass over the file footers."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        """A table with its declared columns, null where it lacks them. That saves reading the file footers."""
+        if not is_table(self.spark, self.path(table)):
+            return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        rows = Table(self.spark, self.path(table)).read()
+        if {"x", "y"} <= set(rows.columns):
+            rows = rows.withColumn("defendant_address_point", F.expr("IF(coalesce(x, y) IS NULL, NULL, struct(x, y))"))
+        declared = StructType.fromDDL(SCHEMAS[table])
+        rows = rows.withColumns({name: F.lit(None) for name in declared.names if name not in rows.columns})
+        return rows.select(*(rows[each.name].cast(each.dataType) for each in declared))
 
     def with_all_columns(self, table: str) -> DataFrame:
-        """A table with whatever columns its files have, for exports that pass every column on."""
-        return self.spark.read.option("mergeSchema", True).parquet(self.path(table))
+        """A table with all the columns that it was delivered with, for exports that pass every column on."""
+        rows = read_stored(self.spark, self.path(table))
+        return rows.drop(*STORE_COLUMNS) if set(STORE_COLUMNS) <= set(rows.columns) else rows

@@ -13,6 +13,8 @@ from tractile.functions import geometry
 from tractile.sources.table import Table
 
 WGS84, NAD83 = 4326, 4269
+# What storing adds to a layer's own columns.
+STORE_COLUMNS = ("store_region", "srid", *geometry.BOUNDS)
 
 _REGION_DEGREES = 8
 # The folder for shapes that are null or larger than a region. Every window looks into it.

@@ -13,12 +13,19 @@ from pyspark.sql.types import StructType
 
 from tractile.functions.text import quoted
 from tractile.sources.files import Folder
+from tractile.workspace import hadoop_path
 
 # An upsert writes only its own rows. After this many they are merged into one, or into the table's
 # other rows once they have reached this share of those.
 MAX_PENDING_UPSERTS, MAX_PENDING_SHARE = 8, 0.25
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds a :class:`Table`. Reading one as plain Parquet would bring back superseded rows."""
+    system, commits = hadoop_path(spark, f"{path}/_commits")
+    return system.isDirectory(commits.getParent()) and system.exists(commits)
+
+
 def _has_much_pending(record: dict) -> bool:
     return sum(record["upserts"].values()) > MAX_PENDING_SHARE * sum(record["rows"].values())
 
@@ -42,6 +49,12 @@ class Table:
         record = self._latest()
         return sum(record["rows"].values()) + sum(record["upserts"].values())
 
+    def superseded(self) -> list[str]:
+        """The subfolders that the latest commit does not need. They can go once no job reads or writes the table."""
+        record = self._latest()
+        unused = set(self._folder.names()) - {*record["rows"], *record["upserts"]}
+        return [f"{self._folder.uri}/{name}" for name in sorted(unused) if name.startswith("table_commit=")]
+
     def read(self) -> DataFrame:
         """The rows as of the latest commit."""
         record = self._latest()

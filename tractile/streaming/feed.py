@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tractile.sources.files import Folder
 from tractile.sources.inputs import SCHEMAS, Inputs
+from tractile.sources.table import is_table
 
 # A stored table is replayed in about this many batches, or in more if they would exceed the limit.
 REPLAY_BATCHES = 3
@@ -33,7 +34,7 @@ def _replayable_folder(inputs: Inputs, table: str, output: str) -> str:
     """The table's own folder, or a copy in smaller files if it has too few, as a batch is made of whole files."""
     rows, home = inputs[table], Folder(inputs.spark, output)
     if not home.exists("replay.json"):
-        if len(rows.inputFiles()) >= REPLAY_BATCHES:
+        if len(rows.inputFiles()) >= REPLAY_BATCHES and not is_table(inputs.spark, inputs.path(table)):
             return inputs.path(table)
         copy = f"replay-{uuid.uuid4().hex}"
         rows_per_file = min(math.ceil(rows.count() / REPLAY_BATCHES), _MAX_ROWS_PER_FILE)
