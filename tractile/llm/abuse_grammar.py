@@ -32,7 +32,9 @@ WORD_CLASSES = {
     Symbol.LINK: "a an the is are am be to all just bist seid ein eine es êtes un une eres sois una",
     Symbol.INTENSIFIER: "so such very really total complete absolute utter damn verdammter völliger sale gros maldito",
     Symbol.ABUSE: "idiot idiots moron morons imbecile scumbag dummkopf vollidiot abruti crétin idiota imbécil",
-    Symbol.PERSON: "you you're yourself yourselves she she's he's him her they they're them dich euch tu toi vous tú usted",
+    Symbol.PERSON: (
+        "you you're yourself yourselves she she's he's him her they they're them dich euch tu toi vous tú usted"
+    ),
     Symbol.INTENT: "will i'll we'll gonna going should must deserve hope go werde sollst vais devrais voy deberías",
     Symbol.HARM: "kill hurt stab shoot strangle murder töten umbringen tuer matar",
     Symbol.SUFFERING: "die suffer rot sterben verrecken mourir crever morir",

@@ -155,4 +155,6 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES
     docs = docs.select("doc_id", "text")
     # Most documents share some chunk, so these lists grow with the corpus and are never broadcast.
     rows = salted_join(docs, _chunks_owned_by_others(docs, horizon).hint("merge"), ["doc_id"], "left")
-    return rows.select("doc_id", batch_column(remove, _RESULT, "text", "borrowed").alias("left")).select("doc_id", "left.*")
+    return rows.select(
+        "doc_id", batch_column(remove, _RESULT, "text", "borrowed").alias("left")
+    ).select("doc_id", "left.*")

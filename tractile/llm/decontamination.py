@@ -105,7 +105,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, width: int) -> Data
 
 
 def _alignments(windows: DataFrame) -> DataFrame:
-    """The places where an item lines up with a document: its matched ``starts`` and whether its slots are ``consistent``.
+    """Each place where an item lines up with a document: the matched ``starts``, and whether it is ``consistent``.
 
     Within one place, each name and unit of the item must get one replacement, and two names may not
     get the same one. Equal numbers are often equal by chance, so they may part.

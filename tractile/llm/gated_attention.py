@@ -47,7 +47,9 @@ class GatedAttention:
             "relevance": (ATTENTION_SIZE,),
         }
         weights = {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in inner.items()}
-        return cls(weights | {"encoder_bias": np.zeros(CODE_SIZE), "head": np.zeros(CODE_SIZE), "head_bias": np.zeros(1)})
+        return cls(
+            weights | {"encoder_bias": np.zeros(CODE_SIZE), "head": np.zeros(CODE_SIZE), "head_bias": np.zeros(1)}
+        )
 
     def forward(self, instances: np.ndarray, offsets: np.ndarray) -> Activations:
         weights, bag, starts = self.weights, ragged.owners(offsets), offsets[:-1]
@@ -57,7 +59,9 @@ class GatedAttention:
         attention = np.exp(relevance - np.maximum.reduceat(relevance, starts)[bag])
         attention /= np.add.reduceat(attention, starts)[bag]
         pooled = np.add.reduceat(attention[:, None] * codes, starts)
-        return Activations(codes, content, gate, attention, pooled, _sigmoid(pooled @ weights["head"] + weights["head_bias"]))
+        return Activations(
+            codes, content, gate, attention, pooled, _sigmoid(pooled @ weights["head"] + weights["head_bias"])
+        )
 
     def gradients(self, instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The derivatives of the mean cross-entropy by all weights."""
@@ -80,7 +84,9 @@ class GatedAttention:
         }
 
 
-def fit(instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray, counts: np.ndarray, seed: int = 0) -> GatedAttention:
+def fit(
+    instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray, counts: np.ndarray, seed: int = 0
+) -> GatedAttention:
     """Train with Adam on bags that are drawn in proportion to ``counts``, at a falling learning rate."""
     random = np.random.default_rng(seed)
     network = GatedAttention.untrained(instances.shape[1], random)

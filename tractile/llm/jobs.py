@@ -53,7 +53,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and name the quality rules that it breaks. ``base_failed`` marks the gravest."""
     report = apply_rules(read_table(spark, data_dir, "documents"))
-    report = report.withColumn("base_failed", F.arrays_overlap("broken_rules", F.lit([rule.name for rule in BASE_RULES])))
+    report = report.withColumn(
+        "base_failed", F.arrays_overlap("broken_rules", F.lit([rule.name for rule in BASE_RULES]))
+    )
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return report.select(*first, *(name for name in report.columns if name not in first))
 
@@ -68,7 +70,9 @@ def _training_labels(spark: SparkSession, data_dir: str, label: str, held_out: C
 
 def _with_decisions(scores: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *scores.drop("doc_id", "score").columns)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, *scores.drop("doc_id", "score").columns
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +97,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def listed(condition: str) -> str:
-        return f"array_join(transform(filter(findings, f -> {condition}), f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+        spans = f"transform(filter(findings, f -> {condition}), f -> concat_ws(':', f.kind, f.start, f.end))"
+        return f"array_join({spans}, ',')"
 
     def counted(field: str, value: str) -> str:
         return f"bigint(size(filter(findings, f -> f.{field} = '{value}'))) AS n_{value}"

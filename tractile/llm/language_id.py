@@ -92,7 +92,9 @@ def train_language_model(docs: DataFrame, texts_per_language: int = TEXTS_PER_LA
         counts[totals["index"].to_numpy(), totals["gram"].to_numpy()] = totals["n"].to_numpy()
     counts[-1] = 1
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return LanguageModel((*languages, UNDETERMINED), np.log((1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / 2**_GRAM_BITS))
+    return LanguageModel(
+        (*languages, UNDETERMINED), np.log((1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / 2**_GRAM_BITS)
+    )
 
 
 def _total(vector: Column) -> Column:
@@ -104,7 +106,9 @@ def _without(whole: Column | str, part: Column | str) -> Column:
 
 
 def _normalised(vector: Column) -> Column:
-    return bind(vector, lambda values: bind(_total(values), lambda total: F.transform(values, lambda value: value / total)))
+    return bind(
+        vector, lambda values: bind(_total(values), lambda total: F.transform(values, lambda value: value / total))
+    )
 
 
 def _refined(prior: Column, votes: Column) -> Column:
@@ -140,7 +144,9 @@ def _with_declaration_likelihood(scored: DataFrame, languages: Sequence[str]) ->
     all_votes = F.lit(declared.table.agg(_summed("declared_votes", len(languages))).first()[0])
 
     def likelihood(language: Column, k: Column) -> Column:
-        assumed = F.when(language == F.col("declared"), DECLARATION_TRUST).otherwise((1 - DECLARATION_TRUST) / len(languages))
+        assumed = F.when(language == F.col("declared"), DECLARATION_TRUST).otherwise(
+            (1 - DECLARATION_TRUST) / len(languages)
+        )
         own = F.col("likelihood")[k]
         share = (F.col("declared_votes")[k] - own + PRIOR_STRENGTH * assumed) / (all_votes[k] - own + PRIOR_STRENGTH)
         return F.coalesce(share, F.lit(1.0))
@@ -169,7 +175,9 @@ def identify_languages(
 
     rows = texts.select(F.struct(*keep).alias("row"), F.expr("lower(coalesce(host, '')) AS host"), "declared", "text")
     scored = store(map_texts(rows, score, "likelihood array<double>", keep=["row", "host", "declared"]))
-    evidence = Lookup(_host_priors(scored, n_languages), ["host"]).join(_with_declaration_likelihood(scored, model.languages))
+    evidence = Lookup(_host_priors(scored, n_languages), ["host"]).join(
+        _with_declaration_likelihood(scored, model.languages)
+    )
 
     prior = _refined(F.col("inherited"), _without("host_votes", "likelihood"))
     joint = F.transform(prior, lambda share, k: share * F.col("likelihood")[k] * F.col("declaration")[k])

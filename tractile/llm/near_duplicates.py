@@ -136,7 +136,7 @@ class _LinkSearch:
         return salted_join(placed, mixed, ["band"], "left_semi").select("doc_id", "component").distinct()
 
     def _pairs_across(self, placed: DataFrame) -> DataFrame:
-        """Every pair from different components that could be linked, by prefix and position filters (Xiao et al., 2008).
+        """Every possible link between components, by prefix and position filters (Xiao et al., 2008).
 
         Take the shingles of a set from rare to common. Two sets overlap in no more than what is ``left``
         of each from their first shared shingle on, so only a set's rarest few can be that first one.
@@ -183,7 +183,9 @@ class _LinkSearch:
             first, second = hyperminhash.unpack(first), hyperminhash.unpack(second)
             estimate = hyperminhash.estimate_jaccard(first, second, n_first.to_numpy(), n_second.to_numpy())
             n_used = np.count_nonzero(first | second, axis=1)
-            return pa.array(estimate >= threshold - ESTIMATE_MARGIN * math.sqrt(threshold * (1 - threshold)) / n_used**0.5)
+            return pa.array(
+                estimate >= threshold - ESTIMATE_MARGIN * math.sqrt(threshold * (1 - threshold)) / n_used**0.5
+            )
 
         pairs = _attach_ends(materialize(candidates.distinct()), self.distinct, "sketch", "n_shingles")
         inputs = "a_sketch", "b_sketch", "a_n_shingles", "b_n_shingles"

@@ -67,7 +67,7 @@ def best_two_fit(histogram: dict[int, int], capacity: int) -> Iterator[tuple[lis
 
 
 def _slots(histogram: dict[int, int], capacity: int) -> pa.Table:
-    """The plan as ranges of ranks among the pieces of one length, which go ``per_sequence`` to consecutive sequences."""
+    """The plan as ranges of ranks within a length, whose pieces go ``per_sequence`` to consecutive sequences."""
     slots, n_placed, n_sequences = [], Counter(), 0
     for lengths, times in best_two_fit(histogram, capacity):
         offset = 0
@@ -94,7 +94,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
-    # Each row of the plan nearly uses up some length, so the capacity bounds its size.
+    # Each step of the plan leaves less than a sequence's worth of some length, so the capacity alone bounds its size.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(histogram, capacity)))
     keyed = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
     keyed = keyed.withColumn("copy", F.monotonically_increasing_id())

@@ -43,7 +43,7 @@ def _word_shapes(words: Words) -> list[np.ndarray]:
 
 
 def _repetitions(words: Words) -> list[np.ndarray]:
-    """Whether each word equals the one before it, one of the eight before it, or ends three that its text had before."""
+    """Whether each word equals the one before it or one of the last eight, or ends a triple seen in its text."""
     own = mix(ragged.owners(words.offsets).astype(np.uint64) << 32 | words.codes.astype(np.uint64))
     echoes = np.zeros((8, len(own)), bool)
     for distance, echo in enumerate(echoes, 1):
@@ -92,15 +92,18 @@ class QualityModel:
 
 
 def _training_bags(sample: DataFrame, max_passages: int) -> pa.Table:
-    """``label``, ``weight``, ``n_passages`` and ``features`` of as many whole sampled texts as ``max_passages`` allows."""
+    """``label``, ``weight``, ``n_passages`` and ``features`` of the whole texts that fit ``max_passages``."""
 
     def describe(texts: pa.Array) -> Columns:
         features, offsets = describe_passages(texts)
-        return {"n_passages": np.diff(offsets), "features": ragged.nest(pa.array(features.ravel()), offsets * features.shape[1])}
+        return {
+            "n_passages": np.diff(offsets),
+            "features": ragged.nest(pa.array(features.ravel()), offsets * features.shape[1]),
+        }
 
     sample = sample.withColumn("draw", F.xxhash64("doc_id", "text"))
     bags = map_texts(sample, describe, "n_passages bigint, features array<float>", keep=["draw", "label", "weight"])
-    bags = materialize(bags.dropDuplicates(["draw"]))
+    bags = materialize(bags.where(f"n_passages <= {max_passages}").dropDuplicates(["draw"]))
     sizes = bags.select("draw", "n_passages").toArrow().sort_by("draw")
     n_fitting = np.searchsorted(np.cumsum(sizes["n_passages"].to_numpy()), max_passages, side="right")
     if n_fitting < len(sizes):
@@ -109,7 +112,10 @@ def _training_bags(sample: DataFrame, max_passages: int) -> pa.Table:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL, max_passages: int = MAX_TRAINING_PASSAGES
+    docs: DataFrame,
+    labels: DataFrame,
+    texts_per_label: int = TEXTS_PER_LABEL,
+    max_passages: int = MAX_TRAINING_PASSAGES,
 ) -> QualityModel:
     """Learn from whole texts: at most ``texts_per_label`` for each label, with ``max_passages`` between them.
 
@@ -123,7 +129,9 @@ def train_quality_model(
     seen = features if len(features) else blank
     centre, scale = seen.mean(axis=0), np.maximum(seen.std(axis=0), 0.1)
     offsets = ragged.offsets_of(bags["n_passages"].to_numpy())
-    network = gated_attention.fit((features - centre) / scale, offsets, bags["label"].to_numpy(), bags["weight"].to_numpy())
+    network = gated_attention.fit(
+        (features - centre) / scale, offsets, bags["label"].to_numpy(), bags["weight"].to_numpy()
+    )
     return QualityModel(network, centre, scale)
 
 

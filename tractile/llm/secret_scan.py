@@ -100,7 +100,14 @@ def _candidates(texts: pa.Array) -> Columns:
                     value = text[start:end]
                     looks_live = _entropy(value) >= MIN_BITS_PER_CHARACTER and not _PLACEHOLDER.search(value)
                     found.append((row, start, end, number, hashlib.sha256(value.encode()).digest()[:16], looks_live))
-    types = {SOURCE_ROW: "int64", "start": "int64", "end": "int64", "detector": "int32", "hash": "binary", "looks_live": "bool"}
+    types = {
+        SOURCE_ROW: "int64",
+        "start": "int64",
+        "end": "int64",
+        "detector": "int32",
+        "hash": "binary",
+        "looks_live": "bool",
+    }
     return {name: pa.array([each[i] for each in found], kind) for i, (name, kind) in enumerate(types.items())}
 
 
@@ -130,7 +137,9 @@ def _findings(docs: DataFrame, owner: str, repository: str, spread: Spread) -> D
     return judged.where("base OR verdict IN ('live', 'shared')").groupBy("key").agg(ordered)
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", spread: Spread = Spread()) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, owner: str = "source", repository: str = "doc_id", spread: Spread = Spread()
+) -> DataFrame:
     """For each row: ``doc_id`` and its ``findings``, ordered by start and then as in ``DETECTORS``.
 
     A finding has its ``kind``, the ``start`` and exclusive ``end`` of the value in code points, whether a
@@ -163,7 +172,9 @@ def _redact(texts: pa.Array, findings: pa.Array) -> pa.Array:
     return pc.replace_with_mask(texts, affected, pa.array(redacted, texts.type))
 
 
-def redact_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", spread: Spread = Spread()) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, owner: str = "source", repository: str = "doc_id", spread: Spread = Spread()
+) -> DataFrame:
     """All rows and columns, with the live and shared findings of :func:`scan_secrets` replaced in ``text``.
 
     Overlapping findings become one mark. Examples and placeholders stay, as manuals need them.

@@ -79,7 +79,7 @@ class ToxicityModel:
         return np.where(learned, np.int8(Symbol.ABUSE), symbols), np.where(learned, strengths, 1.0)
 
     def assess(self, texts: pa.Array) -> Columns:
-        """Score whole texts. Only clauses with an abusive or violent word can hold an attack, so only they are parsed."""
+        """Score whole texts. A clause without an abusive or violent word holds no attack and is not parsed."""
         words = _clause_words(texts)
         symbols, strengths = self._classes(words)
         is_break = ragged.numbers(pc.equal(words.vocabulary, _BREAK))[words.codes]
@@ -123,7 +123,9 @@ def _suspect_terms(sample: DataFrame) -> list[tuple[str, float, float]]:
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
         return []
-    toxic, clean = (map_texts(sample.where(f"label = {label}"), _count_terms, "term string, n bigint", []) for label in (1, 0))
+    toxic, clean = (
+        map_texts(sample.where(f"label = {label}"), _count_terms, "term string, n bigint", []) for label in (1, 0)
+    )
     counts = toxic.selectExpr("term", "n AS toxic", "0L AS clean").union(clean.selectExpr("term", "0L", "n"))
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     share = sizes[1] / (sizes[0] + sizes[1])
@@ -173,7 +175,7 @@ def _learn_lexicon(sample: DataFrame) -> dict[str, float]:
 
 
 def _calibrate(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Logistic regression by damped Newton steps, with a unit Gaussian around ``prior``, where it stays without data."""
+    """Logistic regression by damped Newton steps, with a unit Gaussian prior around ``prior``."""
 
     def loss(weights: np.ndarray) -> float:
         logits = features @ weights
@@ -199,11 +201,13 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, texts_per_label: in
     rows = map_texts(sample, model.assess, "evidence double, n_words bigint", keep=["doc_id", "label", "weight"])
     rows = rows.toArrow().sort_by([(name, "ascending") for name in rows.columns])
     evidence, n_words, label, weight = (rows[name].to_numpy() for name in ("evidence", "n_words", "label", "weight"))
-    return replace(model, weights=tuple(_calibrate(_features(evidence, n_words), label, weight, np.array(model.weights))))
+    return replace(
+        model, weights=tuple(_calibrate(_features(evidence, n_words), label, weight, np.array(model.weights)))
+    )
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each row: ``doc_id``, a ``score`` from 0 to 1, the ``evidence`` behind it, and the ``n_clauses`` that gave any.
+    """For each row: ``doc_id``, a ``score`` from 0 to 1, its ``evidence``, and the ``n_clauses`` that gave any.
 
     Every row is scored alone on its whole text, without a shuffle, so repeated rows and null ids come
     out as they went in. A null or empty text has no evidence.

@@ -47,9 +47,11 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
 
 def _covering_patterns(captures: DataFrame, most_labels: int, most_segments: int) -> DataFrame:
-    """Each capture with every ``pattern`` that would cover it, as deep as any list goes, and that pattern's ``depth``."""
+    """Each capture with every ``pattern`` that would cover it, as deep as any list goes, and its ``depth``."""
     url = F.col("capture.url")
-    parts = captures.select("capture", F.split(host_of(url), r"\.").alias("labels"), path_segments(url).alias("segments"))
+    parts = captures.select(
+        "capture", F.split(host_of(url), r"\.").alias("labels"), path_segments(url).alias("segments")
+    )
     parts = parts.selectExpr("*", f"explode_outer(sequence(1, least(size(labels), {most_labels}))) AS n_labels")
     parts = parts.selectExpr("*", f"explode_outer(sequence(0, least(size(segments), {most_segments}))) AS n_segments")
     pattern = _pattern(F.expr("slice(labels, -n_labels, n_labels)"), F.expr("slice(segments, 1, n_segments)"))
@@ -57,7 +59,7 @@ def _covering_patterns(captures: DataFrame, most_labels: int, most_segments: int
 
 
 def _active_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The as-of join: each ``capture`` with the ``entry`` of every list and pattern that covered it when it was fetched.
+    """The as-of join: each ``capture`` with the ``entry`` of every list and pattern that covered it at its fetch.
 
     Captures and interval starts are merged into one timeline per entry, on which each capture takes the
     last interval before it. Timelines are cut into even ranges, so neither a host with a third of all
@@ -72,10 +74,16 @@ def _active_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     probes = listed.join(_covering_patterns(captures.where("capture.fetched_at IS NOT NULL"), **deepest))
     probes = probes.selectExpr("*", "capture.fetched_at AS at", "true AS is_capture")
     starts = intervals.selectExpr(
-        "pattern", "list_name", "valid_from AS at", "false AS is_capture", "struct(action, valid_from, valid_to) AS entry"
+        "pattern",
+        "list_name",
+        "valid_from AS at",
+        "false AS is_capture",
+        "struct(action, valid_from, valid_to) AS entry",
     )
     timeline = probes.unionByName(starts, allowMissingColumns=True)
-    merged = with_preceding(timeline, ["pattern", "list_name"], ["at", "is_capture", "capture"], carry="entry", skip_nulls=True)
+    merged = with_preceding(
+        timeline, ["pattern", "list_name"], ["at", "is_capture", "capture"], carry="entry", skip_nulls=True
+    )
     active = merged.where("is_capture AND previous IS NOT NULL AND coalesce(at < previous.valid_to, true)")
     return active.selectExpr("capture", "depth", "struct(list_name, pattern, previous.*) AS entry")
 
