@@ -6,6 +6,7 @@ All stages but the last keep the columns that they are given, and all give no ro
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tractile.llm.near_duplicates import drop_near_duplicates
 from tractile.llm.packing import pack_pieces
 from tractile.llm.secret_scan import redact_secrets
 from tractile.llm.tokenization import split_into_pieces
-from tractile.workspace import get_session, store
+from tractile.workspace import LoopState, get_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact live-looking credentials, and move ``n_chars`` by the change in length. Every row stays, nulls as nulls."""
+    """Redact live-looking credentials, and move ``n_chars`` by the change in length. All rows and nulls stay."""
     before = free_name(docs, "length_before")
     redacted = redact_secrets(docs.withColumn(before, F.length("text")))
     return redacted.withColumn("n_chars", F.expr(f"n_chars + coalesce(length(text) - {before}, 0)")).drop(before)
@@ -60,9 +61,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents of a corpus folder through all stages."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    docs, state = read_table(spark, sf_dir, "documents"), LoopState()
+    for name, stage in STAGES:
+        docs, size = state.advance(stage(spark, docs, sf_dir), n_rows=F.count("*"))
+        logging.getLogger(__name__).info("%s left %d rows", name, size["n_rows"])
     return docs
 
 
@@ -71,4 +73,5 @@ if __name__ == "__main__":
     parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     options = parser.parse_args()
+    logging.basicConfig(level=logging.INFO)
     run(get_session(), options.corpus).write.parquet(options.output)
