@@ -31,3 +31,13 @@ def test_filings_are_pruned_at_the_scan_and_summed_before_the_join(plan_of):
 
 def test_rankings_keep_only_leaders_before_the_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("top_filing_areas")
+
+
+def test_far_filings_are_dropped_before_they_are_summed(plan_of):
+    plan = plan_of("area_year_rates")
+    assert -1 < plan.find("FLOOR(((greatest(least(defendant_address_point") < plan.find("partial_count")
+
+
+def test_a_panel_reads_only_its_own_years(plan_of):
+    plan = plan_of("area_year_counts")
+    assert "GreaterThanOrEqual(filing_date,2016-01-01)" in plan and "LessThanOrEqual(filing_date,2023-12-31)" in plan

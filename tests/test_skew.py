@@ -27,8 +27,10 @@ def test_salting_does_not_change_a_join(spark, lopsided, how):
     assert salted.sort(salted.columns).collect() == plain.sort(plain.columns).collect()
 
 
-def test_salting_splits_only_hot_keys(spark, lopsided):
-    rows, other, keys = skew.salt(lopsided, spark.range(101).selectExpr("id AS k"), ["k"], min_hot_rows=1)
+@pytest.mark.parametrize("tallied", [False, True])
+def test_salting_splits_only_hot_keys(spark, lopsided, tallied):
+    tally = lopsided.groupBy("k").count() if tallied else None
+    rows, other, keys = skew.salt(lopsided, spark.range(101).selectExpr("id AS k"), ["k"], 1, tally)
     assert rows.groupBy(keys).count().agg(F.max("count")).first()[0] < 6000 / 8
     assert other.where("k != 50").count() == 100
 

@@ -155,8 +155,7 @@ def relate(first: Pieces, second: Pieces, window: list[np.ndarray]) -> dict[str,
 
     meets = np.bincount(row, minlength=n_rows) > 0
     for edges, other, nudge in ((near[0], second, 1), (near[1], first, -1)):
-        edges = edges.take(first.cells.hold(edges.row, edges.end))
-        edges = edges.take(Probes(edges.row, edges.end, edges.end + nudge).winding(other.closed()) != 0)
+        edges = _ending_inside(edges, other, nudge)
         terms.append((edges.row, edges.weight, edges.start - origin[edges.row], edges.end - origin[edges.row]))
         meets[edges.row] = True
     term_row, sign, a, b = (np.concatenate(parts) for parts in zip(*terms))
@@ -169,6 +168,20 @@ def relate(first: Pieces, second: Pieces, window: list[np.ndarray]) -> dict[str,
     }
 
 
+def meet(first: Pieces, second: Pieces, window: list[np.ndarray]) -> dict[str, np.ndarray]:
+    """Only the ``meets`` of :func:`relate`. Vertices are probed just where the outlines have no contact."""
+    near = [_in_window(pieces.edges, window) for pieces in (first, second)]
+    meets = np.bincount(contacts(*near).a.row, minlength=len(first.winding)) > 0
+    for edges, other in zip(near, (second, first)):
+        meets[_ending_inside(edges.take(~meets[edges.row]), other, 1).row] = True
+    return {"meets": meets}
+
+
+def _ending_inside(edges: Edges, other: Pieces, nudge: int) -> Edges:
+    edges = edges.take(other.cells.hold(edges.row, edges.end))
+    return edges.take(Probes(edges.row, edges.end, edges.end + nudge).winding(other.closed()) != 0)
+
+
 def _in_window(edges: Edges, window: list[np.ndarray]) -> Edges:
     row, west, south, east, north = edges.boxes()
     xmin, ymin, xmax, ymax = (side[row] for side in window)

@@ -41,7 +41,7 @@ def batch_column(
 
 
 def expand_rows(
-    frame: DataFrame, step: Callable[[pa.RecordBatch], Iterator[Expansion]], keep: Sequence[str], added: str
+    frame: DataFrame, step: Callable[[pa.RecordBatch], Iterator[Expansion]], keep: Sequence[str], added: str = ""
 ) -> DataFrame:
     """Turn each row into any number of rows, with its ``keep`` columns and those declared in ``added``."""
 
@@ -54,4 +54,4 @@ def expand_rows(
 
     in_slices.__name__ = step.__name__.lstrip("_")
     kept = (f"{name} {frame.schema[name].dataType.simpleString()}" for name in keep)
-    return frame.mapInArrow(in_slices, ", ".join([*kept, added]))
+    return frame.mapInArrow(in_slices, ", ".join(filter(None, [*kept, added])))

@@ -12,7 +12,7 @@ from tractile.kernels import edges, ragged
 from tractile.operators import skew
 from tractile.operators.batches import batch_column
 from tractile.operators.grid import Grid
-from tractile.workspace import materialize_with
+from tractile.workspace import materialize, materialize_with
 
 EDGES_PER_CELL = 48
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -90,5 +90,6 @@ class ShapeIndex:
 
         ``how`` is 'left' to keep the other rows with nulls, or 'inner'.
         """
-        matches = self.containing(rows.select("x", "y").distinct())
-        return skew.salted_join(rows, matches, ["x", "y"], how).selectExpr(*rows.columns, *self.keep)
+        points = materialize(rows.groupBy("x", "y").count())
+        salted, matches, keys = skew.salt(rows, self.containing(points.drop("count")), ["x", "y"], tally=points)
+        return salted.join(matches, keys, how).selectExpr(*rows.columns, *self.keep)

@@ -32,27 +32,34 @@ _SIDE_COLUMNS = ("winding", "edges", "native", "area", *BOUNDS)
 
 
 def intersecting_pairs(
-    left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str], grid: Grid | None = None
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: Sequence[str],
+    right_keys: Sequence[str],
+    grid: Grid | None = None,
+    measured: bool = True,
 ) -> DataFrame:
     """One row per left and right shape that share a point; touching counts and null shapes meet nothing.
 
     The keys identify the rows of their layer and must be named differently on the two sides. Beside
-    them come ``left_area``, ``right_area``, ``shared_area``, ``shared_length`` (of lines that lie on
-    rings of both) and ``interiors_meet``.
+    them come, if ``measured``, ``left_area``, ``right_area``, ``shared_area``, ``shared_length`` (of lines
+    that lie on rings of both) and ``interiors_meet``.
     """
     grid = grid or Grid.fit(left, right, edges_per_cell=EDGES_PER_CELL)
     left_pieces = _side(grid.cut(grid.near_shapes(left, 0), left_keys, "packed"), "left", left_keys)
     right_pieces = _side(grid.cut(grid.near_shapes(right, 1), right_keys, "packed"), "right", right_keys)
-    return _relate(grid, left_pieces, right_pieces, [*left_keys, *right_keys], "true")
+    return _relate(grid, left_pieces, right_pieces, [*left_keys, *right_keys], "true", measured)
 
 
-def neighbouring_pairs(layer: DataFrame, key: str = "gid", grid: Grid | None = None) -> DataFrame:
+def neighbouring_pairs(
+    layer: DataFrame, key: str = "gid", grid: Grid | None = None, measured: bool = True
+) -> DataFrame:
     """Like :func:`intersecting_pairs` within one layer: each pair once, with ``<key>_a < <key>_b``."""
     grid = grid or Grid.fit(layer, edges_per_cell=EDGES_PER_CELL)
     cut = grid.cut(layer, [key], "packed")
     a, b = f"{key}_a", f"{key}_b"
     sides = _side(cut, "left", [f"{key} AS {a}"]), _side(cut, "right", [f"{key} AS {b}"])
-    return _relate(grid, *sides, [a, b], f"{a} < {b}")
+    return _relate(grid, *sides, [a, b], f"{a} < {b}", measured)
 
 
 def overlaps_among_copies(layer: DataFrame, key: str = "gid") -> DataFrame:
@@ -118,13 +125,6 @@ def _side(cut: DataFrame, side: str, keys: Sequence[str]) -> DataFrame:
     return cut.selectExpr(*keys, "cell", *(f"{name} AS {side}_{name}" for name in _SIDE_COLUMNS))
 
 
-def _cell_terms(batch: pa.RecordBatch) -> Iterator[Expansion]:
-    first, second = (pieces.Pieces.from_arrow(batch, prefix) for prefix in ("left_", "right_"))
-    terms = pieces.relate(first, second, [ragged.numbers(batch[name]) for name in BOUNDS])
-    meeting = np.flatnonzero(terms.pop("meets"))
-    yield meeting, {name: values[meeting] for name, values in terms.items()}
-
-
 def _meetings(grid: Grid, left: DataFrame, right: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, list[str]]]:
     """The two sides and the keys of each join that it takes to bring all pairs of pieces together.
 
@@ -145,7 +145,17 @@ def _meetings(grid: Grid, left: DataFrame, right: DataFrame) -> Iterator[tuple[D
             yield salt(hosted.join(visitors, "left_semi"), hosts, ["cell"], min_hot_rows=MIN_CROWD)
 
 
-def _relate(grid: Grid, left: DataFrame, right: DataFrame, keys: list[str], wanted: str) -> DataFrame:
+def _relate(
+    grid: Grid, left: DataFrame, right: DataFrame, keys: list[str], wanted: str, measured: bool = True
+) -> DataFrame:
+    compare = pieces.relate if measured else pieces.meet
+
+    def cell_terms(batch: pa.RecordBatch) -> Iterator[Expansion]:
+        first, second = (pieces.Pieces.from_arrow(batch, prefix) for prefix in ("left_", "right_"))
+        terms = compare(first, second, [ragged.numbers(batch[name]) for name in BOUNDS])
+        meeting = np.flatnonzero(terms.pop("meets"))
+        yield meeting, {name: values[meeting] for name, values in terms.items()}
+
     condition = f"""{wanted} AND left_xmin <= right_xmax AND right_xmin <= left_xmax
         AND left_ymin <= right_ymax AND right_ymin <= left_ymax
         AND length(left_edges) + length(right_edges) > 0"""
@@ -157,8 +167,10 @@ def _relate(grid: Grid, left: DataFrame, right: DataFrame, keys: list[str], want
         *(f"{side}_{name}" for side in ("left", "right") for name in ("winding", "edges")),
         *(f"{'greatest' if 'min' in name else 'least'}(left_{name}, right_{name}) AS {name}" for name in BOUNDS),
     )
+    if not measured:
+        return expand_rows(candidates, cell_terms, keys).distinct()
     return (
-        expand_rows(candidates, _cell_terms, passed, _TERMS)
+        expand_rows(candidates, cell_terms, passed, _TERMS)
         .groupBy(*passed)
         .agg(
             F.expr("sum(shared_area) AS total"),

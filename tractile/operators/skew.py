@@ -26,16 +26,26 @@ def frequent_hashes(rows: DataFrame, key_hash: str, top: int) -> tuple[dict[int,
 
 
 def salt(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    min_hot_rows: int = MIN_HOT_ROWS,
+    tally: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and its keys, with a salt added if ``rows`` has hot keys.
 
     A key is hot if it would fill more than half of an average shuffle partition. Its rows are
     dealt to several salts, and its partners in ``other`` are repeated for each. The salt comes from
     the input partition, so it also splits exact copies and is the same when a task is run again.
+    A ``tally`` with the ``count`` of each key saves the pass over ``rows`` that finds the hot ones.
     """
     key_hash = f"xxhash64({', '.join(on)})"
-    counts, total = frequent_hashes(rows, key_hash, MAX_HOT_KEYS)
+    if tally is None:
+        counts, total = frequent_hashes(rows, key_hash, MAX_HOT_KEYS)
+    else:
+        frequent = tally.where(f"count > {min_hot_rows}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+        counts = dict(frequent.selectExpr(key_hash, "count").collect())
+        total = tally.agg(F.sum("count")).first()[0] if counts else 0
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fair_share = max(total / partitions / 2, min_hot_rows)
     hot = [f"{key}L, {math.ceil(n / fair_share)}" for key, n in counts.items() if n > fair_share]

@@ -99,7 +99,7 @@ def block_groups_by_zip(
     requests = _requests(inputs, "zip", keys, key_files)
     listed, block_groups = key_lists.listed_keys(requests), inputs["block_groups"]
     zips = inputs["zip_areas"].selectExpr("zcta5ce20 AS area_key", "geom").join(listed, "area_key", "left_semi")
-    meeting = shape_join.intersecting_pairs(block_groups, zips, ["gid"], ["area_key"])
+    meeting = shape_join.intersecting_pairs(block_groups, zips, ["gid"], ["area_key"], measured=False)
     wanted = meeting.join(listed, "area_key").selectExpr("path", "gid").distinct()
     areas = block_groups.selectExpr("gid", "string(gid) AS id", "namelsad AS name", "geom")
     features = _features_per_request(wanted, areas, "gid", ["name"], geometry.snapped(), keep_valid)

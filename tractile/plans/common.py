@@ -78,7 +78,7 @@ def rented_areas(inputs: Inputs, years: range = REPORTING_YEARS) -> DataFrame:
 
 def neighbour_links(areas: DataFrame) -> DataFrame:
     """The gids ``a`` and ``b`` of the areas that share a point, each pair once."""
-    return shape_join.neighbouring_pairs(areas).selectExpr("gid_a AS a", "gid_b AS b")
+    return shape_join.neighbouring_pairs(areas, measured=False).selectExpr("gid_a AS a", "gid_b AS b")
 
 
 def publish(features: DataFrame, folder: str, label: str, also_empty: DataFrame | None = None) -> DataFrame:

@@ -39,7 +39,9 @@ def intersects_join(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     block_groups = inputs["block_groups"].selectExpr("gid AS bg_gid", "geoid", "geom")
     zips = inputs["zip_areas"].selectExpr("gid AS zip_gid", "zcta5ce20", "geom")
-    pairs = shape_join.intersecting_pairs(block_groups, zips, ["bg_gid", "geoid"], ["zip_gid", "zcta5ce20"])
+    pairs = shape_join.intersecting_pairs(
+        block_groups, zips, ["bg_gid", "geoid"], ["zip_gid", "zcta5ce20"], measured=False
+    )
     return pairs.selectExpr("bg_gid", "zip_gid", "geoid", "zcta5ce20")
 
 
