@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+Store = Callable[[DataFrame], DataFrame]
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Batches and passes repeat the same plans, so these let Spark reuse their compiled code.
@@ -61,6 +65,16 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`store` for frames that are needed only within the block. Their files are freed at its end."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda frame: store(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        _free(spark, folder)
+
+
 class LoopState:
     """Stores the frame that a loop hands from pass to pass, and frees the copy that it made in the pass before.
 
@@ -77,8 +91,7 @@ class LoopState:
         earlier, self._path = self._path, new_folder(spark, "pass")
         stored = store(frame, self._path)
         if earlier:
-            system, path = hadoop_path(spark, earlier)
-            system.delete(path, True)
+            _free(spark, earlier)
         return _measured(stored, metrics)
 
 
@@ -88,6 +101,12 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _free(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run got from :func:`new_folder`."""
+    system, path = hadoop_path(spark, own_folder)
+    system.delete(path, True)
+
+
 def _measured(stored: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
     return stored, stored.agg(*(metric.alias(name) for name, metric in metrics.items())).first().asDict()
 
