@@ -55,7 +55,9 @@ def area_year_counts(
     """
     inputs = Inputs(spark, data_dir)
     rows = read_stored(spark, panel) if panel else counts.year_panel(inputs["council_districts"], years)
-    return counts.panel_counts(rows, inputs["eviction_cases"])
+    return counts.panel_counts(
+        rows.selectExpr("gid", "filing_year", "* EXCEPT (gid, filing_year)"), inputs["eviction_cases"]
+    )
 
 
 def year_metrics_map(spark: SparkSession, data_dir: str, years: range = REPORTING_YEARS) -> DataFrame:
