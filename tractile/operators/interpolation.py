@@ -1,11 +1,12 @@
 """Filling unknown values on a graph so that each is the mean of its neighbours' (a harmonic function).
 
 Gaps, the connected groups of unknown nodes, are solved by conjugate gradients that run as joins. Each
-step is guided by exact solutions on two levels (Toselli and Widlund, 2005). Blocks of nearby nodes
+step is guided by solutions on two levels (Toselli and Widlund, 2005). Blocks of nearby nodes
 settle the detail, and a coarse copy of the gap, with clumps of nodes for nodes, carries values from
 block to block. Both are of bounded size. A gap that is a single block is done after one step.
 """
 
+import itertools
 import math
 
 import numpy as np
@@ -21,8 +22,9 @@ from tractile.workspace import LoopState, materialize, materialize_with, spread
 
 NODES_PER_BLOCK = 20_000
 # The iteration ends when no node's correction exceeds this share of the largest known value beside its gap.
-TOLERANCE = 1e-11
-_BLOCK_PRECISION = 1e-14
+TOLERANCE = 1e-10
+# A block only guides a step, so one that is not solved exactly after this many sweeps may stop when it is close.
+_EXACT, _CLOSE, _PATIENCE = 1e-14, 1e-4, 100
 
 
 def fill_from_neighbours(nodes: DataFrame, links: DataFrame, nodes_per_block: int = NODES_PER_BLOCK) -> DataFrame:
@@ -104,13 +106,13 @@ def _with_corrections(state: DataFrame, coarse: DataFrame) -> DataFrame:
     solved = salted_join(state, _solve_buckets(clumps).toDF("clump", "coarse"), ["clump"])
     solved = solved.join(_solve_buckets(fine).toDF("node", "fine"), "node")
     sent = solved.selectExpr(
-        f"struct({', '.join(state.columns)}, fine + coarse AS correction) AS row",
-        "posexplode(array_prepend(unknowns, node)) AS (position, receiver)",
+        "degree", "fine + coarse AS change", "posexplode(array_prepend(unknowns, node)) AS (position, node)"
     )
-    own, effect = "first(IF(position = 0, row, NULL), true)", "sum(IF(position = 0, row.degree, -1) * row.correction)"
-    return sent.groupBy("receiver").agg(
-        F.expr(f"{own} AS row"), F.expr(f"{effect} AS effect")
-    ).select("row.*", "effect")
+    received = sent.groupBy("node").agg(
+        F.expr("sum(IF(position = 0, change, 0D)) AS correction"),
+        F.expr("sum(IF(position = 0, degree, -1) * change) AS effect"),
+    )
+    return state.join(received, "node")
 
 
 def _solve_buckets(equations: DataFrame) -> DataFrame:
@@ -129,7 +131,8 @@ def _solve_bucket(bucket: pa.Table) -> pa.Table:
 
     solution, direction = np.zeros(len(node)), residual / degree
     energy = first = (residual * direction).sum()
-    while energy > first * _BLOCK_PRECISION**2:
+    sweeps = itertools.count()
+    while energy > first * (_EXACT if next(sweeps) < _PATIENCE else _CLOSE) ** 2:
         response = degree * direction - np.bincount(row, weight * direction[column], len(node))
         step = energy / (direction * response).sum()
         solution, residual = solution + step * direction, residual - step * response
