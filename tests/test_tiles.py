@@ -1,10 +1,11 @@
 import math
 from collections import Counter, defaultdict
 
-from tests import exact
+from tests import drawing, exact
 from tests.compare import run_sql
 from tests.drawing import batch, box, plain
 from tractile.kernels import mvt
+from tractile.operators import tiles
 from tractile.plans.web_maps import map_vector_tiles
 from tractile.statements import statement
 
@@ -93,3 +94,9 @@ def test_every_zoom_shows_all_areas_in_place_with_all_their_filings(spark, data_
 
 def latitude(position: float) -> float:
     return math.degrees(math.atan(math.sinh(math.pi * (1 - 2 * position))))
+
+
+def test_a_long_outline_is_divided_among_its_tiles_and_not_copied(spark):
+    circle = [(0.5 + math.cos(k * math.pi / 2000) / 100, 0.5 + math.sin(k * math.pi / 2000) / 100) for k in range(4000)]
+    pieces = tiles._tile_pieces(drawing.layer(spark, [[[circle + circle[:1]]]]), [9]).collect()
+    assert len(pieces) > 90 and sum(len(piece.geom[0][0]) for piece in pieces) < 1.3 * len(circle)

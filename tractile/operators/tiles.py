@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -83,36 +84,35 @@ def _clipped(geom: pa.Array, factor: pa.Array, corner: pa.Array) -> pa.Array:
     return mvt.clip_to_tile(shapes._replace(points=in_tile)).to_arrow()
 
 
+def _split(pieces: DataFrame, n_zooms: int) -> DataFrame:
+    """Each piece, cut into those of the tiles that lie ``n_zooms`` below its own."""
+    factor, parts = 2**n_zooms, spread(pieces, "gid", *TILE).withColumns(geometry.bounds())
+    for axis in "xy":
+        first = f"floor(({axis}min * {factor} - {mvt.BUFFER}) / {mvt.EXTENT})"
+        last = f"floor(({axis}max * {factor} + {mvt.BUFFER}) / {mvt.EXTENT})"
+        parts = parts.selectExpr("*", f"explode(sequence(0, {factor - 1})) AS {axis}")
+        parts = parts.where(f"{axis} BETWEEN {first} AND {last}")
+    clipped = batch_column(_clipped, geometry.SHAPE, "geom", F.lit(factor), F.struct("x", "y"), filtered=True)
+    renewed = {
+        "zoom": F.col("zoom") + n_zooms,
+        "tile_x": F.expr(f"tile_x * {factor} + x"),
+        "tile_y": F.expr(f"tile_y * {factor} + y"),
+        "geom": F.expr("transform(filter(clipped, p -> size(p[0]) > 2), p -> filter(p, ring -> size(ring) > 2))"),
+    }
+    return parts.withColumn("clipped", clipped).withColumns(renewed).select(*pieces.columns).where("size(geom) > 0")
+
+
 def _tile_pieces(mapped: DataFrame, zooms: Sequence[int]) -> DataFrame:
     """A row per shape and tile of ``zooms``, whose ``geom`` is the part there, in tile units and with open rings.
 
     Pieces are cut from those of a coarser zoom, so an outline is never copied whole to all its tiles.
     """
     open_rings = "transform(geom, polygon -> transform(polygon, ring -> slice(ring, 2, size(ring))))"
-    whole_map = mapped.withColumn(
-        "geom", geometry.map_vertices(open_rings, *(f"v.{axis} * {mvt.EXTENT}" for axis in "xy"))
-    )
-    pieces, coarser, wanted = whole_map.withColumns(dict.fromkeys(TILE, F.lit(0))), 0, []
-    left_over = "transform(filter(clipped, p -> size(p[0]) > 2), p -> filter(p, ring -> size(ring) > 2))"
-    for zoom in sorted({*zooms, *range(MAX_ZOOM_STEP, max(zooms), MAX_ZOOM_STEP)}):
-        factor, parts = 2 ** (zoom - coarser), spread(pieces, "gid", "tile_x", "tile_y").withColumns(geometry.bounds())
-        for axis in "xy":
-            first, last = (
-                f"({axis}{end} * {factor} {sign} {mvt.BUFFER}) / {mvt.EXTENT}"
-                for end, sign in (("min", "-"), ("max", "+"))
-            )
-            parts = parts.withColumn(axis, F.expr(f"explode(sequence(0, {factor - 1}))")).where(
-                f"{axis} BETWEEN floor({first}) AND {last}"
-            )
-        clipped = batch_column(_clipped, geometry.SHAPE, "geom", F.lit(factor), F.struct("x", "y"), filtered=True)
-        place = {f"tile_{axis}": F.expr(f"tile_{axis} * {factor} + {axis}") for axis in "xy"}
-        parts = parts.withColumn("clipped", clipped).withColumns(
-            {"geom": F.expr(left_over), "zoom": F.lit(zoom), **place}
-        )
-        pieces, coarser = materialize(parts.select(*pieces.columns).where("size(geom) > 0")), zoom
-        if zoom in zooms:
-            wanted.append(pieces)
-    return reduce(DataFrame.union, wanted)
+    in_top_tile = geometry.map_vertices(open_rings, f"v.x * {mvt.EXTENT}", f"v.y * {mvt.EXTENT}")
+    by_zoom = {0: mapped.withColumns({"geom": in_top_tile} | dict.fromkeys(TILE, F.lit(0)))}
+    for coarser, zoom in pairwise(sorted({*zooms, *range(0, max(zooms), MAX_ZOOM_STEP)})):
+        by_zoom[zoom] = materialize(_split(by_zoom[coarser], zoom - coarser))
+    return reduce(DataFrame.union, (by_zoom[zoom] for zoom in zooms))
 
 
 def _polygon_commands(geom: pa.Array) -> pa.Array:
