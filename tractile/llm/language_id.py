@@ -159,8 +159,8 @@ def identify_languages(
 ) -> DataFrame:
     """For each row: its ``keep`` columns, ``language``, ``confidence``, ``text_language`` and ``kept``.
 
-    Rows have a ``text``, a ``host`` (or any name of their source) and a ``declared`` code; each may be null
-    and then says nothing. ``language`` has the greatest posterior, ``confidence``, and ties go to the
+    Rows have a ``text``, a ``host`` (or any name of their source; nulls count as one) and a ``declared``
+    code or null. ``language`` has the greatest posterior, ``confidence``, and ties go to the
     first code by name. ``text_language`` is what the text alone suggests. A row is kept if its language
     is a known one and reaches ``min_confidence``.
 
