@@ -9,10 +9,10 @@ import pytest
 
 from tests import exact
 from tests.compare import assert_same_rows
-from tests.llm.samples import by_id, documents, edited, frame, prose, run_sql
+from tests.llm.samples import by_id, documents, edited, prose, run_sql
 from tractile.kernels import ragged
-from tractile.llm import hyperminhash, jobs, near_duplicates
-from tractile.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from tractile.llm import hyperminhash, jobs
+from tractile.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates, pairs_across_components
 from tractile.statements import statement
 
 
@@ -67,9 +67,8 @@ def test_other_similarities(spark):
 def test_the_prefix_filter_loses_no_link_and_lists_few_pairs(spark):
     footer, chance = prose(2, 90), random.Random(3)
     texts = [f"{prose(10 + seed, chance.randint(8, 200))} {footer}" for seed in range(300)]
-    search = near_duplicates._LinkSearch(documents(spark, texts).select("doc_id", "text"), None, Similarity(), 1)
-    placed = frame(spark, [(i, i) for i in range(len(texts))], "doc_id long, component long")
-    pairs, links = set(map(tuple, search._pairs_across(placed).collect())), true_links(texts)
+    apart = documents(spark, texts).selectExpr("doc_id", "doc_id AS component", "text")
+    pairs, links = set(map(tuple, pairs_across_components(apart, Similarity()).collect())), true_links(texts)
     assert links and links <= pairs and len(pairs) <= 2 * len(links)
 
 

@@ -25,7 +25,7 @@ from tractile.llm.texts import Columns, map_texts
 from tractile.operators.batches import batch_column
 from tractile.operators.graph import connected_components
 from tractile.operators.skew import Lookup, expanding_join, salted_join
-from tractile.workspace import materialize, store
+from tractile.workspace import Store, materialize, scratch
 
 CROWDED_BUCKET = 8
 MAX_MISS_PROBABILITY = 2e-6
@@ -77,125 +77,126 @@ def _attach_ends(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame
     return pairs
 
 
-@dataclass(frozen=True)
-class _LinkSearch:
-    """The search for links between the representatives, whose sketches are in ``distinct``."""
-
-    docs: DataFrame
-    distinct: DataFrame
-    similarity: Similarity
-    crowded_bucket: int
-
-    def components(self) -> DataFrame:
-        """``doc_id`` and ``component`` of the representatives that have a link."""
-        members = self._shared_buckets()
-        crowded = members.where(f"size > {self.crowded_bucket}")
-        small = members.where(f"size <= {self.crowded_bucket}")
-        candidates = self._pairs_within(small).union(self._pairs_with_centre(crowded))
-        links = self._verified(candidates)
-        components = materialize(connected_components(links).toDF("doc_id", "component"))
-
-        candidates = materialize(self._pairs_across(self._unsettled(crowded, components)))
-        if candidates.isEmpty() or (further := self._verified(candidates)).isEmpty():
-            return components
-        return connected_components(components.union(further).toDF("a", "b")).toDF("doc_id", "component")
-
-    def _shared_buckets(self) -> DataFrame:
-        """``band``, ``doc_id`` and ``size`` for the members of every bucket that has two or more."""
-        band_width = self.similarity.band_width
-
-        def bands(sketches: pa.Array) -> pa.Array:
-            keys = hyperminhash.band_keys(hyperminhash.unpack(sketches), band_width)
-            return ragged.nest(pa.array(keys.ravel()), np.arange(len(keys) + 1) * keys.shape[1])
-
-        keys = batch_column(bands, "array<bigint>", "sketch", filtered=True)
-        members = store(self.distinct.select("doc_id", F.explode(keys).alias("band")))
-        sizes = members.groupBy("band").agg(F.expr("count(*) AS size")).where("size > 1")
-        return store(Lookup(sizes, ["band"]).join(members))
-
-    @staticmethod
-    def _pairs_within(members: DataFrame) -> DataFrame:
-        buckets = members.groupBy("band").agg(F.expr("sort_array(collect_list(doc_id)) AS ids"))
-        firsts = buckets.select("ids").distinct().selectExpr("ids", "explode(ids) AS a")
-        return firsts.selectExpr("a", "explode(filter(ids, id -> id > a)) AS b")
-
-    @staticmethod
-    def _pairs_with_centre(members: DataFrame) -> DataFrame:
-        """The centre of a bucket is the member with the most company over all its bands: the likeliest original."""
-        weighted = members.selectExpr("*", "sum(size) OVER (PARTITION BY doc_id) AS company")
-        centres = weighted.groupBy("band").agg(F.expr("max_by(doc_id, struct(company, doc_id)) AS centre"))
-        pairs = salted_join(members, centres, ["band"]).where("doc_id != centre")
-        return pairs.selectExpr("least(doc_id, centre) AS a", "greatest(doc_id, centre) AS b")
-
-    @staticmethod
-    def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-        """``doc_id`` and ``component`` of the members of buckets that still span several components."""
-        placed = members.join(components, "doc_id", "left")
-        placed = materialize(placed.selectExpr("band", "doc_id", "coalesce(component, doc_id) AS component"))
-        mixed = placed.groupBy("band").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed")
-        return salted_join(placed, mixed, ["band"], "left_semi").select("doc_id", "component").distinct()
-
-    def _pairs_across(self, placed: DataFrame) -> DataFrame:
-        """Every possible link between components, by prefix and position filters (Xiao et al., 2008).
-
-        Take the shingles of a set from rare to common. Two sets overlap in no more than what is ``left``
-        of each from their first shared shingle on, so only a set's rarest few can be that first one.
-        """
-        is_enough = self.similarity.is_enough
-        sets = self._sets_of(placed)
-        tokens = sets.selectExpr("doc_id", "component", "size(shingles) AS n", "explode(shingles) AS shingle")
-        holders = tokens.groupBy("shingle", "component").agg(F.expr("count(*) AS count"), F.expr("min(n) AS n"))
-        shared = holders.groupBy("shingle").agg(
-            F.expr("count(*) AS n_components"),
-            F.expr("sum(count) AS frequency"),
-            F.expr("min(n) AS smallest_n"),
-            F.expr("max_by(component, count) AS main"),
-        )
-        ranked = Lookup(shared.where("n_components > 1"), ["shingle"]).join(tokens).selectExpr(
-            "*", "row_number() OVER (PARTITION BY doc_id ORDER BY frequency DESC, shingle DESC) AS left"
-        )
-        prefixes = materialize(ranked.where(is_enough("left", "n", "greatest(left, smallest_n)")))
-
-        def side(end: str, rows: DataFrame) -> DataFrame:
-            return rows.selectExpr("shingle", f"struct(doc_id, component, n, left) AS {end}")
-
-        # Members of a shingle's main component never meet each other.
-        pairs = expanding_join(side("a", prefixes), side("b", prefixes.where("component != main")), ["shingle"])
-        pairs = pairs.where("a.component != b.component").where(is_enough("least(a.left, b.left)", "a.n", "b.n"))
-        return pairs.selectExpr("least(a.doc_id, b.doc_id) AS a", "greatest(a.doc_id, b.doc_id) AS b").distinct()
-
-    def _sets_of(self, wanted: DataFrame) -> DataFrame:
-        """Add the ``shingles`` of some documents. Computing them again costs less than storing them for all."""
-        width = self.similarity.shingle_words
-
-        def shingles(texts: pa.Array) -> Columns:
-            hashes, offsets = hyperminhash.shingle_sets(texts, width)
-            return {"shingles": ragged.nest(pa.array(hashes.view(np.int64)), offsets)}
-
-        texts = Lookup(wanted, ["doc_id"]).join(self.docs)
-        return materialize(map_texts(texts, shingles, "shingles array<bigint>", keep=wanted.columns))
-
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidate pairs that pass first the estimate from their sketches and then the test on their full sets."""
-        threshold = self.similarity.percent / 100
-
-        def could_reach(first: pa.Array, second: pa.Array, n_first: pa.Array, n_second: pa.Array) -> pa.Array:
-            first, second = hyperminhash.unpack(first), hyperminhash.unpack(second)
-            estimate = hyperminhash.estimate_jaccard(first, second, n_first.to_numpy(), n_second.to_numpy())
-            n_used = np.count_nonzero(first | second, axis=1)
-            return pa.array(
-                estimate >= threshold - ESTIMATE_MARGIN * math.sqrt(threshold * (1 - threshold)) / n_used**0.5
-            )
-
-        pairs = _attach_ends(materialize(candidates.distinct()), self.distinct, "sketch", "n_shingles")
-        inputs = "a_sketch", "b_sketch", "a_n_shingles", "b_n_shingles"
-        pairs = pairs.select("a", "b", batch_column(could_reach, "boolean", *inputs, filtered=True).alias("plausible"))
-        plausible = materialize(pairs.where("plausible").select("a", "b"))
-
-        sets = self._sets_of(plausible.selectExpr("explode(array(a, b)) AS doc_id").distinct())
-        overlap = "size(array_intersect(a_shingles, b_shingles))"
-        is_link = self.similarity.is_enough(overlap, "size(a_shingles)", "size(b_shingles)")
-        return materialize(_attach_ends(plausible, sets, "shingles").where(is_link).select("a", "b"))
+def _shared_buckets(distinct: DataFrame, band_width: int, store: Store) -> DataFrame:
+    """``band``, ``doc_id`` and ``size`` for the members of every bucket that has two or more."""
+
+    def bands(sketches: pa.Array) -> pa.Array:
+        keys = hyperminhash.band_keys(hyperminhash.unpack(sketches), band_width)
+        return ragged.nest(pa.array(keys.ravel()), np.arange(len(keys) + 1) * keys.shape[1])
+
+    keys = batch_column(bands, "array<bigint>", "sketch", filtered=True)
+    members = store(distinct.select("doc_id", F.explode(keys).alias("band")))
+    sizes = store(members.groupBy("band").agg(F.expr("count(*) AS size")).where("size > 1"))
+    return store(salted_join(members, sizes.hint("merge"), ["band"]))
+
+
+def _pairs_within(members: DataFrame) -> DataFrame:
+    """The pairs of each small bucket. Similar texts share many buckets, which are listed only once."""
+    buckets = members.groupBy("band").agg(F.expr("sort_array(collect_list(doc_id)) AS ids"))
+    firsts = buckets.select("ids").distinct().selectExpr("ids", "explode(ids) AS a")
+    return firsts.selectExpr("a", "explode(filter(ids, id -> id > a)) AS b")
+
+
+def _pairs_with_centre(members: DataFrame) -> DataFrame:
+    """Each member with its bucket's centre: the one with the most company in all bands, so the likeliest original."""
+    weighted = members.selectExpr("*", "sum(size) OVER (PARTITION BY doc_id) AS company")
+    centres = materialize(weighted.groupBy("band").agg(F.expr("max_by(doc_id, struct(company, doc_id)) AS centre")))
+    pairs = salted_join(members, centres, ["band"]).where("doc_id != centre")
+    return pairs.selectExpr("least(doc_id, centre) AS a", "greatest(doc_id, centre) AS b")
+
+
+def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
+    """Replace ``text`` by its ``shingles``. Computing them again for a few costs less than storing them for all."""
+
+    def shingles(batch: pa.Array) -> Columns:
+        hashes, offsets = hyperminhash.shingle_sets(batch, width)
+        return {"shingles": ragged.nest(pa.array(hashes.view(np.int64)), offsets)}
+
+    return materialize(map_texts(texts, shingles, "shingles array<bigint>", keep=texts.drop("text").columns))
+
+
+def _plausible(candidates: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """The candidate pairs whose collision-corrected estimate could belong to a link."""
+    threshold = similarity.percent / 100
+    margin = ESTIMATE_MARGIN * math.sqrt(threshold * (1 - threshold))
+
+    def could_reach(first: pa.Array, second: pa.Array, n_first: pa.Array, n_second: pa.Array) -> pa.Array:
+        first, second = hyperminhash.unpack(first), hyperminhash.unpack(second)
+        estimate = hyperminhash.estimate_jaccard(first, second, n_first.to_numpy(), n_second.to_numpy())
+        return pa.array(estimate >= threshold - margin / np.sqrt(np.count_nonzero(first | second, axis=1)))
+
+    pairs = _attach_ends(candidates, distinct, "sketch", "n_shingles")
+    inputs = "a_sketch", "b_sketch", "a_n_shingles", "b_n_shingles"
+    pairs = pairs.select("a", "b", batch_column(could_reach, "boolean", *inputs, filtered=True).alias("plausible"))
+    return materialize(pairs.where("plausible").select("a", "b"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    paired = texts.join(pairs.selectExpr("explode(array(a, b)) AS doc_id").distinct(), "doc_id", "left_semi")
+    overlap = "size(array_intersect(a_shingles, b_shingles))"
+    is_link = similarity.is_enough(overlap, "size(a_shingles)", "size(b_shingles)")
+    with_sets = _attach_ends(pairs, _shingle_sets(paired, similarity.shingle_words), "shingles")
+    return materialize(with_sets.where(is_link).select("a", "b"))
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``doc_id`` and ``component`` of the members of buckets that still span several components."""
+    placed = members.join(components, "doc_id", "left")
+    placed = materialize(placed.selectExpr("band", "doc_id", "coalesce(component, doc_id) AS component"))
+    mixed = materialize(placed.groupBy("band").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed"))
+    return salted_join(placed, mixed, ["band"], "left_semi").select("doc_id", "component").distinct()
+
+
+def pairs_across_components(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every pair of texts of different ``component`` that could be linked, by the filters of Xiao et al. (2008).
+
+    Take the shingles of a set from rare to common. Two sets overlap in no more than what is ``left``
+    of each from their first shared shingle on, so only a set's rarest few can be that first one.
+    """
+    sets, is_enough = _shingle_sets(texts, similarity.shingle_words), similarity.is_enough
+    tokens = sets.selectExpr("doc_id", "component", "size(shingles) AS n", "explode(shingles) AS shingle")
+    holders = tokens.groupBy("shingle", "component").agg(F.expr("count(*) AS count"), F.expr("min(n) AS n"))
+    shared = holders.groupBy("shingle").agg(
+        F.expr("count(*) AS n_components"),
+        F.expr("sum(count) AS frequency"),
+        F.expr("min(n) AS smallest_n"),
+        F.expr("max_by(component, count) AS main"),
+    )
+    ranked = salted_join(tokens, materialize(shared.where("n_components > 1")).hint("merge"), ["shingle"]).selectExpr(
+        "*", "row_number() OVER (PARTITION BY doc_id ORDER BY frequency DESC, shingle DESC) AS left"
+    )
+    prefixes = materialize(ranked.where(is_enough("left", "n", "greatest(left, smallest_n)")))
+
+    def side(end: str, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("shingle", f"struct(doc_id, component, n, left) AS {end}")
+
+    # Members of a shingle's main component never meet each other.
+    pairs = expanding_join(side("a", prefixes), side("b", prefixes.where("component != main")), ["shingle"])
+    pairs = pairs.where("a.component != b.component").where(is_enough("least(a.left, b.left)", "a.n", "b.n"))
+    return pairs.selectExpr("least(a.doc_id, b.doc_id) AS a", "greatest(a.doc_id, b.doc_id) AS b").distinct()
+
+
+def _components(
+    docs: DataFrame, distinct: DataFrame, members: DataFrame, similarity: Similarity, crowded_bucket: int
+) -> DataFrame:
+    """``doc_id`` and ``component`` of those representatives in ``distinct`` that have a link."""
+    texts = materialize(Lookup(members.select("doc_id").distinct(), ["doc_id"]).join(docs, "left_semi"))
+
+    def links_among(candidates: DataFrame) -> DataFrame:
+        candidates = materialize(candidates)
+        if candidates.isEmpty():
+            return candidates
+        return _verified(_plausible(candidates, distinct, similarity), texts, similarity)
+
+    small, crowded = members.where(f"size <= {crowded_bucket}"), members.where(f"size > {crowded_bucket}")
+    links = links_among(_pairs_within(small).union(_pairs_with_centre(crowded)).distinct())
+    components = materialize(connected_components(links).toDF("doc_id", "component"))
+    if (unsettled := materialize(_unsettled(crowded, components))).isEmpty():
+        return components
+    if (further := links_among(pairs_across_components(texts.join(unsettled, "doc_id"), similarity))).isEmpty():
+        return components
+    return connected_components(further.union(components)).toDF("doc_id", "component")
 
 
 def find_near_duplicates(
@@ -204,23 +205,25 @@ def find_near_duplicates(
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that a chain of links reaches, and that document is the one kept.
-    No link is false. A link right at the threshold is missed about once in a million times, and
+    No link is false. A link right at the threshold is missed a few times in a million at most, and
     closer ones far more rarely. ``crowded_bucket`` changes only how links are found.
 
     A null or empty text has no shingles and is linked with nothing, and so is a row with a null id,
     which is kept with a null component. Rows that share an id are one document with the links of all their texts.
     """
     docs = docs.select("doc_id", "text")
-    sketches = store(sketch_documents(docs, similarity.shingle_words))
     linkable = "n_shingles > 0 AND doc_id IS NOT NULL"
-    distinct = sketches.where(linkable).groupBy("digest", "n_shingles")
-    distinct = store(distinct.agg(F.expr("min(doc_id) AS doc_id"), F.expr("first(sketch) AS sketch")))
-
-    components = _LinkSearch(docs, distinct, similarity, crowded_bucket).components()
-    classes = distinct.join(components, "doc_id", "left").selectExpr("digest", "coalesce(component, doc_id) AS class")
-    rows = salted_join(sketches.drop("sketch"), classes, ["digest"], "left")
-    rows = rows.selectExpr("doc_id", "n_shingles", f"IF({linkable}, class, doc_id) AS component_id")
-    return rows.selectExpr("*", "doc_id <=> component_id AS kept")
+    with scratch(docs.sparkSession) as store:
+        sketches = store(sketch_documents(docs, similarity.shingle_words))
+        distinct = sketches.where(linkable).groupBy("digest", "n_shingles")
+        distinct = store(distinct.agg(F.expr("min(doc_id) AS doc_id"), F.expr("first(sketch) AS sketch")))
+
+        members = _shared_buckets(distinct, similarity.band_width, store)
+        classes = distinct.join(_components(docs, distinct, members, similarity, crowded_bucket), "doc_id", "left")
+        classes = classes.selectExpr("digest", "coalesce(component, doc_id) AS class")
+        rows = salted_join(sketches.drop("sketch"), classes, ["digest"], "left")
+        rows = rows.selectExpr("doc_id", "n_shingles", f"IF({linkable}, class, doc_id) AS component_id")
+        return materialize(rows.selectExpr("*", "doc_id <=> component_id AS kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
