@@ -88,7 +88,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     take their places in the order of ``doc_id`` (nulls first) and ``piece``, and a repeated row gets
     a place of its own. No pieces give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    rows = pieces.drop("sequence_id", "offset").selectExpr(
+        "struct(*) AS row", "monotonically_increasing_id() AS number"
+    )
+    rows = materialize(rows)
+    # Only these few columns are ranked. The ids, which are a thousand times larger, move once.
+    pieces = materialize(rows.select("row.length", "row.doc_id", "row.piece", "number"))
     checked_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(checked_length).count().collect())
     if None in histogram:
@@ -96,15 +101,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     # Each step of the plan leaves less than a sequence's worth of some length, so the capacity alone bounds its size.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(histogram, capacity)))
-    keyed = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
-    keyed = keyed.withColumn("copy", F.monotonically_increasing_id())
-    ranked = with_preceding(keyed, ["length"], ["doc_id", "piece", "copy"])
-    placed = ranked.join(slots, "length").withColumn("rank", F.expr("preceding - first_rank"))
-    return placed.where("rank >= 0 AND rank < n_ranks").selectExpr(
-        "row.*",
+    ranked = with_preceding(pieces, ["length"], ["doc_id", "piece", "number"])
+    options = ranked.join(slots, "length").withColumn("rank", F.expr("preceding - first_rank"))
+    places = options.where("rank >= 0 AND rank < n_ranks").selectExpr(
+        "number",
         "first_sequence + rank DIV per_sequence AS sequence_id",
         "first_offset + rank % per_sequence * length AS offset",
     )
+    return rows.join(places.hint("shuffle_hash"), "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
