@@ -113,7 +113,8 @@ def test_housing_tenure_features(spark, data_dir, read_rows, tmp_path):
     assert_written(tmp_path, rows, lambda row: row.statefp)
 
 
-def test_layer_concat(spark, data_dir, read_rows, tmp_path):
+def test_layer_concat_replaces_an_earlier_run(spark, data_dir, read_rows, write_tables, tmp_path):
+    layer_exports.layer_concat(spark, write_tables(**TABLES), str(tmp_path / "out"))
     rows = layer_exports.layer_concat(spark, data_dir, str(tmp_path / "out")).orderBy("feature_no").collect()
     areas = [(name, area) for name in BOUNDARY_LAYERS for area in sorted(read_rows(name), key=lambda row: row["gid"])]
     for number, (row, (name, area)) in enumerate(zip(rows, areas, strict=True), 1):

@@ -42,8 +42,8 @@ def test_the_forecast_beats_last_year_without_seeing_the_next(spark, data_dir, r
     assert blind.forecast.tolist() == found.forecast.tolist() and blind.n_2023.sum() == 0
 
 
-def test_the_classifier_ranks_held_out_areas_without_their_labels(spark, data_dir, areas, with_changed):
-    found = filing_models.high_rate_classifier(spark, data_dir).orderBy("gid").toPandas()
+def test_the_classifier_ranks_held_out_areas_without_their_labels(spark, data_dir, areas, with_changed, tmp_path):
+    found = filing_models.high_rate_classifier(spark, data_dir, str(tmp_path)).orderBy("gid").toPandas()
     rented = areas[areas.renter_count > 0]
     assert found.is_high.tolist() == (100 * rented.n > 24 * rented.renter_count).tolist()
     high, low = (found.score[found.held_out & (found.is_high == label)].to_numpy() for label in (True, False))
@@ -51,7 +51,8 @@ def test_the_classifier_ranks_held_out_areas_without_their_labels(spark, data_di
 
     trained_on = f"SELECT x, y FROM ({statement('point_placements')}) WHERE layer = 'block_groups' AND gid % 5 != 0"
     cases = run_sql(f"FROM ({statement('court_records')}) SEMI JOIN ({trained_on}) USING (x, y)", data_dir).to_pylist()
-    blind = filing_models.high_rate_classifier(spark, with_changed(eviction_cases=cases)).orderBy("gid").toPandas()
+    blind = filing_models.high_rate_classifier(spark, with_changed(eviction_cases=cases), str(tmp_path))
+    blind = blind.orderBy("gid").toPandas()
     assert blind.score.tolist() == found.score.tolist() and blind.is_high.sum() < found.is_high.sum()
 
 
