@@ -153,9 +153,10 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
     rows = map_texts(sample, extreme_hashes, "text string, low bigint, high bigint", keep=["label"])
     for extreme in ("low", "high"):
-        rows = spread(rows, "label", extreme).groupBy("label", extreme)
-        rows = rows.agg(F.expr("min(struct(text, label, low, high)) AS first")).select("first.*")
-    return materialize(rows)
+        rows = rows.groupBy("label", extreme).agg(
+            F.expr("min(struct(text, label, low, high)) AS first")
+        ).select("first.*")
+    return materialize(spread(rows, "low"))
 
 
 def _learn_lexicon(sample: DataFrame) -> dict[str, float]:
