@@ -1,12 +1,14 @@
 """Filling unknown values on a graph so that each is the mean of its neighbours' (a harmonic function).
 
 Gaps, the connected groups of unknown nodes, are solved by conjugate gradients that run as joins. Each
-step is guided by solutions on two levels (Toselli and Widlund, 2005). Blocks of nearby nodes
-settle the detail, and a coarse copy of the gap, with clumps of nodes for nodes, carries values from
-block to block. Both are of bounded size. A gap that is a single block is done after one step.
+step is guided by solutions on two levels (deflation; Tang, Nabben, Vuik and Erlangga, 2009). Blocks of
+nearby nodes settle the detail. A coarse copy of the gap, with clumps of nodes for nodes, then evens out
+what the blocks leave at their borders. Both are of bounded size. A gap that is a single block is done
+after one step.
 """
 
 import itertools
+import logging
 import math
 
 import numpy as np
@@ -18,7 +20,7 @@ from tractile.kernels import ragged
 from tractile.operators.graph import block_size_for, both_ways, connected_components
 from tractile.operators.ranking import with_preceding
 from tractile.operators.skew import salted_join
-from tractile.workspace import LoopState, materialize, materialize_with, spread
+from tractile.workspace import LoopState, Store, materialize, materialize_with, scratch, spread
 
 NODES_PER_BLOCK = 20_000
 # The iteration ends when no node's correction exceeds this share of the largest known value beside its gap.
@@ -63,67 +65,88 @@ def fill_from_neighbours(nodes: DataFrame, links: DataFrame, nodes_per_block: in
         f"pmod(hash(gap) + preceding DIV {nodes_per_block}, {n_buckets}) AS bucket",
         f"pmod(hash(gap), {n_buckets}L) + {n_buckets} AS coarse_bucket",
     )
-    return _solve(materialize(system)).selectExpr("node", "greatest(low, least(high, value)) AS value")
+    system = materialize(_with_clumps_around(materialize(system)))
+    return _solve(system).selectExpr("node", "greatest(low, least(high, value)) AS value")
+
+
+def _with_clumps_around(system: DataFrame) -> DataFrame:
+    """Add ``around``, which has the clump of each unknown neighbour."""
+    around = system.selectExpr("clump", "explode(unknowns) AS node").groupBy("node")
+    joined = system.join(around.agg(F.expr("collect_list(clump) AS around")), "node", "left")
+    return joined.withColumn("around", F.expr("coalesce(around, array())"))
 
 
 def _solve(system: DataFrame) -> DataFrame:
     """Add each node's ``value``, by conjugate gradients that sum once per step (Chronopoulos and Gear, 1989)."""
     coarse, loop = materialize(_coarse_equations(system)), LoopState()
-    state = system.selectExpr("*", "0D AS value", "pull AS residual", "0D AS direction", "0D AS response")
-    energy, step = math.inf, 1.0
-    while True:
-        state, sums = loop.advance(
-            _with_corrections(state, coarse),
-            energy=F.expr("sum(residual * correction)"),
-            curvature=F.expr("sum(effect * correction)"),
-            unsettled=F.expr(f"any(abs(correction) > {TOLERANCE} * greatest(abs(low), abs(high)))"),
-        )
+    state = system.selectExpr(
+        "* EXCEPT (pull, coarse_bucket)", "0D AS value", "pull AS residual", "0D AS direction", "0D AS response"
+    )
+    # The first step is taken whole. It balances every clump, which all later steps rely on.
+    energy, memory, step = math.inf, 0.0, 1.0
+    for number in itertools.count():
+        with scratch(system.sparkSession) as store:
+            state, sums = loop.advance(
+                _with_corrections(state, coarse, store),
+                energy=F.expr("sum(residual * correction)"),
+                curvature=F.expr("sum(effect * correction)"),
+                unsettled=F.expr(f"count_if(abs(correction) > {TOLERANCE} * greatest(abs(low), abs(high)))"),
+            )
+        logging.getLogger(__name__).info("Step %d leaves %d nodes unsettled", number, sums["unsettled"])
         if not sums["unsettled"]:
             return state
-        memory, energy = sums["energy"] / energy, sums["energy"]
-        step = energy / (sums["curvature"] - memory * energy / step)
+        if number:
+            memory, energy = sums["energy"] / energy, sums["energy"]
+            step = energy / (sums["curvature"] - memory * energy / step)
         direction, response = F.col("correction") + memory * state.direction, F.col("effect") + memory * state.response
         moved = {"value": state.value + step * direction, "residual": state.residual - step * response}
         state = state.withColumns({"direction": direction, "response": response, **moved}).drop("correction", "effect")
 
 
 def _coarse_equations(system: DataFrame) -> DataFrame:
-    """The sums of the equations of each ``clump``, if all its nodes had one value."""
-    arcs = system.selectExpr("clump", "explode(unknowns) AS node").join(
-        system.selectExpr("node", "clump AS other"), "node"
-    )
-    couplings = arcs.groupBy("clump", "other").count().groupBy("clump")
-    couplings = couplings.agg(F.expr("sort_array(collect_list(struct(other, count))) AS around"))
+    """The sums of the equations of each clump, as one ``node``, if all its nodes had one value."""
+    couplings = system.selectExpr("clump", "explode(around) AS other").groupBy("clump", "other").count()
+    couplings = couplings.groupBy("clump").agg(F.expr("sort_array(collect_list(struct(other, count))) AS around"))
     degrees = system.groupBy("clump", "coarse_bucket").agg(F.expr("sum(degree) AS degree"))
-    return degrees.join(couplings, "clump", "left")
+    return degrees.join(couplings, "clump", "left").selectExpr(
+        "coarse_bucket AS bucket", "clump AS node", "degree", "around.other AS unknowns", "around.count AS weights"
+    )
 
 
-def _with_corrections(state: DataFrame, coarse: DataFrame) -> DataFrame:
+def _with_corrections(state: DataFrame, coarse: DataFrame, store: Store) -> DataFrame:
     """Add the ``correction`` that the two levels propose for the residuals, and its ``effect`` on each equation."""
-    fine = state.selectExpr("bucket", "node", "degree", "unknowns", "transform(unknowns, other -> 1L)", "residual")
-    clumps = coarse.join(state.groupBy("clump").agg(F.expr("sum(residual) AS residual")), "clump")
-    clumps = clumps.selectExpr("coarse_bucket", "clump", "degree", "around.other", "around.count", "residual")
-    solved = salted_join(state, _solve_buckets(clumps).toDF("clump", "coarse"), ["clump"])
-    solved = solved.join(_solve_buckets(fine).toDF("node", "fine"), "node")
+    blocks = state.withColumn("weights", F.expr("array_repeat(1L, size(unknowns))"))
+    fine = store(_solve_buckets(blocks, "node", "degree", "unknowns", "clump", "around", "residual"))
+    shares = fine.selectExpr("*", "posexplode(array_prepend(around, clump)) AS (position, target)")
+    left_over = shares.groupBy(F.col("target").alias("node")).agg(
+        F.expr("sum(IF(position = 0, residual - degree * solution, solution)) AS residual")
+    )
+    solved = fine.join(_solve_buckets(coarse.join(left_over, "node"), "node").toDF("clump", "coarse"), "clump")
     sent = solved.selectExpr(
-        "degree", "fine + coarse AS change", "posexplode(array_prepend(unknowns, node)) AS (position, node)"
+        "degree", "solution + coarse AS change", "posexplode(array_prepend(unknowns, node)) AS (position, node)"
     )
     received = sent.groupBy("node").agg(
         F.expr("sum(IF(position = 0, change, 0D)) AS correction"),
         F.expr("sum(IF(position = 0, degree, -1) * change) AS effect"),
     )
-    return state.join(received, "node")
+    return state.join(received.hint("shuffle_hash"), "node")
+
+
+def _solve_buckets(equations: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns, and the ``solution`` that removes the residuals within each bucket."""
 
+    def solve(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by("node")
+        return bucket.select(keep).append_column("solution", pa.array(_solve_bucket(bucket)))
 
-def _solve_buckets(equations: DataFrame) -> DataFrame:
-    rows = equations.toDF("bucket", "node", "degree", "unknowns", "weights", "right_side")
-    return spread(rows, "bucket").groupBy("bucket").applyInArrow(_solve_bucket, "node bigint, solution double")
+    rows = equations.select(*dict.fromkeys(("bucket", "node", "degree", "unknowns", "weights", "residual", *keep)))
+    schema = rows.selectExpr(*keep, "double(NULL) AS solution").schema
+    return spread(rows, "bucket").groupBy("bucket").applyInArrow(solve, schema)
 
 
-def _solve_bucket(bucket: pa.Table) -> pa.Table:
-    """Solve a bucket's equations by conjugate gradients, taking nodes of other buckets as zero."""
-    bucket = bucket.sort_by("node")
-    node, degree, residual = (bucket[name].to_numpy() for name in ("node", "degree", "right_side"))
+def _solve_bucket(bucket: pa.Table) -> np.ndarray:
+    """Solve equations that are sorted by node by conjugate gradients, taking nodes of other buckets as zero."""
+    node, degree, residual = (bucket[name].to_numpy() for name in ("node", "degree", "residual"))
     unknowns, offsets = ragged.unnest(bucket["unknowns"].combine_chunks())
     inside = np.isin(ragged.numbers(unknowns), node)
     row, column = ragged.owners(offsets)[inside], np.searchsorted(node, ragged.numbers(unknowns)[inside])
@@ -138,4 +161,4 @@ def _solve_bucket(bucket: pa.Table) -> pa.Table:
         solution, residual = solution + step * direction, residual - step * response
         energy, previous = (residual**2 / degree).sum(), energy
         direction = residual / degree + energy / previous * direction
-    return pa.table({"node": node, "solution": solution})
+    return solution
