@@ -77,6 +77,13 @@ def test_nearest_sources_break_ties_by_the_smallest(spark, links_per_block):
     assert {row.node: row[1:] for row in found.collect()} == breadth_first(links, sources)
 
 
+def test_a_shortcut_through_another_block_replaces_earlier_labels(spark):
+    links = [*lattice(1, 200), (0, 199), (199, 20)]
+    nodes = spark.range(200).selectExpr("id AS node", "id AS place")
+    found = graph.nearest_sources(frame(spark, links, "a long, b long"), nodes.where("node = 0"), nodes, 25)
+    assert sorted(found.collect()) == sorted((node, *label) for node, label in breadth_first(links, [0]).items())
+
+
 @pytest.mark.parametrize("nodes_per_block", [20, 1000])
 def test_gaps_are_filled_with_the_mean_of_their_neighbours(spark, nodes_per_block):
     links, known = lattice(2, 20) + [(50, 51), (60, 61), (61, 62)], {0: 0.9, 25: 0.0, 39: 0.4, 60: 0.0}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tractile.kernels import ragged
 from tractile.operators.ranking import with_preceding
 from tractile.operators.skew import salted_join
-from tractile.workspace import LoopState, materialize, materialize_with, spread
+from tractile.workspace import Journal, LoopState, materialize, materialize_with, spread
 
 LINKS_PER_BLOCK = 1_000_000
 
@@ -103,7 +103,7 @@ def _spread_in_block(block: pa.Table) -> pa.Table:
         frontier = np.unique(target[better])
     hops, source_rank = np.divmod(label[label < given], len(sources))
     found_in = np.full(len(hops), block["block"][0].as_py())
-    return pa.table({"node": nodes[label < given], "hops": hops, "source": sources[source_rank], "found_in": found_in})
+    return pa.table({"node": nodes[label < given], "hops": hops, "source": sources[source_rank], "block": found_in})
 
 
 def nearest_sources(
@@ -113,35 +113,41 @@ def nearest_sources(
 
     ``sources`` has the column ``node``. ``places`` gives each ``node`` a sortable ``place`` that is
     close for nodes near each other, so that a block holds a compact part of the graph. A pass
-    searches only the blocks in which another block has just improved a node.
+    searches only the blocks in which another block has just improved a node, and writes only what it improves.
     """
     links, size = materialize_with(links.select("a", "b"), n=F.expr("count(*)"))
     ranked = with_preceding(links.join(places.selectExpr("node AS a", "place"), "a", "left"), [], ["place", "a", "b"])
     block = f"preceding DIV {block_size_for(links, size['n'], links_per_block)} AS block"
     links = materialize(ranked.selectExpr("a", "b", block))
 
-    # A label lists the blocks that have its node, and those among them that have yet to hear of it.
     homes = links.selectExpr("explode(array(a, b)) AS node", "block").groupBy("node")
-    homes = homes.agg(F.expr("collect_set(block) AS blocks"))
-    starts = sources.selectExpr("node", "0L AS hops", "node AS source").distinct()
-    labels, state = homes.join(starts, "node", "full").selectExpr("*", "blocks AS unaware"), LoopState()
+    homes = materialize(homes.agg(F.expr("collect_set(block) AS blocks")))
+    # A label lists the blocks that have its node, and those among them that have yet to hear of it.
+    starts = sources.selectExpr("bigint(node) AS node", "0L AS hops", "bigint(node) AS source").distinct()
+    improved = starts.join(homes, "node", "left").selectExpr("*", "blocks AS unaware")
+    journal = Journal(links.sparkSession)
     while True:
-        labels, progress = state.advance(labels, pending=F.expr("any(size(unaware) > 0)"))
-        if not progress["pending"]:
-            return labels.where("hops IS NOT NULL").select("node", "hops", "source")
+        improved, labels = journal.add(improved)
+        if improved.where("size(unaware) > 0").isEmpty():
+            return _best_labels(labels, "node")
         # This has at most one row per block.
-        active = F.broadcast(labels.selectExpr("explode(unaware) AS block").distinct())
-        known = labels.where("hops IS NOT NULL").selectExpr("explode(blocks) AS block", "node", "hops", "source")
-        known, ends = known.join(active, "block", "left_semi").hint("merge"), links.join(active, "block", "left_semi")
+        active = F.broadcast(improved.selectExpr("explode(unaware) AS block").distinct())
+        ends = links.join(active, "block", "left_semi")
+        known = _best_labels(_in_blocks(labels, active), "block", "node").hint("merge")
         for end in "ab":
             ends = ends.join(known.toDF("block", end, f"{end}_hops", f"{end}_source"), ["block", end], "left")
         offers = spread(ends.fillna(-1), "block").groupBy("block")
-        offers = offers.applyInArrow(_spread_in_block, "node long, hops long, source long, found_in long")
-        best = offers.groupBy("node").agg(F.expr("min(struct(hops, source, found_in)) AS best"))
-        labels = labels.join(best, "node", "left").selectExpr(
-            "node",
-            "blocks",
-            "coalesce(best.hops, hops) AS hops",
-            "coalesce(best.source, source) AS source",
-            "array_remove(blocks, best.found_in) AS unaware",
+        offers = offers.applyInArrow(_spread_in_block, "node long, hops long, source long, block long")
+        best = offers.groupBy("node").agg(F.expr("min(struct(hops, source, block)) AS best")).select("node", "best.*")
+        improved = best.join(_in_blocks(homes, active), ["block", "node"]).selectExpr(
+            "node", "hops", "source", "blocks", "array_remove(blocks, block) AS unaware"
         )
+
+
+def _in_blocks(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each row once per ``block`` that is both among its ``blocks`` and wanted."""
+    return nodes.selectExpr("*", "explode(blocks) AS block").join(wanted, "block", "left_semi")
+
+
+def _best_labels(labels: DataFrame, *by: str) -> DataFrame:
+    return labels.groupBy(*by).agg(F.expr("min(struct(hops, source)) AS best")).select(*by, "best.*")

@@ -95,6 +95,18 @@ class LoopState:
         return _measured(stored, metrics)
 
 
+class Journal:
+    """Gathers the rows that the passes of a loop add, and never writes those of an earlier pass again."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = new_folder(spark, "journal")
+
+    def add(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store a frame with the same columns as the earlier ones. Returns its rows, and all rows so far."""
+        added = store(frame, f"{self._folder}/{uuid.uuid4().hex}")
+        return added, frame.sparkSession.read.schema(frame.schema).parquet(self._folder, recursiveFileLookup=True)
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple:
     """The file system and the path by which Spark reaches a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
