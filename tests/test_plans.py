@@ -29,8 +29,9 @@ def test_filings_are_pruned_at_the_scan_and_summed_before_the_join(plan_of):
     assert "plaintiff" not in plan and "partial_count" in plan
 
 
-def test_rankings_keep_only_leaders_before_the_shuffle(plan_of):
-    assert "row_number(), 10, Partial" in plan_of("top_filing_areas")
+@pytest.mark.parametrize("name", ["top_filing_areas", "dot_map_sample"])
+def test_rankings_keep_only_leaders_before_the_shuffle(plan_of, name):
+    assert "row_number(), 10, Partial" in plan_of(name)
 
 
 def test_far_filings_are_dropped_before_they_are_summed(plan_of):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tractile.operators import skew
+from tractile.operators.proximity import points_within
 from tractile.operators.ranking import with_preceding
 
 
@@ -50,3 +51,12 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, lopsided, monkeypatc
     joined.explain("extended")
     assert ("strategy=broadcast" in capsys.readouterr().out) == bool(limit)
     assert joined.sort("id").collect() == lopsided.join(other, "k", "left").sort("id").collect()
+
+
+def test_a_crowded_cell_of_a_distance_join_is_split(spark, capsys):
+    points = spark.range(0, 3000, 1, 8).selectExpr("id", "IF(id % 2 = 0, id * 1e-7, id * 1e-2) AS x", "0.001D AS y")
+    centres = spark.range(5).selectExpr("id AS centre", "id * 3e-3 AS x", "0.001D AS y")
+    salted, plain = points_within(centres, points, 1000, min_hot_rows=1), points_within(centres, points, 1000)
+    salted.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert len(found := sorted(salted.collect())) > 4500 and found == sorted(plain.collect())

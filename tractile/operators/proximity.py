@@ -1,4 +1,7 @@
-"""Joins by distance: points to outlines in the plane, and points to points on the globe."""
+"""Joins by distance: points to outlines in the plane, and points to points on the globe.
+
+Both are equi-joins on cells. The points of a crowded cell are dealt to several tasks.
+"""
 
 import math
 from collections.abc import Sequence
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tractile.functions.geometry import EARTH_RADIUS_M
 from tractile.operators.grid import Grid
+from tractile.operators.skew import MIN_HOT_ROWS, salted_join
 from tractile.workspace import materialize
 
 EDGES_PER_CELL = 6
@@ -32,8 +36,7 @@ def edges_within(
     grid, reach = (grid or Grid.fit(layer, edges_per_cell=EDGES_PER_CELL)).for_radius(radius), f"{radius!r}D"
     pieces = grid.cut(layer, keep, "listed").where("size(edges) > 0")
     return (
-        points.withColumn("cell", grid.cells_near_point(radius))
-        .join(pieces.hint("merge"), "cell")
+        salted_join(points.withColumn("cell", grid.cells_near_point(radius)), pieces.hint("merge"), ["cell"])
         .where(f"greatest(xmin - x, x - xmax, ymin - y, y - ymax) <= {reach}")
         .selectExpr(*points.columns, *keep, "explode(edges) AS e")
         .where(f"greatest(e.y1 - y, y - e.y2, least(e.x1, e.x2) - x, x - greatest(e.x1, e.x2)) <= {reach}")
@@ -90,12 +93,13 @@ def chord_sql(first: str, second: str) -> str:
     return f"sqrt({' + '.join(f'({first}{k} - {second}{k}) * ({first}{k} - {second}{k})' for k in range(3))})"
 
 
-def points_within(centres: DataFrame, points: DataFrame, metres: float) -> DataFrame:
+def points_within(centres: DataFrame, points: DataFrame, metres: float, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """One row per centre and point at most ``metres`` apart on the sphere, with their ``distance_m``.
 
     Both frames have usable ``x`` and ``y`` and no other column in common; the result keeps the
     centre's. Points fall into cells of about the radius, fewer per band toward the poles and
-    wrapping at the date line, and each centre looks at the nine around it.
+    wrapping at the date line, and each centre looks at the nine around it. ``points`` is read twice,
+    first to find the cells that are worth splitting, which have more than ``min_hot_rows``.
     """
     height = f"{math.degrees(metres / EARTH_RADIUS_M) * 1.000001!r}D"
     fitting = f"floor(360 * cos(radians((abs(band + 0.5D) + 0.5D) * {height})) / (1.05D * {height}))"
@@ -117,7 +121,7 @@ def points_within(centres: DataFrame, points: DataFrame, metres: float) -> DataF
     )
     apart, diameter = chord_sql("_p", "_q"), f"{2 * EARTH_RADIUS_M}D"
     return (
-        probes.join(targets, "_cell")
+        salted_join(targets, probes, ["_cell"], min_hot_rows=min_hot_rows)
         .where(f"{apart} <= {chord(metres)!r}D")
         .selectExpr(*centres.columns, *extra, f"{diameter} * asin(least({apart} / {diameter}, 1D)) AS distance_m")
     )
