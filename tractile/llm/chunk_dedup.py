@@ -3,7 +3,8 @@
 A gear hash rolls over the bytes of a text, and a chunk starts at each word where that hash is the
 greatest nearby (Xia et al., 2014; Bjorner, Blass and Gurevich, 2010). Such a cut depends on a few dozen
 bytes around it and on no earlier cut, so a passage is cut alike wherever it stands and whatever is
-inserted before it. Chunks are then deduplicated by digest.
+inserted before it. Stretches without such a peak are cut by winnowing (Schleimer, Wilkerson and Aiken,
+2003), which is local too and bounds the size of a chunk. Chunks are then deduplicated by digest.
 """
 
 from dataclasses import dataclass
@@ -22,8 +23,11 @@ from tractile.workspace import store
 
 HORIZON = 20
 MIN_PASSAGE_BYTES = 128
+PASSAGE_WORDS = 51
 GEAR_WINDOW = 16
+MAX_CHUNK_HORIZONS = 3
 
+_CHARACTER_RANK, _CUT_RANK = 2**30, 2**32 - 1
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> 32).astype(np.uint32)
 _RESULT = """struct<n_chunks: bigint, n_removed_chars: bigint,
     removed_spans: array<struct<start: bigint, end: bigint>>, text: string>"""
@@ -41,26 +45,60 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _cuts(data: np.ndarray, horizon: int) -> np.ndarray:
-    """The starts of words whose hash beats that of all other starts within ``horizon`` bytes.
-
-    Characters of three or more bytes count as words, since their scripts often have no spaces.
-    """
-    starts = np.flatnonzero((data[:-1] <= 0x20) & (data[1:] > 0x20) | (data[1:] >= 0xE0)) + 1
-    hashes = gear_hashes(data)[starts - 1]
+def _peaks(starts: np.ndarray, hashes: np.ndarray, horizon: int) -> np.ndarray:
+    """The starts whose hash no other within ``horizon`` bytes beats. Ties count, as a repeated word gives only ties."""
     greatest = np.ones(len(starts), bool)
     for step in range(1, horizon):
         far = starts[step:] - starts[:-step] > horizon
         if far.all():
             break
-        greatest[step:] &= far | (hashes[step:] > hashes[:-step])
-        greatest[:-step] &= far | (hashes[:-step] > hashes[step:])
+        greatest[step:] &= far | (hashes[step:] >= hashes[:-step])
+        greatest[:-step] &= far | (hashes[:-step] >= hashes[step:])
     return starts[greatest]
 
 
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The maximum or minimum of every ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _cuts(data: np.ndarray, between: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of all chunks outside the bytes ``between`` the texts, and those of them that are peaks.
+
+    Characters of three or more bytes count as words, since their scripts often have no spaces. Every
+    stretch of the greatest chunk size that has no peak is cut at its own greatest hash: before a word
+    if one starts in it, and else before a character.
+    """
+    starts = np.flatnonzero((data[:-1] <= 0x20) & (data[1:] > 0x20) | (data[1:] >= 0xE0)) + 1
+    hashes, width = np.roll(gear_hashes(data), 1), MAX_CHUNK_HORIZONS * horizon
+    peaks = _peaks(starts, hashes[starts], horizon)
+    rank = (hashes >> 2 | _CHARACTER_RANK) * (data & 0xC0 != 0x80)
+    rank[starts] += _CHARACTER_RANK
+    rank[peaks] = rank[between | np.roll(between, 1)] = _CUT_RANK
+    best = _sliding(np.maximum, np.pad(rank, width - 1, constant_values=_CUT_RANK), width)
+    return np.flatnonzero((rank == _sliding(np.minimum, best, width)) & (rank > 0) & ~between), peaks
+
+
+def _unsure_windows(blank: np.ndarray, peaks: np.ndarray, horizon: int, min_bytes: int) -> list[np.ndarray]:
+    """Starts and ends of the windows of ``PASSAGE_WORDS`` words whose copies may share under ``min_bytes`` of chunks.
+
+    All copies of a window are cut alike between the outermost peaks that depend on no byte outside it.
+    """
+    edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
+    end = edges[2 * PASSAGE_WORDS - 1 :: 2]
+    start, peaks = edges[: 2 * len(end) : 2], np.r_[0, peaks, len(blank)]
+    first = peaks[np.searchsorted(peaks[:-1], start + GEAR_WINDOW + horizon)]
+    last = peaks[np.searchsorted(peaks[1:], end - horizon)]
+    return [bound[last - first < min_bytes] for bound in (start, end)]
+
+
 @dataclass(frozen=True)
 class Chunks:
-    """The chunks of some texts, in order: their text, their byte range in it, and their 64-bit digest."""
+    """Chunks or windows of some texts, in order: their text, their byte range in it, and their 64-bit digest."""
 
     text: np.ndarray
     start: np.ndarray
@@ -69,19 +107,33 @@ class Chunks:
 
     @classmethod
     def of(cls, texts: pa.Array, horizon: int = HORIZON) -> "Chunks":
+        return cls.with_windows(texts, horizon)[0]
+
+    @classmethod
+    def with_windows(
+        cls, texts: pa.Array, horizon: int = HORIZON, min_bytes: int = MIN_PASSAGE_BYTES
+    ) -> tuple["Chunks", "Chunks"]:
+        """The chunks, which tile the texts, and the overlapping windows of words that chunks alone could miss."""
         data, offsets = utf8_bytes(texts)
         # Blanks between the texts keep one text from moving the cuts of the next.
         margin = GEAR_WINDOW + horizon
         data = np.insert(data, np.repeat(offsets[:-1], margin), 0)
         firsts, sizes = offsets[:-1] + margin * np.arange(1, len(offsets)), np.diff(offsets)
-        is_start = np.zeros(len(data), bool)
-        is_start[_cuts(data, horizon)] = is_start[firsts[sizes > 0]] = True
-        start = np.flatnonzero(is_start)
-        text = np.searchsorted(firsts, start, side="right") - 1
-        end = np.minimum(np.append(start, len(data))[1:], (firsts + sizes)[text])
-        chunks = map(data.tobytes().__getitem__, map(slice, start.tolist(), end.tolist()))
-        digest = np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64, len(start)).view(np.int64)
-        return cls(text, start - firsts[text], end - firsts[text], digest)
+        between, encoded = np.zeros(len(data), bool), data.tobytes()
+        between[firsts[:, None] - np.arange(1, margin + 1)] = True
+
+        def digested(start: np.ndarray, end: np.ndarray) -> "Chunks":
+            text = np.searchsorted(firsts, start, side="right") - 1
+            end = np.minimum(end, (firsts + sizes)[text])
+            chunks = map(encoded.__getitem__, map(slice, start.tolist(), end.tolist()))
+            digest = np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64, len(start)).view(np.int64)
+            return cls(text, start - firsts[text], end - firsts[text], digest)
+
+        cuts, peaks = _cuts(data, between, horizon)
+        blank = between | (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
+        start, end = _unsure_windows(blank, peaks, horizon, min_bytes)
+        in_one_text = np.searchsorted(firsts, start, side="right") == np.searchsorted(firsts, end)
+        return digested(cuts, np.append(cuts, len(data))[1:]), digested(start[in_one_text], end[in_one_text])
 
     def is_repeat(self, known: pa.Array | None = None) -> np.ndarray:
         """Whether each chunk stands earlier in its text, or is in its text's list of ``known`` digests."""
@@ -102,6 +154,15 @@ class Chunks:
         return self.text[first[long]], self.start[first[long]], self.end[last[long]]
 
 
+def _united(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the two bounds of each range that is left when those that touch or overlap are joined."""
+    text, bound, step = np.tile(text, 2), np.append(start, end), np.repeat([1, -1], len(start))
+    order = np.lexsort((-step, bound, text))
+    depth = np.cumsum(step[order])
+    first, last = order[depth == step[order]], order[depth == 0]
+    return text[first], np.column_stack([bound[first], bound[last]])
+
+
 def _cut_out(text: str, bounds: list[int]) -> tuple[str, list[dict]]:
     """A text without the byte ranges whose starts and ends alternate in ``bounds``, and those ranges in code points."""
     encoded = text.encode()
@@ -110,13 +171,15 @@ def _cut_out(text: str, bounds: list[int]) -> tuple[str, list[dict]]:
     return "".join(parts[::2]), [{"start": start, "end": end} for start, end in zip(ends[::2], ends[1::2])]
 
 
-def _chunks_owned_by_others(docs: DataFrame, horizon: int) -> DataFrame:
+def _chunks_owned_by_others(docs: DataFrame, horizon: int, min_bytes: int) -> DataFrame:
     """``doc_id`` and the ``borrowed`` digests that a document with a smaller id has too."""
 
     def distinct_digests(texts: pa.Array) -> Columns:
-        chunks = Chunks.of(texts, horizon)
-        first = ~chunks.is_repeat()
-        return {SOURCE_ROW: chunks.text[first], "digest": chunks.digest[first]}
+        parts = [(part, ~part.is_repeat()) for part in Chunks.with_windows(texts, horizon, min_bytes)]
+        return {
+            SOURCE_ROW: np.concatenate([part.text[first] for part, first in parts]),
+            "digest": np.concatenate([part.digest[first] for part, first in parts]),
+        }
 
     chunks = store(map_texts(docs.where("doc_id IS NOT NULL"), distinct_digests, "digest bigint"))
     holders = chunks.groupBy("digest").agg(F.expr("min(doc_id) AS owner"), F.expr("max(doc_id) AS last"))
@@ -130,18 +193,21 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES
 
     A chunk is a repeat if a document with a smaller id has it, or if it stands earlier in the same text.
     Runs of repeats with at least ``min_bytes`` are removed, so stock phrases and single lines stay.
-    Chunks average twice ``horizon`` bytes, and about one at each end of a passage differs between its
-    copies; the defaults are chosen to catch passages of fifty words. Spans are in code points, with
-    exclusive ends.
+    Chunks have at most three times ``horizon`` bytes, and about one at each end of a passage differs between
+    its copies and stays. Where that could hide a passage of over fifty words, as among very short words,
+    windows of 51 words are compared whole. So no later copy of such a passage is left intact. A word that
+    is said over and over repeats itself, and is cut short in the first text too. Spans are in code points,
+    with exclusive ends.
 
     A null text stays null and an empty one empty. Rows that share an id do not count as repeats of each
     other. A row with a null id is compared only with itself.
     """
 
     def remove(texts: pa.Array, borrowed: pa.Array) -> pa.Array:
-        chunks = Chunks.of(texts.fill_null(""), horizon)
-        row, start, end = chunks.runs(chunks.is_repeat(borrowed), min_bytes)
-        bounds, offsets = np.column_stack([start, end]), ragged.regroup(row, len(texts))
+        chunks, windows = Chunks.with_windows(texts.fill_null(""), horizon, min_bytes)
+        runs, again = chunks.runs(chunks.is_repeat(borrowed), min_bytes), windows.is_repeat(borrowed)
+        row, bounds = _united(*map(np.append, runs, (windows.text[again], windows.start[again], windows.end[again])))
+        offsets = ragged.regroup(row, len(texts))
         left, spans = texts.to_pylist(), [[]] * len(texts)
         for i in set(row.tolist()):
             left[i], spans[i] = _cut_out(left[i], bounds[offsets[i] : offsets[i + 1]].ravel().tolist())
@@ -154,7 +220,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES
 
     docs = docs.select("doc_id", "text")
     # Most documents share some chunk, so these lists grow with the corpus and are never broadcast.
-    rows = salted_join(docs, _chunks_owned_by_others(docs, horizon).hint("merge"), ["doc_id"], "left")
+    rows = salted_join(docs, _chunks_owned_by_others(docs, horizon, min_bytes).hint("merge"), ["doc_id"], "left")
     return rows.select(
         "doc_id", batch_column(remove, _RESULT, "text", "borrowed").alias("left")
     ).select("doc_id", "left.*")
