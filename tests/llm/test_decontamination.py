@@ -30,6 +30,7 @@ def test_consistent_slots_are_leaks_and_others_are_not(spark, benchmark, either_
         "insertion": ITEM.replace("basket", "heavy basket"),
         "twice": f"{ITEM} {QUESTION.format('Eve', 'Dan', 1, 2, 'miles', 'miles', 'Eve')}",
         "numbers": "Sort 4 8 15 16 23 42 7 9 11 3 5 6 1 2",
+        "short item": "too short to tell",
     }
     clean = {
         "one name becomes two": QUESTION.format("Eve", "Dan", 12, 5, "km", "km", "Kim"),
@@ -37,7 +38,7 @@ def test_consistent_slots_are_leaks_and_others_are_not(spark, benchmark, either_
         "one unit becomes two": QUESTION.format("Ann", "Bob", 12, 5, "km", "hours", "Ann"),
         "stock phrase": " ".join(ITEM.split()[:12]),
         "other numbers": "Total 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16",
-        "short item": "too short to tell",
+        "part of a short item": "too short to",
     }
     cases = leaks | clean
     docs = documents(spark, [f"{prose(1, 40)} {text} {prose(2, 40)}" for text in cases.values()])
@@ -48,6 +49,20 @@ def test_consistent_slots_are_leaks_and_others_are_not(spark, benchmark, either_
     assert found["one half"].matched_tokens == 14 and found["stock phrase"][2:] == (0, None, 0, 0.0, 0)
 
 
+def test_items_shorter_than_a_window_are_found_whole(spark, either_join):
+    # Questions made up for the test.
+    words = "Name the 3 longest rivers of Peru".split()
+    items = [(n, " ".join(words[-n:])) for n in range(1, 8)]
+    benchmark = frame(spark, [*items, items[0], (8, "?!"), (9, ITEM)], SCHEMAS["benchmark"])
+    clean = ["Name the 4 longest rivers of Chile", "Perusal?!", "", None]
+    texts = [text for _, text in items] + [f"{prose(1)} NAME, the 3\nLongest rivers of peru? " * 2, f"Peru {ITEM}"]
+    docs = documents(spark, texts + clean)
+    found = [row[1:] for row in sorted(find_contamination(docs, benchmark).collect())]
+    assert found[:8] == [(True, n, n, n, 1.0, 0) for n in (*range(1, 8), 7)]
+    assert found[8:] == [(True, 2, 9, len(ITEM.split()), 1.0, 0)] + [(False, 0, None, 0, 0.0, 0)] * len(clean)
+    assert {row.text for row in drop_contaminated(docs, benchmark).collect()} == set(clean)
+
+
 def test_odd_rows(spark, benchmark):
     long = f"{prose(3, 80_000)} {ITEM}"
     docs = documents(

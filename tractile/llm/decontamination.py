@@ -80,12 +80,18 @@ def _windows(tokens: Column, width: int, with_names: bool = True) -> Column:
     return bind(_template(tokens, with_names), with_slots)
 
 
-def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The windows of all items, read both with and without names, so that changing case hides nothing."""
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The ``tokens`` of each distinct item, and an ``item`` that tells it from others, even with the same id."""
     items = benchmark.select("item_id", _tokens(F.col("text")).alias("tokens")).distinct()
     item = F.struct("item_id", F.size("tokens").alias("n_tokens"), F.xxhash64("tokens").alias("hash"))
+    return items.select(item.alias("item"), "tokens")
+
+
+def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
+    """The windows of all items, read both with and without names, so that changing case hides nothing."""
     readings = F.concat(*(_windows(F.col("tokens"), width, with_names) for with_names in (True, False)))
-    return items.select(item, F.inline(readings)).distinct().toDF("item", "item_start", "hash", "item_slots")
+    windows = _items(benchmark).select("item", F.inline(readings))
+    return windows.distinct().toDF("item", "item_start", "hash", "item_slots")
 
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
@@ -123,7 +129,7 @@ def _alignments(windows: DataFrame) -> DataFrame:
     return places.withColumn("consistent", all_differ("was", NAME, UNIT) & all_differ("now", NAME))
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, min_tokens: int) -> DataFrame:
+def _template_leaks(docs: DataFrame, benchmark: DataFrame, width: int, min_tokens: int) -> DataFrame:
     places = _alignments(_matching_windows(docs, benchmark, width)).where("consistent")
     changed = F.filter("slots", lambda slot: slot["was"] != slot["now"])
     matches = places.groupBy("key", "item").agg(
@@ -135,6 +141,31 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, min_tokens: int) -
     )
 
 
+def _verbatim_leaks(docs: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
+    """Whole copies of ``items``. Each is one window of its own length, which is among ``widths``."""
+
+    def lowered(tokens: Column) -> Column:
+        return F.transform(tokens, lambda token: F.lower(token))
+
+    def hashes(words: Column) -> Column:
+        return F.array_distinct(F.concat(*(_window_hashes(words, width) for width in widths)))
+
+    # An array hashes like its elements in a row, and so like a window.
+    whole = Lookup(items.select("item", F.xxhash64(lowered(F.col("tokens"))).alias("hash")), ["hash"])
+    hashed = docs.select(row_key().alias("key"), bind(lowered(_tokens(F.col("text"))), hashes).alias("hashes"))
+    copies = whole.join(hashed.select("key", F.explode_outer("hashes").alias("hash"))).select("key", "item").distinct()
+    return copies.selectExpr(
+        "key", "item.item_id", "item.n_tokens AS matched_tokens", "1D AS coverage", "0 AS changed_slots"
+    )
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, min_tokens: int) -> DataFrame:
+    leaks = _template_leaks(docs, benchmark, width, min_tokens)
+    short = _items(benchmark).where(f"item.n_tokens BETWEEN 1 AND {width - 1}")
+    widths = sorted(row.n_tokens for row in short.select("item.n_tokens").distinct().collect())
+    return leaks.unionByName(_verbatim_leaks(docs, short, widths)) if widths else leaks
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_tokens: int = MIN_MATCHED_TOKENS
 ) -> DataFrame:
@@ -145,7 +176,8 @@ def find_contamination(
     ``item_id``, ``matched_tokens``, ``coverage`` and ``changed_slots`` (0 for a verbatim copy) describe the
     best-covered item; ties go to the longer match and then to the smaller id.
 
-    Texts and items of fewer than ``window`` tokens, null and empty ones among them, match nothing.
+    An item of fewer than ``window`` tokens must occur whole and with its own values, as so short a template
+    fits too many texts. Texts and items without tokens, null and empty ones among them, match nothing.
     Repeated items count once. Repeated documents and those with a null id are judged like any other.
     """
     order = "struct(-coverage, -matched_tokens, item_id, changed_slots)"
