@@ -17,7 +17,7 @@ RANDOM = "Zq8Lw3Xv7Ny1Kp5Rt9Gm2Hs6Ju4Bo0Ci"
 def base_spans(text: str | None) -> list[tuple]:
     text = text or ""
     assign = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text) if len(match[2]) >= 6]
+    spans = [("assign", *match.span()) for match in re.finditer(assign, text) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -96,3 +96,14 @@ def test_the_job_reports_the_base_spans(spark, corpus_dir, corpus_rows):
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
     assert any(row.n_live for row in found.values())
+
+
+def test_an_assignment_spans_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}" passwd: short', f"api_key:{ACCESS}", f"secret={HEX}"]
+    docs = documents(spark, [(number, text, None, f"owner{number}") for number, text in enumerate(texts)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(jobs.secret_report(spark, str(tmp_path)).collect())
+    listed = ["assign:2:51,hex:11:51", "assign:0:28,access:8:28", "assign:0:47,hex:7:47"]
+    assert [row.spans for row in found] == listed
+    assert [row.base_sha256 for row in found] == [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
+    assert [(row.n_live, row.n_shared) for row in found] == [(0, 2), (2, 0), (0, 2)]
