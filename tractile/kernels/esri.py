@@ -2,7 +2,8 @@
 
 import math
 import struct
-from typing import NamedTuple
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
@@ -25,19 +26,18 @@ class Field(NamedTuple):
     stop: int
 
 
-def shape_records(content: bytes) -> list[bytes]:
-    """The body of each record of a .shp file."""
-    magic, n_words = struct.unpack_from(">i20xi", content)
-    position, end, records = SHP_HEADER_BYTES, 2 * n_words, []
-    if magic != SHP_MAGIC or not position <= end <= len(content):
+def shape_records(stream: BinaryIO, n_bytes: int) -> Iterator[bytes]:
+    """The body of each record of a .shp file of ``n_bytes``."""
+    magic, n_words = struct.unpack_from(">i20xi", stream.read(SHP_HEADER_BYTES))
+    position, end = SHP_HEADER_BYTES, 2 * n_words
+    if magic != SHP_MAGIC or not position <= end <= n_bytes:
         raise ValueError("not a whole .shp file")
     while position < end:
-        start = position + 8
-        position = start + 2 * struct.unpack_from(">I", content, position + 4)[0]
+        size = 2 * struct.unpack(">4xI", stream.read(8))[0]
+        position += 8 + size
         if position > end:
             raise ValueError("a record runs past the end of the file")
-        records.append(content[start:position])
-    return records
+        yield stream.read(size)
 
 
 def shape_rings(record: bytes) -> tuple[list[int], np.ndarray]:
@@ -55,19 +55,21 @@ def shape_rings(record: bytes) -> tuple[list[int], np.ndarray]:
     return sizes, np.frombuffer(record, "<c16", n_points, 44 + 4 * n_rings)
 
 
-def attribute_records(content: bytes) -> tuple[list[Field], list[bytes]]:
-    """The fields of a .dbf file, and the bytes of each record."""
-    n_records, header_bytes, record_bytes = struct.unpack_from("<4xIHH", content)
+def attribute_records(stream: BinaryIO, n_bytes: int) -> tuple[list[Field], Iterator[bytes]]:
+    """The fields of a .dbf file of ``n_bytes``, and the bytes of each record."""
+    header = stream.read(DBF_BLOCK_BYTES)
+    n_records, header_bytes, record_bytes = struct.unpack_from("<4xIHH", header)
+    header += stream.read(max(header_bytes - DBF_BLOCK_BYTES, 0))
     fields, width, position = [], 1, DBF_BLOCK_BYTES
-    while position < header_bytes and content[position : position + 1] != DBF_HEADER_END:
-        name, code, size, decimals = struct.unpack_from("<11sc4xBB", content, position)
+    while position < header_bytes and header[position : position + 1] != DBF_HEADER_END:
+        name, code, size, decimals = struct.unpack_from("<11sc4xBB", header, position)
         kind = {b"N": "double" if decimals else "bigint", b"F": "double", b"L": "boolean"}.get(code, "string")
         fields.append(Field(name.split(b"\0")[0].decode("latin-1").strip().lower(), kind, width, width + size))
         width, position = width + size, position + DBF_BLOCK_BYTES
     end = header_bytes + n_records * record_bytes
-    if position >= header_bytes or width > record_bytes or end > len(content):
+    if position >= header_bytes or width > record_bytes or end > n_bytes:
         raise ValueError("not a whole .dbf file")
-    return fields, [content[start : start + record_bytes] for start in range(header_bytes, end, record_bytes)]
+    return fields, (stream.read(record_bytes) for _ in range(n_records))
 
 
 def codec_name(declared: str | None) -> str | None:

@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tractile.kernels import ragged
-from tractile.operators.batches import SLICE_BYTES
+from tractile.operators.batches import SLICE_BYTES, limit_batches, release_memory
 
 Columns = dict[str, np.ndarray | pa.Array]
 
 # A step that does not give one row per text names the text of each of its rows in this column.
 SOURCE_ROW = "source_row"
 
-# Spark's default batches hold tens of megabytes of text, several times over and outside the heap.
-BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_500_000
-
 
 def map_texts(
     docs: DataFrame,
@@ -32,8 +29,7 @@ def map_texts(
 ) -> DataFrame:
     """The ``keep`` columns, followed by those declared in ``added``, which ``step`` computes from ``text``.
 
-    A step gets about ``slice_bytes`` of text at a time, or one longer text, and never a null. Unless
-    the session has its own limit for the bytes of an Arrow batch, it is given ``BATCH_BYTES``.
+    A step gets about ``slice_bytes`` of text at a time, or one longer text, and never a null.
     """
     added_fields = StructType.fromDDL(added).fields
     added_names = [field.name for field in added_fields]
@@ -47,13 +43,9 @@ def map_texts(
                 if SOURCE_ROW in columns:
                     kept = kept.take(columns[SOURCE_ROW])
                 yield pa.record_batch([*kept.columns, *map(columns.get, added_names)], [*keep, *added_names])
-        # Workers outlive their tasks, and would hold on to their largest working set.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_memory()
 
-    settings = docs.sparkSession.conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    limit_batches(docs.sparkSession)
     rows = docs.select(*keep, F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInArrow(in_slices, StructType(rows.schema.fields[:-1] + added_fields))
 

@@ -10,7 +10,7 @@ from tractile.plans.common import COUNTY_PATH
 from tractile.sources import shapefile
 from tractile.sources.documents import FEATURE_COLLECTION, write_documents
 from tractile.sources.feature_collections import check_written_documents
-from tractile.sources.files import Folder, file_name, read_binary_files
+from tractile.sources.files import Folder, file_name
 from tractile.sources.inputs import BOUNDARY_LAYERS, Inputs
 from tractile.sources.layer_store import to_wgs84
 from tractile.sources.table import Table
@@ -69,7 +69,7 @@ def convert_shapefiles(spark: SparkSession, folder: str, output: str | None = No
     Returns one row per document. The skipped datasets are stored with the reason in ``output/skipped``.
     """
     output = output or new_folder(spark, "converted_shapefiles")
-    files = read_binary_files(spark, folder)
+    files = shapefile.read_delivery(spark, folder)
     datasets = materialize(shapefile.inspect_datasets(files))
     Table(spark, f"{output}/skipped").overwrite(datasets.where("status != 'ok'").selectExpr("dataset", "status"))
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tractile.functions import geometry, text
 from tractile.sources import filing_csv, key_lists, shapefile
 from tractile.sources.feature_collections import read_feature_collections
-from tractile.sources.files import read_binary_files
 from tractile.sources.inputs import Inputs
 from tractile.sources.layer_store import NAD83, WGS84, read_layer, write_layer
 from tractile.sources.table import Table
@@ -44,7 +43,7 @@ def load_shapefile_layer(spark: SparkSession, folder: str, table: str, warehouse
     reason. Each run replaces both tables as a whole, so running again after a stop is safe.
     """
     path = f"{warehouse or new_folder(spark, 'warehouse')}/{table}"
-    files = read_binary_files(spark, folder)
+    files = shapefile.read_delivery(spark, folder)
     datasets = materialize(shapefile.inspect_datasets(files))
     Table(spark, f"{path}_quarantine").overwrite(datasets.where("status != 'ok'").selectExpr("dataset", "status"))
 

@@ -1,17 +1,20 @@
 """Shapefile deliveries: checking them, and reading their records as rows.
 
-The input is one row per file with a relative ``path`` and its ``content``, as
-:func:`tractile.sources.files.read_binary_files` gives. A *dataset* is a path without its ending.
-Files are cut into chunks of records before they are shuffled, so a dataset with a large share of
-all records is decoded by many tasks.
+The input is one row per file with a relative ``path`` and its ``content``, or the blocks of files that
+:func:`read_delivery` gives. A *dataset* is a path without its ending. Files are scanned as streams, so
+Python's memory does not follow their size. They are cut into chunks of records before they are
+shuffled, so a dataset with a large share of all records is decoded by many tasks.
 """
 
 import json
 from collections.abc import Iterator
+from contextlib import suppress
+from itertools import batched
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractile.functions.geometry import SHAPE
@@ -19,6 +22,7 @@ from tractile.kernels import esri, ragged
 from tractile.kernels.shapes import Shapes
 from tractile.operators.batches import Expansion, batch_column, expand_rows
 from tractile.operators.ranking import with_preceding
+from tractile.sources.files import in_blocks, list_files, read_blocks, scan_files
 from tractile.sources.layer_store import NAD83, WGS84
 
 METADATA = "shp.iso.xml"
@@ -26,11 +30,11 @@ REQUIRED_ENDINGS = ("shp", "dbf", METADATA)
 RECORDS_PER_CHUNK = 200
 MAX_ATTRIBUTES = 2000
 
-_FILE = ("dataset", "ending")
+_FILE = {"dataset": "string", "ending": "string"}
+_IS_TEXT = f"ending IN ('cpg', '{METADATA}')"
 _ENDING = r"\.(shp\.iso\.xml|shp|shx|dbf|cpg)\z"
 _FIELD = pa.struct({"name": pa.string(), "type": pa.string(), "start": pa.int32(), "stop": pa.int32()})
 _SUMMARY = pa.struct({"n_records": pa.int64(), "flagged": pa.list_(pa.int32()), "fields": pa.list_(_FIELD)})
-_SUMMARY_DDL = "n_records long, flagged array<int>, fields array<struct<name:string,type:string,start:int,stop:int>>"
 
 
 def dataset_files(files: DataFrame) -> DataFrame:
@@ -40,6 +44,16 @@ def dataset_files(files: DataFrame) -> DataFrame:
     )
 
 
+def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of the datasets below a folder, in blocks for :func:`inspect_datasets` and :func:`read_records`."""
+    return read_blocks(folder, dataset_files(list_files(spark, folder)), whole=_IS_TEXT)
+
+
+def _dataset_blocks(files: DataFrame) -> DataFrame:
+    files = dataset_files(files)
+    return files if {"n_bytes", "place"} <= set(files.columns) else in_blocks(files, whole=_IS_TEXT)
+
+
 def declared_srid(content: str = "content") -> Column:
     """The first EPSG code inside a metadata file's coordinate system element; codes elsewhere don't count."""
     tag = "gmd:referenceSystemIdentifier"
@@ -48,23 +62,30 @@ def declared_srid(content: str = "content") -> Column:
     return F.expr(rf"try_cast(regexp_extract(array_join({elements}, '|'), r'EPSG::\s*([0-9]+)') AS int)")
 
 
-def _summarize(ending: str, content: bytes | None) -> dict | None:
+def _summarize(ending: str, stream: BinaryIO, n_bytes: int | None) -> dict | None:
     """Record count and the positions of null shapes or deleted rows; None for an unreadable file."""
-    if content is None:
+    if n_bytes is None or ending not in ("shp", "dbf"):
         return None
+    n_records, flagged = 0, []
     try:
         if ending == "shp":
-            fields, flags = None, [not esri.shape_rings(record)[0] for record in esri.shape_records(content)]
+            fields, flags = None, (not esri.shape_rings(record)[0] for record in esri.shape_records(stream, n_bytes))
         else:
-            fields, records = esri.attribute_records(content)
-            flags = [record.startswith(esri.DBF_DELETED) for record in records]
+            fields, records = esri.attribute_records(stream, n_bytes)
+            flags = (record.startswith(esri.DBF_DELETED) for record in records)
+        for flag in flags:
+            if flag:
+                flagged.append(n_records)
+            n_records += 1
     except esri.DAMAGE:
         return None
-    return {"n_records": len(flags), "flagged": [i for i, flag in enumerate(flags) if flag], "fields": fields}
+    return {"n_records": n_records, "flagged": flagged, "fields": fields}
 
 
-def _summarize_files(endings: pa.Array, contents: pa.Array) -> pa.Array:
-    return pa.array(map(_summarize, endings.to_pylist(), contents.to_pylist()), _SUMMARY)
+def _inspect_file(
+    dataset: str, ending: str, srid: int | None, encoding: str | None, stream: BinaryIO, n_bytes: int | None
+) -> Iterator[tuple]:
+    yield dataset, ending, srid, encoding, n_bytes, _summarize(ending, stream, n_bytes)
 
 
 def _codec_names(declared: pa.Array) -> pa.Array:
@@ -78,20 +99,22 @@ def inspect_datasets(files: DataFrame) -> DataFrame:
     applies, or 'ok'. Attributes in an unknown encoding cannot be read, so they count as damaged.
     Each file is inspected where it is read, and only its summary is shuffled.
     """
-    records = F.expr("IF(ending IN ('shp', 'dbf'), content, NULL)")
-    summary = batch_column(_summarize_files, _SUMMARY_DDL, "ending", records)
-    srid = declared_srid(f"IF(ending = '{METADATA}', content, NULL)")
+    parts = {
+        "srid": declared_srid(f"IF(ending = '{METADATA}', content, NULL)"),
+        "encoding": F.expr("IF(ending = 'cpg', make_valid_utf8(string(content)), NULL)"),
+        "content": F.expr("IF(ending IN ('shp', 'dbf'), content, NULL)"),
+    }
+    blocks, passed = _dataset_blocks(files).withColumns(parts), _FILE | {"srid": "int32", "encoding": "string"}
     datasets = (
-        dataset_files(files)
-        .withColumns({"summary": summary, "srid": srid})
+        scan_files(blocks, _inspect_file, passed, **passed, n_bytes="int64", summary=_SUMMARY)
         .groupBy("dataset")
         .agg(
             F.expr("int(count(*)) AS n_files"),
-            F.expr("coalesce(sum(length(content)), 0) AS n_bytes"),
-            F.expr(f"count_if(ending IN {REQUIRED_ENDINGS} AND content IS NOT NULL) AS n_required"),
+            F.expr("coalesce(sum(n_bytes), 0) AS n_bytes"),
+            F.expr(f"count_if(ending IN {REQUIRED_ENDINGS} AND n_bytes IS NOT NULL) AS n_required"),
             F.expr("first(IF(ending = 'shp', summary, NULL), true) AS shp"),
             F.expr("first(IF(ending = 'dbf', summary, NULL), true) AS dbf"),
-            F.expr("max(IF(ending = 'cpg', make_valid_utf8(string(content)), NULL)) AS encoding"),
+            F.expr("max(encoding) AS encoding"),
             F.expr("max(srid) AS srid"),
         )
         .withColumn("encoding", batch_column(_codec_names, "string", "encoding"))
@@ -116,18 +139,11 @@ def inspect_datasets(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_into_chunks(files: pa.RecordBatch) -> Iterator[Expansion]:
-    source, chunks = [], {"skipped": [], "records": []}
-    for row, (ending, content) in enumerate(zip(files["ending"].to_pylist(), files["content"].to_pylist())):
-        try:
-            records = esri.shape_records(content) if ending == "shp" else esri.attribute_records(content)[1]
-        except esri.DAMAGE:
-            continue
-        for skipped in range(0, len(records), RECORDS_PER_CHUNK):
-            source.append(row)
-            chunks["skipped"].append(skipped)
-            chunks["records"].append(records[skipped : skipped + RECORDS_PER_CHUNK])
-    yield np.array(source), chunks
+def _split_into_chunks(dataset: str, ending: str, stream: BinaryIO, n_bytes: int) -> Iterator[tuple]:
+    with suppress(*esri.DAMAGE):
+        records = esri.shape_records(stream, n_bytes) if ending == "shp" else esri.attribute_records(stream, n_bytes)[1]
+        for number, chunk in enumerate(batched(records, RECORDS_PER_CHUNK)):
+            yield dataset, ending, number * RECORDS_PER_CHUNK, list(chunk)
 
 
 def _decode_chunks(chunks: pa.RecordBatch) -> Iterator[Expansion]:
@@ -168,9 +184,9 @@ def read_records(files: DataFrame, datasets: DataFrame, numbered: bool = False)
         "fields",
         f"{'preceding + skipped - size(filter(deleted, i -> i < skipped))' if numbered else '0'} AS preceding",
     )
-    parts = dataset_files(files).where("ending IN ('shp', 'dbf') AND content IS NOT NULL").select(*_FILE, "content")
+    parts = _dataset_blocks(files).where("ending IN ('shp', 'dbf') AND n_bytes IS NOT NULL")
     chunks = (
-        expand_rows(parts, _split_into_chunks, _FILE, "skipped long, records array<binary>")
+        scan_files(parts, _split_into_chunks, _FILE, **_FILE, skipped="int64", records=pa.list_(pa.binary()))
         .groupBy("dataset", "skipped")
         .agg(*(F.expr(f"first(IF(ending = '{part}', records, NULL), true) AS {part}") for part in ("shp", "dbf")))
         .join(wanted.hint("merge"), ["dataset", "skipped"])
