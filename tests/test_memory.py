@@ -4,8 +4,13 @@ import io
 import random
 import tracemalloc
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from tests.drawing import box
 from tests.shapefiles import dataset, shp_bytes, write_files
+from tractile.operators.batches import batch_column, expand_rows
 from tractile.plans import loads
 from tractile.sources import files, shapefile
 from tractile.sources.table import Table
@@ -51,3 +56,21 @@ def test_files_are_written_from_their_blocks(spark, tmp_path):
     assert files.in_blocks(rows).selectExpr("max(length(content))").first()[0] == files.BLOCK_BYTES
     files.write_binary_files(rows, str(tmp_path))
     assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == contents
+
+
+@pytest.mark.parametrize("kind", ["column", "rows"])
+def test_wide_rows_reach_a_step_a_few_megabytes_at_a_time(spark, kind):
+    def held(edges: pa.Array) -> pa.Array:
+        return pa.array([edges.get_total_buffer_size()] * len(edges), pa.int64())
+
+    def held_by_row(batch: pa.RecordBatch):
+        yield np.arange(len(batch)), {"held": held(batch["edges"])}
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    rows = spark.range(3000, numPartitions=1).selectExpr("binary(lpad(string(id), 8000)) AS edges")
+    if kind == "column":
+        found = rows.select(batch_column(held, "bigint", "edges").alias("held"))
+    else:
+        found = expand_rows(rows, held_by_row, [], "held bigint")
+    n_rows, most = found.selectExpr("count(*)", "max(held)").first()
+    assert n_rows == 3000 and most < 4 * 2**20

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tractile.functions import geometry
 from tractile.kernels import pieces, ragged, stitching
 from tractile.kernels.edges import Edges
-from tractile.operators.batches import Expansion, batch_column, expand_rows
+from tractile.operators.batches import SMALL_SLICE_BYTES, Expansion, batch_column, expand_rows
 from tractile.operators.grid import Grid
 from tractile.workspace import materialize
 
@@ -179,5 +179,5 @@ def _stitch(outlines: pa.Array) -> pa.Array:
 
 def _shapes(outline: DataFrame, by: Sequence[str]) -> DataFrame:
     gathered = outline.groupBy(*by).agg(F.expr("collect_set(edge) AS outline"))
-    geom = batch_column(_stitch, geometry.SHAPE, "outline", filtered=True)
+    geom = batch_column(_stitch, geometry.SHAPE, "outline", filtered=True, slice_bytes=SMALL_SLICE_BYTES)
     return gathered.select(*by, geom.alias("geom")).where("geom IS NOT NULL")

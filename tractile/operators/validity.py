@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tractile.kernels import rings
 from tractile.kernels.shapes import Shapes
-from tractile.operators.batches import batch_column
+from tractile.operators.batches import SMALL_SLICE_BYTES, batch_column
 
 
 def _any_ring(test: str) -> str:
@@ -34,6 +34,8 @@ def with_validity(shapes: DataFrame) -> DataFrame:
     cutting the interior apart) and 'polygons_overlap'. Winding and repeated vertices are no fault.
     """
     well_formed = F.expr("IF(status IS NULL, geom, NULL)")
-    topological_fault = batch_column(_topological_fault, "string", well_formed, filtered=True)
+    topological_fault = batch_column(
+        _topological_fault, "string", well_formed, filtered=True, slice_bytes=SMALL_SLICE_BYTES
+    )
     checked = shapes.withColumn("status", F.expr(STRUCTURAL_FAULT))
     return checked.withColumn("status", F.coalesce("status", topological_fault))
