@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -7,7 +7,7 @@ import pytest
 
 from tests import exact
 from tests.compare import run_sql
-from tests.drawing import batch, box, layer, plain, ring, valid_scribbles
+from tests.drawing import batch, block_group, box, layer, plain, ring, valid_scribbles
 from tests.shape_checks import assert_thinned, assert_valid, n_vertices, snap
 from tractile.operators import shape_join
 from tractile.operators.labels import with_label_point
@@ -137,6 +137,26 @@ def test_layer_dissolve(spark, data_dir, read_rows):
         assert row.area == pytest.approx(expected, rel=1e-8)
 
 
+def test_layer_dissolve_counts_repeated_empty_and_unnamed_block_groups(spark, write_tables):
+    def dissolved(*areas: tuple) -> Counter:
+        data = write_tables(block_groups=[block_group(1, geom) | {"geoid": geoid} for geoid, geom in areas])
+        rows = layer_geometry.layer_dissolve(spark, data).collect()
+        return Counter((row.level, row.code, row.n_areas, row.geometry and row.area) for row in rows)
+
+    west, east, overlapping = ([[box(x, 0, x + 2, 1)]] for x in (0, 2, 3))
+    areas = [("550250001001", west)] * 2 + [("550250001002", east), ("550250002001", overlapping)]
+    empty = [("550250003001", []), ("170310001001", None)]
+    assert dissolved(*areas, *empty, ("55", west), (None, west), (None, east)) == Counter([
+        ("tract", "55025000100", 3, 4),
+        ("tract", "55025000200", 1, 2),
+        ("tract", "55025000300", 1, None),
+        ("county", "55025", 5, 5),
+        *((level, *rest) for level in ("tract", "county") for rest in [("55", 1, 2), (None, 2, None)]),
+    ])
+    assert dissolved(*empty) == Counter([("tract", "55025000300", 1, None), ("county", "55025", 1, None)])
+    assert not dissolved()
+
+
 def test_city_clip(spark, data_dir):
     shares = defaultdict(list)
     for pair in run_sql(statement("district_overlaps"), data_dir).to_pylist():

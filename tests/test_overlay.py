@@ -33,6 +33,16 @@ def test_dissolve_matches_brute_force(spark):
         assert_covers(plain(geom), shapes[3 * unit : 3 * unit + 3], any)
 
 
+@pytest.mark.usefixtures("any_cell_size")
+def test_nested_units_are_dissolved_as_each_level_is_alone(spark):
+    shapes = [moved(shape, k % 3 - 4, -3) for k, shape in enumerate(valid_scribbles(6, 60))]
+    units = layer(spark, shapes).selectExpr("geom", "gid DIV 2 AS small", "gid DIV 6 AS large")
+    united = overlay.dissolve(units, ["small", "large"], nested=True, count="n").collect()
+    for level, (unit, size) in enumerate([("small", 2), ("large", 6)]):
+        alone = {code: (size, geom) for code, geom in overlay.dissolve(units, [unit]).collect()}
+        assert {row.code: (row.n, row.geom) for row in united if row.level == level} == alone
+
+
 def test_dissolve_keeps_thin_holes_and_parts_that_touch_at_corners(spark):
     hair = 1 + 2.0**-40
     frame = [box(0, 0, 3, 1), box(0, 1, 1, 2), box(hair, 1, 3, 2), box(0, 2, 3, 3), box(3, 3, 4, 4)]

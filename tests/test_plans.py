@@ -1,8 +1,11 @@
 """The plans of the spatial joins have the shape that lets them scale."""
 
+import re
+
 import pytest
 
 from tractile.cli import all_jobs
+from tractile.sources.table import Table
 
 
 @pytest.fixture
@@ -14,6 +17,10 @@ def plan_of(spark, data_dir, capsys):
     return explain
 
 
+def shuffled_columns(plan: str) -> list[set[str]]:
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput .*?: (.*)", plan)]
+
+
 @pytest.mark.parametrize(
     "name", ["contains_join", "intersects_join", "block_group_neighbours", "filings_within_radius"]
 )
@@ -42,3 +49,14 @@ def test_far_filings_are_dropped_before_they_are_summed(plan_of):
 def test_a_panel_reads_only_its_own_years(plan_of):
     plan = plan_of("area_year_counts")
     assert "GreaterThanOrEqual(filing_date,2016-01-01)" in plan and "LessThanOrEqual(filing_date,2023-12-31)" in plan
+
+
+def test_dissolving_shuffles_pieces_once_for_all_levels_and_no_whole_shapes(plan_of, monkeypatch):
+    def overwrite(table, rows, write=Table.overwrite):
+        rows.explain("formatted")
+        write(table, rows.limit(0))
+
+    monkeypatch.setattr(Table, "overwrite", overwrite)
+    shuffles = shuffled_columns(plan_of("layer_dissolve"))
+    (pieces,) = (columns for columns in shuffles if "winding" in columns)
+    assert "level" not in pieces and not any("geom" in columns for columns in shuffles)

@@ -152,6 +152,10 @@ class Grid:
         cells = [_cell_sql(level, "x", "y") for level in self.levels]
         return F.expr(cells[0] if len(cells) == 1 else f"explode(array({', '.join(cells)}))")
 
+    def cell_of_edge(self) -> Column:
+        """The cell of the coarsest level that holds an edge's start, ``x1``, ``y1``."""
+        return F.expr(_cell_sql(self.levels[-1], "x1", "y1"))
+
     def cells_near_point(self, radius: float) -> Column:
         """A row for each cell within ``radius`` of ``x``, ``y``, on a grid from :meth:`for_radius`."""
         steps = (f"- {radius!r}D", f"+ {radius!r}D")

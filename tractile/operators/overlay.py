@@ -14,7 +14,7 @@ Crossings are found exactly and rounded once, so outlines always close.
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractile.functions import geometry
@@ -22,7 +22,7 @@ from tractile.kernels import pieces, ragged, stitching
 from tractile.kernels.edges import Edges
 from tractile.operators.batches import SMALL_SLICE_BYTES, Expansion, batch_column, expand_rows
 from tractile.operators.grid import Grid
-from tractile.workspace import materialize
+from tractile.workspace import materialize, spread
 
 EDGES_PER_CELL = 64
 
@@ -32,16 +32,37 @@ _STEP_SCHEMA = "x1 double, y1 double, x2 double, y2 double, w int, x double, y d
 _SHAPE_STEP = 2**32
 
 
-def dissolve(layer: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
+def dissolve(
+    layer: DataFrame, by: Sequence[str], weight: str = "1", nested: bool = False, count: str | None = None
+) -> DataFrame:
     """The union of the valid shapes in each group, as ``geom``. Pieces that touch at points stay apart.
 
     With a whole-number ``weight`` per shape, the result is the land where the weights of the shapes
     that cover it add up to more than zero, so negative weights take land away.
+
+    If ``nested``, the columns ``by`` name ever larger units, such as tract and county, and each unit is a
+    group. In their place the result has ``level``, the column's position in ``by``, and ``code``, its value.
+
+    ``count`` names a further column for the number of shapes in a group. Groups without land then stay.
     """
     grid = Grid.fit(layer, edges_per_cell=EDGES_PER_CELL, uniform=True)
     cut = grid.cut(layer.selectExpr(*by, f"{weight} AS weight", "geom"), [*by, "weight"], "packed")
-    steps = _steps(_net_pieces(cut, by, "weight").selectExpr("*", "edges AS lines"), by)
-    return _shapes(_outline(steps, by, "{} > 0"), by)
+    if nested:
+        # A piece is shuffled once for all levels, since its smaller units lie within the largest.
+        within, units = [by[-1]], f"posexplode(array({', '.join(by)})) AS (level, code)"
+        distinct = _distinct_pieces(spread(cut, *within, "cell"), by, "weight").selectExpr("*", units)
+        layer, by = layer.selectExpr(units), ["level", "code"]
+    else:
+        within, distinct = [], _distinct_pieces(cut, by, "weight")
+    steps = _steps(_net_pieces(distinct, [*within, *by]).selectExpr("*", "edges AS lines"), by)
+    # Edges that start in one cell stay together, so an outline travels in stretches and not edge by edge.
+    steps = spread(steps.withColumn("cell", grid.cell_of_edge()), *by, "cell")
+    outline = _outline(steps, [*by, "cell"], "{} > 0")
+    if count is None:
+        return _shapes(outline, by)
+    # Counts are gathered with the edges, because a join would shuffle the finished shapes again.
+    counted = outline.unionByName(layer.selectExpr(*by, "1 AS n"), allowMissingColumns=True)
+    return _stitched(counted, by, F.sum("n").alias(count))
 
 
 def clip(layer: DataFrame, mask: DataFrame, key: str = "gid") -> DataFrame:
@@ -50,7 +71,7 @@ def clip(layer: DataFrame, mask: DataFrame, key: str = "gid") -> DataFrame:
     The mask is never united into one shape: its edges are netted cell by cell.
     """
     grid = Grid.fit(layer, mask, edges_per_cell=EDGES_PER_CELL, uniform=True)
-    mask_cells = materialize(_net_pieces(grid.cut(mask, [], "packed"), []))
+    mask_cells = materialize(_net_pieces(_distinct_pieces(grid.cut(mask, [], "packed"), []), []))
     renamed = mask_cells.selectExpr("cell", "edges AS mask_edges", "winding AS mask_winding")
     # A shape of several rings is traced against itself too, only to split its edges where rings touch.
     pairings = f"""inline(array(
@@ -114,16 +135,18 @@ def _net(parts: pa.Array) -> pa.Array:
     return edges._replace(row=ragged.owners(offsets)[edges.row], weight=weight).netted().packed(len(parts))
 
 
-def _net_pieces(cut: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
-    """One piece per group and cell whose winding number is the sum over the group's shapes.
+def _distinct_pieces(cut: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
+    """Copies of a shape add up to one piece with a greater ``weight``, before a cell's pieces are gathered."""
+    return cut.groupBy(*by, "cell", "edges", "winding").agg(F.expr(f"sum({weight}) AS weight"))
+
+
+def _net_pieces(distinct: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One piece per group and cell whose winding number is the weighted sum over the group's shapes.
 
-    Copies of a shape add up to one piece with a greater weight before a cell's pieces are gathered.
-    A border between two shapes then runs once in each direction and cancels.
+    A border between two shapes runs once in each direction and cancels.
     """
     return (
-        cut.groupBy(*by, "cell", "edges", "winding")
-        .agg(F.expr(f"sum({weight}) AS weight"))
-        .groupBy(*by, "cell")
+        distinct.groupBy(*by, "cell")
         .agg(F.expr("collect_list(struct(edges, weight)) AS edges"), F.expr("int(sum(winding * weight)) AS winding"))
         .withColumn("edges", batch_column(_net, "binary", "edges", filtered=True))
     )
@@ -177,7 +200,11 @@ def _stitch(outlines: pa.Array) -> pa.Array:
     return stitching.stitch(Edges.from_arrow(outlines), len(outlines)).to_arrow()
 
 
-def _shapes(outline: DataFrame, by: Sequence[str]) -> DataFrame:
-    gathered = outline.groupBy(*by).agg(F.expr("collect_set(edge) AS outline"))
+def _stitched(outline: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
+    gathered = outline.groupBy(*by).agg(F.expr("collect_set(edge) AS outline"), *totals)
     geom = batch_column(_stitch, geometry.SHAPE, "outline", filtered=True, slice_bytes=SMALL_SLICE_BYTES)
-    return gathered.select(*by, geom.alias("geom")).where("geom IS NOT NULL")
+    return gathered.withColumn("geom", geom).drop("outline")
+
+
+def _shapes(outline: DataFrame, by: Sequence[str]) -> DataFrame:
+    return _stitched(outline, by).where("geom IS NOT NULL")

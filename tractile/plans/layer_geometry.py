@@ -22,7 +22,7 @@ from tractile.workspace import new_folder, spread
 MAP_LEVELS = {"detail": MAP_TOLERANCE, "overview": 0.01}
 # The grid in degrees for each level of snapping.
 GRID_LEVELS = {"export": geometry.EXPORT_GRID, "coarse": 0.0001}
-# How many leading characters of a block group's geoid name each larger unit.
+# How many leading characters of a block group's geoid name each larger unit, from the smallest up.
 GEOID_LENGTHS = {"tract": 11, "county": 5}
 
 
@@ -115,14 +115,14 @@ def label_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_dissolve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge block groups into tract and county outlines, stored in the table ``output`` by level."""
-    units = ", ".join(f"'{level}', left(geoid, {length})" for level, length in GEOID_LENGTHS.items())
-    # With a tract's block groups in one task, the borders between them cancel before the shuffle.
-    tract = F.expr(f"left(geoid, {GEOID_LENGTHS['tract']})")
-    members = spread(Inputs(spark, data_dir)["block_groups"].where("geom IS NOT NULL"), tract)
-    members = members.selectExpr("geom", f"stack({len(GEOID_LENGTHS)}, {units}) AS (level, code)")
-    sizes = members.groupBy("level", "code").agg(F.expr("count(*) AS n_areas"))
+    units = (f"left(geoid, {length}) AS {level}" for level, length in GEOID_LENGTHS.items())
+    members = Inputs(spark, data_dir)["block_groups"].where("geom IS NOT NULL").selectExpr("geom", *units)
+    levels = list(GEOID_LENGTHS)
+    united = overlay.dissolve(members, levels, nested=True, count="n_areas")
+    # Block groups without a geoid are counted, but make no outline.
+    named = {"level": F.lit(levels)[F.col("level")], "geom": F.expr("IF(code IS NULL, NULL, geom)")}
     table = Table(spark, output or new_folder(spark, "layer_dissolve"), partition_by=["level"])
-    table.overwrite(sizes.join(overlay.dissolve(members, ["level", "code"]).hint("merge"), ["level", "code"], "left"))
+    table.overwrite(united.withColumns(named))
     measures = {
         "n_polygons": geometry.n_polygons(),
         "area": geometry.area(),
