@@ -1,6 +1,7 @@
 """Jobs on panels, and jobs that read what other jobs have stored."""
 
 import json
+from collections import Counter
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -69,6 +70,56 @@ def test_change_is_split_into_real_and_redrawn(spark, write_tables):
     ]
 
 
+def test_change_with_repeated_shared_empty_and_unnamed_rows(spark, write_tables):
+    wide, narrow, shifted = strip(0, 10), strip(0, 1.5), strip(1.5, 10)
+    outlines = {
+        ("city", 1): (wide, wide),
+        ("city", 2): (narrow, shifted),
+        ("city", 3): (narrow, shifted),
+        ("city", 4): (wide, narrow),
+        ("city", 5): (None, wide),
+        ("city", 6): (wide, None),
+        ("city", 7): (None, None),
+        ("city", 8): ([], narrow),
+        ("city", None): (shifted, wide),
+        (None, 1): (wide, narrow),
+    }
+    rows = [
+        {"panel": panel, "gid": gid, "filing_year": year, "geom": geom}
+        for (panel, gid), both in outlines.items()
+        for year, geom in [*zip((2019, 2020), both), (None, wide)]
+    ]
+    cases = [filing(1, 1, day=date(2019, 1, 1)), *[filing(2, 2, day=date(2019, 12, 31))] * 2]
+    cases += [*[filing(3, 1)] * 4, *[filing(4, 2)] * 8, filing(5, 1.5), filing(6, 1, defendant_address=None)]
+    found = panels.panel_change_breakdown(spark, write_tables(area_panels=rows * 2, eviction_cases=cases))
+    assert Counter(found.collect()) == Counter([
+        ("city", 1, 2020, "stayed", 3, 13, 0, 0, 10),
+        ("city", 2, 2020, "stayed", 1, 8, 8, 4, 3),
+        ("city", 3, 2020, "stayed", 1, 8, 8, 4, 3),
+        ("city", 4, 2020, "stayed", 3, 4, 0, 9, 10),
+        ("city", 5, 2020, "joined", 0, 13, 13, 0, 0),
+        ("city", 6, 2020, "left", 3, 0, 0, 13, 10),
+        ("city", 8, 2020, "stayed", 0, 4, 4, 0, 0),
+        ("city", None, 2020, "stayed", 2, 13, 5, 0, 6),
+    ])
+    assert panels.panel_change_breakdown(spark, write_tables(eviction_cases=cases)).collect() == []
+
+
+def test_only_redrawn_areas_are_compared_point_by_point(spark, write_tables, monkeypatch):
+    compared = set()
+
+    def salted_join(*arguments, join=panels.salted_join):
+        joined = join(*arguments)
+        if "x" in joined.columns:
+            compared.update(row.x for row in joined.collect())
+        return joined
+
+    monkeypatch.setattr(panels, "salted_join", salted_join)
+    unchanged = [{"panel": "county", "gid": 9, "filing_year": year, "geom": strip(20, 25)} for year in (2019, 2020)]
+    panels.panel_change_breakdown(spark, write_tables(**TABLES, area_panels=PANELS + unchanged))
+    assert compared == {1, 2, 5, 6}
+
+
 def test_stored_panels_give_the_same_exports(spark, data_dir, tmp_path):
     crosswalks.area_year_panel(spark, data_dir, str(tmp_path))
     n_rows = 0

panel_change_breakdown: stop shuffling wide rows for every area and point

Symptom: Breaking down 75 MB of panels and filings wrote and read 238 MB of shuffle.
Evidence: Every area and year was joined to its filings in three roles and regrouped per point under 40-character outline names (115 MB), although only 16% of them change outline. All year pairs were also shuffled just to meet the list of compared years (10 MB).
Fix: Areas take their counts from yearly totals per outline, keyed by a 16-byte digest, and only redrawn ones are compared point by point. The list of compared panel years is measured, and broadcast only while it is small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 602 -> 401 s, shuffle 2.68 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 285 -> 210 MB; at 6 GB of input CPU 1732 -> 1164 s, shuffle 16.81 -> 8.62 GB, spill 1.33 -> 1.33 GB, read 4.63 -> 4.63 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 560 -> 479 s, shuffle 2.69 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 285 -> 210 MB.

@@ -2,12 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractile.operators import counts
 from tractile.operators.census import TENURE
-from tractile.operators.skew import salted_join
+from tractile.operators.skew import Lookup, salted_join
 from tractile.plans.eviction_maps import export_points, export_records, panel_records
 from tractile.sources.inputs import Inputs, read_stored
 from tractile.workspace import materialize, new_folder
@@ -59,7 +59,31 @@ def _year_pairs(rows: DataFrame) -> DataFrame:
     pairs = pairs.agg(
         F.expr("max(IF(is_after, NULL, outline)) AS before"), F.expr("max(IF(is_after, outline, NULL)) AS after")
     )
-    return salted_join(materialize(pairs), compared, ["panel", "year"], "left_semi")
+    return Lookup(compared, ["panel", "year"]).join(pairs, "left_semi")
+
+
+def _shortened(*outlines: str) -> dict[str, Column]:
+    """Outline names as 16-byte digests. At full length they would be most of each row that is shuffled."""
+    return {name: F.unhex(F.md5(name)) for name in outlines}
+
+
+def _with_moved_filings(redrawn: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add ``gained`` and ``lost``, the year's filings in only the outline ``after`` or only the one ``before``."""
+    change = ["year", "before", "after"]
+    sides = redrawn.select(change).distinct().selectExpr("*", "stack(2, before, -1, after, 1) AS (outline, sign)")
+    inside = salted_join(placed.withColumnRenamed("filing_year", "year"), sides, ["outline", "year"])
+    points = inside.groupBy(*change, "x", "y").agg(F.expr("sum(sign * n) AS net")).where("net != 0")
+    moved = points.groupBy(change).agg(
+        F.expr("sum(greatest(net, 0)) AS gained"), F.expr("sum(greatest(-net, 0)) AS lost")
+    )
+    return salted_join(redrawn, moved, change, "left")
+
+
+def _outline_totals(placed: DataFrame) -> DataFrame:
+    """The filings of each ``outline`` in a ``year``, as ``later``, and in the year before, as ``earlier``."""
+    both = "stack(2, bigint(filing_year), 0L, n, filing_year + 1L, n, 0L) AS (year, earlier, later)"
+    yearly = placed.selectExpr("outline", both).groupBy("outline", "year")
+    return yearly.agg(F.expr("sum(earlier) AS earlier"), F.expr("sum(later) AS later"))
 
 
 def panel_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,29 +94,30 @@ def panel_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     rows = counts.with_outline(inputs["area_panels"])
-    pairs = materialize(
-        _year_pairs(materialize(rows.drop("geom"))).selectExpr("*", "struct(year, before, after) AS change")
-    )
+    pairs = materialize(_year_pairs(materialize(rows.drop("geom"))).withColumns(_shortened("before", "after")))
 
     # The old outline is also needed in the year after its own.
     wanted = rows.selectExpr("outline", "geom", "explode(array(bigint(filing_year), filing_year + 1L)) AS filing_year")
-    roles = pairs.select("change").distinct().selectExpr(
-        "change",
-        """stack(3, change.before, change.year - 1, 'earlier', change.before, change.year, 'old',
-            change.after, change.year, 'new') AS (outline, filing_year, role)""",
-    )
+    wanted = wanted.withColumns(_shortened("outline"))
     placed = materialize(counts.filings_in_outlines(wanted, inputs["eviction_cases"]))
-    points = salted_join(placed, roles, ["outline", "filing_year"]).groupBy("change", "x", "y", "filing_year", "n")
-    points = points.agg(*(F.expr(f"any(role = '{role}') AS {role}") for role in ("earlier", "old", "new")))
-    sums = {"n_before": "earlier", "n_after": "new", "n_gained": "new AND NOT old", "n_lost": "old AND NOT new"}
-    totals = points.groupBy("change").agg(
-        *(F.expr(f"sum(IF({inside}, n, 0)) AS {name}") for name, inside in sums.items())
+
+    # Only redrawn areas are compared point by point. All else follows from the totals of one outline.
+    is_redrawn = F.expr("coalesce(before != after, false)")
+    redrawn = materialize(_with_moved_filings(pairs.where(is_redrawn), placed))
+    areas = pairs.where(~is_redrawn).unionByName(redrawn, allowMissingColumns=True).selectExpr(
+        "* EXCEPT (before, after)",
+        "coalesce(before, after) AS outline",
+        "CASE WHEN before IS NULL THEN 'joined' WHEN after IS NULL THEN 'left' ELSE 'stayed' END AS status",
     )
-    return salted_join(pairs, totals, ["change"], "left").fillna(0, list(sums)).selectExpr(
+    counted = salted_join(areas, _outline_totals(placed), ["outline", "year"], "left")
+    return counted.fillna(0, ["earlier", "later", "gained", "lost"]).selectExpr(
         "panel",
         "gid",
         "int(year) AS filing_year",
-        "CASE WHEN before IS NULL THEN 'joined' WHEN after IS NULL THEN 'left' ELSE 'stayed' END AS status",
-        *sums,
-        "n_after - n_before - n_gained + n_lost AS real_change",
+        "status",
+        "IF(status = 'joined', 0, earlier) AS n_before",
+        "IF(status = 'left', 0, later + gained - lost) AS n_after",
+        "IF(status = 'joined', later, gained) AS n_gained",
+        "IF(status = 'left', later, lost) AS n_lost",
+        "IF(status = 'joined', 0, later - earlier) AS real_change",
     )
